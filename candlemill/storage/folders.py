@@ -1,0 +1,40 @@
+"""The few file operations that tables need, on any file system that Spark can write to."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. Nothing here removes a file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder and sorted."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._child(pattern)) or []
+        paths = (match.getPath().toString() for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._child(name), False).close()
+
+    def make_subfolder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._child(name))
+
+    def size(self) -> int:
+        """The bytes stored at or below this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def uri(self) -> str:
+        """The absolute, scheme-qualified form of the path, as Spark reports it for files."""
+        return self._files.makeQualified(self._root).toString()
