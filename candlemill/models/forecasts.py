@@ -7,10 +7,9 @@ known before the cut-off date and scores those from that date on, so its scores
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip
@@ -59,8 +58,8 @@ def forecast_direction(returns: DataFrame, cutoff: date, model_path: str) -> Dat
     penalty = _PRIOR_STRENGTH / sum(outcomes.values())
     model = LogisticRegression(regParam=penalty, standardization=False).fit(training)
     model.save(model_path)
-    chance = clip(vector_to_array(F.col("probability"))[1], _LEAST_CHANCE, 1 - _LEAST_CHANCE)
-    return model.transform(later).select(*BAR_KEY, "went_up", chance.alias("probability_up"))
+    chance = clip(1 / (1 + F.exp(-_margin(model, features))), _LEAST_CHANCE, 1 - _LEAST_CHANCE)
+    return later.select(*BAR_KEY, "went_up", chance.alias("probability_up"))
 
 
 def forecast_volatility(returns: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -95,14 +94,22 @@ def forecast_volatility(returns: DataFrame, cutoff: date, model_path: str) -> Da
         return later.select(*BAR_KEY, *shown, now.alias("forecast"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
     model.save(model_path)
-    return model.transform(later).select(*BAR_KEY, *shown, F.exp("prediction").alias("forecast"))
+    return later.select(*BAR_KEY, *shown, F.exp(_margin(model, list(spans))).alias("forecast"))
 
 
 def _split(
     examples: DataFrame, features: Sequence[str], shown: Sequence[str], cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples to learn from and those to score, both with their feature vector."""
+    """The examples to learn from, with their feature vector, and those to score."""
     stored = materialize(examples.select(*BAR_KEY, *shown, *features, "label", "known_on"))
-    stored = stored.withColumn("features", feature_vector(*map(F.col, features)))
-    training = stored.where(F.col("label").isNotNull() & (F.col("known_on") < cutoff))
+    known = stored.where(F.col("label").isNotNull() & (F.col("known_on") < cutoff))
+    training = known.select("label", feature_vector(*map(F.col, features)))
     return training, stored.where(F.col("trading_date") >= cutoff)
+
+
+def _margin(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
+    """A linear model's output as a plain expression, so that tasks need no copy of the model."""
+    weighted = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weighted), F.lit(model.intercept))

@@ -8,7 +8,7 @@ from candlemill.schemas import OHLCV, RAW_BARS, REFUSED_LINES
 from candlemill.sources.fetched import complete_records
 from candlemill.sources.landed import judge_lines, landed_bars, refused_lines
 from candlemill.sources.responses import parse_and_report, response_bars, triage_entries
-from candlemill.sources.run_modes import latest_date, rows_in_run_range
+from candlemill.sources.run_modes import fetch_requests, latest_date, rows_in_run_range
 from candlemill.sources.tables import read_table
 from candlemill.sources.tickers import with_sector
 from candlemill.storage.table import Table
@@ -57,3 +57,10 @@ def run_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows that a backfill and an incremental run on the latest stored date cover."""
     raw = read_table(spark, folder, "ohlcv_raw")
     return rows_in_run_range(raw, latest_date(raw))
+
+
+def plan_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request that each listed symbol needs on the day after the latest stored date."""
+    raw = read_table(spark, folder, "ohlcv_raw")
+    run_date = F.date_add(latest_date(raw), 1)
+    return fetch_requests(read_table(spark, folder, "tickers"), raw, run_date)

@@ -41,3 +41,23 @@ def rows_in_run_range(raw: DataFrame, run_date: date | Column) -> DataFrame:
     day = F.col("trading_date")
     covered = raw.where(day.between(range_start(RunMode.BACKFILL, run_date), F.lit(run_date)))
     return covered.withColumn("in_lookback", day >= range_start(RunMode.INCREMENTAL, run_date))
+
+
+def fetch_requests(tickers: DataFrame, raw: DataFrame, run_date: date | Column) -> DataFrame:
+    """What to ask the source for each listed symbol on ``run_date``; ``end_date`` is exclusive.
+
+    A symbol without stored bars needs a backfill. For any other, the usual lookback is stretched
+    back to its last stored day, so that an outage leaves no gap.
+    """
+    stored = raw.groupBy("symbol").agg(F.max("trading_date").alias("last_date"))
+    is_new = F.col("last_date").isNull()
+    mode = F.when(is_new, RunMode.BACKFILL.value).otherwise(RunMode.INCREMENTAL.value)
+    catch_up = F.least(range_start(RunMode.INCREMENTAL, run_date), F.date_add("last_date", 1))
+    start = F.greatest(range_start(RunMode.BACKFILL, run_date), F.when(~is_new, catch_up))
+    listed = tickers.select("symbol").distinct().join(stored, "symbol", "left")
+    return listed.select(
+        "symbol",
+        mode.alias("run_mode"),
+        start.alias("start_date"),
+        F.date_add(F.lit(run_date), 1).alias("end_date"),
+    )

@@ -33,8 +33,10 @@ class Expected:
         """The rows of a definition."""
         return self.sql(f"FROM {name}", name)
 
-    def sql(self, statement: str, *uses: str) -> pa.Table:
-        """The rows of a statement over the source tables and the named definitions."""
+    def sql(self, statement: str, *uses: str, **results: pa.Table) -> pa.Table:
+        """The rows of a statement over the source tables, the definitions it uses and results."""
+        for name, result in results.items():
+            self._connection.register(name, result)
         for name in definitions.used_by(f"-- uses: {', '.join(uses)}"):
             if name not in self._evaluated:
                 self._connection.execute(f"CREATE TABLE {name} AS {definitions.text_of(name)}")

@@ -1,0 +1,66 @@
+"""What the incremental jobs must arrive at, by recomputing all indicators from scratch in SQL."""
+
+import pyarrow as pa
+
+from tests.comparing import Expected
+
+_BAR = "symbol, trading_date, open, high, low, close, volume"
+_KEY = "symbol, trading_date"
+
+
+def after_ingestion(expected: Expected, mode: str) -> Expected:
+    """The definitions over the raw table as an ingestion of that mode leaves it."""
+    return expected.over_raw(f"FROM ohlcv_raw UNION ALL FROM ingest_{mode}", f"ingest_{mode}")
+
+
+def refreshed_facts(expected: Expected) -> pa.Table:
+    """The fact rows that the unseen fetched days add or restate."""
+    new = (
+        f"SELECT {_BAR}, sector FROM earliest_records JOIN listed USING (symbol) "
+        f"ANTI JOIN ohlcv_raw USING ({_KEY})"
+    )
+    uses = ("earliest_records", "listed")
+    facts = expected.over_raw(f"FROM ohlcv_raw UNION ALL {new}", *uses).table("indicator_mart")
+    return expected.sql(
+        f"""SELECT facts.*, new.symbol IS NOT NULL AS is_new
+            FROM facts LEFT JOIN ({new}) new USING ({_KEY})
+            QUALIFY bool_or(is_new) OVER (PARTITION BY symbol ORDER BY trading_date)""",
+        facts=facts,
+    )
+
+
+def streamed_indicators(expected: Expected) -> pa.Table:
+    """The indicators from each symbol's first streamed day on, with the latest records in place."""
+    final = expected.over_raw(
+        f"""SELECT {_BAR}, '' AS sector FROM latest_records
+            UNION ALL FROM ohlcv_raw ANTI JOIN latest_records USING ({_KEY})""",
+        "latest_records",
+    )
+    return final.sql(
+        """SELECT * EXCLUDE (sector, open, high, low, volume) FROM indicator_mart facts
+           WHERE trading_date >= (
+               SELECT min(trading_date) FROM latest_records WHERE symbol = facts.symbol)""",
+        "indicator_mart",
+        "latest_records",
+    )
+
+
+def streamed_alerts(expected: Expected) -> pa.Table:
+    """The streamed bars after the stored history that enter an RSI zone."""
+    final = expected.over_raw(
+        f"""SELECT {_BAR}, 'streamed' AS sector FROM earliest_records new
+            WHERE trading_date > ALL (SELECT trading_date FROM ohlcv_raw WHERE symbol = new.symbol)
+            UNION ALL FROM ohlcv_raw""",
+        "earliest_records",
+    )
+    return final.sql(
+        """SELECT symbol, trading_date,
+                  CASE WHEN rsi_14 > 70 AND previous_rsi <= 70 THEN 'overbought'
+                       WHEN rsi_14 < 30 AND previous_rsi >= 30 THEN 'oversold' END AS zone,
+                  rsi_14, previous_rsi
+           FROM (
+               SELECT *, lag(rsi_14) OVER (PARTITION BY symbol ORDER BY trading_date) previous_rsi
+               FROM indicator_mart)
+           WHERE sector = 'streamed' AND zone IS NOT NULL""",
+        "indicator_mart",
+    )
