@@ -17,19 +17,14 @@ def history_depth(responses: DataFrame) -> DataFrame:
 
     The source lists entries newest first. Their dates are shown as written, faults included.
     """
-
-    def date_text(position: int) -> Column:
-        entry = F.try_element_at("entries", F.lit(position))
-        return F.try_variant_get(entry, "$.datetime", "string")
-
     return open_bodies(distinct_responses(of_mode(responses, RunMode.BACKFILL))).select(
         "response_id",
         "symbol",
         range_start(RunMode.BACKFILL, F.col("run_date")).alias("requested_start"),
         "status",
         F.array_size("entries").cast("bigint").alias("entries"),
-        date_text(-1).alias("earliest"),
-        date_text(1).alias("latest"),
+        F.try_element_at("entries.datetime", F.lit(-1)).alias("earliest"),
+        F.try_element_at("entries.datetime", F.lit(1)).alias("latest"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import finite_prices
+from candlemill.operators.joining import join_lookup
 from candlemill.operators.overlap import on_dates_of
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY, OHLCV
@@ -17,12 +18,9 @@ def reconcile(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """
     version = [*BAR_KEY, *OHLCV]
     landed = materialize(lines.groupBy(version).agg(F.count("*").alias("lines")))
-    stored = (
-        on_dates_of(raw, landed)
-        .join(landed.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        .withColumns(finite_prices())
-        .select(*version, F.lit(1).alias("rows"))
-    )
+    keys = landed.select(BAR_KEY).distinct()
+    stored = join_lookup(on_dates_of(raw, landed), keys, BAR_KEY, "left_semi")
+    stored = stored.withColumns(finite_prices()).selectExpr(*version, "1 AS rows")
     versions = (
         landed.unionByName(stored, allowMissingColumns=True)
         .groupBy(version)

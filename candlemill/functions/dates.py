@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 ISO_DATE_PATTERN = r"\d{4}-\d{2}-\d{2}"
 
 
-def iso_text(day: Column | str) -> Column:
-    """A date as yyyy-MM-dd."""
-    return F.to_date(day).cast("string")
-
-
-def parse_iso_date(text: Column) -> Column:
-    """The date written as exactly yyyy-MM-dd; null for other spellings and impossible days."""
-    return F.when(text.rlike(rf"\A(?!0000){ISO_DATE_PATTERN}\z"), text.try_cast("date"))
-
-
 def micros(duration: timedelta) -> int:
     """A duration in microseconds, the unit of Spark's timestamps."""
     return duration // timedelta(microseconds=1)

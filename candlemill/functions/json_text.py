@@ -1,58 +1,83 @@
-"""Strict JSON parsing that keeps the type each value was written with."""
+"""Strict parsing of JSON and of the values written in it.
 
-from collections.abc import Sequence
+These functions take and return Spark SQL text. A parser is a large expression, and handing it over
+as one text is far quicker than assembling it from hundreds of column calls.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from candlemill.functions.dates import ISO_DATE_PATTERN
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+# JSON's number grammar.
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, to be given to ``select``.
+def evaluated_once(value: str) -> str:
+    """``value`` as a one-row generator.
 
     Catalyst copies a plain expression into every later filter that mentions it, which would parse
     the same text many times. It does not push filters through a generator.
     """
-    return F.explode(F.array(value))
+    return f"explode(array({value}))"
 
 
-def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """The ``fields`` of a text that is exactly one JSON object, as variants; otherwise null.
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value`` without evaluating it again."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def json_object(text: str, fields: str) -> str:
+    """A struct of ``fields`` from a text that is exactly one JSON object of that shape; else null.
 
     Bare NaN and Infinity count as numbers. ``from_json`` alone stops at the object's closing brace
     and overlooks what follows, so the text is parsed as the first of two items of an array.
     """
-    item = ", ".join(f"`{field}`: variant" for field in fields)
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        f"items array<struct<{item}>>, unreadable string",
-        _STRICT,
-    )
+    envelope = f"""from_json(
+        concat('{{"items":[', {text}, ',null]}}'),
+        'items array<struct<{fields}>>, unreadable string',
+        {_STRICT})"""
+    intact = "doc.unreadable IS NULL AND size(doc.items) = 2 AND get(doc.items, 1) IS NULL"
+    return let("doc", envelope, f"if({intact}, get(doc.items, 0), NULL)")
+
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(intact, F.get(items, 0))
+def quote_numbers(text: str, fields: list[str]) -> str:
+    """A JSON text with the bare numbers of ``fields`` quoted, so that parsing keeps their digits."""
+    pattern = rf'"({"|".join(fields)})"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})'
+    return f"""regexp_replace({text}, r'{pattern}', '"$1":"$2"')"""
 
-    return F.transform(F.array(envelope), first_item)[0]
 
+def as_string(variant: str) -> str:
+    """The text of a quoted value; null for any other kind."""
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
-def is_null(value: Column) -> Column:
-    """Whether a field is absent or holds JSON's null."""
-    return value.isNull() | F.is_variant_null(value)
 
+def is_integer_or_null(variant: str) -> str:
+    """Whether a value is absent, null or an unquoted 64-bit integer. 10.0 is none."""
+    return f"nvl(schema_of_variant({variant}) IN ('VOID', 'BIGINT'), true)"
 
-def as_string(value: Column) -> Column:
-    """The text of a quoted value; null for any other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+def is_number_or_null(variant: str) -> str:
+    """Whether a value is absent, null or an unquoted number."""
+    return f"nvl(schema_of_variant({variant}) RLIKE '^(VOID|BIGINT|DOUBLE|DECIMAL)', true)"
+
+
+def iso_date(text: str) -> str:
+    """The date written as exactly yyyy-MM-dd; null for other spellings and impossible days."""
+    return _if_written_as(text, f"(?!0000){ISO_DATE_PATTERN}", f"try_cast({text} AS date)")
+
+
+def plain_decimal(text: str, decimals: int) -> str:
+    """Digits with an optional minus and fraction, as a double; null for other spellings.
+
+    Rounding works on the digits, so halves go exactly away from zero.
+    """
+    rounded = f"double(try_cast({text} AS decimal(38, {decimals})))"
+    return _if_written_as(text, r"-?\d+(?:\.\d+)?", f"nvl({rounded}, try_cast({text} AS double))")
 
 
-def as_integer(value: Column) -> Column:
-    """An unquoted 64-bit integer; null for any other kind, 10.0 included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def plain_integer(text: str) -> str:
+    """Digits with an optional minus that fit into 64 bits; null otherwise."""
+    return _if_written_as(text, r"-?\d+", f"try_cast({text} AS bigint)")
 
 
-def as_number(value: Column) -> Column:
-    """An unquoted number as a double; null for any other kind."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def _if_written_as(text: str, pattern: str, value: str) -> str:
+    return rf"if({text} RLIKE r'\A{pattern}\z', {value}, NULL)"

@@ -1,7 +1,5 @@
 """Arithmetic on prices that gives null, never an error, where it is undefined."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,12 +15,12 @@ OVERSOLD = 30
 
 def is_finite(column: str) -> Column:
     """Whether the value is a real number: false for null, NaN and the infinities."""
-    return F.col(column).isNotNull() & (F.abs(column) < math.inf)
+    return F.expr(f"{column} IS NOT NULL AND abs({column}) < double('inf')")
 
 
 def finite_prices() -> dict[str, Column]:
     """The four prices with NaN and the infinities turned into null, for ``withColumns``."""
-    return {price: F.when(is_finite(price), F.col(price)) for price in PRICES}
+    return {price: F.expr(f"if(abs({price}) < double('inf'), {price}, NULL)") for price in PRICES}
 
 
 def simple_return(price: Column, earlier: Column) -> Column:

@@ -10,10 +10,14 @@ from candlemill.functions.prices import clip
 _LARGEST_ORDINARY_MOVE = 0.25
 
 
+def ordinary_return() -> Column:
+    """The daily return; null where it is too large to be ordinary trading."""
+    return F.expr(f"if(abs(daily_return) < {_LARGEST_ORDINARY_MOVE}, daily_return, NULL)")
+
+
 def move_size() -> Column:
-    """The absolute daily return; null where it is too large to be ordinary trading."""
-    size = F.abs("daily_return")
-    return F.when(size < _LARGEST_ORDINARY_MOVE, size)
+    """The size of an ordinary daily return."""
+    return F.abs(ordinary_return())
 
 
 def typical_move(bars: WindowSpec) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip
 from candlemill.functions.windows import bars_so_far, following, last_bars, previous
-from candlemill.models.features import feature_vector, scaled_return, typical_move
+from candlemill.models.features import feature_vector, ordinary_return, scaled_return, typical_move
 from candlemill.operators.rolling import volatility
 from candlemill.operators.smoothing import with_rsi
 from candlemill.runtime import materialize
@@ -65,43 +65,58 @@ def forecast_direction(returns: DataFrame, cutoff: date, model_path: str) -> Dat
 def forecast_volatility(returns: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Each symbol's expected volatility over its next 20 bars, beside what happened.
 
-    Volatility comes in spells and then drifts back to the symbol's own level. A linear regression
-    on the logarithms of the typical move over a week, a month and all history captures both, and
-    is saved to ``model_path``. With nothing to learn from, the forecast is today's volatility.
+    Volatility comes in spells and then drifts back to the symbol's own level. Starting from the
+    deviation of the last ordinary returns, a linear regression learns how far it moves towards
+    that level and towards the last week's pace, and is saved to ``model_path``. With nothing to
+    learn from, the forecast is today's volatility.
     """
     now, future = F.col("volatility_20d"), following("volatility_20d", _HORIZON_BARS)
-    spans = {"week": last_bars(5), "month": last_bars(20), "history": bars_so_far()}
-    levels = {
-        name: F.ln(F.greatest(F.coalesce(typical_move(bars), now), F.lit(_LEAST_VOLATILITY)))
-        for name, bars in spans.items()
+    month = last_bars(_HORIZON_BARS)
+    measures = {
+        "volatility_20d": volatility(_HORIZON_BARS),
+        "month_deviation": F.stddev_samp(ordinary_return()).over(month),
+        "usual_deviation": F.stddev_samp(ordinary_return()).over(bars_so_far()),
+        "week_move": typical_move(last_bars(5)),
+        "month_move": typical_move(month),
+        "usual_move": typical_move(bars_so_far()),
+    }
+
+    def level(measure: str) -> Column:
+        return F.expr(f"ln(greatest(nvl({measure}, volatility_20d), {_LEAST_VOLATILITY}))")
+
+    gaps = {
+        "to_usual_deviation": level("usual_deviation") - level("month_deviation"),
+        "to_usual_move": level("usual_move") - level("month_move"),
+        "to_week_move": level("week_move") - level("month_move"),
     }
     outcome = {
         "future_volatility": F.when(future > _LEAST_VOLATILITY, future),
         "known_on": following("trading_date", _HORIZON_BARS),
     }
     # A split inflates the measured volatility many times over; it must not steer the fit.
-    label = clip(F.ln("future_volatility"), F.col("month") - 1.5, F.col("month") + 1.5)
+    label = clip(F.ln("future_volatility") - F.col("start"), -1.5, 1.5)
     examples = (
-        returns.withColumn("volatility_20d", volatility(_HORIZON_BARS))
-        .withColumns(levels | outcome)
+        returns.withColumns(measures)
+        .withColumns({"start": level("month_deviation"), **gaps, **outcome})
         .where(now > _LEAST_VOLATILITY)
         .withColumn("label", label)
     )
     shown = ["volatility_20d", "future_volatility"]
-    training, later = _split(examples, list(spans), shown, cutoff)
+    training, later = _split(examples, list(gaps), [*shown, "start"], cutoff)
 
     if training.isEmpty():
         return later.select(*BAR_KEY, *shown, now.alias("forecast"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
     model.save(model_path)
-    return later.select(*BAR_KEY, *shown, F.exp(_margin(model, list(spans))).alias("forecast"))
+    forecast = F.exp(F.col("start") + _margin(model, list(gaps)))
+    return later.select(*BAR_KEY, *shown, forecast.alias("forecast"))
 
 
 def _split(
-    examples: DataFrame, features: Sequence[str], shown: Sequence[str], cutoff: date
+    examples: DataFrame, features: Sequence[str], carried: Sequence[str], cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from, with their feature vector, and those to score."""
-    stored = materialize(examples.select(*BAR_KEY, *shown, *features, "label", "known_on"))
+    stored = materialize(examples.select(*BAR_KEY, *carried, *features, "label", "known_on"))
     known = stored.where(F.col("label").isNotNull() & (F.col("known_on") < cutoff))
     training = known.select("label", feature_vector(*map(F.col, features)))
     return training, stored.where(F.col("trading_date") >= cutoff)

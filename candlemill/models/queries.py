@@ -11,31 +11,31 @@ from candlemill.models.forecasts import forecast_direction, forecast_volatility
 from candlemill.models.garch import fit_symbols
 from candlemill.models.sectors import predict_held_out
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import read_returns
+from candlemill.sources.tables import read_price_returns, read_returns
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 
 
 def return_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The three strongest common factors of daily returns and each symbol's loading on them."""
-    return factor_loadings(read_returns(spark, folder))
+    return factor_loadings(read_price_returns(spark, folder))
 
 
 def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """A GARCH(1,1) fit for every symbol, with the volatility that it expects of the next bar."""
-    return fit_symbols(read_returns(spark, folder))
+    return fit_symbols(read_price_returns(spark, folder))
 
 
 def next_day_direction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the bars before 2025 how likely the next close is higher; score the later ones."""
     model_path = fresh_folder(spark, "direction-model")
-    return forecast_direction(read_returns(spark, folder), TRAINING_CUTOFF, model_path)
+    return forecast_direction(read_price_returns(spark, folder), TRAINING_CUTOFF, model_path)
 
 
 def volatility_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the bars before 2025 to forecast 20-bar volatility; score the later ones."""
     model_path = fresh_folder(spark, "volatility-model")
-    return forecast_volatility(read_returns(spark, folder), TRAINING_CUTOFF, model_path)
+    return forecast_volatility(read_price_returns(spark, folder), TRAINING_CUTOFF, model_path)
 
 
 def sector_from_returns_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +55,4 @@ def anomalous_bar_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """Each trading day as calm or turbulent, learned from the benchmark and market breadth."""
-    return label_regimes(read_returns(spark, folder))
+    return label_regimes(read_price_returns(spark, folder))

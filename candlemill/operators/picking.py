@@ -21,14 +21,18 @@ def largest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def all_smallest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows of each key that tie for the smallest ``order``."""
+    """The rows of each key that tie for the smallest ``order``.
+
+    Spark plans the filter on the rank as a group limit on both sides of the shuffle.
+    """
     place = F.rank().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _extreme_row(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
-    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("picked"))
-    return picked.select([name if name in key else f"picked.{name}" for name in rows.columns])
+    row = F.expr(f"struct({', '.join([*order, *others])})")
+    picked = rows.groupBy(*key).agg(pick(row).alias("picked"))
+    return picked.selectExpr([name if name in key else f"picked.{name}" for name in rows.columns])

@@ -5,14 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import iso_text
-from candlemill.operators.mart import Layers, sweep_lengths
+from candlemill.operators.mart import Layers
 from candlemill.operators.overlap import stored_days
 from candlemill.operators.quality import MART_TESTS, RAW_TESTS, STAGING_TESTS, require_passed
 from candlemill.operators.rolling import bands
 from candlemill.operators.smoothing import macd_lines, true_ranges
+from candlemill.operators.sweep import sweep_lengths
 from candlemill.runtime import materialize
-from candlemill.sources.tables import read_bars, read_returns, read_table
+from candlemill.sources.tables import read_price_returns, read_prices, read_table
 
 
 def stage_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,29 +32,29 @@ def rolling_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The four indicators at lengths 5, 14, 20, 50 and 200, to compare settings."""
-    return sweep_lengths(read_returns(spark, folder))
+    return sweep_lengths(read_price_returns(spark, folder))
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
     """The MACD line (12 against 26 bars), its 9-bar signal line and their histogram."""
-    return macd_lines(read_bars(spark, folder))
+    return macd_lines(read_prices(spark, folder))
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Bands two deviations around the 20-bar average, and where each close lies in them."""
-    return bands(read_returns(spark, folder))
+    return bands(read_price_returns(spark, folder))
 
 
 def average_true_range(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's price range including the overnight gap, and its 14-bar Wilder average."""
-    return true_ranges(read_bars(spark, folder))
+    return true_ranges(read_prices(spark, folder))
 
 
 def existing_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The fetched symbol and date pairs that a load would skip, being stored already."""
     raw = read_table(spark, folder, "ohlcv_raw")
     held = stored_days(raw, read_table(spark, folder, "fetched_bars"))
-    return held.withColumn("date_text", iso_text("trading_date"))
+    return held.withColumn("date_text", F.col("trading_date").cast("string"))
 
 
 def data_tests(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,11 @@ def map_series(
     return bars.repartition("symbol").sortWithinPartitions(BAR_KEY).mapInArrow(extend, schema)
 
 
+def from_position(number: int, values: np.ndarray) -> np.ndarray:
+    """``values`` from the ``number``-th on, so that no partial window shows."""
+    return np.where(np.arange(1, len(values) + 1) >= number, values, np.nan)
+
+
 def _symbol_starts(batch: pa.RecordBatch) -> np.ndarray:
     """The positions at which the second and later symbols of a sorted batch begin."""
     return pc.run_end_encode(batch["symbol"]).run_ends.to_numpy()[:-1]

@@ -12,22 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import previous
-from candlemill.operators.series import map_series
+from candlemill.operators.series import from_position, map_series
 from candlemill.schemas import BAR_KEY
 
+# What the standard EMAs and the RSI carry from one bar to the next.
+RUNNING_AVERAGES = ["ema_20", "ema_50", "mean_gain_14", "mean_loss_14"]
 
-def smooth(values: np.ndarray, rate: float) -> np.ndarray:
-    """Exponential smoothing that starts at the first known value.
+
+def smooth(values: np.ndarray, rate: float, first: float = np.nan) -> np.ndarray:
+    """Exponential smoothing that starts at the first known value, or resumes from ``first``.
 
     A gap repeats the last result while the weight of the past keeps fading, so the value after a
     long gap counts for more.
     """
+    if not np.isnan(first):
+        values = np.append(first, values[1:])
     return pd.Series(values).ewm(alpha=rate, adjust=False).mean().to_numpy()
 
 
-def ema(prices: np.ndarray, length: int) -> np.ndarray:
+def ema(prices: np.ndarray, length: int, first: float = np.nan) -> np.ndarray:
     """The exponential moving average with a span of ``length`` bars."""
-    return smooth(prices, 2 / (length + 1))
+    return smooth(prices, 2 / (length + 1), first)
+
+
+def mean_gain(returns: np.ndarray, length: int, first: float = np.nan) -> np.ndarray:
+    """Wilder's average of the positive part of the returns."""
+    return smooth(np.maximum(returns, 0), 1 / length, first)
 
 
 def rsi(returns: np.ndarray, length: int) -> np.ndarray:
@@ -35,9 +45,7 @@ def rsi(returns: np.ndarray, length: int) -> np.ndarray:
 
     Without any loss it is 100, also for a price that never moved.
     """
-    gains = smooth(np.maximum(returns, 0), 1 / length)
-    losses = smooth(np.maximum(-returns, 0), 1 / length)
-    return np.divide(100 * gains, gains + losses, out=np.full_like(gains, 100), where=losses != 0)
+    return _strength(mean_gain(returns, length), mean_gain(-returns, length))
 
 
 def with_ema_rsi(
@@ -49,8 +57,8 @@ def with_ema_rsi(
     """Bars with ``ema_<length>`` and ``rsi_<length>`` for each length, in one pass."""
 
     def compute(prices: np.ndarray, changes: np.ndarray) -> list[np.ndarray]:
-        averages = [_from_bar(length, ema(prices, length)) for length in ema_lengths]
-        strengths = [_from_bar(length, rsi(changes, length)) for length in rsi_lengths]
+        averages = [from_position(length, ema(prices, length)) for length in ema_lengths]
+        strengths = [from_position(length, rsi(changes, length)) for length in rsi_lengths]
         return averages + strengths
 
     names = [f"ema_{length}" for length in ema_lengths]
@@ -63,12 +71,36 @@ def with_rsi(returns: DataFrame, *carried: str) -> DataFrame:
     return with_ema_rsi(returns.select(*BAR_KEY, "close", "daily_return", *carried), ema_lengths=())
 
 
+def with_running_averages(returns: DataFrame, starts: Sequence[str] = ()) -> DataFrame:
+    """Bars with the ``RUNNING_AVERAGES`` and ``rsi_14``.
+
+    To resume symbols in mid-history, ``starts`` names the columns that hold the running averages
+    of the first given bar; they are null for a symbol that is given whole.
+    """
+
+    def compute(
+        numbers: np.ndarray, closes: np.ndarray, changes: np.ndarray, *known: np.ndarray
+    ) -> list[np.ndarray]:
+        fast, slow, gain, loss = [column[0] for column in known] or [np.nan] * 4
+        gains, losses = mean_gain(changes, 14, gain), mean_gain(-changes, 14, loss)
+        return [
+            np.where(numbers >= 20, ema(closes, 20, fast), np.nan),
+            np.where(numbers >= 50, ema(closes, 50, slow), np.nan),
+            gains,
+            losses,
+            np.where(numbers >= 14, _strength(gains, losses), np.nan),
+        ]
+
+    inputs = ["ticker_row_num", "close", "daily_return", *starts]
+    return map_series(returns, inputs, [*RUNNING_AVERAGES, "rsi_14"], compute)
+
+
 def macd_lines(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """The gap between a fast and a slow EMA, its own EMA, and the difference of the two."""
 
     def compute(closes: np.ndarray) -> list[np.ndarray]:
-        line = _from_bar(slow, ema(closes, fast) - ema(closes, slow))
-        signal_line = _from_bar(slow + signal - 1, ema(line, signal))
+        line = from_position(slow, ema(closes, fast) - ema(closes, slow))
+        signal_line = from_position(slow + signal - 1, ema(line, signal))
         return [line, signal_line, line - signal_line]
 
     outputs = ["macd_line", "signal_line", "histogram"]
@@ -83,9 +115,9 @@ def true_ranges(bars: DataFrame, length: int = 14) -> DataFrame:
         bars.select(*BAR_KEY, true_range.alias("true_range")),
         ["true_range"],
         [f"atr_{length}"],
-        lambda ranges: [_from_bar(length, smooth(ranges, 1 / length))],
+        lambda ranges: [from_position(length, smooth(ranges, 1 / length))],
     )
 
 
-def _from_bar(number: int, values: np.ndarray) -> np.ndarray:
-    return np.where(np.arange(1, len(values) + 1) >= number, values, np.nan)
+def _strength(gains: np.ndarray, losses: np.ndarray) -> np.ndarray:
+    return np.divide(100 * gains, gains + losses, out=np.full_like(gains, 100), where=losses != 0)

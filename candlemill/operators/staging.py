@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import iso_text
 from candlemill.functions.prices import finite_prices
 from candlemill.operators.picking import smallest_row
-from candlemill.schemas import BAR_KEY, OHLCV, RAW_BARS
+from candlemill.schemas import BAR_KEY, OHLCV, PRICES
 
 
 def bar_id() -> Column:
     """The surrogate key of a bar, such as ``ACME-2025-05-30``; null if either part is."""
-    return F.concat("symbol", F.lit("-"), iso_text("trading_date")).alias("ohlcv_id")
+    return F.expr("concat(symbol, '-', string(trading_date)) AS ohlcv_id")
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -21,5 +20,14 @@ def stage(raw: DataFrame) -> DataFrame:
     kept; that makes the choice independent of row order. Copies collapse before the shuffle,
     which is what bounds a symbol by the calendar in every later step.
     """
-    cleaned = raw.select(RAW_BARS.names).withColumns(finite_prices())
-    return smallest_row(cleaned, BAR_KEY, [*OHLCV, "sector"]).select(bar_id(), "*")
+    return _smallest_version(raw, [*OHLCV, "sector"]).select(bar_id(), "*")
+
+
+def stage_prices(raw: DataFrame) -> DataFrame:
+    """Just the key and prices of the staged bars, which spares reading volume and sector."""
+    return _smallest_version(raw, PRICES)
+
+
+def _smallest_version(raw: DataFrame, values: list[str]) -> DataFrame:
+    cleaned = raw.selectExpr(*BAR_KEY, *values).withColumns(finite_prices())
+    return smallest_row(cleaned, BAR_KEY, values)

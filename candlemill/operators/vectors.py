@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Symbols that a task expands into one matrix: about 60 MB for thirty years of days.
@@ -14,15 +14,20 @@ BLOCK_SIZE = 1024
 Vectors = pa.Table | pa.RecordBatch
 
 
-def return_vectors(returns: DataFrame) -> DataFrame:
-    """One row per symbol: its latest ``sector``, and its ``log_returns`` with their ``days``.
+def latest_sector() -> Column:
+    """The aggregate that gives a symbol the sector of its latest bar."""
+    return F.max_by("sector", "trading_date").alias("sector")
+
+
+def return_vectors(returns: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per symbol: its ``log_returns`` with their ``days``, and any further ``aggregates``.
 
     Both arrays are in date order and, coming from staged bars, bounded by the calendar.
     """
     dated = F.struct(F.unix_date("trading_date").alias("day"), "log_return")
     history = F.sort_array(F.collect_list(F.when(F.col("log_return").isNotNull(), dated)))
     symbols = returns.groupBy("symbol").agg(
-        F.max_by("sector", "trading_date").alias("sector"),
+        *aggregates,
         F.count("log_return").alias("observations"),
         F.count_if(F.col("log_return") != 0).alias("moves"),
         history.alias("history"),

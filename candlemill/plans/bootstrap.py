@@ -8,14 +8,18 @@ from candlemill.storage.warehouse import Warehouse
 
 
 def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse with empty tables whose landing zone starts as ``landed_files``."""
-    grain = fitting_grain(spark, folder, "ohlcv_raw")
-    landed_files = read_table(spark, folder, "landed_files")
-    return Warehouse(spark, fresh_folder(spark, "warehouse"), grain, landed_files)
+    """A warehouse that starts as ``landed_files`` and ``ohlcv_raw``, read where they lie."""
+    return Warehouse(
+        spark,
+        fresh_folder(spark, "warehouse"),
+        fitting_grain(spark, folder, "ohlcv_raw"),
+        landed_files=read_table(spark, folder, "landed_files"),
+        raw_bars=read_table(spark, folder, "ohlcv_raw"),
+    )
 
 
-def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse whose raw table also starts as ``ohlcv_raw``."""
+def laid_out_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse whose starting rows are also stored by date, symbol and sector."""
     warehouse = new_warehouse(spark, folder)
-    warehouse.raw.replace(read_table(spark, folder, "ohlcv_raw"))
+    warehouse.raw.replace(warehouse.raw.read())
     return warehouse

@@ -36,7 +36,7 @@ def run_daily(
     """Land and load the responses of ``mode``, then rebuild, test and publish the facts.
 
     Every stage can be repeated, so after a stop at any point the job is simply started again.
-    With the same ``run_id`` a restart skips ingestion if that had finished. An unknown mode raises
+    With the same ``run_id`` a restart skips the work that had finished. An unknown mode raises
     ``ValueError``; a failed data test raises ``DataTestError`` and leaves the old facts in place.
     """
     mode, stop_after = RunMode(mode), Stage(stop_after)
@@ -59,12 +59,16 @@ def _stages(
         load(warehouse, bars, mode, label)
         yield Stage.LOAD
 
-    # The history is computed once: the EMA and RSI table is five columns of the drafted facts.
     layers = Layers.over(warehouse.raw.read())
     layers.create_views()
-    draft = warehouse.facts.draft(layers.facts(), Effect.REPLACE, label)
-    facts = warehouse.facts.read(versions=[draft])
-    warehouse.ema_rsi.replace(facts, label)
+    # A restart picks up the facts that it had drafted, unless the raw table has changed since.
+    build = label and f"{label}-raw{warehouse.raw.version_number()}"
+    draft = warehouse.facts.finished_draft(build)
+    draft = draft or warehouse.facts.draft(layers.facts(), Effect.REPLACE, build)
+    facts = warehouse.facts.written_by(draft)
+    if not warehouse.ema_rsi.has(build):
+        # The history is computed once: the EMA and RSI table is five columns of the drafted facts.
+        warehouse.ema_rsi.replace(facts, build)
     yield Stage.INDICATORS
 
     require_passed(STAGING_TESTS.results(layers.staged).union(MART_TESTS.results(facts)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from candlemill.functions.dates import micros, micros_between
-from candlemill.operators.overlap import stored_days
+from candlemill.operators.joining import join_lookup, rows_of_symbols
+from candlemill.operators.overlap import with_stored_flag
 from candlemill.runtime import count_rows, materialize
 from candlemill.schemas import BAR_KEY, LANDED_FILES, OHLCV, RAW_BARS, required
 from candlemill.sources.landed import landed_bars
@@ -83,10 +84,10 @@ def reseed_symbols(raw: Table, histories: DataFrame) -> Reseed:
     """
     histories = histories.select(RAW_BARS.names)
     symbols = histories.select("symbol").distinct()
-    removed = raw.read().join(symbols, "symbol", "left_semi")
+    removed = rows_of_symbols(raw.read(), symbols)
     raw.rewrite(
         removed.unionByName(histories),
-        lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(histories),
+        lambda stored: join_lookup(stored, symbols, ["symbol"], "left_anti").unionByName(histories),
     )
     reseed = Reseed(**count_rows(removed_rows=removed, added_rows=histories))
     logger.info("%s", reseed)
@@ -108,13 +109,12 @@ def apply_retention(
 
     expired = aged.where(F.col("age_days") >= days)
     lines = materialize(landed_bars(expired).select("path", *BAR_KEY))
-    loaded = stored_days(raw, lines).withColumn("loaded", F.lit(True))
     counts = (
-        lines.join(loaded, BAR_KEY, "left")
+        with_stored_flag(lines, raw)
         .groupBy("path")
         .agg(
             F.count("*").alias("valid_lines"),
-            F.count_if(F.col("loaded").isNull()).alias("unloaded_lines"),
+            F.count_if(~F.col("is_stored")).alias("unloaded_lines"),
         )
     )
     return expired.select("path", "age_days").join(counts, "path", "left").fillna(0)

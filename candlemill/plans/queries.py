@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from candlemill.audits.landing import summarize_histories
 from candlemill.audits.stored import summarize_run
+from candlemill.operators.joining import join_lookup
 from candlemill.operators.mart import Layers
-from candlemill.operators.staging import stage
-from candlemill.plans.bootstrap import new_warehouse, seeded_warehouse
+from candlemill.operators.restating import with_running_indicators
+from candlemill.plans.bootstrap import laid_out_warehouse, new_warehouse
 from candlemill.plans.daily_run import Stage, run_daily
 from candlemill.plans.ingestion import delivered_bars, ingest
 from candlemill.plans.loading import load_days, load_every_day, load_histories
@@ -32,7 +33,7 @@ from candlemill.sources.fetched import (
     latest_records,
 )
 from candlemill.sources.run_modes import RunMode
-from candlemill.sources.tables import fitting_grain, read_table
+from candlemill.sources.tables import fitting_grain, read_bars, read_table
 from candlemill.sources.tickers import with_sector
 from candlemill.storage.layout import bar_layout
 from candlemill.storage.table import Table
@@ -54,7 +55,7 @@ def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     Returns per symbol what the stored tables hold in the end, which is what one uninterrupted run
     leaves.
     """
-    warehouse = seeded_warehouse(spark, folder)
+    warehouse = new_warehouse(spark, folder)
     responses = read_table(spark, folder, "api_responses")
     tickers = read_table(spark, folder, "tickers")
     for last_stage in Stage:
@@ -89,7 +90,7 @@ def land_history_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_all_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append every landed day file, stored or not, and return the raw table afterwards."""
-    warehouse = seeded_warehouse(spark, folder)
+    warehouse = laid_out_warehouse(spark, folder)
     load_every_day(warehouse)
     return warehouse.raw.read()
 
@@ -97,12 +98,12 @@ def load_all_day_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_selected_days(spark: SparkSession, folder: str) -> DataFrame:
     """Load the day files of the fetched symbols and dates and return the appended rows."""
     days = read_table(spark, folder, "fetched_bars")
-    return load_days(seeded_warehouse(spark, folder), days).appended
+    return load_days(new_warehouse(spark, folder), days).appended
 
 
 def load_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the history files that have no stored day and return the appended rows."""
-    return load_histories(seeded_warehouse(spark, folder)).appended
+    return load_histories(new_warehouse(spark, folder)).appended
 
 
 def ema_rsi_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +121,8 @@ def indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Add newly fetched days to the stored fact table and return the rows that they affect."""
-    facts = new_warehouse(spark, folder).facts
-    facts.replace(Layers.over(read_table(spark, folder, "ohlcv_raw")).facts())
+    facts = new_warehouse(spark, folder).running_facts
+    facts.replace(with_running_indicators(read_bars(spark, folder).drop("ohlcv_id")))
     records = earliest_records(_complete_records(spark, folder))
     return extend_facts(facts, _listed(spark, folder, records))
 
@@ -136,7 +137,7 @@ def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_corrected_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each day's latest fetch into the staged table; return it with each row's action."""
     staged = new_warehouse(spark, folder).staged
-    staged.replace(stage(read_table(spark, folder, "ohlcv_raw")))
+    staged.replace(read_bars(spark, folder))
     records = latest_records(_complete_records(spark, folder))
     merge = merge_corrections(staged, _listed(spark, folder, records))
     merged = staged.read().join(merge.changes, BAR_KEY, "left")
@@ -145,11 +146,11 @@ def upsert_corrected_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def forced_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored rows of every backfilled symbol and return the raw table afterwards."""
-    raw = seeded_warehouse(spark, folder).raw
+    raw = new_warehouse(spark, folder).raw
     histories = _fetched_histories(spark, folder)
     reseed_symbols(raw, histories)
     reseeded = histories.select("symbol", F.lit(True).alias("reseeded")).distinct()
-    return raw.read().join(reseeded, "symbol", "left").fillna({"reseeded": False})
+    return join_lookup(raw.read(), reseeded, ["symbol"], "left").fillna({"reseeded": False})
 
 
 def expire_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +162,7 @@ def expire_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily_run(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
-    warehouse = seeded_warehouse(spark, folder)
+    warehouse = new_warehouse(spark, folder)
     responses = read_table(spark, folder, "api_responses")
     run_daily(warehouse, responses, read_table(spark, folder, "tickers"), mode)
     return warehouse.facts.read()
@@ -170,7 +171,7 @@ def _daily_run(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
     responses = read_table(spark, folder, "api_responses")
     tickers = read_table(spark, folder, "tickers")
-    return ingest(seeded_warehouse(spark, folder), responses, tickers, mode).appended
+    return ingest(laid_out_warehouse(spark, folder), responses, tickers, mode).appended
 
 
 def _complete_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,11 +47,10 @@ def trailing_returns(bars: DataFrame, horizons_days: Sequence[int] = (7, 30, 365
     def close_before(days: int) -> Column:
         return F.last(close).over(by_day.rangeBetween(Window.unboundedPreceding, -days))
 
-    past_year = by_day.rangeBetween(-52 * 7, -1)
     past = {f"close_{days}d": close_before(days) for days in horizons_days}
-    past |= {"past_high": F.max(close).over(past_year), "past_low": F.min(close).over(past_year)}
-    priced = bars.where(close > 0).withColumn("day", F.unix_date("trading_date"))
-    return priced.withColumns(past).select(
+    priced = bars.where(close > 0).select(*BAR_KEY, close, F.unix_date("trading_date").alias("day"))
+    ranged = _with_past_extremes(priced, days=52 * 7)
+    return ranged.withColumns(past).select(
         *BAR_KEY,
         *(
             simple_return(close, F.col(f"close_{days}d")).alias(f"return_{days}d")
@@ -79,3 +78,34 @@ def unusual_volume(bars: DataFrame, length: int = 20, multiple: float = 3.0) ->
         .where(volume > multiple * F.col("median_volume"))
         .withColumn("volume_ratio", volume / F.col("median_volume"))
     )
+
+
+def _with_past_extremes(bars: DataFrame, days: int) -> DataFrame:
+    """Bars with ``past_high`` and ``past_low``, the extreme closes of the ``days`` before them.
+
+    A sliding frame would go over a year of bars for every row. With the calendar cut into blocks
+    of ``days``, that span is the end of one block and the start of the next, and each part is a
+    running extreme in which the nearest block outranks the others.
+    """
+
+    def running(rank: str, frame: str) -> str:
+        return f"""struct(
+            max(struct({rank} AS rank, close)) OVER (PARTITION BY symbol {frame}) AS high,
+            min(struct(-({rank}) AS rank, close)) OVER (PARTITION BY symbol {frame}) AS low)"""
+
+    def parts(extreme: str) -> str:
+        return f"""if(tail.high.rank = 1 - block, tail.{extreme}.close, NULL),
+                   if(head.high.rank = block, head.{extreme}.close, NULL)"""
+
+    back_to_start = f"ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {days} FOLLOWING"
+    up_to_bar = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        bars.selectExpr("*", f"floor(day / {days}) AS block")
+        .selectExpr("*", f"{running('-block', back_to_start)} AS tail")
+        .selectExpr("*", f"{running('block', up_to_bar)} AS head")
+        .selectExpr(
+            *bars.columns,
+            f"greatest({parts('high')}) AS past_high",
+            f"least({parts('low')}) AS past_low",
+        )
+    )

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.tiles import Tile, compare_within
-from candlemill.operators.vectors import BLOCK_SIZE, moving_symbols, return_matrix, return_vectors
+from candlemill.operators.vectors import (
+    BLOCK_SIZE,
+    latest_sector,
+    moving_symbols,
+    return_matrix,
+    return_vectors,
+)
 from candlemill.runtime import materialize
 
 MIN_SHARED_DAYS = 60
@@ -39,7 +45,7 @@ def closest_peers(
         mirrored = _best(tile, tile.right, tile.left, shared.T, correlations.T, places)
         return pa.concat_tables([best, mirrored])
 
-    vectors = materialize(moving_symbols(return_vectors(returns), min_shared_days))
+    vectors = materialize(moving_symbols(return_vectors(returns, latest_sector()), min_shared_days))
     schema = "symbol string, peer string, shared_days bigint, correlation double, score double"
     ranking = Window.partitionBy("symbol").orderBy(F.desc("score"), "peer")
     return (
@@ -69,7 +75,7 @@ def peer_clusters(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"node": tile.symbols(linked), "other": tile.symbols(roots[linked])})
 
-    vectors = materialize(return_vectors(returns))
+    vectors = materialize(return_vectors(returns, latest_sector()))
     candidates = moving_symbols(vectors, min_shared_days)
     schema = "node string, other string"
     links = compare_within(candidates, ["sector"], links_of_tile, schema, block_size)

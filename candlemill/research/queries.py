@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.periods import roll_up
-from candlemill.operators.returns import with_returns
 from candlemill.research import cross_section, history, peers, risk, signals
 from candlemill.research.sessions import fill_sessions, session_gaps, trading_sessions
 from candlemill.research.similarity import similar_pairs
-from candlemill.sources.tables import read_bars, read_returns, read_table
+from candlemill.sources.tables import (
+    read_bars,
+    read_price_returns,
+    read_prices,
+    read_returns,
+    read_table,
+)
 
 
 def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +24,12 @@ def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_filled_closes(spark: SparkSession, folder: str) -> DataFrame:
     """All symbols on the benchmark's calendar, the last known close carried over missing days."""
     sessions = trading_sessions(read_table(spark, folder, "ohlcv_raw"))
-    return fill_sessions(read_bars(spark, folder), sessions)
+    return fill_sessions(read_prices(spark, folder), sessions)
 
 
 def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
     """Closes adjusted for the stock splits found in them, since loads never restate history."""
-    return history.adjust_for_splits(read_bars(spark, folder))
+    return history.adjust_for_splits(read_prices(spark, folder))
 
 
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +39,7 @@ def period_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each bar's return over the past week, month and year, and its 52-week range."""
-    return history.trailing_returns(read_bars(spark, folder))
+    return history.trailing_returns(read_prices(spark, folder))
 
 
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,39 +49,38 @@ def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's deepest fall from a peak, and when it recovered."""
-    return risk.deepest_drawdowns(read_bars(spark, folder))
+    return risk.deepest_drawdowns(read_prices(spark, folder))
 
 
 def yearly_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Return, volatility, value at risk and expected shortfall per symbol and calendar year."""
-    return risk.yearly_risk(read_returns(spark, folder))
+    return risk.yearly_risk(read_price_returns(spark, folder))
 
 
 def rolling_beta(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's beta and correlation against the benchmark over 60 shared days."""
-    return risk.market_sensitivity(read_returns(spark, folder))
+    return risk.market_sensitivity(read_price_returns(spark, folder))
 
 
 def latest_signal_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The listed symbols by their newest indicators: trend and RSI zone."""
-    tickers = read_table(spark, folder, "tickers")
-    listed = read_bars(spark, folder).join(tickers.select("symbol").distinct(), "symbol", "semi")
-    return signals.latest_signals(with_returns(listed))
+    listed = read_table(spark, folder, "tickers").select("symbol").distinct()
+    return signals.latest_signals(read_returns(spark, folder).join(listed, "symbol", "left_semi"))
 
 
 def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     """Every day on which the 20-bar average crossed the 50-bar average."""
-    return signals.crossovers(read_returns(spark, folder))
+    return signals.crossovers(read_price_returns(spark, folder))
 
 
 def rsi_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The spells that symbols spent overbought or oversold, with their length and extreme."""
-    return signals.zone_episodes(read_returns(spark, folder))
+    return signals.zone_episodes(read_price_returns(spark, folder))
 
 
 def crossover_rule_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Three moving-average rules tried on every symbol's history, against simply holding it."""
-    return signals.backtest_crossovers(read_returns(spark, folder))
+    return signals.backtest_crossovers(read_price_returns(spark, folder))
 
 
 def rsi_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +100,12 @@ def sector_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each day's move was shared, and the running advance-decline line."""
-    return cross_section.breadth(read_returns(spark, folder))
+    return cross_section.breadth(read_price_returns(spark, folder))
 
 
 def momentum_quintiles(spark: SparkSession, folder: str) -> DataFrame:
     """What each fifth of the symbols, by past six-month return, earned in the following month."""
-    return cross_section.momentum_groups(read_bars(spark, folder))
+    return cross_section.momentum_groups(read_prices(spark, folder))
 
 
 def sector_relative_strength(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +125,7 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_volatility_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Where each bar's volatility stands among all symbols and days, to within one percent."""
-    return cross_section.volatility_percentiles(read_returns(spark, folder))
+    return cross_section.volatility_percentiles(read_price_returns(spark, folder))
 
 
 def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,4 +140,4 @@ def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all pairs of symbols, in any sectors, whose return histories almost coincide."""
-    return similar_pairs(read_returns(spark, folder))
+    return similar_pairs(read_price_returns(spark, folder))

@@ -2,10 +2,13 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.windows import bars_so_far, last_bars, series
+from candlemill.functions.windows import bars_so_far
+from candlemill.operators.moments import window_moments
+from candlemill.operators.series import from_position, map_series
 from candlemill.research.sessions import BENCHMARK
 from candlemill.schemas import BAR_KEY
 
@@ -78,21 +81,19 @@ def market_sensitivity(
     known = returns.where(F.col("log_return").isNotNull()).select(*BAR_KEY, "log_return")
     is_benchmark = F.col("symbol") == benchmark
     market = known.where(is_benchmark).select("trading_date", F.col("log_return").alias("market"))
-    moments = {
-        "observation": F.row_number().over(series()),
-        "covariance": F.covar_pop("log_return", "market").over(last_bars(length)),
-        "own_variance": F.var_pop("log_return").over(last_bars(length)),
-        "market_variance": F.var_pop("market").over(last_bars(length)),
-    }
-    joint_deviation = F.sqrt(F.col("own_variance") * F.col("market_variance"))
+
+    def compute(*both_returns: np.ndarray) -> list[np.ndarray]:
+        spreads = window_moments(length, *both_returns).products
+        return [from_position(length, spreads[0, 1]), spreads[0, 0], spreads[1, 1]]
+
+    observations = known.where(~is_benchmark).join(F.broadcast(market), "trading_date")
+    outputs = ["joint_spread", "own_spread", "market_spread"]
     return (
-        known.where(~is_benchmark)
-        .join(F.broadcast(market), "trading_date")
-        .withColumns(moments)
-        .where(F.col("observation") >= length)
-        .select(
+        map_series(observations, ["log_return", "market"], outputs, compute)
+        .where("joint_spread IS NOT NULL")
+        .selectExpr(
             *BAR_KEY,
-            F.try_divide("covariance", "market_variance").alias("beta"),
-            F.try_divide("covariance", joint_deviation).alias("correlation"),
+            "try_divide(joint_spread, market_spread) AS beta",
+            "try_divide(joint_spread, sqrt(own_spread * market_spread)) AS correlation",
         )
     )

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import exceeds, log_return, rsi_zone, trend
+from candlemill.functions.prices import PRICE_NOISE, log_return, rsi_zone, trend
 from candlemill.functions.windows import following, previous, series
+from candlemill.operators.moments import window_moments
 from candlemill.operators.rolling import volatility, with_rolling_indicators
 from candlemill.operators.smoothing import with_ema_rsi, with_rsi
 from candlemill.schemas import BAR_KEY
@@ -16,18 +19,13 @@ CROSSOVER_RULES = ((5, 20), (20, 50), (50, 200))
 
 def latest_signals(returns: DataFrame) -> DataFrame:
     """Each symbol's newest bar with its trend by the two EMAs and its RSI zone."""
-    bars = returns.select(
-        *BAR_KEY,
-        "sector",
-        "close",
-        "daily_return",
-        volatility(20).alias("volatility_20d"),
-        _is_last_bar(),
-    )
+    is_recent = following("trading_date", 20).isNull().alias("is_recent")
+    bars = returns.select(*BAR_KEY, "sector", "close", "daily_return", "ticker_row_num", is_recent)
+    recent = with_ema_rsi(bars).where("is_recent")
+    newest = recent.select("*", volatility(20).alias("volatility_20d"), _is_last_bar())
     fast, slow = F.col("ema_20"), F.col("ema_50")
     flat = F.when(fast.isNotNull() & slow.isNotNull(), "flat")
-    newest = with_ema_rsi(bars).where("is_last")
-    return newest.select(
+    return newest.where("is_last").select(
         *BAR_KEY,
         "sector",
         "close",
@@ -84,32 +82,32 @@ def backtest_crossovers(
     A rule holds the bar after each one on which the fast average leads, so it never trades on a
     close that it could not have known. There are no costs. All rules share one pass.
     """
-    lengths = sorted({length for rule in rules for length in rule})
-    positions: dict[str, Column] = {}
-    scores = []
-    for fast, slow in rules:
-        signal = exceeds(F.col(f"sma_{fast}"), F.col(f"sma_{slow}")).eqNullSafe(True)
-        held, held_before = f"held_{fast}_{slow}", f"held_before_{fast}_{slow}"
-        positions[held] = F.lag(signal, 1, False).over(series())
-        positions[held_before] = F.lag(signal, 2, False).over(series())
-        earned = F.sum(F.when(F.col(held), F.col("log_return")))
-        scores.append(
-            F.struct(
-                F.lit(fast).alias("fast_bars"),
-                F.lit(slow).alias("slow_bars"),
-                F.count_if(held).alias("bars_held"),
-                F.count_if(F.col(held) & ~F.col(held_before)).alias("trades"),
-                F.zeroifnull(earned).alias("rule_log_return"),
-                F.zeroifnull(F.sum("log_return")).alias("hold_log_return"),
-            )
+    lengths = {length for rule in rules for length in rule}
+
+    def score(bars: pa.Table) -> pa.Table:
+        bars = bars.sort_by("trading_date")
+        closes, earnings = bars["close"].to_numpy(), bars["log_return"].fill_null(0).to_numpy()
+        averages = {length: window_moments(length, closes).mean() for length in lengths}
+        signals = np.array([averages[fast] - averages[slow] > PRICE_NOISE for fast, slow in rules])
+        held = np.pad(signals[:, :-1], ((0, 0), (1, 0)))
+        return pa.table(
+            {
+                "symbol": pa.repeat(bars["symbol"][0], len(rules)),
+                "fast_bars": pa.array([fast for fast, _ in rules], pa.int32()),
+                "slow_bars": pa.array([slow for _, slow in rules], pa.int32()),
+                "bars_held": held.sum(axis=1),
+                "trades": (held[:, 1:] & ~held[:, :-1]).sum(axis=1),
+                "rule_log_return": held @ earnings,
+                "hold_log_return": np.full(len(rules), earnings.sum()),
+            }
         )
-    return (
-        with_rolling_indicators(returns, lengths, ())
-        .withColumns(positions)
-        .groupBy("symbol")
-        .agg(F.array(*scores).alias("scores"))
-        .select("symbol", F.inline("scores"))
+
+    schema = (
+        "symbol string, fast_bars int, slow_bars int, bars_held bigint, trades bigint, "
+        "rule_log_return double, hold_log_return double"
     )
+    symbols = returns.select(*BAR_KEY, "close", "log_return").groupBy("symbol")
+    return symbols.applyInArrow(score, schema)
 
 
 def returns_after_rsi(returns: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:

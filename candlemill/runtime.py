@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -61,6 +63,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
+    nulls = ", ".join(f"NULL AS {name}" for name in schema.names)
+    return spark.sql(f"SELECT {nulls} LIMIT 0").to(schema.toNullable())
+
+
 def count_rows(**frames: DataFrame) -> dict[str, int]:
     """The row count of each named frame, taken in a single Spark job."""
     tagged = (rows.select(F.lit(name).alias("name")) for name, rows in frames.items())

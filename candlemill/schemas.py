@@ -102,3 +102,12 @@ EMA_RSI = StructType([SYMBOL, TRADING_DATE, *SMOOTHED_FIELDS])
 FACTS = StructType(
     [SYMBOL, TRADING_DATE, SECTOR, *OHLCV_FIELDS, *RETURN_FIELDS, *ROLLING_FIELDS, *SMOOTHED_FIELDS]
 )
+
+# What a row needs beside its indicators for later bars to be computed from it.
+RUNNING_FIELDS = [
+    optional("ticker_row_num", LongType(), "Position of the bar in its symbol's history, from 1"),
+    optional("mean_gain_14", DoubleType(), "Smoothed gains behind the RSI"),
+    optional("mean_loss_14", DoubleType(), "Smoothed losses behind the RSI"),
+]
+
+RUNNING_FACTS = StructType([*FACTS, *RUNNING_FIELDS])

@@ -1,9 +1,10 @@
 """Typed bars as the fetcher hands them over. Each fetch looks back, so a day comes many times."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.prices import finite_prices, is_finite
-from candlemill.operators.picking import all_smallest, largest_row, smallest_row
+from candlemill.operators.picking import largest_row, smallest_row
 from candlemill.schemas import BAR_KEY
 
 FETCH_ORDER = ["fetched_at", "record_id"]
@@ -26,4 +27,5 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def first_fetch_records(records: DataFrame) -> DataFrame:
     """For each symbol and day, every distinct record of the first fetch that gave the day."""
-    return all_smallest(records.distinct(), BAR_KEY, ["fetched_at"])
+    first_fetches = records.groupBy(BAR_KEY).agg(F.min("fetched_at").alias("fetched_at"))
+    return records.join(first_fetches, first_fetches.columns, "left_semi").distinct()

@@ -1,19 +1,17 @@
 """Landed JSON-lines files: their paths, and their lines judged under the raw table's schema."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import ISO_DATE_PATTERN, iso_text, parse_iso_date
+from candlemill.functions.dates import ISO_DATE_PATTERN
 from candlemill.functions.json_text import (
-    as_integer,
-    as_number,
     as_string,
     evaluated_once,
-    is_null,
+    is_integer_or_null,
+    is_number_or_null,
+    iso_date,
     json_object,
+    let,
 )
 from candlemill.functions.prices import finite_prices
 from candlemill.schemas import OHLCV, PRICES, RAW_BARS
@@ -23,16 +21,40 @@ from candlemill.storage.folders import Folder
 _DAY_PATH = rf"\Aticker=[^/]+/dt={ISO_DATE_PATTERN}\.json\z"
 _HISTORY_PATH = r"\Aticker=[^/]+/full_history\.json\z"
 
+# A line as the ingestion writes it: the eight fields in order, each plainly of its type.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_WHOLE = r"-?(?:0|[1-9]\d{0,17})"
+_USUAL_VALUES = {
+    "symbol": _TEXT,
+    "trading_date": _TEXT,
+    **dict.fromkeys(PRICES, rf"{_WHOLE}(?:\.\d{{1,20}})?|null"),
+    "volume": f"{_WHOLE}|null",
+    "sector": _TEXT,
+}
+_USUAL_FIELDS = ", ?".join(f'"{name}": ?(?:{value})' for name, value in _USUAL_VALUES.items())
+_USUAL_LINE = rf"\A\{{{_USUAL_FIELDS}\}}\r?\z"
+
+# What is read from a line. ``mistyped`` says that a number was written as something else.
+_LINE_SCHEMA = (
+    "symbol string, trading_date string, open double, high double, low double, close double, "
+    "volume bigint, sector string, mistyped boolean"
+)
+_REFUSAL = """CASE
+    WHEN bar IS NULL THEN 'malformed'
+    WHEN bar.symbol IS NULL OR bar.trading_date IS NULL OR bar.sector IS NULL THEN 'missing_required'
+    WHEN trading_date IS NULL THEN 'bad_date'
+    WHEN bar.mistyped THEN 'bad_number'
+END"""
+
 
 def day_path() -> Column:
     """The path of the day file for a row's symbol and trading date."""
-    parts = F.lit("ticker="), "symbol", F.lit("/dt="), iso_text("trading_date"), F.lit(".json")
-    return F.concat(*parts).alias("path")
+    return F.expr("concat('ticker=', symbol, '/dt=', string(trading_date), '.json') AS path")
 
 
 def history_path() -> Column:
     """The path of the history file for a row's symbol."""
-    return F.concat(F.lit("ticker="), "symbol", F.lit("/full_history.json")).alias("path")
+    return F.expr("concat('ticker=', symbol, '/full_history.json') AS path")
 
 
 def day_files(files: DataFrame) -> DataFrame:
@@ -62,32 +84,39 @@ def judge_lines(files: DataFrame) -> DataFrame:
     A line that the raw table accepts has its typed values and a null ``reason``. Any other line
     keeps its text in ``line``. Lines are judged one by one, without a shuffle.
     """
-    path = F.col("path")
-    layout = F.when(path.rlike(_DAY_PATH), "day").when(path.rlike(_HISTORY_PATH), "history")
-    lines = (
-        files.withColumn("layout", layout)
-        .where(F.col("layout").isNotNull())
-        .select("path", "layout", F.posexplode(F.split("content", "\n")).alias("index", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select("*", evaluated_once(json_object(F.col("line"), RAW_BARS.names)).alias("written"))
-        .select("*", evaluated_once(_typed_bar(F.col("written"))).alias("bar"))
-        .withColumn("reason", _refusal(F.col("written"), F.col("bar")))
+    layout = f"""CASE WHEN path RLIKE r'{_DAY_PATH}' THEN 'day'
+                      WHEN path RLIKE r'{_HISTORY_PATH}' THEN 'history' END"""
+    return (
+        files.selectExpr("path", f"{layout} AS layout", "content")
+        .where("layout IS NOT NULL")
+        .selectExpr("path", "layout", "posexplode(split(content, char(10))) AS (index, line)")
+        .where(r"line RLIKE r'\S'")
+        .selectExpr("*", f"{evaluated_once(_read_line('line'))} AS bar")
+        .selectExpr("*", f"{evaluated_once(iso_date('bar.trading_date'))} AS trading_date")
+        .selectExpr("*", f"{_REFUSAL} AS reason")
+        .selectExpr(
+            "path",
+            "index + 1 AS line_no",
+            "layout",
+            "bar.symbol",
+            "trading_date",
+            *(f"bar.{name}" for name in OHLCV),
+            "bar.sector",
+            r"if(reason IS NULL, NULL, regexp_replace(line, r'\r\z', '')) AS line",
+            "reason",
+        )
+        .withColumns(finite_prices())
     )
-    text = F.when(F.col("reason").isNotNull(), F.regexp_replace("line", r"\r\z", ""))
-    line_no = F.col("index") + 1
-    return lines.select(
-        "path", line_no.alias("line_no"), "layout", "bar.*", text.alias("line"), "reason"
-    ).withColumns(finite_prices())
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
     """The judged lines that are valid bars."""
-    return judged.where(F.col("reason").isNull()).drop("line", "reason")
+    return judged.where("reason IS NULL").drop("line", "reason")
 
 
 def refused_lines(judged: DataFrame) -> DataFrame:
     """The judged lines that are not valid bars, with their text and the reason."""
-    return judged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return judged.where("reason IS NOT NULL").select("path", "line_no", "line", "reason")
 
 
 def landed_bars(files: DataFrame) -> DataFrame:
@@ -95,24 +124,23 @@ def landed_bars(files: DataFrame) -> DataFrame:
     return accepted_lines(judge_lines(files))
 
 
-def _typed_bar(written: Column) -> Column:
-    """A line's fields under the raw table's types, each null where it does not fit its type."""
-    return F.struct(
-        as_string(written["symbol"]).alias("symbol"),
-        parse_iso_date(as_string(written["trading_date"])).alias("trading_date"),
-        *(as_number(written[price]).alias(price) for price in PRICES),
-        as_integer(written["volume"]).alias("volume"),
-        as_string(written["sector"]).alias("sector"),
-    )
+def _read_line(line: str) -> str:
+    """A line under ``_LINE_SCHEMA``; null if it is not one JSON object.
 
-
-def _refusal(written: Column, bar: Column) -> Column:
-    date_text = as_string(written["trading_date"])
-    missing = bar["symbol"].isNull() | date_text.isNull() | bar["sector"].isNull()
-    mistyped = reduce(or_, (bar[name].isNull() & ~is_null(written[name]) for name in OHLCV))
-    return (
-        F.when(written.isNull(), "malformed")
-        .when(missing, "missing_required")
-        .when(bar["trading_date"].isNull(), "bad_date")
-        .when(mistyped, "bad_number")
-    )
+    Spark's typed parser takes 7 for a text and "NaN" for a number, so it is trusted only with
+    usual lines. The rest are read as variants, which is slower but keeps how a value was written.
+    """
+    prices = ", ".join(f"try_cast(field.{price} AS double) AS {price}" for price in PRICES)
+    well_typed = [is_number_or_null(f"field.{price}") for price in PRICES]
+    well_typed.append(is_integer_or_null("field.volume"))
+    checked = f"""if(field IS NULL, NULL, struct(
+        {as_string("field.symbol")} AS symbol,
+        {as_string("field.trading_date")} AS trading_date,
+        {prices},
+        try_cast(field.volume AS bigint) AS volume,
+        {as_string("field.sector")} AS sector,
+        NOT ({" AND ".join(well_typed)}) AS mistyped))"""
+    variants = json_object(line, ", ".join(f"{name} variant" for name in RAW_BARS.names))
+    return f"""if({line} RLIKE r'{_USUAL_LINE}',
+        from_json({line}, '{_LINE_SCHEMA}'),
+        {let("field", variants, checked)})"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.returns import with_returns
-from candlemill.operators.staging import stage
+from candlemill.operators.staging import stage, stage_prices
 from candlemill.schemas import FETCHED_BARS, LANDED_FILES, RAW_BARS, RESPONSES, TICKERS
 from candlemill.storage.folders import Folder
-from candlemill.storage.layout import Grain
+from candlemill.storage.layout import Grain, buckets_for_size
 
 SOURCE_SCHEMAS = {
     "tickers": TICKERS,
@@ -32,6 +32,16 @@ def read_returns(spark: SparkSession, folder: str) -> DataFrame:
     return with_returns(read_bars(spark, folder))
 
 
+def read_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged bars without volume and sector, for the studies that need neither."""
+    return stage_prices(read_table(spark, folder, "ohlcv_raw"))
+
+
+def read_price_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged prices with their returns."""
+    return with_returns(read_prices(spark, folder))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
@@ -43,4 +53,13 @@ def stream_table(
 
 def fitting_grain(spark: SparkSession, folder: str, name: str) -> Grain:
     """The partition grain for tables about as large as a source table."""
-    return Grain.for_size(Folder(spark, f"{folder}/{name}.parquet").size())
+    return Grain.for_size(_table_bytes(spark, folder, name))
+
+
+def fitting_buckets(spark: SparkSession, folder: str, name: str) -> int:
+    """The number of symbol buckets for tables up to as large as a source table."""
+    return buckets_for_size(_table_bytes(spark, folder, name))
+
+
+def _table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    return Folder(spark, f"{folder}/{name}.parquet").size()

@@ -4,6 +4,7 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.joining import join_lookup
 from candlemill.schemas import TICKERS
 
 
@@ -23,8 +24,6 @@ def listed_sectors(tickers: DataFrame) -> DataFrame:
 
 
 def with_sector(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of listed symbols, tagged with their sector.
-
-    The list grows with the data, so Spark decides from its size whether to broadcast it.
-    """
-    return rows.join(listed_sectors(tickers), "symbol").select(*rows.columns, "sector")
+    """The rows of listed symbols, tagged with their sector."""
+    tagged = join_lookup(rows, listed_sectors(tickers), ["symbol"])
+    return tagged.selectExpr(*rows.columns, "sector")

@@ -1,5 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can write to."""
 
+from functools import cached_property
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -8,13 +10,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. Nothing here removes a file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _child(self, name: str) -> JavaObject:
-        return self._hadoop_path(f"{self.path}/{name}")
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder and sorted."""
@@ -38,3 +35,14 @@ class Folder:
     def uri(self) -> str:
         """The absolute, scheme-qualified form of the path, as Spark reports it for files."""
         return self._files.makeQualified(self._root).toString()
+
+    @cached_property
+    def _root(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _child(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

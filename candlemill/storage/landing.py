@@ -8,6 +8,7 @@ are packed by date and sorted by symbol.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.runtime import no_rows
 from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS
 from candlemill.sources.landed import (
     day_files,
@@ -33,9 +34,7 @@ class LandingZone:
     ):
         self.days = Table(spark, f"{root}/days", RAW_BARS, by_date(grain), "json")
         self.histories = Table(spark, f"{root}/histories", RAW_BARS, BY_TICKER, "json")
-        if inherited is None:
-            inherited = spark.createDataFrame([], LANDED_FILES).limit(0)
-        self.inherited = inherited
+        self.inherited = no_rows(spark, LANDED_FILES) if inherited is None else inherited
 
     def land_days(self, bars: DataFrame) -> DataFrame:
         """Write the bars of days that have no file yet; return the new lines with their paths."""

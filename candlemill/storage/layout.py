@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SYMBOL_BUCKETS = 64
+
 _PARTITION_BYTES = 128 * 2**20
 _WRITERS_PER_PARTITION = 8
+_MOST_BUCKETS = 4096
 
 
 class Grain(StrEnum):
@@ -28,11 +31,12 @@ class Grain(StrEnum):
         return cls.DECADE
 
 
+# The folder names of one grain sort in date order.
 _PARTITION_OF_DATE = {
     Grain.DAY: "{date}",
     Grain.MONTH: "trunc({date}, 'month')",
-    Grain.YEAR: "year({date})",
-    Grain.DECADE: "year({date}) div 10 * 10",
+    Grain.YEAR: "lpad(year({date}), 4, '0')",
+    Grain.DECADE: "lpad(year({date}) div 10 * 10, 4, '0')",
 }
 
 
@@ -44,10 +48,13 @@ class Layout:
     expression: str
     order: Sequence[str]
 
+    def partition(self) -> Column:
+        """The name of the date or bucket folder in which a row belongs."""
+        return F.expr(f"concat('{self.name}=', string({self.expression}))")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The date folders in which ``rows`` belong: at most one per calendar day."""
-        values = rows.select(F.expr(self.expression).cast("string")).distinct().collect()
-        return {f"{self.name}={value}" for (value,) in values}
+        """The folders in which ``rows`` belong: at most one per calendar day or bucket."""
+        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column, shuffled and sorted for the writer.
@@ -55,9 +62,9 @@ class Layout:
         Each partition is shared among a few writers. Adaptive execution then splits the shares
         that are still large and merges small ones, so a heavy day or symbol stalls no task.
         """
-        share = F.pmod(F.xxhash64(self.order[0]), F.lit(_WRITERS_PER_PARTITION))
+        share = f"pmod(xxhash64({self.order[0]}), {_WRITERS_PER_PARTITION})"
         return (
-            rows.withColumns({self.name: F.expr(self.expression), "share": share})
+            rows.selectExpr("*", f"{self.expression} AS {self.name}", f"{share} AS share")
             .hint("rebalance", self.name, "share")
             .drop("share")
             .sortWithinPartitions(self.name, *self.order)
@@ -76,4 +83,14 @@ def bar_layout(grain: Grain) -> Layout:
     return by_date(grain, order=("symbol", "sector", "trading_date"))
 
 
+def by_symbol(buckets: int) -> Layout:
+    """A fixed number of partitions, over which the symbols are hashed."""
+    return Layout(f"bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})", ("symbol",))
+
+
+def buckets_for_size(table_bytes: int) -> int:
+    """The number of symbol buckets that a table of this size fills."""
+    return min(table_bytes // _PARTITION_BYTES + 1, _MOST_BUCKETS)
+
+
 BY_TICKER = Layout("ticker", "symbol", ("symbol", "trading_date"))

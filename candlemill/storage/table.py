@@ -13,17 +13,19 @@ tell from a version's label that a write has already happened. A table has one w
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from candlemill.runtime import no_rows
 from candlemill.storage.folders import Folder
 from candlemill.storage.layout import Layout
 
+Check = Callable[[DataFrame], object]
+
 _MARKER = "_PUBLISHED"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
@@ -42,25 +44,26 @@ class Effect(StrEnum):
 
 @dataclass(frozen=True)
 class Version:
-    """The output of one write, known by the name of its folder."""
+    """The output of one write."""
 
     folder: str
+    number: int
+    effect: Effect
+    label: str
 
-    @property
-    def number(self) -> int:
-        return int(self.folder.split(".")[0])
-
-    @property
-    def effect(self) -> Effect:
-        return Effect(self.folder.split(".")[1])
-
-    @property
-    def label(self) -> str:
-        return self.folder.split(".")[2]
+    @classmethod
+    def named(cls, folder: str) -> "Version":
+        """The version that a folder's name describes."""
+        number, effect, label, _ = folder.split(".")
+        return cls(folder, int(number), Effect(effect), label)
 
 
 class Table:
-    """Parquet or JSON files under a declared schema. A table that was never written is empty."""
+    """Parquet or JSON files under a declared schema.
+
+    A table starts empty, or as the ``inherited`` rows of an older table. Those are read where they
+    lie, so that taking over a large table costs no copy.
+    """
 
     def __init__(
         self,
@@ -69,141 +72,184 @@ class Table:
         schema: StructType,
         layout: Layout | None = None,
         file_format: str = "parquet",
+        inherited: DataFrame | None = None,
     ):
         self.spark = spark
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.layout = layout
         self.file_format = file_format
-        self.folder = Folder(spark, path)
+        self.inherited = inherited
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        found = (Version(marker.split("/")[0]) for marker in self.folder.find(f"*/{_MARKER}"))
-        return sorted(found, key=lambda version: version.number)
+        return self._find_versions(f"*/{_MARKER}")
+
+    def version_number(self) -> int:
+        """The number of the last write that took effect; 0 before the first."""
+        return max((version.number for version in self.versions()), default=0)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has taken effect. The empty label never has."""
         return bool(label) and any(version.label == label for version in self.versions())
 
     def read(
-        self, covering: DataFrame | None = None, versions: Sequence[Version] | None = None
+        self, covering: DataFrame | None = None, ignoring: Collection[Version] = ()
     ) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        With ``covering``, only the partitions in which those rows belong are read. With
-        ``versions``, only what those versions wrote.
+        With ``covering``, only the partition folders in which those rows belong are opened.
         """
-        folders = self._live_folders(self.versions() if versions is None else versions)
-        if folders and covering is not None and self.layout:
+        folders, inherited = self._live([each for each in self.versions() if each not in ignoring])
+        if folders and covering is not None:
             folders = _within(folders, self.layout.partitions_of(covering))
-        return self._scan(folders)
+        return self._scan(folders, inherited)
+
+    def read_onward(self, rows: DataFrame) -> DataFrame:
+        """As ``read``, opening only the date folders from the earliest of ``rows`` on."""
+        folders, inherited = self._live(self.versions())
+        first = min(self.layout.partitions_of(rows), default=None) if folders else None
+        later = [folder for folder in folders if first and _partition(folder) >= first]
+        return self._scan(later, inherited)
+
+    def written_by(self, *versions: Version) -> DataFrame:
+        """Just the rows that the given versions wrote, published or not."""
+        return self._scan([version.folder for version in versions])
 
     def draft(self, rows: DataFrame, effect: Effect, label: str = "") -> Version:
         """Write ``rows`` as a version that stays invisible until it is published."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        version = Version(f"{self._next_number():06d}.{effect}.{label}.{uuid.uuid4().hex[:8]}")
-        rows = rows.select(*map(_conformed, self.schema))
+        if self.layout and effect is not Effect.REPLACE:
+            # Raises if the stored rows lie in other partitions than the new ones would.
+            self._live(self.versions())
+        name = f"{self.version_number() + 1:06d}.{effect}.{label}.{uuid.uuid4().hex[:8]}"
+        rows = rows.selectExpr(*map(_refusing_null, self.schema)).to(self.schema.toNullable())
         if self.layout:
             writer = self.layout.arrange(rows).write.partitionBy(self.layout.name)
         else:
             writer = rows.write
         writer = writer.options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.folder.path}/{version.folder}", self.file_format)
-        return version
+        writer.save(f"{self.folder.path}/{name}", self.file_format)
+        return Version.named(name)
+
+    def finished_draft(self, label: str) -> Version | None:
+        """A completely written draft with this label that can still be published."""
+        pattern = f"{self.version_number() + 1:06d}.*.{label}.*/_SUCCESS"
+        return next(iter(self._find_versions(pattern)), None) if label else None
 
     def publish(self, version: Version) -> Version:
         """Make a drafted version part of the table."""
-        if version.number != self._next_number():
+        if version.number != self.version_number() + 1:
             raise ConcurrentWriteError(f"{self.folder.path} changed during the write.")
         self.folder.touch(f"{version.folder}/{_MARKER}")
         return version
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
-        return self._write(rows, Effect.APPEND, label)
+        return self._finish(self.draft(rows, Effect.APPEND, label))
+
+    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, Effect.REPLACE, label)
+        ``check`` sees what was written before anyone else, and can stop it by raising.
+        """
+        return self._finish(self.draft(rows, Effect.REPLACE, label), check)
 
-    def replace_partitions(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of their partitions and return them as stored."""
-        return self._write(rows, Effect.REPLACE_PARTITIONS, label)
+        return self._finish(self.draft(rows, Effect.REPLACE_PARTITIONS))
 
     def rewrite(
         self,
         covering: DataFrame,
         change: Callable[[DataFrame], DataFrame],
-        check: Callable[[DataFrame], object] | None = None,
+        label: str = "",
+        check: Check | None = None,
     ) -> None:
         """Replace the partitions in which the rows of ``covering`` belong; leave all others.
 
         ``change`` maps the stored rows of these partitions to their new rows, which must lie in
-        the same partitions. ``check`` sees what was written and can stop it by raising.
+        the same partitions.
         """
-        partitions = self.layout.partitions_of(covering)
-        if not partitions:
-            return
-        stored = self._scan(_within(self._live_folders(self.versions()), partitions))
-        version = self.draft(change(stored), Effect.REPLACE_PARTITIONS)
+        folders, inherited = self._live(self.versions())
+        is_empty = not folders and inherited is None
+        partitions = set() if is_empty else self.layout.partitions_of(covering)
+        if inherited is not None:
+            inherited = inherited.where(self.layout.partition().isin(partitions))
+        stored = self._scan(_within(folders, partitions), inherited)
+        version = self.draft(change(stored), Effect.REPLACE_PARTITIONS, label)
         # A partition that lost all its rows needs an empty folder to hide the old one.
         for partition in partitions:
             self.folder.make_subfolder(f"{version.folder}/{partition}")
-        if check:
-            check(self.read(versions=[version]))
-        self.publish(version)
+        self._finish(version, check)
 
-    def upsert(
-        self, rows: DataFrame, key: list[str], check: Callable[[DataFrame], object] | None = None
+    def exchange(
+        self, keys: DataFrame, rows: DataFrame, label: str = "", check: Check | None = None
     ) -> None:
+        """Take out the stored rows that match ``keys`` and put ``rows`` in their place."""
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = stored.join(keys, keys.columns, "left_anti")
+            return kept.unionByName(rows.selectExpr(self.schema.names))
+
+        self.rewrite(keys, change, label, check)
+
+    def upsert(self, rows: DataFrame, key: list[str], check: Check | None = None) -> None:
         """Add ``rows``, displacing stored rows with the same key. ``rows`` is read repeatedly."""
-        rows = rows.select(self.schema.names)
-        self.rewrite(rows, lambda old: old.join(rows, key, "left_anti").unionByName(rows), check)
+        self.exchange(rows.select(key), rows, check=check)
 
     def superseded_folders(self) -> list[str]:
         """The old version folders that no new reader opens, for a retention rule to remove."""
-        live = {folder.split("/")[0] for folder in self._live_folders(self.versions())}
-        newest = self._next_number() - 1
+        folders, _ = self._live(self.versions())
+        live, newest = {folder.split("/")[0] for folder in folders}, self.version_number()
         return [
-            f"{self.folder.path}/{name}"
-            for name in self.folder.find("[0-9]*.*.*.*")
-            if name not in live and Version(name).number < newest
+            f"{self.folder.path}/{version.folder}"
+            for version in self._find_versions("[0-9]*.*.*.*")
+            if version.folder not in live and version.number < newest
         ]
 
-    def _write(self, rows: DataFrame, effect: Effect, label: str) -> DataFrame:
-        return self.read(versions=[self.publish(self.draft(rows, effect, label))])
+    def _finish(self, draft: Version, check: Check | None = None) -> DataFrame:
+        written = self.written_by(draft)
+        if check:
+            check(written)
+        self.publish(draft)
+        return written
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0) + 1
+    def _find_versions(self, pattern: str) -> list[Version]:
+        found = (Version.named(path.split("/")[0]) for path in self.folder.find(pattern))
+        return sorted(found, key=lambda version: version.number)
 
-    def _live_folders(self, versions: Sequence[Version]) -> list[str]:
-        """The data folders of ``versions`` that no later one of them replaces."""
+    def _live(self, versions: Sequence[Version]) -> tuple[list[str], DataFrame | None]:
+        """The data folders and the inherited rows that none of ``versions`` replaces."""
         live: list[str] = []
         replaced: set[str] = set()
         for version in reversed(versions):
-            folders = self._data_folders(version)
+            folders = self.folder.find(f"{version.folder}/*=*")
+            if not folders and self.folder.find(f"{version.folder}/part-*"):
+                folders = [version.folder]
+            self._require_layout(folders)
             live += [folder for folder in folders if _partition(folder) not in replaced]
             if version.effect is Effect.REPLACE:
-                break
+                return live, None
             if version.effect is Effect.REPLACE_PARTITIONS:
                 replaced.update(map(_partition, folders))
-        return live
+        if replaced and self.inherited is not None:
+            return live, self.inherited.where(~self.layout.partition().isin(replaced))
+        return live, self.inherited
 
-    def _data_folders(self, version: Version) -> list[str]:
-        if not self.layout:
-            return [version.folder]
-        folders = self.folder.find(f"{version.folder}/*=*")
-        if folders and not _partition(folders[0]).startswith(f"{self.layout.name}="):
+    def _require_layout(self, folders: Iterable[str]) -> None:
+        if self.layout and any(f"/{self.layout.name}=" not in folder for folder in folders):
             raise ValueError(f"{self.folder.path} is not partitioned by {self.layout.name}.")
-        return folders
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        options = _FORMAT_OPTIONS[self.file_format]
-        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+    def _scan(self, folders: Sequence[str], inherited: DataFrame | None = None) -> DataFrame:
+        if folders:
+            reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
+            paths = [f"{self.folder.path}/{folder}" for folder in folders]
+            rows = reader.load(paths, self.file_format, self.schema, recursiveFileLookup=True)
+        else:
+            rows = no_rows(self.spark, self.schema)
+        return rows if inherited is None else rows.unionByName(inherited)
 
 
 def _partition(folder: str) -> str:
@@ -214,9 +260,8 @@ def _within(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
     return [folder for folder in folders if _partition(folder) in partitions]
 
 
-def _conformed(field: StructField) -> Column:
-    """The column under its declared type. A null in a required column fails the write."""
-    value = F.col(field.name).cast(field.dataType)
-    if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"Required column {field.name} holds null."))
-    return value.alias(field.name, metadata=field.metadata)
+def _refusing_null(field: StructField) -> str:
+    """SQL for a column that fails the write on a null where the schema requires a value."""
+    name = field.name
+    refusal = f"raise_error('Required column {name} holds null.')"
+    return name if field.nullable else f"coalesce({name}, {refusal}) AS {name}"

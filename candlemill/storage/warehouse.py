@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import EMA_RSI, FACTS, RAW_BARS, REFUSED_LINES
+from candlemill.schemas import EMA_RSI, FACTS, RAW_BARS, REFUSED_LINES, RUNNING_FACTS
 from candlemill.storage.landing import LandingZone
 from candlemill.storage.layout import Grain, bar_layout, by_date
 from candlemill.storage.table import Table
@@ -11,13 +11,19 @@ from candlemill.storage.table import Table
 class Warehouse:
     """The tables under one root folder. Opening a warehouse reads and writes nothing.
 
+    ``landed_files`` and ``raw_bars`` take over an existing landing folder and raw table. They are
+    only read; what the jobs add is stored under ``root``.
+
     Attributes:
-        landing: Fetched bars as JSON lines, on top of the optional ``landed_files``.
+        landing: Fetched bars as JSON lines.
         raw: Every loaded bar. It may hold a symbol and day many times.
         refused_lines: The landed lines that the raw table's schema refused.
         staged: One correctable bar per symbol and day, for teams that merge corrections.
         ema_rsi: The exponential averages and the RSI of every bar.
-        facts: One row per symbol and day with prices, returns and all indicators.
+        facts: One row per symbol and day with prices, returns and all indicators. Like
+            ``ema_rsi`` it is written as it is computed, sorted by symbol and date.
+        running_facts: The same table as kept by teams that refresh it incrementally: partitioned
+            by date, and with the columns that its indicators continue from.
     """
 
     def __init__(
@@ -26,12 +32,19 @@ class Warehouse:
         root: str,
         grain: Grain = Grain.DAY,
         landed_files: DataFrame | None = None,
+        raw_bars: DataFrame | None = None,
     ):
         self.root = root
-        self.grain = grain
         self.landing = LandingZone(spark, f"{root}/landing", grain, landed_files)
-        self.raw = Table(spark, f"{root}/raw_bars", RAW_BARS, bar_layout(grain))
+        self.raw = Table(spark, f"{root}/raw_bars", RAW_BARS, bar_layout(grain), inherited=raw_bars)
         self.refused_lines = Table(spark, f"{root}/refused_lines", REFUSED_LINES)
         self.staged = Table(spark, f"{root}/staged_bars", RAW_BARS, bar_layout(grain))
-        self.ema_rsi = Table(spark, f"{root}/ema_rsi", EMA_RSI, by_date(grain))
-        self.facts = Table(spark, f"{root}/facts", FACTS, by_date(grain))
+        self.ema_rsi = Table(spark, f"{root}/ema_rsi", EMA_RSI)
+        self.facts = Table(spark, f"{root}/facts", FACTS)
+        self.running_facts = Table(spark, f"{root}/facts", RUNNING_FACTS, by_date(grain))
+
+    def create_views(self) -> None:
+        """Name the tables, as they are now, ``raw_bars``, ``ema_rsi`` and ``facts`` for SQL."""
+        tables = {"raw_bars": self.raw, "ema_rsi": self.ema_rsi, "facts": self.facts}
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)

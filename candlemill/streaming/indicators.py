@@ -1,42 +1,52 @@
 """Indicators and alerts that continue from stored history as bars stream in.
 
-A late or corrected day changes every later value of its symbol. So each micro-batch recomputes the
-symbols that it touches, from their closes alone, with the operators of the batch jobs.
+A symbol is seeded from its history when it first appears. From then on a micro-batch resumes it
+from its last few stored rows, so the work follows the batch and not the length of the history.
+Only a correction from before those rows sends the symbol back to its history.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructType
 
 from candlemill.functions.prices import rsi_zone
-from candlemill.functions.windows import previous
-from candlemill.operators.mart import with_indicators
-from candlemill.operators.returns import with_returns
-from candlemill.operators.smoothing import with_rsi
+from candlemill.functions.windows import bars_so_far
+from candlemill.operators.joining import rows_of_symbols
+from candlemill.operators.restating import lead_in_dates, restate
+from candlemill.operators.staging import stage_prices
 from candlemill.runtime import materialize
 from candlemill.schemas import (
     BAR_KEY,
     FACTS,
-    FETCHED_AT,
     FETCHED_BARS,
     RETURN_FIELDS,
     ROLLING_FIELDS,
+    RUNNING_FIELDS,
     SMOOTHED_FIELDS,
     SYMBOL,
     TRADING_DATE,
     required,
 )
-from candlemill.sources.fetched import complete_records, earliest_records, latest_records
+from candlemill.sources.fetched import (
+    FETCH_ORDER,
+    complete_records,
+    earliest_records,
+    latest_records,
+)
 from candlemill.storage.layout import Grain, by_date
 from candlemill.storage.table import Table
-from candlemill.streaming.job import StreamJob, keep_winners
+from candlemill.streaming.job import StreamJob
 
-STREAMED_CLOSES = StructType(
-    [SYMBOL, TRADING_DATE, FACTS["close"], FETCHED_AT, FETCHED_BARS["record_id"]]
-)
 INDICATORS = StructType(
     [SYMBOL, TRADING_DATE, FACTS["close"], *RETURN_FIELDS, *ROLLING_FIELDS, *SMOOTHED_FIELDS]
 )
+# A row that comes from the stored history has no fetch time and no record id.
+SERIES = StructType(
+    [*INDICATORS, *RUNNING_FIELDS, *(FETCHED_BARS.toNullable()[name] for name in FETCH_ORDER)]
+)
+HISTORY_ENDS = StructType([SYMBOL, required("last_date", DateType(), "Last day of stored history")])
 ALERTS = StructType(
     [
         SYMBOL,
@@ -47,75 +57,97 @@ ALERTS = StructType(
     ]
 )
 
-_CLOSES = [*BAR_KEY, "close"]
+_CLOSES = [*BAR_KEY, "close", *FETCH_ORDER]
+_IS_STREAMED = "record_id IS NOT NULL"
+
+
+class LiveSeries:
+    """The recent closes of the streamed symbols with their indicators, in one stored table.
+
+    ``history`` holds the raw or staged bars from before the stream. A streamed day replaces a day
+    of the history, and ``pick`` chooses among the records of one day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        history: DataFrame,
+        pick: Callable[[DataFrame], DataFrame],
+        grain: Grain,
+    ):
+        self.table = Table(spark, path, SERIES, by_date(grain))
+        self.history = history
+        self.pick = pick
+
+    def restated_by(self, records: DataFrame) -> DataFrame:
+        """The rows that ``records`` add or change; none if they have been absorbed before."""
+        changes = materialize(self.pick(records.selectExpr(_CLOSES)))
+        recent = self.table.read_onward(lead_in_dates(changes))
+        if self.table.versions():
+            rivals = recent.where(_IS_STREAMED).selectExpr(_CLOSES)
+            winners = self.pick(rivals.join(changes, BAR_KEY, "left_semi").unionByName(changes))
+            changes = materialize(winners.join(rivals, [*BAR_KEY, "record_id"], "left_anti"))
+        return materialize(restate(changes, recent, self._histories_of, with_lead_in=True))
+
+    def _histories_of(self, symbols: DataFrame) -> DataFrame:
+        kept = self.table.read().selectExpr(_CLOSES).join(symbols, "symbol", "left_semi")
+        stored = stage_prices(rows_of_symbols(self.history, symbols))
+        return stored.join(kept, BAR_KEY, "left_anti").unionByName(kept, allowMissingColumns=True)
 
 
 class LiveIndicators(StreamJob):
     """All indicators of each streamed symbol, from its earliest streamed day on.
 
-    ``history`` holds the staged bars from before the stream. The latest fetch of a day adds that
-    day or replaces it.
+    The latest fetch of a day adds that day to the symbol's ``history`` or replaces it.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
     ):
         super().__init__(root)
-        self.history = history.select(_CLOSES)
-        self.closes = Table(spark, f"{root}/closes", STREAMED_CLOSES, by_date(grain))
-        self.indicators = Table(spark, f"{root}/indicators", INDICATORS, by_date(grain))
+        self.series = LiveSeries(spark, f"{root}/indicators", history, latest_records, grain)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        arrived = keep_winners(self.closes, complete_records(batch), latest_records)
-        touched = arrived.groupBy("symbol").agg(F.min("trading_date").alias("changed_from"))
-        streamed = self.closes.read().select(_CLOSES)
-        closes = self.history.join(streamed, BAR_KEY, "left_anti").unionByName(streamed)
-        restated = with_indicators(closes.join(touched, "symbol"))
-        changed = restated.where(F.col("trading_date") >= F.col("changed_from"))
-        self.indicators.upsert(materialize(changed), BAR_KEY)
+        self.series.table.upsert(self.series.restated_by(complete_records(batch)), BAR_KEY)
 
     def result(self) -> DataFrame:
-        return self.indicators.read()
+        is_live = F.max(F.expr(_IS_STREAMED)).over(bars_so_far())
+        rows = self.series.table.read().withColumn("is_live", is_live)
+        return rows.where("is_live").selectExpr(INDICATORS.names)
 
 
 class RsiAlerts(StreamJob):
     """An alert for each streamed bar that takes the RSI into the overbought or oversold zone.
 
-    ``history`` holds the staged bars from before the stream. Only days after it count, each as it
-    was first fetched. A symbol's alerts are replaced as a whole, which withdraws those that a late
-    record has made untrue.
+    Only days after the symbol's ``history`` count, each as it was first fetched. The alerts of
+    restated bars are replaced, which withdraws those that a late record has made untrue.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
     ):
         super().__init__(root)
-        self.history = history.select(*_CLOSES, F.lit(False).alias("streamed"))
-        self.closes = Table(spark, f"{root}/closes", STREAMED_CLOSES, by_date(grain))
-        self.alerts = Table(spark, f"{root}/alerts", ALERTS)
+        self.series = LiveSeries(spark, f"{root}/series", history, earliest_records, grain)
+        self.history_ends = Table(spark, f"{root}/history_ends", HISTORY_ENDS)
+        self.alerts = Table(spark, f"{root}/alerts", ALERTS, by_date(grain))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        arrived = keep_winners(self.closes, complete_records(batch), earliest_records)
-        touched = arrived.select("symbol").distinct()
-        streamed = self.closes.read().select(*_CLOSES, F.lit(True).alias("streamed"))
-        closes = self.history.unionByName(streamed).join(touched, "symbol", "left_semi")
-        untouched = self.alerts.read().join(touched, "symbol", "left_anti")
-        self.alerts.replace(untouched.unionByName(_zone_entries(closes)))
+        restated = self.series.restated_by(self._after_history(complete_records(batch)))
+        zone = rsi_zone(F.col("rsi_14"))
+        entered = (zone != "neutral") & (zone != rsi_zone(F.col("previous_rsi")))
+        alerts = restated.where(_IS_STREAMED).where(entered).withColumn("zone", zone)
+        # The alerts go first: until the series follows, a replay restates the same bars.
+        self.alerts.exchange(restated.select(BAR_KEY), alerts)
+        self.series.table.upsert(restated, BAR_KEY)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-
-def _zone_entries(closes: DataFrame) -> DataFrame:
-    """The alerts of the symbols whose stored and ``streamed`` closes are given."""
-    day, streamed, stored_until = F.col("trading_date"), F.col("streamed"), F.col("stored_until")
-    series = closes.withColumn(
-        "stored_until", F.max(F.when(~streamed, day)).over(Window.partitionBy("symbol"))
-    ).where(~streamed | stored_until.isNull() | (day > stored_until))
-    recent = (
-        with_rsi(with_returns(series), "stored_until")
-        .where(stored_until.isNull() | (day >= stored_until))
-        .withColumns({"zone": rsi_zone(F.col("rsi_14")), "previous_rsi": previous("rsi_14")})
-    )
-    entered = (F.col("zone") != "neutral") & (F.col("zone") != rsi_zone(F.col("previous_rsi")))
-    return recent.where(entered).select(ALERTS.names)
+    def _after_history(self, records: DataFrame) -> DataFrame:
+        if not self.history_ends.versions():
+            symbols = self.series.history.groupBy("symbol")
+            self.history_ends.replace(symbols.agg(F.max("trading_date").alias("last_date")))
+        days = earliest_records(records.selectExpr(_CLOSES))
+        dated = days.join(self.history_ends.read(), "symbol", "left")
+        return dated.where("last_date IS NULL OR trading_date > last_date")

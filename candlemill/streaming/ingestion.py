@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
-from candlemill.operators.overlap import stored_days
+from candlemill.operators.overlap import with_stored_flag
 from candlemill.operators.picking import smallest_row
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY, FETCHED_AT, RAW_BARS, RESPONSES, required
@@ -44,16 +44,15 @@ class DayFileLoader(StreamJob):
         if not self.refused.has(label):
             self.refused.append(refused_lines(judged), label)
         lines = accepted_lines(judged)
-        loaded = self.raw.read(covering=lines, versions=self._versions(streamed=False))
-        self.raw.append(lines.join(stored_days(loaded, lines), BAR_KEY, "left_anti"), label)
+        loaded = self.raw.read(covering=lines, ignoring=self._own_versions())
+        self.raw.append(with_stored_flag(lines, loaded).where("NOT is_stored"), label)
 
     def result(self) -> DataFrame:
         """The rows that the stream has appended."""
-        return self.raw.read(versions=self._versions(streamed=True))
+        return self.raw.written_by(*self._own_versions())
 
-    def _versions(self, streamed: bool) -> list[Version]:
-        versions = self.raw.versions()
-        return [each for each in versions if each.label.startswith(LABEL_PREFIX) == streamed]
+    def _own_versions(self) -> list[Version]:
+        return [each for each in self.raw.versions() if each.label.startswith(LABEL_PREFIX)]
 
 
 class ResponseIngester(StreamJob):

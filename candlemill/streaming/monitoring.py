@@ -22,7 +22,7 @@ from candlemill.runtime import materialize
 from candlemill.schemas import FETCHED_BARS, RESPONSES, SYMBOL, required
 from candlemill.sources.responses import distinct_responses, open_bodies
 from candlemill.sources.run_modes import LOOKBACK_DAYS, RunMode
-from candlemill.storage.layout import Grain, by_date
+from candlemill.storage.layout import SYMBOL_BUCKETS, Grain, by_date, by_symbol
 from candlemill.storage.table import Table
 from candlemill.streaming.job import StreamJob
 
@@ -104,12 +104,18 @@ class FetchHealth(StreamJob):
 class FetchSpans(StreamJob):
     """Each symbol's stretches of fetching without a long gap. A late record can join two."""
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: Grain = Grain.DAY,
+        buckets: int = SYMBOL_BUCKETS,
+    ):
         super().__init__(root)
         self.seen = Table(
             spark, f"{root}/seen", SEEN_RECORDS, by_date(grain, "fetch_date", ["record_id"])
         )
-        self.spans = Table(spark, f"{root}/spans", SPANS)
+        self.spans = Table(spark, f"{root}/spans", SPANS, by_symbol(buckets))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         fetch_date = utc_date("fetched_at").alias("fetch_date")
@@ -125,16 +131,16 @@ class FetchSpans(StreamJob):
                 F.max("fetched_at").alias("last_fetch"),
                 F.count("*").alias("records"),
             )
-            pieces = self.spans.read().drop("after_outage").unionByName(days.drop("fetch_date"))
-            self.spans.replace(_join_pieces(pieces), label)
+            self.spans.rewrite(unseen, lambda spans: _extend_spans(spans, days), label)
         self.seen.append(unseen)
 
     def result(self) -> DataFrame:
         return self.spans.read()
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Spans from time intervals that may overlap or lie within ``SPAN_GAP`` of each other."""
+def _extend_spans(spans: DataFrame, days: DataFrame) -> DataFrame:
+    """The spans and days joined wherever they overlap or lie within ``SPAN_GAP`` of each other."""
+    pieces = spans.drop("after_outage").unionByName(days.drop("fetch_date"))
     in_order = Window.partitionBy("symbol").orderBy("first_fetch")
     reached = F.max("last_fetch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.col("silence")

@@ -5,9 +5,9 @@ Each call reads a source table as a stream to its present end, into new tables i
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans.bootstrap import seeded_warehouse
+from candlemill.plans.bootstrap import new_warehouse
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import fitting_grain, read_bars, read_table, stream_table
+from candlemill.sources.tables import fitting_buckets, fitting_grain, read_table, stream_table
 from candlemill.streaming.indicators import LiveIndicators, RsiAlerts
 from candlemill.streaming.ingestion import DayFileLoader, ResponseIngester
 from candlemill.streaming.monitoring import FetchHealth, FetchSpans
@@ -16,7 +16,7 @@ from candlemill.streaming.quotes import LatestQuotes, WeeklyBars
 
 def stream_load_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load day files into the raw table as they land and return the appended rows."""
-    job = DayFileLoader(seeded_warehouse(spark, folder))
+    job = DayFileLoader(new_warehouse(spark, folder))
     return job.catch_up(stream_table(spark, folder, "landed_files"))
 
 
@@ -30,7 +30,8 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each symbol's newest bar and its change from the bar before."""
-    job = LatestQuotes(spark, fresh_folder(spark, "latest-quotes"))
+    buckets = fitting_buckets(spark, folder, "fetched_bars")
+    job = LatestQuotes(spark, fresh_folder(spark, "latest-quotes"), buckets)
     return job.catch_up(stream_table(spark, folder, "fetched_bars"))
 
 
@@ -43,7 +44,7 @@ def stream_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Continue all indicators from the stored bars, restating them for late or corrected days."""
-    history = read_bars(spark, folder)
+    history = read_table(spark, folder, "ohlcv_raw")
     grain = fitting_grain(spark, folder, "fetched_bars")
     job = LiveIndicators(spark, fresh_folder(spark, "live-indicators"), history, grain)
     return job.catch_up(stream_table(spark, folder, "fetched_bars"))
@@ -51,7 +52,7 @@ def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rsi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep an alert for each new bar that makes its symbol overbought or oversold."""
-    history = read_bars(spark, folder)
+    history = read_table(spark, folder, "ohlcv_raw")
     grain = fitting_grain(spark, folder, "fetched_bars")
     job = RsiAlerts(spark, fresh_folder(spark, "rsi-alerts"), history, grain)
     return job.catch_up(stream_table(spark, folder, "fetched_bars"))
@@ -67,5 +68,6 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fetch_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each symbol's spans of fetching and flag the silences long enough to lose bars."""
     grain = fitting_grain(spark, folder, "fetched_bars")
-    job = FetchSpans(spark, fresh_folder(spark, "fetch-spans"), grain)
+    buckets = fitting_buckets(spark, folder, "fetched_bars")
+    job = FetchSpans(spark, fresh_folder(spark, "fetch-spans"), grain, buckets)
     return job.catch_up(stream_table(spark, folder, "fetched_bars"))

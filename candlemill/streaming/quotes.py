@@ -9,7 +9,7 @@ from candlemill.functions.windows import following, previous
 from candlemill.operators.periods import combined_bar
 from candlemill.schemas import FETCHED_BARS, OHLCV_FIELDS, SYMBOL, optional, required
 from candlemill.sources.fetched import complete_records, latest_records
-from candlemill.storage.layout import Grain, by_date
+from candlemill.storage.layout import SYMBOL_BUCKETS, Grain, by_date, by_symbol
 from candlemill.storage.table import Table
 from candlemill.streaming.job import StreamJob, keep_winners
 
@@ -38,18 +38,13 @@ class LatestQuotes(StreamJob):
     A day that has dropped out of the newest two can never return, so they are all that is kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = SYMBOL_BUCKETS):
         super().__init__(root)
-        self.quotes = Table(spark, f"{root}/quotes", QUOTES)
+        self.quotes = Table(spark, f"{root}/quotes", QUOTES, by_symbol(buckets))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        kept = self.quotes.read().select(F.inline(F.array_compact(F.array("newest", "before"))))
-        days = latest_records(kept.unionByName(complete_records(batch)))
-        record = F.struct(FETCHED_BARS.names)
-        linked = days.withColumns(
-            {"newest": record, "before": previous(record), "next_date": following("trading_date")}
-        )
-        self.quotes.replace(linked.where(F.col("next_date").isNull()))
+        records = complete_records(batch)
+        self.quotes.rewrite(records, lambda stored: _newest_two(stored, records))
 
     def result(self) -> DataFrame:
         return self.quotes.read().select(
@@ -83,9 +78,17 @@ class WeeklyBars(StreamJob):
         touched = arrived.select("symbol", week_start).distinct()
         days = self.days.read(covering=arrived).select("*", week_start)
         weeks = days.join(touched, key, "left_semi").groupBy(key).agg(*combined_bar())
-        self.weeks.rewrite(
-            touched, lambda stored: stored.join(touched, key, "left_anti").unionByName(weeks)
-        )
+        self.weeks.exchange(touched, weeks)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
+
+
+def _newest_two(quotes: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``quotes`` once ``records`` are taken into account."""
+    kept = quotes.selectExpr("inline(array_compact(array(newest, before)))")
+    record = F.struct(FETCHED_BARS.names)
+    linked = latest_records(kept.unionByName(records)).withColumns(
+        {"newest": record, "before": previous(record), "next_date": following("trading_date")}
+    )
+    return linked.where("next_date IS NULL")

@@ -3,6 +3,7 @@
 import pytest
 
 from candlemill.operators.mart import Layers
+from candlemill.operators.restating import with_running_indicators
 from candlemill.operators.staging import stage
 from candlemill.plans import queries
 from candlemill.plans.maintenance import Reseed, compact, merge_corrections, reseed_symbols
@@ -28,14 +29,15 @@ def test_refreshed_facts_equal_a_full_recomputation(spark, tables, expected):
 def test_a_late_day_rewrites_only_the_partitions_from_that_day_on(spark, tmp_path, warehouse):
     rows = bars("A", [10.0 + offset % 7 for offset in range(80)]) + bars("B", [5.0] * 80)
     late = frame(spark, "ohlcv_raw", [rows[40]])
-    warehouse.facts.replace(Layers.over(frame(spark, "ohlcv_raw", rows[:40] + rows[41:])).facts())
+    facts = warehouse.running_facts
+    facts.replace(with_running_indicators(stage(frame(spark, "ohlcv_raw", rows[:40] + rows[41:]))))
 
-    merged = extend_facts(warehouse.facts, late)
+    merged = extend_facts(facts, late)
 
     assert column(merged, "is_new") == [True] + [False] * 39
     rewritten = sorted(path.name for path in tmp_path.glob("facts/000002.*/month=*"))
     assert rewritten == ["month=2025-02-01", "month=2025-03-01"]
-    assert extend_facts(warehouse.facts, late).isEmpty()
+    assert extend_facts(facts, late).isEmpty()
     assert_same_rows(warehouse.facts.read(), Layers.over(frame(spark, "ohlcv_raw", rows)).facts())
 
 

@@ -54,7 +54,9 @@ def test_each_task_keeps_only_its_own_top_movers(spark, awkward, plan):
 
 @pytest.mark.parametrize("name", ["read_landed_files", "fetch_retry_outcomes"])
 def test_each_text_is_parsed_once(spark, awkward, plan, name):
-    assert plan(QUERIES[name](spark, awkward)).count("from_json(") == 1
+    (step,) = (line for line in plan(QUERIES[name](spark, awkward)).split("\n") if "json(" in line)
+    usual, unusual = re.findall(r"from_json\(.*?#\d+", step)
+    assert "VariantType" not in usual and "VariantType" in unusual
 
 
 def test_a_date_range_reaches_the_scan(spark, awkward, plan):
