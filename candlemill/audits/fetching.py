@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_date
-from candlemill.operators.overlap import stored_days
+from candlemill.operators.overlap import on_dates_of, stored_days
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY, OHLCV
 from candlemill.sources.fetched import FETCH_ORDER
@@ -74,7 +74,7 @@ def load_preview(records: DataFrame, raw: DataFrame) -> DataFrame:
     distinct = records.select(*BAR_KEY, *FETCH_ORDER).distinct()
     fetches = distinct.groupBy(*BAR_KEY, "fetched_at").count()
     days = fetches.groupBy(BAR_KEY).agg(F.min_by("count", "fetched_at").alias("first_fetch_rows"))
-    held = stored_days(raw, records).withColumn("held", F.lit(True))
+    held = stored_days(on_dates_of(raw, records), records).withColumn("held", F.lit(True))
     is_new = F.col("held").isNull()
     loads = materialize(
         days.join(held, BAR_KEY, "left")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.audits import fetching, landing, stored
+from candlemill.audits import corrections, fetching, landing, stored
+from candlemill.runtime import spread
 from candlemill.sources.fetched import complete_records
 from candlemill.sources.landed import landed_bars
 from candlemill.sources.responses import parse_responses
@@ -24,6 +25,12 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return fetching.revisions(complete_records(read_table(spark, folder, "fetched_bars")))
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each symbol's EMA and RSI are off because loads ignore later corrections."""
+    records = complete_records(read_table(spark, folder, "fetched_bars"))
+    return corrections.indicator_errors(records, read_table(spark, folder, "ohlcv_raw"))
+
+
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of an incremental load: dates requested, skipped and new, and rows afterwards."""
     records = complete_records(read_table(spark, folder, "fetched_bars"))
@@ -32,7 +39,7 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_landing_with_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed day reached the raw table, and with the same values."""
-    lines = landed_bars(read_table(spark, folder, "landed_files"))
+    lines = landed_bars(spread(read_table(spark, folder, "landed_files")))
     return landing.reconcile(lines, read_table(spark, folder, "ohlcv_raw"))
 
 
@@ -56,6 +63,11 @@ def bar_sanity_checks(spark: SparkSession, folder: str) -> DataFrame:
     return stored.broken_rules(read_bars(spark, folder))
 
 
+def frozen_price_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of five or more bars in which a close never moved: halts and stuck feeds."""
+    return stored.frozen_prices(read_bars(spark, folder))
+
+
 def universe_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Which symbols are fresh, fell behind, were never loaded or are not on the ticker list."""
     raw = read_table(spark, folder, "ohlcv_raw")

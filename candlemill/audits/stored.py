@@ -87,6 +87,30 @@ def broken_rules(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, broken.alias("rule")).where(F.col("rule").isNotNull())
 
 
+def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Each run of at least ``min_bars`` consecutive bars with the very same close.
+
+    Such a run drags volatility to zero. Without volume it is usually a halt; with volume it
+    points to a source that kept repeating its last price.
+    """
+    moved = ~F.col("close").eqNullSafe(previous("close"))
+    return (
+        bars.select(*BAR_KEY, "close", "volume", moved.alias("moved"))
+        .withColumn("run", F.count_if("moved").over(series()))
+        .where("close IS NOT NULL")
+        .groupBy("symbol", "run")
+        .agg(
+            F.min("trading_date").alias("first_date"),
+            F.max("trading_date").alias("last_date"),
+            F.min("close").alias("close"),
+            F.count("*").alias("bars"),
+            F.count_if(F.col("volume") > 0).alias("bars_with_volume"),
+        )
+        .where(F.col("bars") >= min_bars)
+        .drop("run")
+    )
+
+
 def freshness(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     """For every listed or stored symbol, how far it lags behind the newest stored day.
 

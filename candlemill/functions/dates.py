@@ -1,5 +1,6 @@
 """Date and time expressions whose results do not depend on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -8,6 +9,12 @@ from pyspark.sql import functions as F
 ISO_DATE_PATTERN = r"\d{4}-\d{2}-\d{2}"
 
 
+def is_among(day: str, dates: Collection[str]) -> Column:
+    """Whether a date is one of ``dates``, given as yyyy-MM-dd. The filter can reach a scan."""
+    literals = ", ".join(f"DATE '{text}'" for text in sorted(dates))
+    return F.expr(f"{day} IN ({literals})" if dates else "false")
+
+
 def micros(duration: timedelta) -> int:
     """A duration in microseconds, the unit of Spark's timestamps."""
     return duration // timedelta(microseconds=1)

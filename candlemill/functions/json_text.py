@@ -6,8 +6,8 @@ as one text is far quicker than assembling it from hundreds of column calls.
 
 from candlemill.functions.dates import ISO_DATE_PATTERN
 
-# JSON's number grammar.
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+# JSON's number grammar, and the NaN that some writers add to it.
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?|NaN"
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
 
 
@@ -29,13 +29,14 @@ def json_object(text: str, fields: str) -> str:
     """A struct of ``fields`` from a text that is exactly one JSON object of that shape; else null.
 
     Bare NaN and Infinity count as numbers. ``from_json`` alone stops at the object's closing brace
-    and overlooks what follows, so the text is parsed as the first of two items of an array.
+    and overlooks what follows. So the text is wrapped in an envelope that ends with the text's
+    hash, which the parser reaches only if nothing was left over.
     """
     envelope = f"""from_json(
-        concat('{{"items":[', {text}, ',null]}}'),
-        'items array<struct<{fields}>>, unreadable string',
+        concat('{{"items":[', {text}, '],"seal":', string(xxhash64({text})), '}}'),
+        'items array<struct<{fields}>>, seal bigint, unreadable string',
         {_STRICT})"""
-    intact = "doc.unreadable IS NULL AND size(doc.items) = 2 AND get(doc.items, 1) IS NULL"
+    intact = f"doc.unreadable IS NULL AND size(doc.items) = 1 AND doc.seal = xxhash64({text})"
     return let("doc", envelope, f"if({intact}, get(doc.items, 0), NULL)")
 
 

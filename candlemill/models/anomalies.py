@@ -27,7 +27,8 @@ def score_bars(returns: DataFrame, suspect_above: float = 12.0) -> DataFrame:
     """
     traits = _traits()
     names = list(traits)
-    bars = materialize(returns.withColumns(traits).select(*BAR_KEY, *names))
+    described = returns.withColumns(_surroundings()).withColumns(traits)
+    bars = materialize(described.select(*BAR_KEY, *names))
     means, covariance = _fit_normal(bars, names)
     offsets = [F.zeroifnull(F.col(name) - mean) for name, mean in zip(names, means, strict=True)]
 
@@ -45,9 +46,18 @@ def score_bars(returns: DataFrame, suspect_above: float = 12.0) -> DataFrame:
     ).withColumn("is_suspect", F.col("anomaly_score") > suspect_above)
 
 
+def _surroundings() -> dict[str, Column]:
+    """What a bar is measured against."""
+    return {
+        "next_move": following("log_return"),
+        "unit": F.greatest(typical_move(series().rowsBetween(-15, 15)), F.lit(_LEAST_MOVE)),
+        "usual_log_volume": F.avg(F.ln("volume")).over(Window.partitionBy("symbol")),
+    }
+
+
 def _traits() -> dict[str, Column]:
     """The shape of a bar, with prices measured in the typical moves of the surrounding bars."""
-    move, next_move = F.col("log_return"), following("log_return")
+    move, next_move = F.col("log_return"), F.col("next_move")
     shapes = {
         # Only the part of a move that the next bar undoes: a split or real news stays.
         "spike": F.when(move * next_move < 0, F.least(F.abs(move), F.abs(next_move))).otherwise(0),
@@ -55,9 +65,8 @@ def _traits() -> dict[str, Column]:
         "upper_wick": log_return(F.col("high"), F.greatest("open", "close")),
         "lower_wick": log_return(F.least("open", "close"), F.col("low")),
     }
-    unit = F.greatest(typical_move(series().rowsBetween(-15, 15)), F.lit(_LEAST_MOVE))
-    volume = F.ln("volume") - F.avg(F.ln("volume")).over(Window.partitionBy("symbol"))
-    return {name: shape / unit for name, shape in shapes.items()} | {"volume": volume}
+    volume = F.ln("volume") - F.col("usual_log_volume")
+    return {name: shape / F.col("unit") for name, shape in shapes.items()} | {"volume": volume}
 
 
 def _fit_normal(bars: DataFrame, names: list[str]) -> tuple[list[float], np.ndarray]:

@@ -13,6 +13,8 @@ from candlemill.runtime import materialize
 
 # A feature whose deviation is below this is constant but for floating-point noise.
 _CONSTANT = 1e-12
+_FEW_ROWS_PER_CLUSTER = 20
+_RESTARTS = 4
 
 
 def segment_symbols(returns: DataFrame, segments: int = 5, min_returns: int = 100) -> DataFrame:
@@ -26,7 +28,7 @@ def segment_symbols(returns: DataFrame, segments: int = 5, min_returns: int = 10
         F.avg(F.ln("close")).alias("price_level"),
     )
     features = [F.col(name) for name in ("movement", "liquidity", "price_level")]
-    clustered = _cluster(profiles.dropna(), features, segments, restarts=3)
+    clustered = _cluster(profiles.dropna(), features, segments)
     return clustered.withColumnRenamed("cluster", "segment")
 
 
@@ -59,12 +61,11 @@ def label_regimes(returns: DataFrame, benchmark: str = BENCHMARK, sessions: int
     return clustered.select(*days.columns, regime.alias("regime"))
 
 
-def _cluster(
-    rows: DataFrame, features: Sequence[Column], clusters: int, restarts: int = 1
-) -> DataFrame:
+def _cluster(rows: DataFrame, features: Sequence[Column], clusters: int) -> DataFrame:
     """Rows with their ``cluster``, numbered from 1 in rising order of the first feature.
 
-    Features are standardised; a null counts as the mean. Of several restarts the tightest wins.
+    Features are standardised; a null counts as the mean. With few rows per cluster the outcome
+    depends on where k-means starts, so the tightest of several starts is taken.
     """
     rows = materialize(rows)
     moments = (F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)
@@ -76,6 +77,7 @@ def _cluster(
         for feature, (mean, deviation) in zip(features, moments, strict=True)
     )
     points = rows.withColumn("features", feature_vector(*standardised))
+    restarts = _RESTARTS if count < _FEW_ROWS_PER_CLUSTER * clusters else 1
     fits = (
         KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(restarts)
     )

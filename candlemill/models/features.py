@@ -4,8 +4,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import clip
-
 # A daily move larger than this is far more often a split or a bad tick than trading.
 _LARGEST_ORDINARY_MOVE = 0.25
 
@@ -27,7 +25,8 @@ def typical_move(bars: WindowSpec) -> Column:
 
 def scaled_return(bars: WindowSpec, limit: float = 3.0) -> Column:
     """The daily return in typical moves of ``bars``, at most ``limit`` of them; 0 if unknown."""
-    return F.zeroifnull(clip(F.try_divide("daily_return", typical_move(bars)), -limit, limit))
+    scaled = F.coalesce(F.try_divide("daily_return", typical_move(bars)), F.lit(0.0))
+    return F.least(F.greatest(scaled, F.lit(-limit)), F.lit(limit))
 
 
 def feature_vector(*features: Column) -> Column:

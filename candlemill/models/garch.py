@@ -53,21 +53,28 @@ def fit(log_returns: np.ndarray) -> GarchFit:
 def _search(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> GarchFit:
     """The best allowed pair of ``alphas`` and ``betas``."""
     level = squares.mean()
+    squares = squares / level
 
     def best_per_beta() -> Iterable[GarchFit]:
         # Unrolled, h = V + alpha * (faded sum of r**2 - V): one sum per beta serves every alpha.
-        for beta, surprise in zip(betas, _faded_sums(squares - level, betas), strict=True):
+        for beta, surprise in zip(betas, _faded_sums(squares - 1, betas), strict=True):
             allowed = alphas[alphas + beta <= MAX_PERSISTENCE]
             if allowed.size:
-                variances = level + np.outer(allowed, surprise)
-                before = variances[:, :-1]
-                losses = (np.log(before) + squares / before).mean(axis=1)
-                best = losses.argmin()
-                yield GarchFit(allowed[best], beta, losses[best], np.sqrt(variances[best, -1]))
+                variances = 1 + np.outer(allowed, surprise[:-1])
+                misfits = _log_sums(variances) + (squares / variances).sum(axis=1)
+                alpha, loss = allowed[misfits.argmin()], misfits.min() / len(squares)
+                last = level * (1 + alpha * surprise[-1])
+                yield GarchFit(alpha, beta, loss + np.log(level), np.sqrt(last))
 
     return min(best_per_beta(), key=lambda candidate: candidate.loss)
 
 
+def _log_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum of logarithms. Values near 1 can be multiplied first, which is cheaper."""
+    products = np.multiply.reduceat(values, np.arange(0, values.shape[1], 32), axis=1)
+    return np.log(products).sum(axis=1)
+
+
 def _faded_sums(values: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """For each rate, s[0] = 0 and s[t + 1] = rate * s[t] + values[t], by recursive doubling."""
     sums = np.tile(np.concatenate([[0.0], values]), (len(rates), 1))

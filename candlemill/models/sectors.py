@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from candlemill.models.features import scaled_return
 from candlemill.operators.numbering import number_rows
+from candlemill.operators.vectors import latest_sector
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY
 
 
-def predict_sectors(returns: DataFrame, known: DataFrame, unknown: DataFrame) -> DataFrame:
+def scaled_moves(returns: DataFrame) -> DataFrame:
+    """Each bar's sector and its ``move``: the return in units of the symbol's typical move."""
+    move = F.when(F.col("log_return").isNotNull(), scaled_return(Window.partitionBy("symbol")))
+    return materialize(returns.select(*BAR_KEY, "sector", move.alias("move")))
+
+
+def predict_sectors(moves: DataFrame, known: DataFrame, unknown: DataFrame) -> DataFrame:
     """The rows of ``unknown`` symbols with a ``predicted_sector``, learned from ``known`` ones.
 
     With the market's move taken out, the known members of a sector give it a daily profile. A
     symbol gets the sector whose profile it correlates with best, or the largest sector if it can
     be compared with none. Its returns meet one profile per sector, never other symbols.
     """
-    moves = materialize(
-        returns.withColumn("move", scaled_return(Window.partitionBy("symbol")))
-        .where(F.col("log_return").isNotNull())
-        .select(*BAR_KEY, "move")
-    )
+    moves = moves.where("move IS NOT NULL").drop("sector")
     # One row per date: the calendar bounds it.
     market = F.broadcast(moves.groupBy("trading_date").agg(F.avg("move").alias("market")))
     own = moves.join(market, "trading_date").withColumn("own", F.col("move") - F.col("market"))
@@ -47,13 +50,10 @@ def predict_sectors(returns: DataFrame, known: DataFrame, unknown: DataFrame) ->
 
 def predict_held_out(returns: DataFrame, every: int = 5, min_returns: int = 100) -> DataFrame:
     """Every ``every``-th symbol by name, with its latest sector and the one predicted without it."""
-    returns = materialize(returns.select(*BAR_KEY, "sector", "daily_return", "log_return"))
-    symbols = (
-        returns.groupBy("symbol")
-        .agg(F.max_by("sector", "trading_date").alias("sector"), F.count("log_return").alias("n"))
-        .where(F.col("n") >= min_returns)
-    )
+    moves = scaled_moves(returns)
+    symbols = moves.groupBy("symbol").agg(latest_sector(), F.count("move").alias("observations"))
+    symbols = symbols.where(F.col("observations") >= min_returns)
     numbered = number_rows(symbols, [], ["symbol"])
     held_out = (F.col("position") + 1) % every == 0
     unknown = numbered.where(held_out).select("symbol", "sector")
-    return predict_sectors(returns, numbered.where(~held_out), unknown)
+    return predict_sectors(moves, numbered.where(~held_out), unknown)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.mart import Layers
-from candlemill.operators.overlap import stored_days
+from candlemill.operators.overlap import on_dates_of, stored_days
 from candlemill.operators.quality import MART_TESTS, RAW_TESTS, STAGING_TESTS, require_passed
 from candlemill.operators.rolling import bands
 from candlemill.operators.smoothing import macd_lines, true_ranges
@@ -52,8 +52,8 @@ def average_true_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def existing_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The fetched symbol and date pairs that a load would skip, being stored already."""
-    raw = read_table(spark, folder, "ohlcv_raw")
-    held = stored_days(raw, read_table(spark, folder, "fetched_bars"))
+    fetched = read_table(spark, folder, "fetched_bars")
+    held = stored_days(on_dates_of(read_table(spark, folder, "ohlcv_raw"), fetched), fetched)
     return held.withColumn("date_text", F.col("trading_date").cast("string"))
 
 

@@ -4,22 +4,34 @@ from pyspark.sql import SparkSession
 
 from candlemill.runtime import fresh_folder
 from candlemill.sources.tables import fitting_grain, read_table
+from candlemill.storage.landing import LandingZone
 from candlemill.storage.warehouse import Warehouse
 
 
-def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse that starts as ``landed_files`` and ``ohlcv_raw``, read where they lie."""
-    return Warehouse(
+def new_warehouse(
+    spark: SparkSession, folder: str, with_landed_files: bool = False, laid_out: bool = False
+) -> Warehouse:
+    """A warehouse whose raw table starts as ``ohlcv_raw``.
+
+    Args:
+        with_landed_files: Whether its landing zone starts as ``landed_files`` or empty.
+        laid_out: Whether the starting rows are stored anew by date, symbol and sector, as appended
+            rows always are. Otherwise they are read where they lie.
+    """
+    warehouse = Warehouse(
         spark,
         fresh_folder(spark, "warehouse"),
         fitting_grain(spark, folder, "ohlcv_raw"),
-        landed_files=read_table(spark, folder, "landed_files"),
+        landed_files=read_table(spark, folder, "landed_files") if with_landed_files else None,
         raw_bars=read_table(spark, folder, "ohlcv_raw"),
     )
+    if laid_out:
+        warehouse.raw.replace(warehouse.raw.read())
+    return warehouse
 
 
-def laid_out_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse whose starting rows are also stored by date, symbol and sector."""
-    warehouse = new_warehouse(spark, folder)
-    warehouse.raw.replace(warehouse.raw.read())
-    return warehouse
+def new_landing_zone(spark: SparkSession, folder: str) -> LandingZone:
+    """A landing zone on its own that starts as ``landed_files``."""
+    grain = fitting_grain(spark, folder, "landed_files")
+    landed_files = read_table(spark, folder, "landed_files")
+    return LandingZone(spark, fresh_folder(spark, "landing"), grain, landed_files)

@@ -53,10 +53,9 @@ def _stages(
     if warehouse.raw.has(label):
         yield from (Stage.LAND, Stage.LOAD)
     else:
-        bars = delivered_bars(responses, tickers, mode)
-        land(warehouse, bars, mode)
+        due = land(warehouse, delivered_bars(responses, tickers, mode), mode)
         yield Stage.LAND
-        load(warehouse, bars, mode, label)
+        load(warehouse, due, mode, label)
         yield Stage.LOAD
 
     layers = Layers.over(warehouse.raw.read())

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from candlemill.functions.dates import micros, micros_between
 from candlemill.operators.joining import join_lookup, rows_of_symbols
-from candlemill.operators.overlap import with_stored_flag
+from candlemill.operators.overlap import on_dates_of, stored_days
 from candlemill.runtime import count_rows, materialize
 from candlemill.schemas import BAR_KEY, LANDED_FILES, OHLCV, RAW_BARS, required
 from candlemill.sources.landed import landed_bars
@@ -109,12 +109,13 @@ def apply_retention(
 
     expired = aged.where(F.col("age_days") >= days)
     lines = materialize(landed_bars(expired).select("path", *BAR_KEY))
+    loaded = materialize(stored_days(on_dates_of(raw, lines), lines))
     counts = (
-        with_stored_flag(lines, raw)
+        join_lookup(lines, loaded.withColumn("loaded", F.lit(True)), BAR_KEY, "left")
         .groupBy("path")
         .agg(
             F.count("*").alias("valid_lines"),
-            F.count_if(~F.col("is_stored")).alias("unloaded_lines"),
+            F.count_if(F.col("loaded").isNull()).alias("unloaded_lines"),
         )
     )
     return expired.select("path", "age_days").join(counts, "path", "left").fillna(0)

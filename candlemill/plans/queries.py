@@ -11,7 +11,7 @@ from candlemill.audits.stored import summarize_run
 from candlemill.operators.joining import join_lookup
 from candlemill.operators.mart import Layers
 from candlemill.operators.restating import with_running_indicators
-from candlemill.plans.bootstrap import laid_out_warehouse, new_warehouse
+from candlemill.plans.bootstrap import new_landing_zone, new_warehouse
 from candlemill.plans.daily_run import Stage, run_daily
 from candlemill.plans.ingestion import delivered_bars, ingest
 from candlemill.plans.loading import load_days, load_every_day, load_histories
@@ -34,7 +34,7 @@ from candlemill.sources.fetched import (
 )
 from candlemill.sources.run_modes import RunMode
 from candlemill.sources.tables import fitting_grain, read_bars, read_table
-from candlemill.sources.tickers import with_sector
+from candlemill.sources.tickers import tag_records, with_sector
 from candlemill.storage.layout import bar_layout
 from candlemill.storage.table import Table
 
@@ -55,7 +55,7 @@ def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     Returns per symbol what the stored tables hold in the end, which is what one uninterrupted run
     leaves.
     """
-    warehouse = new_warehouse(spark, folder)
+    warehouse = new_warehouse(spark, folder, with_landed_files=True)
     responses = read_table(spark, folder, "api_responses")
     tickers = read_table(spark, folder, "tickers")
     for last_stage in Stage:
@@ -77,12 +77,13 @@ def ingest_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def land_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the first fetch of every day that has no file yet and return the lines written."""
     records = first_fetch_records(_complete_records(spark, folder))
-    return new_warehouse(spark, folder).landing.land_days(_listed(spark, folder, records))
+    tagged = materialize(tag_records(records, read_table(spark, folder, "tickers")))
+    return new_landing_zone(spark, folder).land_days(tagged)
 
 
 def land_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the history files of the backfilled symbols and describe every history file."""
-    landing = new_warehouse(spark, folder).landing
+    landing = new_landing_zone(spark, folder)
     paths_before = landing.history_paths()
     written = landing.land_histories(_fetched_histories(spark, folder))
     return summarize_histories(paths_before, written, landing.history_bars())
@@ -90,7 +91,7 @@ def land_history_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_all_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append every landed day file, stored or not, and return the raw table afterwards."""
-    warehouse = laid_out_warehouse(spark, folder)
+    warehouse = new_warehouse(spark, folder, with_landed_files=True, laid_out=True)
     load_every_day(warehouse)
     return warehouse.raw.read()
 
@@ -98,12 +99,12 @@ def load_all_day_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_selected_days(spark: SparkSession, folder: str) -> DataFrame:
     """Load the day files of the fetched symbols and dates and return the appended rows."""
     days = read_table(spark, folder, "fetched_bars")
-    return load_days(new_warehouse(spark, folder), days).appended
+    return load_days(new_warehouse(spark, folder, with_landed_files=True), days).appended
 
 
 def load_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the history files that have no stored day and return the appended rows."""
-    return load_histories(new_warehouse(spark, folder)).appended
+    return load_histories(new_warehouse(spark, folder, with_landed_files=True)).appended
 
 
 def ema_rsi_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +141,7 @@ def upsert_corrected_bars(spark: SparkSession, folder: str) -> DataFrame:
     staged.replace(read_bars(spark, folder))
     records = latest_records(_complete_records(spark, folder))
     merge = merge_corrections(staged, _listed(spark, folder, records))
-    merged = staged.read().join(merge.changes, BAR_KEY, "left")
+    merged = join_lookup(staged.read(), merge.changes, BAR_KEY, "left")
     return merged.fillna({"action": "unchanged"})
 
 
@@ -162,16 +163,17 @@ def expire_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily_run(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
-    warehouse = new_warehouse(spark, folder)
+    warehouse = new_warehouse(spark, folder, with_landed_files=mode is RunMode.INCREMENTAL)
     responses = read_table(spark, folder, "api_responses")
     run_daily(warehouse, responses, read_table(spark, folder, "tickers"), mode)
     return warehouse.facts.read()
 
 
 def _ingest(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
+    is_incremental = mode is RunMode.INCREMENTAL
+    warehouse = new_warehouse(spark, folder, with_landed_files=is_incremental, laid_out=True)
     responses = read_table(spark, folder, "api_responses")
-    tickers = read_table(spark, folder, "tickers")
-    return ingest(laid_out_warehouse(spark, folder), responses, tickers, mode).appended
+    return ingest(warehouse, responses, read_table(spark, folder, "tickers"), mode).appended
 
 
 def _complete_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.periods import roll_up
 from candlemill.research import cross_section, history, peers, risk, signals
-from candlemill.research.sessions import fill_sessions, session_gaps, trading_sessions
+from candlemill.research.sessions import (
+    completeness,
+    fill_sessions,
+    session_gaps,
+    trading_sessions,
+)
 from candlemill.research.similarity import similar_pairs
 from candlemill.sources.tables import (
     read_bars,
@@ -21,6 +26,12 @@ def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return session_gaps(raw, trading_sessions(raw))
 
 
+def session_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of active symbols that has a bar on each trading day, to spot partial loads."""
+    raw = read_table(spark, folder, "ohlcv_raw")
+    return completeness(raw, trading_sessions(raw))
+
+
 def calendar_filled_closes(spark: SparkSession, folder: str) -> DataFrame:
     """All symbols on the benchmark's calendar, the last known close carried over missing days."""
     sessions = trading_sessions(read_table(spark, folder, "ohlcv_raw"))

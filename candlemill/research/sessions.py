@@ -3,7 +3,7 @@
 The calendar has one row per date whatever the number of symbols, so it is safe to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import bars_so_far, following, series
@@ -39,6 +39,36 @@ def session_gaps(raw: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def completeness(raw: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For each session, how many of the symbols whose history spans it have a row on it.
+
+    Symbols are counted in on their first day and out on their last, so the running total is taken
+    over one row per date and no symbol is ever paired with the calendar.
+    """
+    lives = raw.groupBy("symbol").agg(
+        F.min("trading_date").alias("first"), F.max("trading_date").alias("last")
+    )
+    ends = lives.unpivot([], ["first", "last"], "end", "trading_date").groupBy("trading_date")
+    turnover = ends.agg(
+        F.count_if(F.col("end") == "first").alias("entered"),
+        F.count_if(F.col("end") == "last").alias("exited"),
+    )
+    loaded = raw.groupBy("trading_date").agg(F.count_distinct("symbol").alias("loaded_symbols"))
+    remaining = F.sum(F.col("entered") - F.col("exited")).over(Window.orderBy("trading_date"))
+    return (
+        loaded.join(turnover, "trading_date", "left")
+        .fillna(0)
+        .withColumn("expected_symbols", remaining + F.col("exited"))
+        .join(F.broadcast(sessions), "trading_date", "left_semi")
+        .selectExpr(
+            "trading_date",
+            "expected_symbols",
+            "loaded_symbols",
+            "loaded_symbols / expected_symbols AS loaded_share",
+        )
+    )
+
+
 def fill_sessions(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """A close for every session of a symbol's life: the latest one known on that day."""
     day = F.col("trading_date")

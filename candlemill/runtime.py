@@ -63,6 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A scanned table over at least as many tasks as there are cores, ahead of costly parsing.
+
+    Text compresses so well that a few splits can hold a lot of it. A large table is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = ", ".join(f"NULL AS {name}" for name in schema.names)

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.runtime import fresh_folder
+from candlemill.runtime import fresh_folder, spread
 from candlemill.schemas import OHLCV, RAW_BARS, REFUSED_LINES
 from candlemill.sources.fetched import complete_records
 from candlemill.sources.landed import judge_lines, landed_bars, refused_lines
 from candlemill.sources.responses import parse_and_report, response_bars, triage_entries
-from candlemill.sources.run_modes import fetch_requests, latest_date, rows_in_run_range
+from candlemill.sources.run_modes import (
+    fetch_requests,
+    latest_date,
+    rows_in_run_range,
+    schedule_calls,
+)
 from candlemill.sources.tables import read_table
-from candlemill.sources.tickers import with_sector
+from candlemill.sources.tickers import tag_records
 from candlemill.storage.table import Table
 
 
@@ -38,18 +43,18 @@ def triage_api_entries(spark: SparkSession, folder: str) -> DataFrame:
 def tag_sectors(spark: SparkSession, folder: str) -> DataFrame:
     """The complete fetched records of listed symbols, each once and with its sector."""
     records = complete_records(read_table(spark, folder, "fetched_bars")).distinct()
-    tagged = with_sector(records, read_table(spark, folder, "tickers"))
+    tagged = tag_records(records, read_table(spark, folder, "tickers"))
     return tagged.select("record_id", *RAW_BARS.names)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line of the landed day and history files as a typed bar."""
-    return landed_bars(read_table(spark, folder, "landed_files"))
+    return landed_bars(spread(read_table(spark, folder, "landed_files")))
 
 
 def quarantine_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the landed lines that the raw table would refuse, each with its reason."""
-    refused = refused_lines(judge_lines(read_table(spark, folder, "landed_files")))
+    refused = refused_lines(judge_lines(spread(read_table(spark, folder, "landed_files"))))
     return Table(spark, fresh_folder(spark, "refused-lines"), REFUSED_LINES).replace(refused)
 
 
@@ -64,3 +69,8 @@ def plan_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "ohlcv_raw")
     run_date = F.date_add(latest_date(raw), 1)
     return fetch_requests(read_table(spark, folder, "tickers"), raw, run_date)
+
+
+def schedule_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The planned requests spread over days within the source's quota, the most urgent first."""
+    return schedule_calls(plan_fetch_requests(spark, folder))

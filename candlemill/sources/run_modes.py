@@ -6,6 +6,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.numbering import number_rows
+
 
 class RunMode(StrEnum):
     """The daily top-up, or the one-time seeding of a symbol's history."""
@@ -16,6 +18,7 @@ class RunMode(StrEnum):
 
 # Calendar days that a run reaches back from its run date.
 LOOKBACK_DAYS = {RunMode.INCREMENTAL: 5, RunMode.BACKFILL: 5 * 365}
+CALLS_PER_DAY = 800
 
 
 def range_start(mode: RunMode, run_date: date | Column) -> Column:
@@ -61,3 +64,19 @@ def fetch_requests(tickers: DataFrame, raw: DataFrame, run_date: date | Column)
         start.alias("start_date"),
         F.date_add(F.lit(run_date), 1).alias("end_date"),
     )
+
+
+def schedule_calls(requests: DataFrame, calls_per_day: int = CALLS_PER_DAY) -> DataFrame:
+    """The day on which each request can be made under the source's quota, and its place then.
+
+    Symbols that already have bars go first, those furthest behind foremost; backfills follow.
+    """
+    urgent_first = ["is_backfill", "start_date", "symbol"]
+    flagged = requests.withColumn("is_backfill", F.col("run_mode") == RunMode.BACKFILL.value)
+    return number_rows(flagged, [], urgent_first).selectExpr(
+        "symbol",
+        "run_mode",
+        "start_date",
+        f"date_add(end_date, int(position div {calls_per_day}) - 1) AS call_date",
+        f"int(position % {calls_per_day}) + 1 AS call_no",
+    )

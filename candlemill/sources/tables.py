@@ -46,7 +46,9 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """A source table as a stream of its files, about ``batch_bytes`` of them per batch."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default a file is ignored if it turns up with a modification time that is a week behind.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
     # The file source takes a plain path for a folder; a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 

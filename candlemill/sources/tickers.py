@@ -23,7 +23,14 @@ def listed_sectors(tickers: DataFrame) -> DataFrame:
     return tickers.groupBy("symbol").agg(F.min("sector").alias("sector"))
 
 
-def with_sector(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of listed symbols, tagged with their sector."""
-    tagged = join_lookup(rows, listed_sectors(tickers), ["symbol"])
-    return tagged.selectExpr(*rows.columns, "sector")
+def with_sector(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The bars of listed symbols with their sector, given one fetch per symbol and day.
+
+    The list grows with the data, so Spark decides from its size whether to broadcast it.
+    """
+    return bars.join(listed_sectors(tickers), "symbol")
+
+
+def tag_records(records: DataFrame, tickers: DataFrame) -> DataFrame:
+    """As ``with_sector``, for records of which one symbol may have any number."""
+    return join_lookup(records, listed_sectors(tickers), ["symbol"])

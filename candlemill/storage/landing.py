@@ -8,7 +8,7 @@ are packed by date and sorted by symbol.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.runtime import no_rows
+from candlemill.runtime import no_rows, spread
 from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS
 from candlemill.sources.landed import (
     day_files,
@@ -54,15 +54,11 @@ class LandingZone:
         own = self.days.read(covering=days).select(day_path(), "*").join(paths, "path", "left_semi")
         return landed_bars(inherited).select(_LINE_COLUMNS).unionByName(own)
 
-    def history_bars(self, symbols: DataFrame | None = None) -> DataFrame:
-        """The valid lines of all history files, or of those of the given symbols."""
+    def history_bars(self) -> DataFrame:
+        """The valid lines of all history files."""
         own = self.histories.read().select(history_path(), "*")
         replaced = own.select("path").distinct()
-        inherited = history_files(self.inherited).join(replaced, "path", "left_anti")
-        if symbols is not None:
-            paths = symbols.select(history_path()).distinct()
-            own = own.join(paths, "path", "left_semi")
-            inherited = inherited.join(paths, "path", "left_semi")
+        inherited = history_files(spread(self.inherited)).join(replaced, "path", "left_anti")
         return landed_bars(inherited).select(_LINE_COLUMNS).unionByName(own)
 
     def history_paths(self) -> DataFrame:

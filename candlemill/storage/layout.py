@@ -20,15 +20,14 @@ class Grain(StrEnum):
     DAY = "day"
     MONTH = "month"
     YEAR = "year"
-    DECADE = "decade"
 
     @classmethod
     def for_size(cls, table_bytes: int) -> "Grain":
         """The finest grain at which a five-year table of this size still fills its files."""
-        for grain, partitions in ((cls.DAY, 1260), (cls.MONTH, 60), (cls.YEAR, 5)):
+        for grain, partitions in ((cls.DAY, 1260), (cls.MONTH, 60)):
             if table_bytes >= partitions * _PARTITION_BYTES:
                 return grain
-        return cls.DECADE
+        return cls.YEAR
 
 
 # The folder names of one grain sort in date order.
@@ -36,17 +35,20 @@ _PARTITION_OF_DATE = {
     Grain.DAY: "{date}",
     Grain.MONTH: "trunc({date}, 'month')",
     Grain.YEAR: "lpad(year({date}), 4, '0')",
-    Grain.DECADE: "lpad(year({date}) div 10 * 10, 4, '0')",
 }
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders named ``<name>=<value of expression>``, holding files sorted by ``order``."""
+    """Folders named ``<name>=<value of expression>``, holding files sorted by ``order``.
+
+    If the folders go by date, ``date`` is the column or SQL expression that decides.
+    """
 
     name: str
     expression: str
     order: Sequence[str]
+    date: str | None = None
 
     def partition(self) -> Column:
         """The name of the date or bucket folder in which a row belongs."""
@@ -56,6 +58,11 @@ class Layout:
         """The folders in which ``rows`` belong: at most one per calendar day or bucket."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
+    def dates_of(self, rows: DataFrame) -> dict[str, str]:
+        """The dates of ``rows`` as text, each with its folder."""
+        dated = rows.select(F.expr(f"string({self.date})"), self.partition())
+        return dict(dated.distinct().collect())
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column, shuffled and sorted for the writer.
 
@@ -75,7 +82,7 @@ def by_date(
     grain: Grain, date: str = "trading_date", order: Sequence[str] = ("symbol", "trading_date")
 ) -> Layout:
     """Partitions of one ``grain`` of ``date``, a column or SQL expression."""
-    return Layout(grain.value, _PARTITION_OF_DATE[grain].format(date=date), order)
+    return Layout(grain.value, _PARTITION_OF_DATE[grain].format(date=date), order, date)
 
 
 def bar_layout(grain: Grain) -> Layout:

@@ -18,8 +18,10 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from candlemill.functions.dates import is_among
+from candlemill.operators.joining import join_lookup
 from candlemill.runtime import no_rows
 from candlemill.storage.folders import Folder
 from candlemill.storage.layout import Layout
@@ -27,7 +29,6 @@ from candlemill.storage.layout import Layout
 Check = Callable[[DataFrame], object]
 
 _MARKER = "_PUBLISHED"
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -98,12 +99,14 @@ class Table:
     ) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        With ``covering``, only the partition folders in which those rows belong are opened.
+        With ``covering``, just the dates of those rows, for which only their folders are opened.
         """
         folders, inherited = self._live([each for each in self.versions() if each not in ignoring])
-        if folders and covering is not None:
-            folders = _within(folders, self.layout.partitions_of(covering))
-        return self._scan(folders, inherited)
+        if covering is None or (not folders and inherited is None):
+            return self._scan(folders, inherited)
+        dates = self.layout.dates_of(covering)
+        rows = self._scan(_within(folders, set(dates.values())), inherited)
+        return rows.where(is_among(self.layout.date, dates))
 
     def read_onward(self, rows: DataFrame) -> DataFrame:
         """As ``read``, opening only the date folders from the earliest of ``rows`` on."""
@@ -129,8 +132,7 @@ class Table:
             writer = self.layout.arrange(rows).write.partitionBy(self.layout.name)
         else:
             writer = rows.write
-        writer = writer.options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.folder.path}/{name}", self.file_format)
+        writer.options(**self._options()).save(f"{self.folder.path}/{name}", self.file_format)
         return Version.named(name)
 
     def finished_draft(self, label: str) -> Version | None:
@@ -188,10 +190,12 @@ class Table:
         self, keys: DataFrame, rows: DataFrame, label: str = "", check: Check | None = None
     ) -> None:
         """Take out the stored rows that match ``keys`` and put ``rows`` in their place."""
+        rows = rows.selectExpr(self.schema.names)
 
         def change(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.selectExpr(self.schema.names))
+            if self.inherited is None and not self.versions():
+                return rows
+            return join_lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
 
         self.rewrite(keys, change, label, check)
 
@@ -216,6 +220,13 @@ class Table:
         self.publish(draft)
         return written
 
+    def _options(self) -> dict[str, str]:
+        if self.file_format == "json":
+            return {"ignoreNullFields": "false", "mode": "FAILFAST"}
+        # Prices and indicators hardly repeat, so trying to build dictionaries only costs time.
+        measures = (field.name for field in self.schema if field.dataType == DoubleType())
+        return {f"parquet.enable.dictionary#{name}": "false" for name in measures}
+
     def _find_versions(self, pattern: str) -> list[Version]:
         found = (Version.named(path.split("/")[0]) for path in self.folder.find(pattern))
         return sorted(found, key=lambda version: version.number)
@@ -244,7 +255,7 @@ class Table:
 
     def _scan(self, folders: Sequence[str], inherited: DataFrame | None = None) -> DataFrame:
         if folders:
-            reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
+            reader = self.spark.read.options(**self._options())
             paths = [f"{self.folder.path}/{folder}" for folder in folders]
             rows = reader.load(paths, self.file_format, self.schema, recursiveFileLookup=True)
         else:

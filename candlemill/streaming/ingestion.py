@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
-from candlemill.operators.overlap import with_stored_flag
+from candlemill.operators.overlap import stored_days, without_days
 from candlemill.operators.picking import smallest_row
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, spread
 from candlemill.schemas import BAR_KEY, FETCHED_AT, RAW_BARS, RESPONSES, required
 from candlemill.sources.landed import accepted_lines, day_files, judge_lines, refused_lines
 from candlemill.sources.responses import RESPONSE_ORDER, parse_and_report, response_bars
@@ -40,12 +40,12 @@ class DayFileLoader(StreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         if self.raw.has(label):
             return
-        judged = materialize(judge_lines(day_files(batch)))
+        judged = materialize(judge_lines(day_files(spread(batch))))
         if not self.refused.has(label):
             self.refused.append(refused_lines(judged), label)
         lines = accepted_lines(judged)
         loaded = self.raw.read(covering=lines, ignoring=self._own_versions())
-        self.raw.append(with_stored_flag(lines, loaded).where("NOT is_stored"), label)
+        self.raw.append(without_days(lines, materialize(stored_days(loaded, lines))), label)
 
     def result(self) -> DataFrame:
         """The rows that the stream has appended."""

@@ -85,16 +85,17 @@ class FetchHealth(StreamJob):
         opened = open_bodies(distinct_responses(batch)).withColumns(clock)
         arrived = materialize(opened.select(SEEN_RESPONSES.names))
         self.seen.append(arrived.join(self.seen.read(covering=arrived), "response_id", "left_anti"))
-        # Distinct symbols do not add up across batches, so touched partitions are counted anew.
+        # Distinct symbols do not add up across batches, so touched days are counted anew.
         hours = self.seen.read(covering=arrived).groupBy([field.name for field in _HOUR_FIELDS])
-        self.hours.replace_partitions(
+        self.hours.exchange(
+            arrived.select("fetch_date").distinct(),
             hours.agg(
                 F.count("*").alias("responses"),
                 F.count_if(~F.col("answered")).alias("transport_failures"),
                 F.count_if(F.col("answered") & ~F.col("usable")).alias("body_failures"),
                 F.count_if(F.col("attempt") > 1).alias("retries"),
                 F.count_distinct("symbol").alias("symbols"),
-            )
+            ),
         )
 
     def result(self) -> DataFrame:

@@ -16,7 +16,7 @@ from candlemill.streaming.quotes import LatestQuotes, WeeklyBars
 
 def stream_load_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load day files into the raw table as they land and return the appended rows."""
-    job = DayFileLoader(new_warehouse(spark, folder))
+    job = DayFileLoader(new_warehouse(spark, folder, with_landed_files=True))
     return job.catch_up(stream_table(spark, folder, "landed_files"))
 
 

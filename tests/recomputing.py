@@ -64,3 +64,24 @@ def streamed_alerts(expected: Expected) -> pa.Table:
            WHERE sector = 'streamed' AND zone IS NOT NULL""",
         "indicator_mart",
     )
+
+
+def errors_of_first_fetches(expected: Expected) -> pa.Table:
+    """How the facts over each new day's earliest record differ from those over its latest."""
+
+    def facts(records: str) -> pa.Table:
+        new = f"SELECT {_BAR}, '' FROM {records} ANTI JOIN ohlcv_raw USING ({_KEY})"
+        loaded = expected.over_raw(f"FROM ohlcv_raw UNION ALL {new}", records)
+        return loaded.table("indicator_mart")
+
+    return expected.sql(
+        f"""SELECT symbol, count(*) FILTER (a.close <> b.close) AS corrected_closes,
+                   max(abs(a.ema_20 - b.ema_20)) AS largest_ema_20_error,
+                   max(abs(a.rsi_14 - b.rsi_14)) AS largest_rsi_14_error,
+                   count(*) FILTER ((a.rsi_14 > 70) <> (b.rsi_14 > 70)
+                                    OR (a.rsi_14 < 30) <> (b.rsi_14 < 30)) AS wrong_zones
+            FROM kept a JOIN corrected b USING ({_KEY})
+            GROUP BY symbol HAVING corrected_closes > 0""",
+        kept=facts("earliest_records"),
+        corrected=facts("latest_records"),
+    )

@@ -74,6 +74,24 @@ def test_a_crash_before_each_write_takes_effect_loses_and_doubles_nothing(
     assert warehouse.ema_rsi.read().count() == 3
 
 
+def test_a_restart_publishes_the_facts_that_were_already_drafted(warehouse, inputs, tmp_path):
+    run_daily(warehouse, *inputs, run_id="monday", stop_after=Stage.INDICATORS)
+    assert warehouse.facts.read().isEmpty()
+
+    run_daily(warehouse, *inputs, run_id="monday")
+    assert column(warehouse.facts.read(), "close") == [1.0, 2.0, 3.0]
+    assert len(list(tmp_path.glob("facts/*"))) == 1
+
+
+def test_a_restart_drafts_anew_if_the_raw_table_has_changed(spark, warehouse, inputs):
+    run_daily(warehouse, *inputs, run_id="monday", stop_after=Stage.INDICATORS)
+    warehouse.raw.append(frame(spark, "ohlcv_raw", bars("B", [4.0])))
+
+    run_daily(warehouse, *inputs, run_id="monday")
+    assert column(warehouse.facts.read(), "close") == [1.0, 2.0, 3.0, 4.0]
+    assert warehouse.ema_rsi.read().count() == 4
+
+
 def test_a_failed_data_test_fails_the_run_and_keeps_the_old_facts(warehouse, inputs, monkeypatch):
     facts = Layers.facts
     warehouse.facts.replace(facts(Layers.over(warehouse.raw.read())))

@@ -1,5 +1,7 @@
 """Parsing of responses, landed lines and the ticker list. The broken texts are made up."""
 
+import math
+
 from candlemill.sources.landed import judge_lines
 from candlemill.sources.responses import (
     ParseReport,
@@ -8,9 +10,10 @@ from candlemill.sources.responses import (
     response_bars,
     triage_entries,
 )
-from candlemill.sources.run_modes import fetch_requests
+from candlemill.sources.run_modes import fetch_requests, schedule_calls
 from candlemill.sources.tickers import read_ticker_file
 from tests.building import bar, day, entry, frame, landed, line, response
+from tests.comparing import assert_same_rows
 
 
 def test_prices_are_cut_to_four_decimals_with_halves_away_from_zero(spark):
@@ -52,9 +55,30 @@ def test_triage_gives_the_first_fault_and_keeps_the_text_of_refused_entries(spar
 def test_a_line_must_be_exactly_one_object(spark):
     text = line(bar("A", day(0)))
     lines = [text, f"{text},", f"{text},{text}", f"{text}]}}", f"{text},null", f"{text}}}", "5"]
+    lines += [f"{text},null]}}", f'{text}],"seal":0}}']
     files = frame(spark, "landed_files", [landed(f"ticker=A/dt={day(0)}.json", *lines)])
     reasons = [row.reason for row in judge_lines(files).orderBy("line_no").collect()]
-    assert reasons == [None] + ["malformed"] * 6
+    assert reasons == [None] + ["malformed"] * 8
+
+
+def test_a_line_is_judged_alike_in_the_usual_and_in_any_other_spelling(spark):
+    values = ["0", "-0.5", "007", "1.", "1e2", "9" * 18, "9" * 19, "0." + "1" * 20, "null", "NaN"]
+    values += ['"7"', '"NaN"', '""', '"2025-01-06"', '"2025-13-01"', '"\\u00e4"', '"\t"', "true"]
+    row = bar("A", day(0))
+    lines = [line(row | {name: "?"}).replace('"?"', value) for name in row for value in values]
+
+    def judge(texts):
+        files = frame(spark, "landed_files", [landed("ticker=A/full_history.json", *texts)])
+        return judge_lines(files).drop("line")
+
+    assert_same_rows(judge(lines), judge(f" {text}" for text in lines))
+
+
+def test_a_bare_nan_makes_an_entry_incomplete_whatever_else_the_list_holds(spark):
+    entries = [entry(day(0), math.nan), entry(day(1), 0.25)]
+    answers = [response(1, "A", entries), response(2, "A", [*entries, "stray"])]
+    parsed = parse_responses(frame(spark, "api_responses", answers))
+    assert count_outcomes(parsed) == ParseReport(2, failed_responses=0, skipped_entries=3, bars=2)
 
 
 def test_ticker_files_keep_symbols_that_yaml_would_turn_into_other_types(spark, tmp_path):
@@ -71,3 +95,14 @@ def test_requests_reach_back_as_far_as_each_symbol_needs(spark):
         ("B", "incremental", day(-19), day(1)),
         ("C", "backfill", day(-1825), day(1)),
     ]
+
+
+def test_calls_beyond_the_quota_wait_for_the_next_day_and_backfills_come_last(spark):
+    tickers = frame(spark, "tickers", [{"symbol": name, "sector": "food"} for name in "ABC"])
+    raw = frame(spark, "ohlcv_raw", [bar("B", day(-1)), bar("C", day(-20))])
+    calls = schedule_calls(fetch_requests(tickers, raw, day(0)), calls_per_day=2)
+    assert sorted(calls.select("call_date", "call_no", "symbol").collect()) == [
+        (day(0), 1, "C"),
+        (day(0), 2, "B"),
+        (day(1), 1, "A"),
+    ]

@@ -56,6 +56,18 @@ def test_a_partition_can_be_emptied_and_filled_again(spark, table):
     assert column(table.read(), "close") == [2.0, 4.0]
 
 
+def test_inherited_rows_count_until_their_partition_is_replaced(spark, tmp_path):
+    inherited = frame(spark, "ohlcv_raw", bars("A", [1.0, 2.0]) + bars("B", [3.0]))
+    table = Table(spark, str(tmp_path), RAW_BARS, bar_layout(Grain.DAY), inherited=inherited)
+    table.append(frame(spark, "ohlcv_raw", bars("C", [4.0])))
+    assert column(table.read(), "close") == [1.0, 2.0, 3.0, 4.0]
+
+    table.upsert(frame(spark, "ohlcv_raw", bars("A", [7.0])), BAR_KEY)
+    assert column(table.read(), "close") == [7.0, 2.0, 3.0, 4.0]
+    table.replace(table.read().where("symbol != 'B'"))
+    assert column(table.read(), "close") == [7.0, 2.0, 4.0]
+
+
 def test_a_null_in_a_required_column_fails_the_write_and_changes_nothing(spark, table):
     with pytest.raises(Exception, match="Required column sector"):
         table.append(frame(spark, "ohlcv_raw", bars("C", [1.0]) + bars("D", [1.0], sector=None)))
@@ -80,7 +92,7 @@ def test_a_table_cannot_be_opened_with_another_grain(spark, table, tmp_path):
 
 @pytest.mark.parametrize(
     ("size", "grain"),
-    [(10**7, Grain.DECADE), (10**9, Grain.YEAR), (10**11, Grain.MONTH), (10**14, Grain.DAY)],
+    [(10**7, Grain.YEAR), (10**9, Grain.YEAR), (10**11, Grain.MONTH), (10**14, Grain.DAY)],
 )
 def test_larger_tables_get_finer_partitions(size, grain):
     assert Grain.for_size(size) is grain
