@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
-They lie in the ``sql`` folder of each package and share no code with the Spark jobs, which the tests
-compare with them. A file names the definitions that it builds on in a ``-- uses:`` line.
+They lie in the ``sql`` folder of each package and share no code with the Spark jobs, which the
+tests compare with them. A file names the definitions that it builds on in a ``-- uses:`` line.
 """
 
 import re

@@ -41,7 +41,7 @@ def json_object(text: str, fields: str) -> str:
 
 
 def quote_numbers(text: str, fields: list[str]) -> str:
-    """A JSON text with the bare numbers of ``fields`` quoted, so that parsing keeps their digits."""
+    """A JSON text with the bare numbers of ``fields`` quoted, so parsing keeps their digits."""
     pattern = rf'"({"|".join(fields)})"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})'
     return f"""regexp_replace({text}, r'{pattern}', '"$1":"$2"')"""
 

@@ -2,8 +2,8 @@
 
 With V the mean squared log return, the variance h starts at V and after each return r becomes
 ``V * (1 - alpha - beta) + alpha * r**2 + beta * h``. The fit minimises the mean of
-``ln(h) + r**2 / h``. Splits and bad ticks give that loss several minima, so a whole grid is searched
-before the best point is refined.
+``ln(h) + r**2 / h``. Splits and bad ticks give that loss several minima, so a whole grid is
+searched before the best point is refined.
 """
 
 from collections.abc import Iterable

@@ -49,7 +49,7 @@ def predict_sectors(moves: DataFrame, known: DataFrame, unknown: DataFrame) -> D
 
 
 def predict_held_out(returns: DataFrame, every: int = 5, min_returns: int = 100) -> DataFrame:
-    """Every ``every``-th symbol by name, with its latest sector and the one predicted without it."""
+    """Every ``every``-th symbol by name, with its latest sector and the predicted one."""
     moves = scaled_moves(returns)
     symbols = moves.groupBy("symbol").agg(latest_sector(), F.count("move").alias("observations"))
     symbols = symbols.where(F.col("observations") >= min_returns)

@@ -10,9 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.joining import join_lookup
+from candlemill.runtime import materialize
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -31,18 +34,40 @@ class Tile:
         """The symbols at the given positions of ``rows``."""
         return self.rows["symbol"].take(positions)
 
+    def pairs(self, matches: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The true cells of a left-by-right matrix, each pair of different symbols once."""
+        return np.nonzero(np.triu(matches, 1) if self.is_diagonal else matches)
+
+
+Comparison = Callable[[Tile], pa.Table]
+
+
+def block_of(blocks: Column) -> Column:
+    """The block, out of ``blocks``, into which a row's symbol is hashed."""
+    return F.pmod(F.xxhash64("symbol"), blocks)
+
 
 def compare_within(
-    vectors: DataFrame,
-    group: Sequence[str],
-    compare: Callable[[Tile], pa.Table],
-    schema: str,
-    block_size: int,
+    vectors: DataFrame, group: Sequence[str], compare: Comparison, schema: str, block_size: int
 ) -> DataFrame:
     """The rows that ``compare`` gives for all tiles. Any two symbols of a group meet in one tile.
 
     ``vectors`` is read twice, first to size the groups.
     """
+    sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    members = (
+        join_lookup(vectors, materialize(sizes.where("blocks > 1")), group, "left")
+        .fillna({"blocks": 1})
+        .withColumn("block", block_of(F.col("blocks")))
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+    )
+    return compare_tiles(members, group, compare, schema)
+
+
+def compare_tiles(
+    members: DataFrame, group: Sequence[str], compare: Comparison, schema: str
+) -> DataFrame:
+    """The rows that ``compare`` gives for the tiles of each member's ``block`` and ``partner``."""
 
     def compare_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("symbol")
@@ -50,12 +75,6 @@ def compare_within(
         left, right = (np.flatnonzero(blocks == side.as_py()) for side in key[-2:])
         return compare(Tile(rows, left, right))
 
-    sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return (
-        vectors.join(sizes, list(group))
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .groupBy(*group, "left", "right")
-        .applyInArrow(compare_tile, schema)
-    )
+    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    tiles = members.withColumns(sides).groupBy(*group, *sides)
+    return tiles.applyInArrow(compare_tile, schema)

@@ -10,7 +10,7 @@ from candlemill.operators.mart import Layers
 from candlemill.operators.quality import MART_TESTS, STAGING_TESTS, require_passed
 from candlemill.plans.ingestion import delivered_bars, land, load
 from candlemill.sources.run_modes import RunMode
-from candlemill.storage.table import Effect
+from candlemill.storage.versions import Effect
 from candlemill.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def run_daily(
 def _stages(
     warehouse: Warehouse, responses: DataFrame, tickers: DataFrame, mode: RunMode, label: str
 ) -> Iterator[Stage]:
-    if warehouse.raw.has(label):
+    if warehouse.raw.versions.has(label):
         yield from (Stage.LAND, Stage.LOAD)
     else:
         due = land(warehouse, delivered_bars(responses, tickers, mode), mode)
@@ -61,11 +61,11 @@ def _stages(
     layers = Layers.over(warehouse.raw.read())
     layers.create_views()
     # A restart picks up the facts that it had drafted, unless the raw table has changed since.
-    build = label and f"{label}-raw{warehouse.raw.version_number()}"
-    draft = warehouse.facts.finished_draft(build)
+    build = label and f"{label}-raw{warehouse.raw.versions.last_number()}"
+    draft = warehouse.facts.versions.finished_draft(build)
     draft = draft or warehouse.facts.draft(layers.facts(), Effect.REPLACE, build)
     facts = warehouse.facts.written_by(draft)
-    if not warehouse.ema_rsi.has(build):
+    if not warehouse.ema_rsi.versions.has(build):
         # The history is computed once: the EMA and RSI table is five columns of the drafted facts.
         warehouse.ema_rsi.replace(facts, build)
     yield Stage.INDICATORS

@@ -129,7 +129,7 @@ def _best(
     correlations: np.ndarray,
     places: int,
 ) -> pa.Table:
-    """The top ``places`` cells of each row. Peers are in name order, so a stable sort breaks ties."""
+    """Each row's top ``places`` cells. Peers are in name order, so a stable sort breaks ties."""
     scores = correlations.round(9)
     leaders = np.argsort(-scores, axis=1, kind="stable")[:, :places]
     rows, ranks = np.nonzero(~np.isnan(np.take_along_axis(scores, leaders, axis=1)))

@@ -1,8 +1,10 @@
 """Near-duplicate return histories across the whole universe, by random-hyperplane hashing.
 
-See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). Each band hashes
-the symbols into buckets by the sides of a few hyperplanes on which they lie. Only symbols that
-share a bucket are compared, exactly, so a pair can be missed but never wrongly reported.
+See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). A symbol's
+signature says on which side of each hyperplane its returns lie. Each band hashes the signatures
+into buckets by a few of their bits, and those that share a bucket are screened by all bits. Only
+symbols that pass send their returns to be compared exactly, so a pair can be missed but never
+wrongly reported.
 """
 
 import math
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.tiles import Tile, compare_within
+from candlemill.operators.tiles import Tile, block_of, compare_tiles, compare_within
 from candlemill.operators.vectors import (
     BLOCK_SIZE,
     in_blocks,
@@ -25,12 +27,15 @@ from candlemill.operators.vectors import (
 )
 from candlemill.runtime import materialize
 
+_SIGNATURE_BITS = 1024
 _DAYS_PER_DRAW = 256
+# A pair passes the screen unless it differs in this many standard deviations too many bits.
+_SCREEN_MARGIN = 3
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """``bands`` independent hashings by ``bits`` hyperplanes each."""
+    """``bands`` hashings, each by ``bits`` bits of the signature."""
 
     bits: int
     bands: int
@@ -42,24 +47,28 @@ class Hashing:
     ) -> "Hashing":
         """Enough bits for buckets of ``bucket_size``, and enough bands for ``miss_rate``."""
         bits = math.ceil(math.log2(max(symbols / bucket_size, 1)))
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
+        collision = (1 - _disagreement(threshold)) ** bits
         bands = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
         return cls(bits, bands)
 
-    def buckets(self, days: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """The bucket of each row of a symbol-by-day matrix in each band."""
-        sides = (matrix @ self._hyperplanes(days) > 0).reshape(len(matrix), self.bands, self.bits)
-        return sides @ (1 << np.arange(self.bits))
+    def sides(self, days: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The signature bits of each row of a symbol-by-day matrix.
 
-    def _hyperplanes(self, days: np.ndarray) -> np.ndarray:
-        """Coordinates that follow from the day alone, so all tasks agree without a broadcast."""
+        The hyperplanes follow from the day alone, so all tasks agree without a broadcast.
+        """
         draws, offsets = np.divmod(days.astype(np.uint32), _DAYS_PER_DRAW)
-        planes = np.empty((len(days), self.bands * self.bits))
+        heights = np.zeros((len(matrix), _SIGNATURE_BITS))
         for draw in np.unique(draws):
             random = np.random.default_rng([self.seed, draw])
-            drawn = random.standard_normal((_DAYS_PER_DRAW, planes.shape[1]))
-            planes[draws == draw] = drawn[offsets[draws == draw]]
-        return planes
+            planes = random.standard_normal((_DAYS_PER_DRAW, _SIGNATURE_BITS))
+            heights += matrix[:, draws == draw] @ planes[offsets[draws == draw]]
+        return heights > 0
+
+    def buckets(self, sides: np.ndarray) -> np.ndarray:
+        """The bucket of each signature in each band."""
+        random = np.random.default_rng(self.seed)
+        chosen = random.integers(_SIGNATURE_BITS, size=(self.bands, self.bits))
+        return sides[:, chosen] @ (1 << np.arange(self.bits))
 
 
 def similar_pairs(
@@ -68,31 +77,18 @@ def similar_pairs(
     miss_rate: float = 0.01,
     min_returns: int = 60,
     bucket_size: int = 384,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Pairs of symbols whose log returns have a cosine similarity of at least ``threshold``.
 
-    A missing return counts as zero. A pair right at the threshold is missed with a chance of at
-    most ``miss_rate``; more similar pairs are missed less often.
+    A missing return counts as zero. A pair right at the threshold is missed with a chance of about
+    ``miss_rate``; more similar pairs are missed less often.
     """
-    vectors = moving_symbols(return_vectors(returns), min_returns)
-    vectors = materialize(vectors.select("symbol", "days", "log_returns"))
-    hashing = Hashing.sized_for(vectors.count(), bucket_size, threshold, miss_rate)
-
-    def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            buckets = hashing.buckets(*unit_matrix(block))
-            yield block.append_column("buckets", pa.array(list(buckets)))
 
     def pairs_of_tile(tile: Tile) -> pa.Table:
         _, matrix = unit_matrix(tile.rows)
         similarities = matrix[tile.left] @ matrix[tile.right].T
-        similar = similarities >= threshold
-        rows, columns = np.nonzero(np.triu(similar, 1) if tile.is_diagonal else similar)
-        # Only the first band in which a pair meets reports it, so no pair comes twice.
-        buckets = pc.list_flatten(tile.rows["buckets"]).to_numpy().reshape(-1, hashing.bands)
-        for earlier in buckets.T[: tile.rows["band"][0].as_py()]:
-            apart = earlier[tile.left[rows]] != earlier[tile.right[columns]]
-            rows, columns = rows[apart], columns[apart]
+        rows, columns = tile.pairs(similarities >= threshold)
         first, second = np.sort([tile.left[rows], tile.right[columns]], axis=0)
         return pa.table(
             {
@@ -102,7 +98,57 @@ def similar_pairs(
             }
         )
 
-    hashed = vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>")
-    members = materialize(hashed).select("*", F.posexplode("buckets").alias("band", "bucket"))
+    vectors = moving_symbols(return_vectors(returns), min_returns)
+    vectors = materialize(vectors.select("symbol", "days", "log_returns"))
+    symbols = vectors.count()
+    signatures = _sign(vectors, Hashing.sized_for(symbols, bucket_size, threshold, miss_rate))
+    homes = signatures.withColumn("home", block_of(F.lit(symbols // block_size + 1)))
+    members = _screen(homes, threshold, block_size).join(vectors, "symbol")
     schema = "symbol_a string, symbol_b string, similarity double"
-    return compare_within(members, ["band", "bucket"], pairs_of_tile, schema, BLOCK_SIZE)
+    return compare_tiles(members, [], pairs_of_tile, schema)
+
+
+def _sign(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    """Each symbol with its ``signature`` in 64-bit words and its ``buckets``."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            sides = hashing.sides(*unit_matrix(block))
+            words = np.packbits(sides, axis=1).view(np.int64)
+            columns = [block["symbol"], list(words), list(hashing.buckets(sides))]
+            yield pa.record_batch(columns, ["symbol", "signature", "buckets"])
+
+    schema = "symbol string, signature array<bigint>, buckets array<bigint>"
+    return materialize(vectors.mapInArrow(sign, schema))
+
+
+def _screen(signatures: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Each symbol with its own ``block`` and each ``partner`` block that holds a likely match.
+
+    Naming blocks and not pairs keeps the output small even for a large group of copies.
+    """
+    share = _disagreement(threshold)
+    margin = _SCREEN_MARGIN * math.sqrt(_SIGNATURE_BITS * share * (1 - share))
+
+    def screen_tile(tile: Tile) -> pa.Table:
+        words = pc.list_flatten(tile.rows["signature"]).to_numpy().view(np.uint64)
+        differing = np.zeros((len(tile.left), len(tile.right)), np.int16)
+        for word in words.reshape(tile.rows.num_rows, -1).T:
+            differing += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
+        rows, columns = tile.pairs(differing <= _SIGNATURE_BITS * share + margin)
+        ends = np.stack([tile.left[rows], tile.right[columns]])
+        own, other, homes = ends.ravel(), ends[::-1].ravel(), tile.rows["home"]
+        found = [tile.symbols(own), homes.take(own), homes.take(other)]
+        names = ["symbol", "block", "partner"]
+        return pa.table(found, names).group_by(names, use_threads=False).aggregate([])
+
+    banded = signatures.selectExpr(
+        "symbol", "home", "signature", "posexplode(buckets) AS (band, bucket)"
+    )
+    schema = "symbol string, block bigint, partner bigint"
+    return compare_within(banded, ["band", "bucket"], screen_tile, schema, block_size).distinct()
+
+
+def _disagreement(similarity: float) -> float:
+    """The chance that a random hyperplane separates two vectors of this cosine similarity."""
+    return math.acos(similarity) / math.pi

@@ -28,4 +28,4 @@ def latest_records(records: DataFrame) -> DataFrame:
 def first_fetch_records(records: DataFrame) -> DataFrame:
     """For each symbol and day, every distinct record of the first fetch that gave the day."""
     first_fetches = records.groupBy(BAR_KEY).agg(F.min("fetched_at").alias("fetched_at"))
-    return records.join(first_fetches, first_fetches.columns, "left_semi").distinct()
+    return records.distinct().join(first_fetches, first_fetches.columns, "left_semi")

@@ -41,7 +41,8 @@ _LINE_SCHEMA = (
 )
 _REFUSAL = """CASE
     WHEN bar IS NULL THEN 'malformed'
-    WHEN bar.symbol IS NULL OR bar.trading_date IS NULL OR bar.sector IS NULL THEN 'missing_required'
+    WHEN bar.symbol IS NULL OR bar.trading_date IS NULL OR bar.sector IS NULL
+        THEN 'missing_required'
     WHEN trading_date IS NULL THEN 'bad_date'
     WHEN bar.mistyped THEN 'bad_number'
 END"""

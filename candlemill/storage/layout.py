@@ -66,10 +66,11 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column, shuffled and sorted for the writer.
 
-        Each partition is shared among a few writers. Adaptive execution then splits the shares
-        that are still large and merges small ones, so a heavy day or symbol stalls no task.
+        Each partition is shared among a few writers, by the task that a row comes from, which
+        spreads even exact copies. Adaptive execution then splits the shares that are still large
+        and merges small ones, so a heavy day or symbol stalls no task.
         """
-        share = f"pmod(xxhash64({self.order[0]}), {_WRITERS_PER_PARTITION})"
+        share = f"spark_partition_id() % {_WRITERS_PER_PARTITION}"
         return (
             rows.selectExpr("*", f"{self.expression} AS {self.name}", f"{share} AS share")
             .hint("rebalance", self.name, "share")

@@ -1,21 +1,6 @@
-"""A stored table whose writes take effect completely or not at all.
+"""Reading, appending to, replacing and merging into a folder of Parquet or JSON files."""
 
-Overwriting a folder in place loses data if the job stops half way. So every write is an ordinary
-Spark write into a new version folder, which counts only once a marker file is put into it::
-
-    raw_bars/000001.replace..5f1c09aa/day=2025-05-30/part-....parquet
-    raw_bars/000002.append.run-0602.b07e41d3/day=2025-06-02/part-....parquet
-    raw_bars/000002.append.run-0602.b07e41d3/_PUBLISHED
-
-That also lets a job test a version before anyone sees it, read a table while replacing it, and
-tell from a version's label that a write has already happened. A table has one writer at a time.
-"""
-
-import re
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
-from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -25,42 +10,13 @@ from candlemill.operators.joining import join_lookup
 from candlemill.runtime import no_rows
 from candlemill.storage.folders import Folder
 from candlemill.storage.layout import Layout
+from candlemill.storage.versions import Effect, Version, Versions
 
 Check = Callable[[DataFrame], object]
 
-_MARKER = "_PUBLISHED"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while a version was being prepared."""
-
-
-class Effect(StrEnum):
-    """What a version does to the rows stored before it."""
-
-    APPEND = "append"
-    REPLACE_PARTITIONS = "patch"
-    REPLACE = "replace"
-
-
-@dataclass(frozen=True)
-class Version:
-    """The output of one write."""
-
-    folder: str
-    number: int
-    effect: Effect
-    label: str
-
-    @classmethod
-    def named(cls, folder: str) -> "Version":
-        """The version that a folder's name describes."""
-        number, effect, label, _ = folder.split(".")
-        return cls(folder, int(number), Effect(effect), label)
-
 
 class Table:
-    """Parquet or JSON files under a declared schema.
+    """Files under a declared schema. Each write takes effect completely or not at all.
 
     A table starts empty, or as the ``inherited`` rows of an older table. Those are read where they
     lie, so that taking over a large table costs no copy.
@@ -77,22 +33,15 @@ class Table:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.versions = Versions(self.folder)
         self.schema = schema
         self.layout = layout
         self.file_format = file_format
         self.inherited = inherited
 
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        return self._find_versions(f"*/{_MARKER}")
-
-    def version_number(self) -> int:
-        """The number of the last write that took effect; 0 before the first."""
-        return max((version.number for version in self.versions()), default=0)
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has taken effect. The empty label never has."""
-        return bool(label) and any(version.label == label for version in self.versions())
+    def is_new(self) -> bool:
+        """Whether the table has neither been written nor inherited any rows."""
+        return self.inherited is None and not self.versions.published()
 
     def read(
         self, covering: DataFrame | None = None, ignoring: Collection[Version] = ()
@@ -100,9 +49,10 @@ class Table:
         """The table as it is now; later writes do not change the result.
 
         With ``covering``, just the dates of those rows, for which only their folders are opened.
+        With ``ignoring``, as if those writes had not happened.
         """
-        folders, inherited = self._live([each for each in self.versions() if each not in ignoring])
-        if covering is None or (not folders and inherited is None):
+        folders, inherited = self._live(ignoring)
+        if covering is None or self.is_new():
             return self._scan(folders, inherited)
         dates = self.layout.dates_of(covering)
         rows = self._scan(_within(folders, set(dates.values())), inherited)
@@ -110,7 +60,7 @@ class Table:
 
     def read_onward(self, rows: DataFrame) -> DataFrame:
         """As ``read``, opening only the date folders from the earliest of ``rows`` on."""
-        folders, inherited = self._live(self.versions())
+        folders, inherited = self._live()
         first = min(self.layout.partitions_of(rows), default=None) if folders else None
         later = [folder for folder in folders if first and _partition(folder) >= first]
         return self._scan(later, inherited)
@@ -121,31 +71,22 @@ class Table:
 
     def draft(self, rows: DataFrame, effect: Effect, label: str = "") -> Version:
         """Write ``rows`` as a version that stays invisible until it is published."""
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         if self.layout and effect is not Effect.REPLACE:
             # Raises if the stored rows lie in other partitions than the new ones would.
-            self._live(self.versions())
-        name = f"{self.version_number() + 1:06d}.{effect}.{label}.{uuid.uuid4().hex[:8]}"
+            self._live()
+        version = self.versions.new(effect, label)
         rows = rows.selectExpr(*map(_refusing_null, self.schema)).to(self.schema.toNullable())
         if self.layout:
             writer = self.layout.arrange(rows).write.partitionBy(self.layout.name)
         else:
             writer = rows.write
-        writer.options(**self._options()).save(f"{self.folder.path}/{name}", self.file_format)
-        return Version.named(name)
-
-    def finished_draft(self, label: str) -> Version | None:
-        """A completely written draft with this label that can still be published."""
-        pattern = f"{self.version_number() + 1:06d}.*.{label}.*/_SUCCESS"
-        return next(iter(self._find_versions(pattern)), None) if label else None
+        writer = writer.options(**self._options())
+        writer.save(f"{self.folder.path}/{version.folder}", self.file_format)
+        return version
 
-    def publish(self, version: Version) -> Version:
+    def publish(self, draft: Version) -> None:
         """Make a drafted version part of the table."""
-        if version.number != self.version_number() + 1:
-            raise ConcurrentWriteError(f"{self.folder.path} changed during the write.")
-        self.folder.touch(f"{version.folder}/{_MARKER}")
-        return version
+        self.versions.publish(draft)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
@@ -174,43 +115,43 @@ class Table:
         ``change`` maps the stored rows of these partitions to their new rows, which must lie in
         the same partitions.
         """
-        folders, inherited = self._live(self.versions())
-        is_empty = not folders and inherited is None
-        partitions = set() if is_empty else self.layout.partitions_of(covering)
+        folders, inherited = self._live()
+        partitions = set() if self.is_new() else self.layout.partitions_of(covering)
         if inherited is not None:
             inherited = inherited.where(self.layout.partition().isin(partitions))
         stored = self._scan(_within(folders, partitions), inherited)
-        version = self.draft(change(stored), Effect.REPLACE_PARTITIONS, label)
+        draft = self.draft(change(stored), Effect.REPLACE_PARTITIONS, label)
         # A partition that lost all its rows needs an empty folder to hide the old one.
         for partition in partitions:
-            self.folder.make_subfolder(f"{version.folder}/{partition}")
-        self._finish(version, check)
+            self.folder.make_subfolder(f"{draft.folder}/{partition}")
+        self._finish(draft, check)
 
-    def exchange(
-        self, keys: DataFrame, rows: DataFrame, label: str = "", check: Check | None = None
-    ) -> None:
-        """Take out the stored rows that match ``keys`` and put ``rows`` in their place."""
+    def exchange(self, keys: DataFrame, rows: DataFrame, check: Check | None = None) -> None:
+        """Take out the stored rows that match the distinct ``keys`` and put in ``rows``."""
         rows = rows.selectExpr(self.schema.names)
 
         def change(stored: DataFrame) -> DataFrame:
-            if self.inherited is None and not self.versions():
+            if self.is_new():
                 return rows
             return join_lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
 
-        self.rewrite(keys, change, label, check)
+        self.rewrite(keys, change, check=check)
 
     def upsert(self, rows: DataFrame, key: list[str], check: Check | None = None) -> None:
         """Add ``rows``, displacing stored rows with the same key. ``rows`` is read repeatedly."""
-        self.exchange(rows.select(key), rows, check=check)
+        self.exchange(rows.select(key), rows, check)
 
     def superseded_folders(self) -> list[str]:
-        """The old version folders that no new reader opens, for a retention rule to remove."""
-        folders, _ = self._live(self.versions())
-        live, newest = {folder.split("/")[0] for folder in folders}, self.version_number()
+        """The old version folders that no new reader needs, for a retention rule to remove."""
+        published, (folders, _) = self.versions.published(), self._live()
+        replacements = [version for version in published if version.effect is Effect.REPLACE]
+        needed = {folder.split("/")[0] for folder in folders}
+        needed |= {version.folder for version in replacements[-1:]}
+        newest = self.versions.last_number()
         return [
             f"{self.folder.path}/{version.folder}"
-            for version in self._find_versions("[0-9]*.*.*.*")
-            if version.folder not in live and version.number < newest
+            for version in self.versions.all()
+            if version.folder not in needed and version.number < newest
         ]
 
     def _finish(self, draft: Version, check: Check | None = None) -> DataFrame:
@@ -220,22 +161,11 @@ class Table:
         self.publish(draft)
         return written
 
-    def _options(self) -> dict[str, str]:
-        if self.file_format == "json":
-            return {"ignoreNullFields": "false", "mode": "FAILFAST"}
-        # Prices and indicators hardly repeat, so trying to build dictionaries only costs time.
-        measures = (field.name for field in self.schema if field.dataType == DoubleType())
-        return {f"parquet.enable.dictionary#{name}": "false" for name in measures}
-
-    def _find_versions(self, pattern: str) -> list[Version]:
-        found = (Version.named(path.split("/")[0]) for path in self.folder.find(pattern))
-        return sorted(found, key=lambda version: version.number)
-
-    def _live(self, versions: Sequence[Version]) -> tuple[list[str], DataFrame | None]:
-        """The data folders and the inherited rows that none of ``versions`` replaces."""
+    def _live(self, ignoring: Collection[Version] = ()) -> tuple[list[str], DataFrame | None]:
+        """The data folders and the inherited rows that no later version replaces."""
         live: list[str] = []
         replaced: set[str] = set()
-        for version in reversed(versions):
+        for version in sorted(set(self.versions.published()) - set(ignoring), reverse=True):
             folders = self.folder.find(f"{version.folder}/*=*")
             if not folders and self.folder.find(f"{version.folder}/part-*"):
                 folders = [version.folder]
@@ -254,14 +184,20 @@ class Table:
             raise ValueError(f"{self.folder.path} is not partitioned by {self.layout.name}.")
 
     def _scan(self, folders: Sequence[str], inherited: DataFrame | None = None) -> DataFrame:
-        if folders:
-            reader = self.spark.read.options(**self._options())
-            paths = [f"{self.folder.path}/{folder}" for folder in folders]
-            rows = reader.load(paths, self.file_format, self.schema, recursiveFileLookup=True)
-        else:
-            rows = no_rows(self.spark, self.schema)
+        if not folders:
+            return no_rows(self.spark, self.schema) if inherited is None else inherited
+        reader = self.spark.read.options(recursiveFileLookup=True, **self._options())
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        rows = reader.load(paths, self.file_format, self.schema)
         return rows if inherited is None else rows.unionByName(inherited)
 
+    def _options(self) -> dict[str, str]:
+        if self.file_format == "json":
+            return {"ignoreNullFields": "false", "mode": "FAILFAST"}
+        # Prices and indicators hardly repeat, so trying to build dictionaries only costs time.
+        measures = (field.name for field in self.schema if field.dataType == DoubleType())
+        return {f"parquet.enable.dictionary#{name}": "false" for name in measures}
+
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

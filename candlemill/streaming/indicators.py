@@ -84,7 +84,7 @@ class LiveSeries:
         """The rows that ``records`` add or change; none if they have been absorbed before."""
         changes = materialize(self.pick(records.selectExpr(_CLOSES)))
         recent = self.table.read_onward(lead_in_dates(changes))
-        if self.table.versions():
+        if not self.table.is_new():
             rivals = recent.where(_IS_STREAMED).selectExpr(_CLOSES)
             winners = self.pick(rivals.join(changes, BAR_KEY, "left_semi").unionByName(changes))
             changes = materialize(winners.join(rivals, [*BAR_KEY, "record_id"], "left_anti"))
@@ -145,7 +145,7 @@ class RsiAlerts(StreamJob):
         return self.alerts.read()
 
     def _after_history(self, records: DataFrame) -> DataFrame:
-        if not self.history_ends.versions():
+        if self.history_ends.is_new():
             symbols = self.series.history.groupBy("symbol")
             self.history_ends.replace(symbols.agg(F.max("trading_date").alias("last_date")))
         days = earliest_records(records.selectExpr(_CLOSES))

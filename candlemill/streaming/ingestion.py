@@ -11,7 +11,8 @@ from candlemill.sources.landed import accepted_lines, day_files, judge_lines, re
 from candlemill.sources.responses import RESPONSE_ORDER, parse_and_report, response_bars
 from candlemill.sources.tickers import with_sector
 from candlemill.storage.layout import Grain, bar_layout
-from candlemill.storage.table import Table, Version
+from candlemill.storage.table import Table
+from candlemill.storage.versions import Version
 from candlemill.storage.warehouse import Warehouse
 from candlemill.streaming.job import LABEL_PREFIX, StreamJob, keep_winners
 
@@ -38,10 +39,10 @@ class DayFileLoader(StreamJob):
         self.refused = warehouse.refused_lines
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        if self.raw.has(label):
+        if self.raw.versions.has(label):
             return
         judged = materialize(judge_lines(day_files(spread(batch))))
-        if not self.refused.has(label):
+        if not self.refused.versions.has(label):
             self.refused.append(refused_lines(judged), label)
         lines = accepted_lines(judged)
         loaded = self.raw.read(covering=lines, ignoring=self._own_versions())
@@ -52,7 +53,8 @@ class DayFileLoader(StreamJob):
         return self.raw.written_by(*self._own_versions())
 
     def _own_versions(self) -> list[Version]:
-        return [each for each in self.raw.versions() if each.label.startswith(LABEL_PREFIX)]
+        versions = self.raw.versions.published()
+        return [each for each in versions if each.label.startswith(LABEL_PREFIX)]
 
 
 class ResponseIngester(StreamJob):

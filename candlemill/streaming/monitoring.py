@@ -125,7 +125,7 @@ class FetchSpans(StreamJob):
         unseen = materialize(arrived.distinct().join(seen, "record_id", "left_anti"))
         # Counting twice would double the records, so the label guards the spans. They are written
         # first: until the ledger follows, a replay finds the same records unseen.
-        if not self.spans.has(label):
+        if not self.spans.versions.has(label):
             # A day holds no gap, so it is one piece; that bounds a symbol by the calendar.
             days = unseen.groupBy("symbol", "fetch_date").agg(
                 F.min("fetched_at").alias("first_fetch"),

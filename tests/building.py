@@ -31,7 +31,8 @@ def bar(symbol: str, trading_date: date, close: float | None = 10.0, **changes:
 
 def bars(symbol: str, closes: Iterable[float | None], first: int = 0, **changes: object) -> list:
     """Raw rows on consecutive days."""
-    return [bar(symbol, day(offset), close, **changes) for offset, close in enumerate(closes, first)]
+    dated = enumerate(closes, first)
+    return [bar(symbol, day(offset), close, **changes) for offset, close in dated]
 
 
 def record(record_id: int, fetched_at: datetime, row: dict) -> dict:

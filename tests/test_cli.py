@@ -36,5 +36,5 @@ def test_a_query_is_run_by_name(spark, tmp_path):
 
 def test_an_unknown_mode_is_refused(capsys):
     with pytest.raises(SystemExit):
-        main(["daily", "--warehouse", "w", "--responses", "r", "--tickers", "t", "--mode", "weekly"])
+        main(["daily", "--warehouse=w", "--responses=r", "--tickers=t", "--mode=weekly"])
     assert "invalid choice: 'weekly'" in capsys.readouterr().err

@@ -44,8 +44,9 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, tables, expected):
     assert_finds_true_pairs(approx_similar_pairs(spark, tables), expected)
 
 
-def test_similar_pairs_are_found_across_many_small_buckets(spark, awkward):
-    pairs = similar_pairs(read_returns(spark, awkward), bucket_size=2)
+@pytest.mark.parametrize("block_size", [2, 1024])
+def test_similar_pairs_are_found_across_many_small_buckets(spark, awkward, block_size):
+    pairs = similar_pairs(read_returns(spark, awkward), bucket_size=2, block_size=block_size)
     assert_finds_true_pairs(pairs, Expected(awkward))
 
 

@@ -105,4 +105,4 @@ def test_a_failed_data_test_fails_the_run_and_keeps_the_old_facts(warehouse, inp
 def test_an_unknown_mode_is_refused_before_anything_is_written(warehouse, inputs):
     with pytest.raises(ValueError, match="weekly"):
         run_daily(warehouse, *inputs, mode="weekly")
-    assert not warehouse.landing.days.versions()
+    assert warehouse.landing.days.is_new()

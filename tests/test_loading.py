@@ -18,8 +18,8 @@ def tickers(spark):
 
 
 def test_incremental_ingestion_loads_the_landed_file_and_not_the_fetch(spark, tmp_path, tickers):
-    files = frame(spark, "landed_files", [landed(f"ticker=A/dt={day(1)}.json", bar("A", day(1), 5))])
-    warehouse = Warehouse(spark, str(tmp_path), landed_files=files)
+    file = landed(f"ticker=A/dt={day(1)}.json", bar("A", day(1), 5))
+    warehouse = Warehouse(spark, str(tmp_path), landed_files=frame(spark, "landed_files", [file]))
     warehouse.raw.append(frame(spark, "ohlcv_raw", [bar("A", day(0), 1.0)]))
     entries = [entry(day(offset), "7") for offset in (2, 2, 1, 0)]
     responses = frame(spark, "api_responses", [response(1, "A", entries)])

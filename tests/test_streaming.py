@@ -48,7 +48,6 @@ def rough_delivery(spark, tmp_path, monkeypatch):
         if table.folder.path not in crashed:
             crashed.add(table.folder.path)
             raise InterruptedError("made-up crash")
-        return version
 
     def deliver(new_job, name):
         rows = awkward_rows()[name]

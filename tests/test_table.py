@@ -5,7 +5,8 @@ import pytest
 
 from candlemill.schemas import BAR_KEY, RAW_BARS
 from candlemill.storage.layout import Grain, bar_layout
-from candlemill.storage.table import ConcurrentWriteError, Effect, Table
+from candlemill.storage.table import Table
+from candlemill.storage.versions import ConcurrentWriteError, Effect
 from tests.building import bar, bars, column, day, frame
 
 
@@ -22,15 +23,23 @@ def test_rows_lie_in_date_folders_sorted_by_symbol(table, tmp_path):
     assert table.read().schema["close"].metadata["comment"] == "Last price of the day"
 
 
+def test_the_rows_of_one_symbol_and_day_are_shared_among_several_writers(spark):
+    copies = spark.range(400_000, numPartitions=8).selectExpr(
+        "'A' AS symbol", "'food' AS sector", "date '2025-01-06' AS trading_date", "rand(1) AS close"
+    )
+    tasks = bar_layout(Grain.DAY).arrange(copies).selectExpr("spark_partition_id()", "close")
+    assert len(tasks.toArrow()[0].unique()) > 1
+
+
 def test_a_draft_is_invisible_until_it_is_published(spark, table):
     before = table.read()
     draft = table.draft(frame(spark, "ohlcv_raw", bars("C", [9.0])), Effect.REPLACE, "second")
     assert column(table.read(), "close") == [1.0, 2.0, 3.0]
-    assert not table.has("second")
+    assert not table.versions.has("second")
 
     table.publish(draft)
     assert column(table.read(), "close") == [9.0]
-    assert table.has("second")
+    assert table.versions.has("second")
     assert column(before, "close") == [1.0, 2.0, 3.0]
     assert [".first." in folder for folder in table.superseded_folders()] == [True]
 
