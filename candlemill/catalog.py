@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a folder of source tables."""
+"""The ready-made queries and the streaming jobs by name."""
 
 import inspect
 from collections.abc import Callable
@@ -12,10 +12,14 @@ from candlemill.plans import queries as plans
 from candlemill.research import queries as research
 from candlemill.sources import queries as sources
 from candlemill.streaming import queries as streaming
+from candlemill.streaming.job import StreamJob
 
+# Each takes a session and a folder of source tables.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (sources, plans, operators, audits, research, models, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+STREAMS: dict[str, type[StreamJob]] = {kind.name: kind for kind in StreamJob.__subclasses__()}

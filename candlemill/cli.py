@@ -1,24 +1,27 @@
-"""Command line: run the warehouse jobs from a scheduler, or a ready-made query by name."""
+"""Command line: run a warehouse job, a streaming job or a ready-made query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.catalog import QUERIES
+from candlemill.catalog import QUERIES, STREAMS
 from candlemill.operators.mart import Layers
 from candlemill.operators.quality import MART_TESTS, STAGING_TESTS
 from candlemill.operators.staging import stage
 from candlemill.plans.daily_run import Stage, run_daily
+from candlemill.plans.ingestion import delivered_bars
 from candlemill.plans.loading import load_every_day
-from candlemill.plans.maintenance import compact
+from candlemill.plans.maintenance import compact, reseed_symbols
 from candlemill.plans.publishing import refresh_ema_rsi
+from candlemill.plans.refreshing import catch_up_facts
 from candlemill.runtime import build_session
 from candlemill.schemas import RAW_BARS, RESPONSES, TICKERS
 from candlemill.sources.landed import list_folder
 from candlemill.sources.run_modes import RunMode
+from candlemill.sources.tables import stream_table
 from candlemill.sources.tickers import read_ticker_file
 from candlemill.storage.layout import Grain
 from candlemill.storage.warehouse import Warehouse
@@ -36,13 +39,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land and load source responses, then rebuild, test and publish the facts."""
-    if arguments.tickers.endswith((".yaml", ".yml")):
-        tickers = read_ticker_file(spark, arguments.tickers)
-    else:
-        tickers = spark.read.schema(TICKERS).parquet(arguments.tickers)
-    responses = spark.read.schema(RESPONSES).parquet(arguments.responses)
-    warehouse = _warehouse(spark, arguments)
-    run_daily(warehouse, responses, tickers, arguments.mode, arguments.run_id, arguments.stop_after)
+    warehouse, fetched = _warehouse(spark, arguments), _responses_and_tickers(spark, arguments)
+    run_daily(warehouse, *fetched, arguments.mode, arguments.run_id, arguments.stop_after)
+
+
+def _refresh_facts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Update the facts from the rows loaded since the last time, in place of a rebuild."""
+    catch_up_facts(_warehouse(spark, arguments))
+
+
+def _reseed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Replace the raw rows of every backfilled symbol by its fresh history."""
+    histories = delivered_bars(*_responses_and_tickers(spark, arguments), RunMode.BACKFILL)
+    reseed_symbols(_warehouse(spark, arguments).raw, histories)
 
 
 def _import_raw(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -84,11 +93,29 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    kind = STREAMS[arguments.name]
+    job = kind.over(spark, arguments.tables, arguments.root, Grain(arguments.grain))
+    stream = stream_table(spark, arguments.tables, kind.source)
+    job.start(stream, arguments.every).awaitTermination()
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     landed_files = list_folder(spark, arguments.landed) if arguments.landed else None
     return Warehouse(spark, arguments.warehouse, Grain(arguments.grain), landed_files)
 
 
+def _responses_and_tickers(
+    spark: SparkSession, arguments: argparse.Namespace
+) -> tuple[DataFrame, DataFrame]:
+    if arguments.tickers.endswith((".yaml", ".yml")):
+        tickers = read_ticker_file(spark, arguments.tickers)
+    else:
+        tickers = spark.read.schema(TICKERS).parquet(arguments.tickers)
+    return spark.read.schema(RESPONSES).parquet(arguments.responses), tickers
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -99,26 +126,36 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    stored.add_argument("--landed", help="a landing folder that another writer fills; only read")
-    stored.add_argument(
+    sized = argparse.ArgumentParser(add_help=False)
+    sized.add_argument(
         "--grain", choices=list(map(str, Grain)), default=Grain.DAY, help="dates per partition"
     )
+    stored = argparse.ArgumentParser(add_help=False, parents=[sized])
+    stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    stored.add_argument("--landed", help="a landing folder that another writer fills; only read")
+    fetched = argparse.ArgumentParser(add_help=False, parents=[stored])
+    fetched.add_argument("--responses", required=True, help="Parquet table of source responses")
+    fetched.add_argument("--tickers", required=True, help="ticker list, as YAML or Parquet")
 
-    daily = add("daily", _daily, parents=[stored])
-    daily.add_argument("--responses", required=True, help="Parquet table of source responses")
-    daily.add_argument("--tickers", required=True, help="ticker list, as YAML or Parquet")
+    daily = add("daily", _daily, parents=[fetched])
     daily.add_argument("--mode", choices=list(map(str, RunMode)), default=RunMode.INCREMENTAL)
     daily.add_argument("--run-id", default="", help="lets a restart skip finished ingestion")
     daily.add_argument("--stop-after", choices=list(map(str, Stage)), default=Stage.PUBLISH)
 
+    add("refresh-facts", _refresh_facts, parents=[stored])
+    add("reseed", _reseed, parents=[fetched])
     add("import-raw", _import_raw, parents=[stored]).add_argument("bars", help="Parquet table")
     add("load-all", _load_all, parents=[stored])
     add("refresh-ema-rsi", _refresh_ema_rsi, parents=[stored])
     add("compact", _compact, parents=[stored])
     add("test", _test, parents=[stored])
 
+    stream = add("stream", _stream, parents=[sized])
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--tables", required=True, help="folder of the source tables")
+    stream.add_argument("--root", required=True, help="folder for the job's tables and progress")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+
     listing = "\n".join(f"  {name}\n      {_summary(query)}" for name, query in QUERIES.items())
     query = add(
         "query",

@@ -10,7 +10,6 @@ from candlemill.audits.landing import summarize_histories
 from candlemill.audits.stored import summarize_run
 from candlemill.operators.joining import join_lookup
 from candlemill.operators.mart import Layers
-from candlemill.operators.restating import with_running_indicators
 from candlemill.plans.bootstrap import new_landing_zone, new_warehouse
 from candlemill.plans.daily_run import Stage, run_daily
 from candlemill.plans.ingestion import delivered_bars, ingest
@@ -23,7 +22,8 @@ from candlemill.plans.maintenance import (
     merge_corrections,
     reseed_symbols,
 )
-from candlemill.plans.publishing import extend_facts, publish_facts, refresh_ema_rsi
+from candlemill.plans.publishing import publish_facts, refresh_ema_rsi
+from candlemill.plans.refreshing import extend_facts, running_facts
 from candlemill.runtime import fresh_folder, materialize
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.fetched import (
@@ -123,7 +123,7 @@ def indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Add newly fetched days to the stored fact table and return the rows that they affect."""
     facts = new_warehouse(spark, folder).running_facts
-    facts.replace(with_running_indicators(read_bars(spark, folder).drop("ohlcv_id")))
+    facts.replace(running_facts(read_table(spark, folder, "ohlcv_raw")))
     records = earliest_records(_complete_records(spark, folder))
     return extend_facts(facts, _listed(spark, folder, records))
 

@@ -7,11 +7,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOL_BUCKETS = 64
-
 _PARTITION_BYTES = 128 * 2**20
 _WRITERS_PER_PARTITION = 8
-_MOST_BUCKETS = 4096
 
 
 class Grain(StrEnum):
@@ -36,6 +33,7 @@ _PARTITION_OF_DATE = {
     Grain.MONTH: "trunc({date}, 'month')",
     Grain.YEAR: "lpad(year({date}), 4, '0')",
 }
+_SYMBOL_BUCKETS = {Grain.DAY: 256, Grain.MONTH: 16, Grain.YEAR: 2}
 
 
 @dataclass(frozen=True)
@@ -91,14 +89,10 @@ def bar_layout(grain: Grain) -> Layout:
     return by_date(grain, order=("symbol", "sector", "trading_date"))
 
 
-def by_symbol(buckets: int) -> Layout:
-    """A fixed number of partitions, over which the symbols are hashed."""
+def by_symbol(grain: Grain) -> Layout:
+    """Partitions over which the symbols are hashed; more of them for data of a finer ``grain``."""
+    buckets = _SYMBOL_BUCKETS[grain]
     return Layout(f"bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})", ("symbol",))
 
 
-def buckets_for_size(table_bytes: int) -> int:
-    """The number of symbol buckets that a table of this size fills."""
-    return min(table_bytes // _PARTITION_BYTES + 1, _MOST_BUCKETS)
-
-
 BY_TICKER = Layout("ticker", "symbol", ("symbol", "trading_date"))

@@ -126,7 +126,9 @@ class Table:
             self.folder.make_subfolder(f"{draft.folder}/{partition}")
         self._finish(draft, check)
 
-    def exchange(self, keys: DataFrame, rows: DataFrame, check: Check | None = None) -> None:
+    def exchange(
+        self, keys: DataFrame, rows: DataFrame, label: str = "", check: Check | None = None
+    ) -> None:
         """Take out the stored rows that match the distinct ``keys`` and put in ``rows``."""
         rows = rows.selectExpr(self.schema.names)
 
@@ -135,11 +137,13 @@ class Table:
                 return rows
             return join_lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
 
-        self.rewrite(keys, change, check=check)
+        self.rewrite(keys, change, label, check)
 
-    def upsert(self, rows: DataFrame, key: list[str], check: Check | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: list[str], label: str = "", check: Check | None = None
+    ) -> None:
         """Add ``rows``, displacing stored rows with the same key. ``rows`` is read repeatedly."""
-        self.exchange(rows.select(key), rows, check)
+        self.exchange(rows.select(key), rows, label, check)
 
     def superseded_folders(self) -> list[str]:
         """The old version folders that no new reader needs, for a retention rule to remove."""

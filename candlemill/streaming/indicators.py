@@ -102,6 +102,10 @@ class LiveIndicators(StreamJob):
     The latest fetch of a day adds that day to the symbol's ``history`` or replaces it.
     """
 
+    name = "indicators"
+    source = "fetched_bars"
+    static_tables = ("ohlcv_raw",)
+
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
     ):
@@ -124,6 +128,10 @@ class RsiAlerts(StreamJob):
     restated bars are replaced, which withdraws those that a late record has made untrue.
     """
 
+    name = "rsi-alerts"
+    source = "fetched_bars"
+    static_tables = ("ohlcv_raw",)
+
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
     ):

@@ -1,5 +1,7 @@
 """Continuous ingestion of landed files and of source responses."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
@@ -9,6 +11,7 @@ from candlemill.runtime import materialize, spread
 from candlemill.schemas import BAR_KEY, FETCHED_AT, RAW_BARS, RESPONSES, required
 from candlemill.sources.landed import accepted_lines, day_files, judge_lines, refused_lines
 from candlemill.sources.responses import RESPONSE_ORDER, parse_and_report, response_bars
+from candlemill.sources.tables import read_table
 from candlemill.sources.tickers import with_sector
 from candlemill.storage.layout import Grain, bar_layout
 from candlemill.storage.table import Table
@@ -33,11 +36,19 @@ class DayFileLoader(StreamJob):
     outcome would then depend on which files happen to share a micro-batch.
     """
 
+    name = "day-files"
+    source = "landed_files"
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(f"{warehouse.root}/day_file_loader")
         self.raw = warehouse.raw
         self.refused = warehouse.refused_lines
 
+    @classmethod
+    def over(cls, spark: SparkSession, folder: str, root: str, grain: Grain = Grain.DAY) -> Self:
+        """The loader of a warehouse at ``root`` whose raw table starts as ``ohlcv_raw``."""
+        return cls(Warehouse(spark, root, grain, raw_bars=read_table(spark, folder, "ohlcv_raw")))
+
     def absorb(self, batch: DataFrame, label: str) -> None:
         if self.raw.versions.has(label):
             return
@@ -63,6 +74,10 @@ class ResponseIngester(StreamJob):
     First means fetched first: a response that arrives late can displace a stored bar.
     """
 
+    name = "responses"
+    source = "api_responses"
+    static_tables = ("tickers",)
+
     def __init__(
         self, spark: SparkSession, root: str, tickers: DataFrame, grain: Grain = Grain.DAY
     ):

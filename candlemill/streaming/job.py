@@ -8,22 +8,41 @@ replay without effect, so batch boundaries, arrival order and restarts do not ch
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.runtime import materialize
+from candlemill.sources.tables import read_table
+from candlemill.storage.layout import Grain
 from candlemill.storage.table import Table
 
 LABEL_PREFIX = "stream-"
 
 
 class StreamJob(ABC):
-    """A job that folds a stream into stored tables and keeps its progress under ``root``."""
+    """A job that folds a stream into stored tables and keeps its progress under ``root``.
+
+    Attributes:
+        name: What the job is called on the command line.
+        source: The source table that it reads as a stream.
+        static_tables: The source tables that its constructor takes after ``root``.
+    """
+
+    name: ClassVar[str]
+    source: ClassVar[str]
+    static_tables: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, root: str):
         self.root = root
 
+    @classmethod
+    def over(cls, spark: SparkSession, folder: str, root: str, grain: Grain = Grain.DAY) -> Self:
+        """The job for a folder of source tables. With the same ``root`` it resumes."""
+        static = (read_table(spark, folder, name) for name in cls.static_tables)
+        return cls(spark, root, *static, grain)
+
     @abstractmethod
     def absorb(self, batch: DataFrame, label: str) -> None:
         """Merge one micro-batch. A replayed batch comes with the same ``label``."""

@@ -22,7 +22,7 @@ from candlemill.runtime import materialize
 from candlemill.schemas import FETCHED_BARS, RESPONSES, SYMBOL, required
 from candlemill.sources.responses import distinct_responses, open_bodies
 from candlemill.sources.run_modes import LOOKBACK_DAYS, RunMode
-from candlemill.storage.layout import SYMBOL_BUCKETS, Grain, by_date, by_symbol
+from candlemill.storage.layout import Grain, by_date, by_symbol
 from candlemill.storage.table import Table
 from candlemill.streaming.job import StreamJob
 
@@ -71,6 +71,9 @@ SPANS = StructType(
 class FetchHealth(StreamJob):
     """Calls, failures, retries and distinct symbols per run mode and UTC hour."""
 
+    name = "fetch-health"
+    source = "api_responses"
+
     def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
         super().__init__(root)
         self.seen = Table(
@@ -105,18 +108,15 @@ class FetchHealth(StreamJob):
 class FetchSpans(StreamJob):
     """Each symbol's stretches of fetching without a long gap. A late record can join two."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        grain: Grain = Grain.DAY,
-        buckets: int = SYMBOL_BUCKETS,
-    ):
+    name = "fetch-spans"
+    source = "fetched_bars"
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
         super().__init__(root)
         self.seen = Table(
             spark, f"{root}/seen", SEEN_RECORDS, by_date(grain, "fetch_date", ["record_id"])
         )
-        self.spans = Table(spark, f"{root}/spans", SPANS, by_symbol(buckets))
+        self.spans = Table(spark, f"{root}/spans", SPANS, by_symbol(grain))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         fetch_date = utc_date("fetched_at").alias("fetch_date")

@@ -1,73 +1,61 @@
 """The streaming jobs over a folder of source tables.
 
 Each call reads a source table as a stream to its present end, into new tables in the shared folder.
+To keep a job running or resume it later, give it a folder of its own with ``StreamJob.over``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans.bootstrap import new_warehouse
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import fitting_buckets, fitting_grain, read_table, stream_table
+from candlemill.sources.tables import fitting_grain, stream_table
 from candlemill.streaming.indicators import LiveIndicators, RsiAlerts
 from candlemill.streaming.ingestion import DayFileLoader, ResponseIngester
+from candlemill.streaming.job import StreamJob
 from candlemill.streaming.monitoring import FetchHealth, FetchSpans
 from candlemill.streaming.quotes import LatestQuotes, WeeklyBars
 
 
 def stream_load_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load day files into the raw table as they land and return the appended rows."""
-    job = DayFileLoader(new_warehouse(spark, folder, with_landed_files=True))
-    return job.catch_up(stream_table(spark, folder, "landed_files"))
+    return _catch_up(DayFileLoader, spark, folder)
 
 
 def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Parse responses as they arrive and keep the first fetched version of every bar."""
-    tickers = read_table(spark, folder, "tickers")
-    grain = fitting_grain(spark, folder, "api_responses")
-    job = ResponseIngester(spark, fresh_folder(spark, "first-bars"), tickers, grain)
-    return job.catch_up(stream_table(spark, folder, "api_responses"))
+    return _catch_up(ResponseIngester, spark, folder)
 
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each symbol's newest bar and its change from the bar before."""
-    buckets = fitting_buckets(spark, folder, "fetched_bars")
-    job = LatestQuotes(spark, fresh_folder(spark, "latest-quotes"), buckets)
-    return job.catch_up(stream_table(spark, folder, "fetched_bars"))
+    return _catch_up(LatestQuotes, spark, folder)
 
 
 def stream_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Keep weekly bars up to date while days arrive repeatedly and get corrected."""
-    grain = fitting_grain(spark, folder, "fetched_bars")
-    job = WeeklyBars(spark, fresh_folder(spark, "weekly-bars"), grain)
-    return job.catch_up(stream_table(spark, folder, "fetched_bars"))
+    return _catch_up(WeeklyBars, spark, folder)
 
 
 def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Continue all indicators from the stored bars, restating them for late or corrected days."""
-    history = read_table(spark, folder, "ohlcv_raw")
-    grain = fitting_grain(spark, folder, "fetched_bars")
-    job = LiveIndicators(spark, fresh_folder(spark, "live-indicators"), history, grain)
-    return job.catch_up(stream_table(spark, folder, "fetched_bars"))
+    return _catch_up(LiveIndicators, spark, folder)
 
 
 def stream_rsi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep an alert for each new bar that makes its symbol overbought or oversold."""
-    history = read_table(spark, folder, "ohlcv_raw")
-    grain = fitting_grain(spark, folder, "fetched_bars")
-    job = RsiAlerts(spark, fresh_folder(spark, "rsi-alerts"), history, grain)
-    return job.catch_up(stream_table(spark, folder, "fetched_bars"))
+    return _catch_up(RsiAlerts, spark, folder)
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of calls, failures and retries against the source."""
-    grain = fitting_grain(spark, folder, "api_responses")
-    job = FetchHealth(spark, fresh_folder(spark, "fetch-health"), grain)
-    return job.catch_up(stream_table(spark, folder, "api_responses"))
+    return _catch_up(FetchHealth, spark, folder)
 
 
 def stream_fetch_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each symbol's spans of fetching and flag the silences long enough to lose bars."""
-    grain = fitting_grain(spark, folder, "fetched_bars")
-    buckets = fitting_buckets(spark, folder, "fetched_bars")
-    job = FetchSpans(spark, fresh_folder(spark, "fetch-spans"), grain, buckets)
-    return job.catch_up(stream_table(spark, folder, "fetched_bars"))
+    return _catch_up(FetchSpans, spark, folder)
+
+
+def _catch_up(kind: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+    grain = fitting_grain(spark, folder, kind.source)
+    job = kind.over(spark, folder, fresh_folder(spark, kind.name), grain)
+    return job.catch_up(stream_table(spark, folder, kind.source))

@@ -9,7 +9,7 @@ from candlemill.functions.windows import following, previous
 from candlemill.operators.periods import combined_bar
 from candlemill.schemas import FETCHED_BARS, OHLCV_FIELDS, SYMBOL, optional, required
 from candlemill.sources.fetched import complete_records, latest_records
-from candlemill.storage.layout import SYMBOL_BUCKETS, Grain, by_date, by_symbol
+from candlemill.storage.layout import Grain, by_date, by_symbol
 from candlemill.storage.table import Table
 from candlemill.streaming.job import StreamJob, keep_winners
 
@@ -38,9 +38,12 @@ class LatestQuotes(StreamJob):
     A day that has dropped out of the newest two can never return, so they are all that is kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = SYMBOL_BUCKETS):
+    name = "latest-quotes"
+    source = "fetched_bars"
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
         super().__init__(root)
-        self.quotes = Table(spark, f"{root}/quotes", QUOTES, by_symbol(buckets))
+        self.quotes = Table(spark, f"{root}/quotes", QUOTES, by_symbol(grain))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         records = complete_records(batch)
@@ -65,6 +68,9 @@ class WeeklyBars(StreamJob):
     A correction can lower a week's high, so a touched week is rebuilt from its stored days.
     """
 
+    name = "weekly-bars"
+    source = "fetched_bars"
+
     def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
         super().__init__(root)
         self.days = Table(spark, f"{root}/days", FETCHED_BARS, by_date(grain, _WEEK_START))

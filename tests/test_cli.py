@@ -4,7 +4,19 @@ import pytest
 
 from candlemill.cli import main
 from candlemill.storage.warehouse import Warehouse
-from tests.building import bars, column, day, entry, response, write_tables
+from candlemill.streaming.quotes import WeeklyBars
+from tests.building import (
+    NOON,
+    add_file,
+    bars,
+    column,
+    day,
+    entry,
+    frame,
+    record,
+    response,
+    write_tables,
+)
 
 
 def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsys):
@@ -19,7 +31,7 @@ def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsy
 
     run("import-raw", f"{tables}/ohlcv_raw.parquet")
     run("daily", "--responses", f"{tables}/api_responses.parquet", "--tickers", str(tickers))
-    for command in ("load-all", "compact", "refresh-ema-rsi", "test"):
+    for command in ("load-all", "compact", "refresh-facts", "refresh-ema-rsi", "test"):
         run(command)
 
     warehouse = Warehouse(spark, root)
@@ -28,6 +40,29 @@ def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsy
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 
+def test_a_symbol_is_reseeded(spark, tmp_path):
+    answers = [response(1, "A", [entry(day(1), "3.0")], run_mode="backfill")]
+    tickers = [{"symbol": "A", "sector": "food"}]
+    tables = write_tables(tmp_path, tickers=tickers, api_responses=answers)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.raw.append(frame(spark, "ohlcv_raw", bars("A", [1.0, 2.0])))
+
+    inputs = [f"--responses={tables}/api_responses.parquet", f"--tickers={tables}/tickers.parquet"]
+    main(["reseed", f"--warehouse={warehouse.root}", *inputs])
+
+    assert column(warehouse.raw.read(), "close") == [3.0]
+
+
+def test_a_stream_goes_on_where_it_stopped(spark, tmp_path):
+    tables, root = str(tmp_path), str(tmp_path / "weeks")
+    for number, row in enumerate(bars("A", [1.0, 2.0])):
+        add_file(tmp_path, "fetched_bars", [record(number, NOON, row)])
+        main(["stream", "weekly-bars", "--tables", tables, "--root", root])
+
+    (week,) = WeeklyBars(spark, root).result().collect()
+    assert (week.open, week.close, week.bars) == (1.0, 2.0, 2)
+
+
 def test_a_query_is_run_by_name(spark, tmp_path):
     tables = write_tables(tmp_path, ohlcv_raw=bars("A", [1.0, 2.0]))
     main(["query", "daily_returns", "--tables", tables, "--output", str(tmp_path / "result")])

@@ -4,11 +4,11 @@ import pytest
 
 from candlemill.audits.queries import correction_impact
 from candlemill.operators.mart import Layers
-from candlemill.operators.restating import with_running_indicators
 from candlemill.operators.staging import stage
 from candlemill.plans import queries
 from candlemill.plans.maintenance import Reseed, compact, merge_corrections, reseed_symbols
-from candlemill.plans.publishing import Refresh, extend_facts, refresh_ema_rsi
+from candlemill.plans.publishing import Refresh, refresh_ema_rsi
+from candlemill.plans.refreshing import catch_up_facts, extend_facts, running_facts
 from candlemill.sources.tables import read_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.table import Table
@@ -35,7 +35,7 @@ def test_a_late_day_rewrites_only_the_partitions_from_that_day_on(spark, tmp_pat
     rows = bars("A", [10.0 + offset % 7 for offset in range(80)]) + bars("B", [5.0] * 80)
     late = frame(spark, "ohlcv_raw", [rows[40]])
     facts = warehouse.running_facts
-    facts.replace(with_running_indicators(stage(frame(spark, "ohlcv_raw", rows[:40] + rows[41:]))))
+    facts.replace(running_facts(frame(spark, "ohlcv_raw", rows[:40] + rows[41:])))
 
     merged = extend_facts(facts, late)
 
@@ -46,6 +46,24 @@ def test_a_late_day_rewrites_only_the_partitions_from_that_day_on(spark, tmp_pat
     assert_same_rows(warehouse.facts.read(), Layers.over(frame(spark, "ohlcv_raw", rows)).facts())
 
 
+def test_catching_up_gives_the_facts_of_a_rebuild_after_any_write(spark, warehouse):
+    def write_and_catch_up(write, rows):
+        write(frame(spark, "ohlcv_raw", rows))
+        catch_up_facts(warehouse)
+        catch_up_facts(warehouse)
+        assert_same_rows(warehouse.facts.read(), Layers.over(warehouse.raw.read()).facts())
+
+    stored = bars("A", [10.0 + offset % 7 for offset in range(150)])
+    rivals = [bar("A", day(140), 1.0), bar("A", day(20), 99.0), stored[0]]
+    write_and_catch_up(warehouse.raw.append, stored)
+    write_and_catch_up(warehouse.raw.append, [*rivals, bar("A", day(150)), bar("B", day(150))])
+    write_and_catch_up(warehouse.raw.replace, stored[:30])
+
+    versions = warehouse.facts.versions.published()
+    assert [version.effect for version in versions] == ["replace", "patch", "replace"]
+    assert min(column(warehouse.facts.written_by(versions[1]), "trading_date")) > day(100)
+
+
 def test_refreshing_ema_and_rsi_replaces_the_table_and_reports_counts(spark, warehouse):
     def refresh(rows):
         return refresh_ema_rsi(warehouse.ema_rsi, Layers.over(frame(spark, "ohlcv_raw", rows)))

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlemill.operators.mart import Layers
 from candlemill.sources.tables import read_bars, read_table, stream_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.table import Table
@@ -124,6 +125,20 @@ def test_fetch_spans(spark, awkward, root, rough_delivery):
     assert_same_rows(result, Expected(awkward).table("stream_fetch_spans"))
 
 
+def test_once_a_symbol_is_seeded_its_history_is_not_read_again(spark, root):
+    rows = bars("A", [10.0 + offset % 7 for offset in range(303)])
+    records = [record(number, NOON, row) for number, row in enumerate(rows)]
+    history = frame(spark, "ohlcv_raw", rows[:300])
+    unreadable = history.where("raise_error('The history was read.') IS NULL")
+
+    for known, batch in ((history, records[298:301]), (unreadable, records[297:])):
+        job = LiveIndicators(spark, root, known, Grain.MONTH)
+        job.absorb(frame(spark, "fetched_bars", batch), "")
+
+    facts = Layers.over(frame(spark, "ohlcv_raw", rows)).facts().select(job.result().columns)
+    assert_same_rows(job.result(), facts.where(f"trading_date >= '{day(297)}'"))
+
+
 def test_an_alert_is_withdrawn_when_an_earlier_fetch_arrives_late(spark, root):
     history = frame(spark, "ohlcv_raw", bars("A", [10.0, 10.1] * 30))
     job = RsiAlerts(spark, root, history)
