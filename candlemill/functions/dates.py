@@ -3,12 +3,18 @@
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"\d{4}-\d{2}-\d{2}"
 
 
+def distinct_dates(rows: DataFrame, day: str = "trading_date") -> list[str]:
+    """The dates that occur in ``rows``, as yyyy-MM-dd. The calendar bounds their number."""
+    dates = rows.selectExpr(f"{day} AS day").distinct().selectExpr("string(day)")
+    return [text for (text,) in dates.collect()]
+
+
 def is_among(day: str, dates: Collection[str]) -> Column:
     """Whether a date is one of ``dates``, given as yyyy-MM-dd. The filter can reach a scan."""
     literals = ", ".join(f"DATE '{text}'" for text in sorted(dates))

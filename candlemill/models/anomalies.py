@@ -1,62 +1,84 @@
-"""Scoring bars as possible bad ticks, by their distance from what normal bars look like."""
+"""Scoring bars as possible bad ticks, by their distance from what normal bars look like.
 
+A bar is described by a few traits, each relative to the bars around it, so that one model serves
+calm and wild symbols alike. A trait that cannot be measured counts as ordinary: missing and
+impossible values are for the fixed sanity rules to find.
+"""
+
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip, log_return
 from candlemill.functions.windows import following, series
-from candlemill.models.features import typical_move
+from candlemill.models.features import move_size, ordinary
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY
 
+TRAITS = ["spike", "body", "upper_wick", "lower_wick", "volume"]
+
 # Traits are held within this many units while fitting, so bad ticks do not define normal.
 _FIT_LIMIT = 6.0
-_LEAST_MOVE = 0.001
+_LEAST_SWING = 0.001
 _LEAST_VARIANCE = 0.01
 
 
-def score_bars(returns: DataFrame, suspect_above: float = 12.0) -> DataFrame:
-    """Each bar's ``anomaly_score``, the trait that stands out most, and whether it is suspect.
+@dataclass(frozen=True)
+class NormalBar:
+    """The means and the covariance matrix of the ``TRAITS`` of normal bars."""
 
-    The score is the Mahalanobis distance of the bar's traits from those of all bars; an ordinary
-    bar scores about 2. A trait that cannot be measured counts as ordinary: missing and impossible
-    values are for the fixed sanity rules to find.
-    """
-    traits = _traits()
-    names = list(traits)
-    described = returns.withColumns(_surroundings()).withColumns(traits)
-    bars = materialize(described.select(*BAR_KEY, *names))
-    means, covariance = _fit_normal(bars, names)
-    offsets = [F.zeroifnull(F.col(name) - mean) for name, mean in zip(names, means, strict=True)]
+    means: list[float]
+    covariance: np.ndarray
 
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    axes = (sum(offset * weight for offset, weight in zip(offsets, row)) for row in whitening)
-    deviations = np.sqrt(covariance.diagonal()).tolist()
-    standouts = (
-        F.struct((F.abs(offset) / deviation).alias("size"), F.lit(name).alias("trait"))
-        for name, offset, deviation in zip(names, offsets, deviations, strict=True)
-    )
-    return bars.select(
-        *BAR_KEY,
-        F.sqrt(sum(axis**2 for axis in axes)).alias("anomaly_score"),
-        F.greatest(*standouts)["trait"].alias("leading_trait"),
-    ).withColumn("is_suspect", F.col("anomaly_score") > suspect_above)
+    @classmethod
+    def fit(cls, described: DataFrame) -> Self:
+        """Learn from described bars, in one aggregation."""
+        held = [F.zeroifnull(clip(F.col(name), -_FIT_LIMIT, _FIT_LIMIT)) for name in TRAITS]
+        pairs = combinations_with_replacement(held, 2)
+        means, covariances = described.agg(
+            F.array(*(F.zeroifnull(F.avg(trait)) for trait in held)),
+            F.array(*(F.zeroifnull(F.covar_pop(*pair)) for pair in pairs)),
+        ).first()
+        upper = np.zeros((len(TRAITS), len(TRAITS)))
+        upper[np.triu_indices(len(TRAITS))] = covariances
+        return cls(means, upper + np.triu(upper, 1).T + _LEAST_VARIANCE * np.eye(len(TRAITS)))
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """Each described bar's Mahalanobis distance, and the trait that stands out most."""
+        offsets = [F.zeroifnull(F.col(name) - mean) for name, mean in zip(TRAITS, self.means)]
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        axes = (sum(offset * weight for offset, weight in zip(offsets, row)) for row in whitening)
+        deviations = np.sqrt(self.covariance.diagonal()).tolist()
+        standouts = (
+            F.struct((F.abs(offset) / deviation).alias("size"), F.lit(name).alias("trait"))
+            for name, offset, deviation in zip(TRAITS, offsets, deviations, strict=True)
+        )
+        return described.select(
+            *BAR_KEY,
+            F.sqrt(sum(axis**2 for axis in axes)).alias("anomaly_score"),
+            F.greatest(*standouts)["trait"].alias("leading_trait"),
+        )
 
 
-def _surroundings() -> dict[str, Column]:
-    """What a bar is measured against."""
-    return {
+def score_bars(returns: DataFrame, suspect_above: float = 12.0) -> DataFrame:
+    """Learn from all bars and score each. An ordinary bar scores about 2."""
+    described = materialize(describe_bars(returns))
+    scored = NormalBar.fit(described).score(described)
+    return scored.withColumn("is_suspect", F.col("anomaly_score") > suspect_above)
+
+
+def describe_bars(returns: DataFrame) -> DataFrame:
+    """Each bar's ``TRAITS``, with prices measured in the typical swing of the bars around it."""
+    swing = F.greatest(move_size(), ordinary("ln(try_divide(high, low)) / 2"))
+    surroundings = {
         "next_move": following("log_return"),
-        "unit": F.greatest(typical_move(series().rowsBetween(-15, 15)), F.lit(_LEAST_MOVE)),
+        "unit": F.greatest(F.avg("swing").over(series().rowsBetween(-15, 15)), F.lit(_LEAST_SWING)),
         "usual_log_volume": F.avg(F.ln("volume")).over(Window.partitionBy("symbol")),
     }
-
-
-def _traits() -> dict[str, Column]:
-    """The shape of a bar, with prices measured in the typical moves of the surrounding bars."""
     move, next_move = F.col("log_return"), F.col("next_move")
     shapes = {
         # Only the part of a move that the next bar undoes: a split or real news stays.
@@ -65,18 +87,9 @@ def _traits() -> dict[str, Column]:
         "upper_wick": log_return(F.col("high"), F.greatest("open", "close")),
         "lower_wick": log_return(F.least("open", "close"), F.col("low")),
     }
-    volume = F.ln("volume") - F.col("usual_log_volume")
-    return {name: shape / F.col("unit") for name, shape in shapes.items()} | {"volume": volume}
-
-
-def _fit_normal(bars: DataFrame, names: list[str]) -> tuple[list[float], np.ndarray]:
-    """The means and the covariance matrix of the traits, from one aggregation."""
-    held = [F.zeroifnull(clip(F.col(name), -_FIT_LIMIT, _FIT_LIMIT)) for name in names]
-    pairs = combinations_with_replacement(held, 2)
-    means, covariances = bars.agg(
-        F.array(*(F.zeroifnull(F.avg(trait)) for trait in held)),
-        F.array(*(F.zeroifnull(F.covar_pop(*pair)) for pair in pairs)),
-    ).first()
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = covariances
-    return means, upper + np.triu(upper, 1).T + _LEAST_VARIANCE * np.eye(len(names))
+    bars = returns.withColumn("swing", swing).withColumns(surroundings)
+    return bars.select(
+        *BAR_KEY,
+        *((shape / F.col("unit")).alias(name) for name, shape in shapes.items()),
+        (F.ln("volume") - F.col("usual_log_volume")).alias("volume"),
+    )

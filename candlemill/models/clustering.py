@@ -36,10 +36,11 @@ def label_regimes(returns: DataFrame, benchmark: str = BENCHMARK, sessions: int
     """Each of the benchmark's days as 'calm' or 'turbulent'.
 
     Two measures over the last ``sessions`` decide: the benchmark's volatility, and the breadth of
-    unrest, which is the share of symbols that moved more than twice as much as they typically do.
+    unrest: the share of other symbols that moved more than twice as much as they typically do.
     The two states are learned from the whole history, so the labels describe and do not predict.
     """
-    unrest = move_size() > 2 * typical_move(Window.partitionBy("symbol"))
+    is_benchmark = F.col("symbol") == benchmark
+    unrest = F.when(~is_benchmark, move_size() > 2 * typical_move(Window.partitionBy("symbol")))
     breadth = (
         returns.withColumn("unrest", unrest.cast("int"))
         .groupBy("trading_date")
@@ -48,7 +49,7 @@ def label_regimes(returns: DataFrame, benchmark: str = BENCHMARK, sessions: int
             F.avg("unrest").alias("unrest"),
         )
     )
-    days = returns.where(F.col("symbol") == benchmark).join(breadth, "trading_date")
+    days = returns.where(is_benchmark).join(breadth, "trading_date")
     days = days.select(
         "trading_date",
         F.col("daily_return").alias("benchmark_return"),
@@ -56,7 +57,7 @@ def label_regimes(returns: DataFrame, benchmark: str = BENCHMARK, sessions: int
         F.sqrt(F.avg(move_size() ** 2).over(last_bars(sessions))).alias("benchmark_volatility"),
         F.avg("unrest").over(last_bars(sessions)).alias("unrest_share"),
     )
-    clustered = _cluster(days, [F.ln("benchmark_volatility"), F.col("unrest_share")], 2)
+    clustered = _cluster(days, [F.col("benchmark_volatility"), F.col("unrest_share")], 2)
     regime = F.when(F.col("cluster") == 1, "calm").otherwise("turbulent")
     return clustered.select(*days.columns, regime.alias("regime"))
 

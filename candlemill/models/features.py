@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 _LARGEST_ORDINARY_MOVE = 0.25
 
 
-def ordinary_return() -> Column:
-    """The daily return; null where it is too large to be ordinary trading."""
-    return F.expr(f"if(abs(daily_return) < {_LARGEST_ORDINARY_MOVE}, daily_return, NULL)")
+def ordinary(move: str = "daily_return") -> Column:
+    """A relative move, given as SQL; null where it is too large to be ordinary trading."""
+    return F.expr(f"if(abs({move}) < {_LARGEST_ORDINARY_MOVE}, {move}, NULL)")
 
 
 def move_size() -> Column:
     """The size of an ordinary daily return."""
-    return F.abs(ordinary_return())
+    return F.abs(ordinary())
 
 
 def typical_move(bars: WindowSpec) -> Column:

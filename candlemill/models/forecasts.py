@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip
 from candlemill.functions.windows import bars_so_far, following, last_bars, previous
-from candlemill.models.features import feature_vector, ordinary_return, scaled_return, typical_move
+from candlemill.models.features import feature_vector, ordinary, scaled_return, typical_move
 from candlemill.operators.rolling import volatility
 from candlemill.operators.smoothing import with_rsi
 from candlemill.runtime import materialize
@@ -74,8 +74,8 @@ def forecast_volatility(returns: DataFrame, cutoff: date, model_path: str) -> Da
     month = last_bars(_HORIZON_BARS)
     measures = {
         "volatility_20d": volatility(_HORIZON_BARS),
-        "month_deviation": F.stddev_samp(ordinary_return()).over(month),
-        "usual_deviation": F.stddev_samp(ordinary_return()).over(bars_so_far()),
+        "month_deviation": F.stddev_samp(ordinary()).over(month),
+        "usual_deviation": F.stddev_samp(ordinary()).over(bars_so_far()),
         "week_move": typical_move(last_bars(5)),
         "month_move": typical_move(month),
         "usual_move": typical_move(bars_so_far()),

@@ -1,9 +1,11 @@
 """Landed JSON-lines files: their paths, and their lines judged under the raw table's schema."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import ISO_DATE_PATTERN
+from candlemill.functions.dates import ISO_DATE_PATTERN, is_among
 from candlemill.functions.json_text import (
     as_string,
     evaluated_once,
@@ -63,17 +65,27 @@ def day_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").rlike(_DAY_PATH))
 
 
+def day_files_on(files: DataFrame, dates: Collection[str]) -> DataFrame:
+    """The day files in a listing whose name has one of the given yyyy-MM-dd dates."""
+    named_date = "try_cast(left(substring_index(path, '/dt=', -1), 10) AS date)"
+    return day_files(files).where(is_among(named_date, dates))
+
+
 def history_files(files: DataFrame) -> DataFrame:
     """The history files in a listing."""
     return files.where(F.col("path").rlike(_HISTORY_PATH))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing folder of physical files as a listing: path, time of writing and content."""
+    """A landing folder of physical files as a listing: path, time of writing and content.
+
+    The path comes from the files' metadata, so a filter on it leaves the other files unopened.
+    """
     prefix = f"{Folder(spark, folder).uri().rstrip('/')}/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("path"),
         F.col("modificationTime").alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )

@@ -8,10 +8,11 @@ are packed by date and sorted by symbol.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.dates import distinct_dates
 from candlemill.runtime import no_rows, spread
 from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS
 from candlemill.sources.landed import (
-    day_files,
+    day_files_on,
     day_path,
     history_files,
     history_path,
@@ -38,8 +39,8 @@ class LandingZone:
 
     def land_days(self, bars: DataFrame) -> DataFrame:
         """Write the bars of days that have no file yet; return the new lines with their paths."""
-        landed = self.days.read(covering=bars).select(day_path())
-        taken = self.inherited.select("path").union(landed.distinct())
+        inherited, own = self._days_around(bars)
+        taken = inherited.select("path").union(own.select("path").distinct())
         new = bars.select(day_path(), "*").join(taken, "path", "left_anti")
         return self.days.append(new).select(day_path(), "*")
 
@@ -50,8 +51,7 @@ class LandingZone:
     def day_bars(self, days: DataFrame) -> DataFrame:
         """The valid lines of the day files of the given symbols and trading dates."""
         paths = days.select(BAR_KEY).distinct().select(day_path())
-        inherited = day_files(self.inherited).join(paths, "path", "left_semi")
-        own = self.days.read(covering=days).select(day_path(), "*").join(paths, "path", "left_semi")
+        inherited, own = (each.join(paths, "path", "left_semi") for each in self._days_around(days))
         return landed_bars(inherited).select(_LINE_COLUMNS).unionByName(own)
 
     def history_bars(self) -> DataFrame:
@@ -65,3 +65,9 @@ class LandingZone:
         """The path of every history file, empty and broken ones included."""
         own = self.histories.read().select(history_path())
         return history_files(self.inherited).select("path").union(own).distinct()
+
+    def _days_around(self, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The inherited day files and the own lines of any symbol on the dates of ``days``."""
+        dates = distinct_dates(days)
+        own = self.days.read_dates(dates).select(day_path(), "*")
+        return day_files_on(self.inherited, dates), own

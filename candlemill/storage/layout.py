@@ -27,26 +27,18 @@ class Grain(StrEnum):
         return cls.YEAR
 
 
-# The folder names of one grain sort in date order.
-_PARTITION_OF_DATE = {
-    Grain.DAY: "{date}",
-    Grain.MONTH: "trunc({date}, 'month')",
-    Grain.YEAR: "lpad(year({date}), 4, '0')",
-}
+# How the first day of a partition ends, written as yyyy-MM-dd.
+_FIRST_DAY_ENDING = {Grain.DAY: "", Grain.MONTH: "-01", Grain.YEAR: "-01-01"}
 _SYMBOL_BUCKETS = {Grain.DAY: 256, Grain.MONTH: 16, Grain.YEAR: 2}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders named ``<name>=<value of expression>``, holding files sorted by ``order``.
-
-    If the folders go by date, ``date`` is the column or SQL expression that decides.
-    """
+    """Folders named ``<name>=<value of expression>``, holding files sorted by ``order``."""
 
     name: str
     expression: str
     order: Sequence[str]
-    date: str | None = None
 
     def partition(self) -> Column:
         """The name of the date or bucket folder in which a row belongs."""
@@ -56,11 +48,6 @@ class Layout:
         """The folders in which ``rows`` belong: at most one per calendar day or bucket."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
-    def dates_of(self, rows: DataFrame) -> dict[str, str]:
-        """The dates of ``rows`` as text, each with its folder."""
-        dated = rows.select(F.expr(f"string({self.date})"), self.partition())
-        return dict(dated.distinct().collect())
-
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column, shuffled and sorted for the writer.
 
@@ -77,14 +64,27 @@ class Layout:
         )
 
 
+@dataclass(frozen=True)
+class DateLayout(Layout):
+    """A layout that goes by ``date``, a column or SQL expression."""
+
+    date: str
+
+    def partition_on(self, day: str) -> str:
+        """The folder of a yyyy-MM-dd date. These names sort in date order."""
+        ending = _FIRST_DAY_ENDING[Grain(self.name)]
+        return f"{self.name}={day[: len(day) - len(ending)]}{ending}"
+
+
 def by_date(
     grain: Grain, date: str = "trading_date", order: Sequence[str] = ("symbol", "trading_date")
-) -> Layout:
-    """Partitions of one ``grain`` of ``date``, a column or SQL expression."""
-    return Layout(grain.value, _PARTITION_OF_DATE[grain].format(date=date), order, date)
+) -> DateLayout:
+    """Partitions of one ``grain`` of ``date``, each named after its first day."""
+    first_day = date if grain is Grain.DAY else f"trunc({date}, '{grain}')"
+    return DateLayout(grain.value, first_day, order, date)
 
 
-def bar_layout(grain: Grain) -> Layout:
+def bar_layout(grain: Grain) -> DateLayout:
     """The layout of the bar tables: by trading date, then symbol and sector."""
     return by_date(grain, order=("symbol", "sector", "trading_date"))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from candlemill.functions.dates import is_among
+from candlemill.functions.dates import distinct_dates, is_among
 from candlemill.operators.joining import join_lookup
 from candlemill.runtime import no_rows
 from candlemill.storage.folders import Folder
@@ -48,14 +48,17 @@ class Table:
     ) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        With ``covering``, just the dates of those rows, for which only their folders are opened.
-        With ``ignoring``, as if those writes had not happened.
+        With ``covering``, just the dates of those rows. With ``ignoring``, as if those writes had
+        not happened.
         """
-        folders, inherited = self._live(ignoring)
         if covering is None or self.is_new():
-            return self._scan(folders, inherited)
-        dates = self.layout.dates_of(covering)
-        rows = self._scan(_within(folders, set(dates.values())), inherited)
+            return self._scan(*self._live(ignoring))
+        return self.read_dates(distinct_dates(covering, self.layout.date), ignoring)
+
+    def read_dates(self, dates: Collection[str], ignoring: Collection[Version] = ()) -> DataFrame:
+        """The rows of the given yyyy-MM-dd dates, for which only their folders are opened."""
+        folders, inherited = self._live(ignoring)
+        rows = self._scan(_within(folders, set(map(self.layout.partition_on, dates))), inherited)
         return rows.where(is_among(self.layout.date, dates))
 
     def read_onward(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from candlemill.plans.ingestion import ingest
-from candlemill.plans.loading import load_every_day
+from candlemill.plans.loading import load_days, load_every_day
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.landed import list_folder
 from candlemill.storage.warehouse import Warehouse
@@ -87,3 +87,19 @@ def test_bulk_load_reads_a_folder_of_files_and_sets_bad_lines_aside(spark, tmp_p
     assert refused.path == f"ticker=BRK B/dt={day(0)}.json"
     assert (refused.line_no, refused.reason) == (2, "malformed")
     assert load_every_day(warehouse).table_rows == 2
+
+
+def test_loading_some_days_opens_no_files_of_other_dates(spark, tmp_path):
+    folder = tmp_path / "landed" / "ticker=C++ 100%"
+    folder.mkdir(parents=True)
+    rows = bars("C++ 100%", [1.0, 2.0])
+    for row in rows:
+        (folder / f"dt={row['trading_date']}.json").write_text(line(row))
+    files = list_folder(spark, str(folder.parent))
+    # The file stays in the listing, so opening it would fail the load.
+    (folder / f"dt={day(0)}.json").unlink()
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), landed_files=files)
+    load = load_days(warehouse, frame(spark, "ohlcv_raw", rows[1:]))
+
+    assert column(load.appended, "close") == [2.0]

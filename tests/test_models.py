@@ -209,6 +209,13 @@ def test_planted_bad_ticks_are_suspect_and_a_split_is_not(spark):
     assert found == [(day(100), "spike"), (day(200), "upper_wick")]
 
 
+def test_wide_ranges_are_not_suspect_where_they_are_the_rule(spark):
+    moves = np.random.default_rng(4).normal(0, 0.01, 4000)
+    steady = bars("STEADY", [50 + offset / 100 for offset in range(60)], high=52.0, low=49.0)
+    scores = score_bars(returns_of(spark, bars("A", walk(moves)) + steady))
+    assert scores.where("is_suspect").isEmpty()
+
+
 def test_every_benchmark_day_gets_a_regime(spark, tables, expected):
     result = queries.market_regimes(spark, tables).where("regime IN ('calm', 'turbulent')")
     sessions = "SELECT DISTINCT trading_date FROM ohlcv_raw WHERE symbol = 'BNCHMK'"
