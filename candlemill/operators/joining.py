@@ -15,6 +15,11 @@ from candlemill.runtime import materialize
 BROADCAST_ROWS = 500_000
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, marked for broadcast if its count allows. For joins without a hot key."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.audits.landing import summarize_histories
 from candlemill.audits.stored import summarize_run
-from candlemill.operators.joining import join_lookup
+from candlemill.operators.joining import broadcast_if_small, join_lookup
 from candlemill.operators.mart import Layers
 from candlemill.plans.bootstrap import new_landing_zone, new_warehouse
 from candlemill.plans.daily_run import Stage, run_daily
@@ -32,6 +32,7 @@ from candlemill.sources.fetched import (
     first_fetch_records,
     latest_records,
 )
+from candlemill.sources.landed import accepted_lines
 from candlemill.sources.run_modes import RunMode
 from candlemill.sources.tables import fitting_grain, read_bars, read_table
 from candlemill.sources.tickers import tag_records, with_sector
@@ -86,7 +87,7 @@ def land_history_files(spark: SparkSession, folder: str) -> DataFrame:
     landing = new_landing_zone(spark, folder)
     paths_before = landing.history_paths()
     written = landing.land_histories(_fetched_histories(spark, folder))
-    return summarize_histories(paths_before, written, landing.history_bars())
+    return summarize_histories(paths_before, written, accepted_lines(landing.history_lines()))
 
 
 def load_all_day_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def upsert_corrected_bars(spark: SparkSession, folder: str) -> DataFrame:
     staged.replace(read_bars(spark, folder))
     records = latest_records(_complete_records(spark, folder))
     merge = merge_corrections(staged, _listed(spark, folder, records))
-    merged = join_lookup(staged.read(), merge.changes, BAR_KEY, "left")
+    merged = staged.read().join(broadcast_if_small(merge.changes), BAR_KEY, "left")
     return merged.fillna({"action": "unchanged"})
 
 

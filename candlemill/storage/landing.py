@@ -12,22 +12,22 @@ from candlemill.functions.dates import distinct_dates
 from candlemill.runtime import no_rows, spread
 from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS
 from candlemill.sources.landed import (
+    day_files,
     day_files_on,
     day_path,
     history_files,
     history_path,
-    landed_bars,
+    judge_lines,
 )
 from candlemill.storage.layout import BY_TICKER, Grain, by_date
 from candlemill.storage.table import Table
 
-_LINE_COLUMNS = ["path", *RAW_BARS.names]
-
 
 class LandingZone:
     """The files landed under ``root``, together with those that another writer landed.
 
     ``inherited`` lists the latter, one row per file with its path and content. They are only read.
+    Lines are returned as ``judge_lines`` gives them: typed, or with a ``reason`` for refusal.
     """
 
     def __init__(
@@ -45,21 +45,23 @@ class LandingZone:
         return self.days.append(new).select(day_path(), "*")
 
     def land_histories(self, bars: DataFrame) -> DataFrame:
-        """Create or replace the history file of each symbol in ``bars``; return the new lines."""
-        return self.histories.replace_partitions(bars).select(history_path(), "*")
+        """Create or replace the history file of each symbol in ``bars``; return their lines."""
+        return _as_judged(self.histories.replace_partitions(bars).select(history_path(), "*"))
 
-    def day_bars(self, days: DataFrame) -> DataFrame:
-        """The valid lines of the day files of the given symbols and trading dates."""
+    def day_lines(self, days: DataFrame) -> DataFrame:
+        """The lines of the day files of the given symbols and trading dates."""
         paths = days.select(BAR_KEY).distinct().select(day_path())
-        inherited, own = (each.join(paths, "path", "left_semi") for each in self._days_around(days))
-        return landed_bars(inherited).select(_LINE_COLUMNS).unionByName(own)
+        return _lines(*(each.join(paths, "path", "left_semi") for each in self._days_around(days)))
+
+    def all_day_lines(self) -> DataFrame:
+        """The lines of every day file."""
+        return _lines(day_files(spread(self.inherited)), self.days.read().select(day_path(), "*"))
 
-    def history_bars(self) -> DataFrame:
-        """The valid lines of all history files."""
+    def history_lines(self) -> DataFrame:
+        """The lines of every history file."""
         own = self.histories.read().select(history_path(), "*")
-        replaced = own.select("path").distinct()
-        inherited = history_files(spread(self.inherited)).join(replaced, "path", "left_anti")
-        return landed_bars(inherited).select(_LINE_COLUMNS).unionByName(own)
+        inherited = history_files(spread(self.inherited))
+        return _lines(inherited.join(own.select("path").distinct(), "path", "left_anti"), own)
 
     def history_paths(self) -> DataFrame:
         """The path of every history file, empty and broken ones included."""
@@ -71,3 +73,12 @@ class LandingZone:
         dates = distinct_dates(days)
         own = self.days.read_dates(dates).select(day_path(), "*")
         return day_files_on(self.inherited, dates), own
+
+
+def _lines(inherited_files: DataFrame, own_lines: DataFrame) -> DataFrame:
+    return judge_lines(inherited_files).unionByName(_as_judged(own_lines), allowMissingColumns=True)
+
+
+def _as_judged(own_lines: DataFrame) -> DataFrame:
+    """Lines that were written under the schema need no judging."""
+    return own_lines.selectExpr("*", "string(NULL) AS reason")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlemill.functions.dates import distinct_dates, is_among
-from candlemill.operators.joining import join_lookup
+from candlemill.operators.joining import broadcast_if_small
 from candlemill.runtime import no_rows
 from candlemill.storage.folders import Folder
 from candlemill.storage.layout import Layout
@@ -138,7 +138,8 @@ class Table:
         def change(stored: DataFrame) -> DataFrame:
             if self.is_new():
                 return rows
-            return join_lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
+            kept = stored.join(broadcast_if_small(keys), keys.columns, "left_anti")
+            return kept.unionByName(rows)
 
         self.rewrite(keys, change, label, check)
 

@@ -27,8 +27,8 @@ def test_incremental_ingestion_loads_the_landed_file_and_not_the_fetch(spark, tm
     first = ingest(warehouse, responses, tickers, "incremental")
     second = ingest(warehouse, responses, tickers, "incremental")
 
-    assert (first.loaded_rows, first.skipped, first.table_rows) == (3, 1, 4)
-    assert (second.loaded_rows, second.skipped, second.table_rows) == (0, 3, 4)
+    assert (first.loaded_rows, first.skipped_dates, first.table_rows) == (3, 1, 4)
+    assert (second.loaded_rows, second.skipped_dates, second.table_rows) == (0, 3, 4)
     assert column(warehouse.raw.read(), "close") == [1.0, 5.0, 7.0, 7.0]
 
 
@@ -43,8 +43,8 @@ def test_a_backfill_with_one_stored_day_is_landed_but_not_loaded(spark, tmp_path
     second = ingest(warehouse, responses, tickers, "backfill")
 
     assert column(first.appended, "symbol") == ["B", "B"]
-    assert (first.skipped, second.skipped, second.loaded_rows) == (1, 2, 0)
-    assert column(warehouse.landing.history_bars(), "symbol") == ["A", "A", "B", "B"]
+    assert (first.skipped_histories, second.skipped_histories, second.loaded_rows) == (1, 2, 0)
+    assert column(warehouse.landing.history_lines(), "symbol") == ["A", "A", "B", "B"]
 
 
 def test_landed_days_are_json_lines_with_all_fields_and_are_never_rewritten(spark, tmp_path):
@@ -68,7 +68,7 @@ def test_a_new_history_replaces_only_its_own_symbols_file(spark, tmp_path):
     landing = Warehouse(spark, str(tmp_path)).landing
     landing.land_histories(frame(spark, "ohlcv_raw", bars("A", [1.0, 2.0]) + bars("B", [3.0])))
     landing.land_histories(frame(spark, "ohlcv_raw", bars("A", [9.0])))
-    assert column(landing.history_bars(), "close") == [9.0, 3.0]
+    assert column(landing.history_lines(), "close") == [9.0, 3.0]
 
 
 def test_bulk_load_reads_a_folder_of_files_and_sets_bad_lines_aside(spark, tmp_path):
@@ -83,6 +83,7 @@ def test_bulk_load_reads_a_folder_of_files_and_sets_bad_lines_aside(spark, tmp_p
     load = load_every_day(warehouse)
 
     assert column(load.appended, "trading_date") == [day(0)]
+    assert load.invalid_lines == 1
     (refused,) = warehouse.refused_lines.read().collect()
     assert refused.path == f"ticker=BRK B/dt={day(0)}.json"
     assert (refused.line_no, refused.reason) == (2, "malformed")
