@@ -14,12 +14,14 @@ def reconcile(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """For each landed symbol and day, whether the raw table holds the same values.
 
     Both sides are counted per distinct version of a day rather than joined, so many copies on
-    either side never multiply.
+    either side never multiply. Only the raw rows of a symbol's landed months are shuffled.
     """
     version = [*BAR_KEY, *OHLCV]
     landed = materialize(lines.groupBy(version).agg(F.count("*").alias("lines")))
-    keys = landed.select(BAR_KEY).distinct()
-    stored = join_lookup(on_dates_of(raw, landed), keys, BAR_KEY, "left_semi")
+    month = F.trunc("trading_date", "month").alias("month")
+    months = landed.select("symbol", month).distinct()
+    nearby = on_dates_of(raw, landed).select("*", month)
+    stored = join_lookup(nearby, months, ["symbol", "month"], "left_semi")
     stored = stored.withColumns(finite_prices()).selectExpr(*version, "1 AS rows")
     versions = (
         landed.unionByName(stored, allowMissingColumns=True)
@@ -36,7 +38,7 @@ def reconcile(lines: DataFrame, raw: DataFrame) -> DataFrame:
         .when(F.col("unmatched_lines") > 0, "differs")
         .otherwise("matched")
     )
-    return days.withColumn("status", status)
+    return days.where("landed_lines > 0").withColumn("status", status)
 
 
 def summarize_histories(paths_before: DataFrame, written: DataFrame, lines: DataFrame) -> DataFrame:

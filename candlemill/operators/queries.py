@@ -17,17 +17,17 @@ from candlemill.sources.tables import read_price_returns, read_prices, read_tabl
 
 def stage_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One bar per symbol and day with a surrogate key, as the view ``staged_bars``."""
-    return _view(spark, folder, "staged_bars")
+    return Layers.over(read_table(spark, folder, "ohlcv_raw")).create_view("staged")
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar with its simple and log return and its number, as the view ``bar_returns``."""
-    return _view(spark, folder, "bar_returns")
+    return Layers.over(read_table(spark, folder, "ohlcv_raw")).create_view("returns")
 
 
 def rolling_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Moving averages and volatility from full windows, as the view ``rolling_indicators``."""
-    return _view(spark, folder, "rolling_indicators")
+    return Layers.over(read_table(spark, folder, "ohlcv_raw")).create_view("rolling")
 
 
 def indicator_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +71,3 @@ def data_tests(spark: SparkSession, folder: str) -> DataFrame:
     results = materialize(reduce(DataFrame.union, (suite.results(rows) for suite, rows in tested)))
     require_passed(results.where(F.col("layer") != RAW_TESTS.layer))
     return results
-
-
-def _view(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    Layers.over(read_table(spark, folder, "ohlcv_raw")).create_views()
-    return spark.table(name)

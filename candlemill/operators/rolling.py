@@ -8,13 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.windows import from_bar, last_bars
+from candlemill.functions.windows import bars_so_far, from_bar, last_bars, series
 from candlemill.schemas import BAR_KEY
 
-
-def sma(length: int, price: str = "close") -> Column:
-    """The simple moving average of the last ``length`` bars."""
-    return from_bar(length, F.avg(price).over(last_bars(length)))
+_PIECE_BARS = 10
 
 
 def volatility(length: int) -> Column:
@@ -27,21 +24,47 @@ def with_rolling_indicators(
     sma_lengths: Sequence[int] = (20, 50),
     volatility_lengths: Sequence[int] = (20,),
 ) -> DataFrame:
-    """Bars with ``sma_<length>`` and ``volatility_<length>d`` for each length."""
-    averages = {f"sma_{length}": sma(length) for length in sma_lengths}
+    """Bars with the mean close ``sma_<length>`` and ``volatility_<length>d`` for each length.
+
+    Spark adds up a sliding frame afresh for every row. So closes are summed once over short
+    pieces, and every average is put together from a few of those.
+    """
+    pieces = {
+        "piece_sum": _sum_of_closes(_PIECE_BARS),
+        "closes_so_far": F.count("close").over(bars_so_far()),
+    }
+    averages = {f"sma_{length}": _average_of_pieces(length) for length in sma_lengths}
     deviations = {f"volatility_{length}d": volatility(length) for length in volatility_lengths}
-    return returns.withColumns(averages | deviations)
+    return returns.withColumns(pieces).withColumns(averages | deviations).drop(*pieces)
 
 
 def bands(returns: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """Bollinger bands around the moving average, and ``percent_b``, the close's place in them."""
-    spread = deviations * F.stddev_pop("close").over(last_bars(length))
+    window = {
+        "middle": from_bar(length, F.avg("close").over(last_bars(length))),
+        "spread": deviations * F.stddev_pop("close").over(last_bars(length)),
+    }
     middle = F.col("middle")
     upper, lower = middle + F.col("spread"), middle - F.col("spread")
-    return returns.withColumns({"middle": sma(length), "spread": spread}).select(
+    return returns.withColumns(window).select(
         *BAR_KEY,
         middle,
         upper.alias("upper_band"),
         lower.alias("lower_band"),
         F.try_divide(F.col("close") - lower, upper - lower).alias("percent_b"),
     )
+
+
+def _sum_of_closes(length: int) -> Column:
+    return F.sum(F.expr("nvl(close, 0)")).over(last_bars(length))
+
+
+def _average_of_pieces(length: int) -> Column:
+    if length < 1:
+        raise ValueError(f"A window needs at least one bar, not {length}.")
+    bars, newest = series(), length % _PIECE_BARS or _PIECE_BARS
+    total = F.col("piece_sum") if newest == _PIECE_BARS else _sum_of_closes(newest)
+    for back in range(newest, length, _PIECE_BARS):
+        total += F.lag("piece_sum", back).over(bars)
+    count = F.col("closes_so_far") - F.lag("closes_so_far", length, 0).over(bars)
+    return from_bar(length, F.try_divide(total, count))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import OVERBOUGHT, OVERSOLD, exceeds, log_return
 from candlemill.operators.numbering import number_rows
-from candlemill.operators.rolling import sma, volatility
+from candlemill.operators.rolling import volatility, with_rolling_indicators
 from candlemill.operators.smoothing import with_rsi
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY
@@ -56,7 +56,8 @@ def equal_weight_index(returns: DataFrame) -> DataFrame:
 
 def breadth(returns: DataFrame) -> DataFrame:
     """Per day, how many symbols rose, fell, stood above their 50-bar average or at RSI extremes."""
-    flagged = returns.withColumn("above_trend", exceeds(F.col("close"), sma(50)))
+    averaged = with_rolling_indicators(returns, sma_lengths=[50], volatility_lengths=[])
+    flagged = averaged.withColumn("above_trend", exceeds(F.col("close"), F.col("sma_50")))
     days = (
         with_rsi(flagged, "above_trend")
         .groupBy("trading_date")

@@ -1,6 +1,6 @@
 """Reading, appending to, replacing and merging into a folder of Parquet or JSON files."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -38,6 +38,7 @@ class Table:
         self.layout = layout
         self.file_format = file_format
         self.inherited = inherited
+        self._listed: dict[Version, list[str]] = {}
 
     def is_new(self) -> bool:
         """Whether the table has neither been written nor inherited any rows."""
@@ -174,10 +175,7 @@ class Table:
         live: list[str] = []
         replaced: set[str] = set()
         for version in sorted(set(self.versions.published()) - set(ignoring), reverse=True):
-            folders = self.folder.find(f"{version.folder}/*=*")
-            if not folders and self.folder.find(f"{version.folder}/part-*"):
-                folders = [version.folder]
-            self._require_layout(folders)
+            folders = self._data_folders(version)
             live += [folder for folder in folders if _partition(folder) not in replaced]
             if version.effect is Effect.REPLACE:
                 return live, None
@@ -187,9 +185,16 @@ class Table:
             return live, self.inherited.where(~self.layout.partition().isin(replaced))
         return live, self.inherited
 
-    def _require_layout(self, folders: Iterable[str]) -> None:
-        if self.layout and any(f"/{self.layout.name}=" not in folder for folder in folders):
-            raise ValueError(f"{self.folder.path} is not partitioned by {self.layout.name}.")
+    def _data_folders(self, version: Version) -> list[str]:
+        """The folders of a published version. They never change, so they are listed only once."""
+        if version not in self._listed:
+            folders = self.folder.find(f"{version.folder}/*=*")
+            if not folders and self.folder.find(f"{version.folder}/part-*"):
+                folders = [version.folder]
+            if self.layout and any(f"/{self.layout.name}=" not in folder for folder in folders):
+                raise ValueError(f"{self.folder.path} is not partitioned by {self.layout.name}.")
+            self._listed[version] = folders
+        return self._listed[version]
 
     def _scan(self, folders: Sequence[str], inherited: DataFrame | None = None) -> DataFrame:
         if not folders:

@@ -34,9 +34,9 @@ def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsy
     for command in ("load-all", "compact", "refresh-facts", "refresh-ema-rsi", "test"):
         run(command)
 
-    warehouse = Warehouse(spark, root)
-    assert column(warehouse.raw.read(), "close") == [1.0, 2.0, 3.0]
-    assert column(warehouse.facts.read(), "close") == [1.0, 2.0, 3.0]
+    Warehouse(spark, root).create_views()
+    assert column(spark.table("raw_bars"), "close") == [1.0, 2.0, 3.0]
+    assert column(spark.table("facts"), "close") == [1.0, 2.0, 3.0]
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 

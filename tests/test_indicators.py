@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from candlemill.operators.mart import Layers
+from candlemill.operators.mart import VIEWS, Layers
 from candlemill.operators.quality import STAGING_TESTS, DataTestError
+from candlemill.operators.rolling import with_rolling_indicators
 from candlemill.operators.smoothing import ema, macd_lines, rsi, smooth
 from candlemill.operators.staging import bar_id, stage
 from candlemill.sources.tables import read_table
@@ -78,6 +79,22 @@ def test_each_indicator_starts_with_its_first_full_window(spark):
     }
 
 
+def test_averages_of_any_length_survive_gaps_and_a_huge_tick(spark):
+    closes = [None if 20 <= offset < 33 else 10 + offset / 7 for offset in range(90)]
+    closes[5], lengths = 1e18, [1, 7, 10, 11, 34, 50]
+    averages = with_rolling_indicators(returns_of(spark, bars("A", closes)), lengths, [])
+    for end, row in enumerate(averages.orderBy("trading_date").collect(), start=1):
+        for length in lengths:
+            window = closes[end - length : end] if end >= length else []
+            known = [close for close in window if close is not None]
+            assert row[f"sma_{length}"] == (pytest.approx(np.mean(known), 1e-12) if known else None)
+
+
+def test_the_layers_can_be_queried_by_name(spark):
+    Layers.over(frame(spark, "ohlcv_raw", bars("A", [1.0, 2.0]) * 2)).create_views()
+    assert [spark.table(view).count() for view in VIEWS.values()] == [2, 2, 2]
+
+
 def test_a_constant_price_has_exactly_no_momentum(spark):
     lines = macd_lines(returns_of(spark, bars("A", [12.34] * 40)))
     assert column(lines, "histogram") == [None] * 33 + [0.0] * 7
