@@ -11,6 +11,7 @@ from candlemill.runtime import build_session
 from tests.awkward_tables import awkward_rows
 from tests.building import write_tables
 from tests.comparing import Expected
+from tests.random_tables import random_rows
 
 DEFAULT_TABLES = "awkward,sf0.001"
 
@@ -18,7 +19,7 @@ DEFAULT_TABLES = "awkward,sf0.001"
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     """Run the whole-table tests on each set named in TEST_TABLES.
 
-    'awkward' and 'empty' are built here; any other name is a folder in TEST_DATA_DIR.
+    'awkward', 'empty' and 'random-<seed>' are built here; other names are folders in TEST_DATA_DIR.
     """
     if "tables" in metafunc.fixturenames:
         names = os.environ.get("TEST_TABLES", DEFAULT_TABLES).split(",")
@@ -59,6 +60,9 @@ def tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFact
         return request.getfixturevalue("awkward")
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
+    if request.param.startswith("random-"):
+        rows = random_rows(int(request.param.removeprefix("random-")))
+        return write_tables(tmp_path_factory.mktemp("random"), **rows)
     return str(request.getfixturevalue("data_dir") / request.param)
 
 

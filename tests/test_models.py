@@ -188,11 +188,17 @@ def test_segments_are_settled_and_tighter_than_a_cut_by_movement(spark, tables,
     assert scatter(segments) <= scatter(fifths) * (0.8 if len(points) >= 200 else 1)
 
 
-def test_every_bar_gets_an_anomaly_score_and_few_are_suspect(spark, tables, expected):
+def test_every_bar_gets_an_anomaly_score(spark, tables, expected):
     result = queries.anomalous_bar_scores(spark, tables).toArrow()
     keys = ["symbol", "trading_date"]
     assert_same_rows(result.select(keys), expected.table("stage_bars").select(keys))
     assert np.isfinite(result["anomaly_score"].to_numpy()).all()
+
+
+def test_few_bars_of_a_market_are_suspect(spark, tables, request):
+    if request.node.callspec.params["tables"].startswith("random-"):
+        pytest.skip("About a tenth of the random bars are absurd on purpose.")
+    result = queries.anomalous_bar_scores(spark, tables).toArrow()
     assert sum(result["is_suspect"].to_pylist()) <= 0.02 * result.num_rows
 
 
