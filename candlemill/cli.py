@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.catalog import QUERIES, STREAMS
+from candlemill.folders import Folder
 from candlemill.operators.mart import Layers
 from candlemill.operators.quality import MART_TESTS, STAGING_TESTS
 from candlemill.operators.staging import stage
@@ -24,7 +25,7 @@ from candlemill.sources.run_modes import RunMode
 from candlemill.sources.tables import stream_table
 from candlemill.sources.tickers import read_ticker_file
 from candlemill.storage.layout import Grain
-from candlemill.storage.warehouse import Warehouse
+from candlemill.storage.warehouse import Warehouse, stored_grain
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -56,7 +57,8 @@ def _reseed(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _import_raw(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append an existing Parquet table of raw bars to the warehouse."""
-    _warehouse(spark, arguments).raw.append(spark.read.schema(RAW_BARS).parquet(arguments.bars))
+    warehouse = _warehouse(spark, arguments, Grain.for_size(Folder(spark, arguments.bars).size()))
+    warehouse.raw.append(spark.read.schema(RAW_BARS).parquet(arguments.bars))
 
 
 def _load_all(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -96,14 +98,17 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     kind = STREAMS[arguments.name]
-    job = kind.over(spark, arguments.tables, arguments.root, Grain(arguments.grain))
+    job = kind.over(spark, arguments.tables, arguments.root, Grain(arguments.grain or Grain.DAY))
     stream = stream_table(spark, arguments.tables, kind.source)
     job.start(stream, arguments.every).awaitTermination()
 
 
-def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+def _warehouse(
+    spark: SparkSession, arguments: argparse.Namespace, grain_if_new: Grain = Grain.DAY
+) -> Warehouse:
+    grain = arguments.grain or stored_grain(spark, arguments.warehouse) or grain_if_new
     landed_files = list_folder(spark, arguments.landed) if arguments.landed else None
-    return Warehouse(spark, arguments.warehouse, Grain(arguments.grain), landed_files)
+    return Warehouse(spark, arguments.warehouse, Grain(grain), landed_files)
 
 
 def _responses_and_tickers(
@@ -127,9 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     sized = argparse.ArgumentParser(add_help=False)
-    sized.add_argument(
-        "--grain", choices=list(map(str, Grain)), default=Grain.DAY, help="dates per partition"
-    )
+    sized.add_argument("--grain", choices=list(map(str, Grain)), help="dates per partition")
     stored = argparse.ArgumentParser(add_help=False, parents=[sized])
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     stored.add_argument("--landed", help="a landing folder that another writer fills; only read")
@@ -139,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = add("daily", _daily, parents=[fetched])
     daily.add_argument("--mode", choices=list(map(str, RunMode)), default=RunMode.INCREMENTAL)
-    daily.add_argument("--run-id", default="", help="lets a restart skip finished ingestion")
+    daily.add_argument("--run-id", default="", help="lets a restart skip finished work")
     daily.add_argument("--stop-after", choices=list(map(str, Stage)), default=Stage.PUBLISH)
 
     add("refresh-facts", _refresh_facts, parents=[stored])

@@ -1,4 +1,4 @@
-"""The few file operations that tables need, on any file system that Spark can write to."""
+"""The few file operations that the jobs need, on any file system that Spark can write to."""
 
 from functools import cached_property
 

@@ -1 +1 @@
-"""Column expressions shared by the jobs. All of them run in the JVM."""
+"""Expressions on prices, dates, windows and JSON text. All of them run in the JVM."""

@@ -120,4 +120,4 @@ def true_ranges(bars: DataFrame, length: int = 14) -> DataFrame:
 
 
 def _strength(gains: np.ndarray, losses: np.ndarray) -> np.ndarray:
-    return np.divide(100 * gains, gains + losses, out=np.full_like(gains, 100), where=losses != 0)
+    return 100 * np.divide(gains, gains + losses, out=np.ones_like(gains), where=losses != 0)

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import fitting_grain, read_table
+from candlemill.sources.tables import read_table, table_bytes
 from candlemill.storage.landing import LandingZone
+from candlemill.storage.layout import Grain
 from candlemill.storage.warehouse import Warehouse
 
 
@@ -21,7 +22,7 @@ def new_warehouse(
     warehouse = Warehouse(
         spark,
         fresh_folder(spark, "warehouse"),
-        fitting_grain(spark, folder, "ohlcv_raw"),
+        Grain.for_size(table_bytes(spark, folder, "ohlcv_raw")),
         landed_files=read_table(spark, folder, "landed_files") if with_landed_files else None,
         raw_bars=read_table(spark, folder, "ohlcv_raw"),
     )
@@ -32,6 +33,6 @@ def new_warehouse(
 
 def new_landing_zone(spark: SparkSession, folder: str) -> LandingZone:
     """A landing zone on its own that starts as ``landed_files``."""
-    grain = fitting_grain(spark, folder, "landed_files")
+    grain = Grain.for_size(table_bytes(spark, folder, "landed_files"))
     landed_files = read_table(spark, folder, "landed_files")
     return LandingZone(spark, fresh_folder(spark, "landing"), grain, landed_files)

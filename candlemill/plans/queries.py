@@ -34,9 +34,9 @@ from candlemill.sources.fetched import (
 )
 from candlemill.sources.landed import accepted_lines
 from candlemill.sources.run_modes import RunMode
-from candlemill.sources.tables import fitting_grain, read_bars, read_table
+from candlemill.sources.tables import read_bars, read_table, table_bytes
 from candlemill.sources.tickers import tag_records, with_sector
-from candlemill.storage.layout import bar_layout
+from candlemill.storage.layout import Grain, bar_layout
 from candlemill.storage.table import Table
 
 
@@ -131,7 +131,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw table without the exact copies left by repeated loads, counting them."""
-    layout = bar_layout(fitting_grain(spark, folder, "ohlcv_raw"))
+    layout = bar_layout(Grain.for_size(table_bytes(spark, folder, "ohlcv_raw")))
     target = Table(spark, fresh_folder(spark, "compacted-bars"), COMPACTED_BARS, layout)
     return compact(read_table(spark, folder, "ohlcv_raw"), target)
 

@@ -44,7 +44,7 @@ def catch_up_facts(warehouse: Warehouse) -> None:
     """
     raw, facts = warehouse.raw, warehouse.running_facts
     label = f"{_UP_TO}{raw.versions.last_number()}"
-    last_label = "".join(version.label for version in facts.versions.published()[-1:])
+    last_label = facts.versions.last_label()
     if last_label == label:
         return
     if last_label.startswith(_UP_TO):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import log_return, simple_return
@@ -84,28 +84,32 @@ def _with_past_extremes(bars: DataFrame, days: int) -> DataFrame:
     """Bars with ``past_high`` and ``past_low``, the extreme closes of the ``days`` before them.
 
     A sliding frame would go over a year of bars for every row. With the calendar cut into blocks
-    of ``days``, that span is the end of one block and the start of the next, and each part is a
-    running extreme in which the nearest block outranks the others.
+    of ``days``, that span is the end of the earlier block and the start of the bar's own. Each
+    part is a running maximum in which the block reached last outranks the others.
     """
+    block, by_symbol = F.floor(F.col("day") / days), Window.partitionBy("symbol")
+    since_start = by_symbol.orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, days)
+    before_bar = by_symbol.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # The lowest close is found as the highest negated one.
+    signs = {"high": 1, "low": -1}
+
+    def running_bests(part: str, rank: Column, frame: WindowSpec) -> dict[str, Column]:
+        return {
+            f"{part}_{name}": F.max(
+                F.struct(rank.alias("rank"), (sign * F.col("close")).alias("value"))
+            ).over(frame)
+            for name, sign in signs.items()
+        }
+
+    def value_of(best: str, rank: Column) -> Column:
+        return F.when(F.col(best)["rank"] == rank, F.col(best)["value"])
+
+    def extreme(name: str) -> Column:
+        both = value_of(f"earlier_{name}", 1 - block), value_of(f"own_{name}", block)
+        return (signs[name] * F.greatest(*both)).alias(f"past_{name}")
 
-    def running(rank: str, frame: str) -> str:
-        return f"""struct(
-            max(struct({rank} AS rank, close)) OVER (PARTITION BY symbol {frame}) AS high,
-            min(struct(-({rank}) AS rank, close)) OVER (PARTITION BY symbol {frame}) AS low)"""
-
-    def parts(extreme: str) -> str:
-        return f"""if(tail.high.rank = 1 - block, tail.{extreme}.close, NULL),
-                   if(head.high.rank = block, head.{extreme}.close, NULL)"""
-
-    back_to_start = f"ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {days} FOLLOWING"
-    up_to_bar = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        bars.selectExpr("*", f"floor(day / {days}) AS block")
-        .selectExpr("*", f"{running('-block', back_to_start)} AS tail")
-        .selectExpr("*", f"{running('block', up_to_bar)} AS head")
-        .selectExpr(
-            *bars.columns,
-            f"greatest({parts('high')}) AS past_high",
-            f"least({parts('low')}) AS past_low",
-        )
+        bars.withColumns(running_bests("earlier", -block, since_start))
+        .withColumns(running_bests("own", block, before_bar))
+        .select(*bars.columns, *map(extreme, signs))
     )

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.folders import Folder
 from candlemill.functions.dates import ISO_DATE_PATTERN, is_among
 from candlemill.functions.json_text import (
     as_string,
@@ -17,7 +18,6 @@ from candlemill.functions.json_text import (
 )
 from candlemill.functions.prices import finite_prices
 from candlemill.schemas import OHLCV, PRICES, RAW_BARS
-from candlemill.storage.folders import Folder
 
 # The two path schemes of the landing folder. Any other file is a stray.
 _DAY_PATH = rf"\Aticker=[^/]+/dt={ISO_DATE_PATTERN}\.json\z"

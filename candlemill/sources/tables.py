@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.folders import Folder
 from candlemill.operators.returns import with_returns
 from candlemill.operators.staging import stage, stage_prices
 from candlemill.schemas import FETCHED_BARS, LANDED_FILES, RAW_BARS, RESPONSES, TICKERS
-from candlemill.storage.folders import Folder
-from candlemill.storage.layout import Grain
 
 SOURCE_SCHEMAS = {
     "tickers": TICKERS,
@@ -53,6 +52,6 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def fitting_grain(spark: SparkSession, folder: str, name: str) -> Grain:
-    """The partition grain for tables about as large as a source table."""
-    return Grain.for_size(Folder(spark, f"{folder}/{name}.parquet").size())
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """The stored size of a source table."""
+    return Folder(spark, f"{folder}/{name}.parquet").size()

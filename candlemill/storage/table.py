@@ -5,10 +5,10 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from candlemill.folders import Folder
 from candlemill.functions.dates import distinct_dates, is_among
 from candlemill.operators.joining import broadcast_if_small
 from candlemill.runtime import no_rows
-from candlemill.storage.folders import Folder
 from candlemill.storage.layout import Layout
 from candlemill.storage.versions import Effect, Version, Versions
 

@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 from enum import StrEnum
 
-from candlemill.storage.folders import Folder
+from candlemill.folders import Folder
 
 _MARKER = "_PUBLISHED"
 
@@ -66,6 +66,11 @@ class Versions:
         """The number of the last write that took effect; 0 before the first."""
         return max((version.number for version in self.published()), default=0)
 
+    def last_label(self) -> str:
+        """The label of the last write that took effect; empty before the first."""
+        published = self.published()
+        return published[-1].label if published else ""
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has taken effect. The empty label never has."""
         return bool(label and self._find(f"*.*.{_checked(label)}.*/{_MARKER}"))

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.folders import Folder
 from candlemill.schemas import EMA_RSI, FACTS, RAW_BARS, REFUSED_LINES, RUNNING_FACTS
 from candlemill.storage.landing import LandingZone
 from candlemill.storage.layout import Grain, bar_layout, by_date
 from candlemill.storage.table import Table
+from candlemill.storage.versions import Versions
 
 
 class Warehouse:
-    """The tables under one root folder. Opening a warehouse reads and writes nothing.
+    """The tables under one root folder.
 
+    Without a ``grain``, that of the stored raw table is used, or days if there is none yet.
     ``landed_files`` and ``raw_bars`` take over an existing landing folder and raw table. They are
     only read; what the jobs add is stored under ``root``.
 
@@ -30,10 +33,11 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        grain: Grain = Grain.DAY,
+        grain: Grain | None = None,
         landed_files: DataFrame | None = None,
         raw_bars: DataFrame | None = None,
     ):
+        grain = grain or stored_grain(spark, root) or Grain.DAY
         self.root = root
         self.landing = LandingZone(spark, f"{root}/landing", grain, landed_files)
         self.raw = Table(spark, f"{root}/raw_bars", RAW_BARS, bar_layout(grain), inherited=raw_bars)
@@ -48,3 +52,13 @@ class Warehouse:
         tables = {"raw_bars": self.raw, "ema_rsi": self.ema_rsi, "facts": self.facts}
         for name, table in tables.items():
             table.read().createOrReplaceTempView(name)
+
+
+def stored_grain(spark: SparkSession, root: str) -> Grain | None:
+    """The grain by which the raw table of a warehouse is partitioned, if it has any rows."""
+    raw = Folder(spark, f"{root}/raw_bars")
+    for version in reversed(Versions(raw).published()):
+        for grain in Grain:
+            if raw.find(f"{version.folder}/{grain}=*"):
+                return grain
+    return None

@@ -77,5 +77,5 @@ def keep_winners(
     best candidate of each key, whether or not it beat the stored row.
     """
     best = materialize(pick(candidates.select(table.schema.names)))
-    table.rewrite(best, lambda stored: pick(stored.unionByName(best)))
+    table.rewrite(best, lambda stored: best if table.is_new() else pick(stored.unionByName(best)))
     return best

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from candlemill.functions.dates import micros, micros_between, utc_date, utc_hour
 from candlemill.runtime import materialize
 from candlemill.schemas import FETCHED_BARS, RESPONSES, SYMBOL, required
-from candlemill.sources.responses import distinct_responses, open_bodies
+from candlemill.sources.responses import check_bodies, distinct_responses
 from candlemill.sources.run_modes import LOOKBACK_DAYS, RunMode
 from candlemill.storage.layout import Grain, by_date, by_symbol
 from candlemill.storage.table import Table
@@ -85,8 +85,8 @@ class FetchHealth(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         clock = {"fetch_date": utc_date("fetched_at"), "fetch_hour": utc_hour("fetched_at")}
-        opened = open_bodies(distinct_responses(batch)).withColumns(clock)
-        arrived = materialize(opened.select(SEEN_RESPONSES.names))
+        checked = check_bodies(distinct_responses(batch)).withColumns(clock)
+        arrived = materialize(checked.select(SEEN_RESPONSES.names))
         self.seen.append(arrived.join(self.seen.read(covering=arrived), "response_id", "left_anti"))
         # Distinct symbols do not add up across batches, so touched days are counted anew.
         hours = self.seen.read(covering=arrived).groupBy([field.name for field in _HOUR_FIELDS])

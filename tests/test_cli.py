@@ -1,9 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
+from candlemill.catalog import QUERIES
 from candlemill.cli import main
-from candlemill.storage.warehouse import Warehouse
+from candlemill.storage.warehouse import Warehouse, stored_grain
 from candlemill.streaming.quotes import WeeklyBars
 from tests.building import (
     NOON,
@@ -34,6 +37,7 @@ def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsy
     for command in ("load-all", "compact", "refresh-facts", "refresh-ema-rsi", "test"):
         run(command)
 
+    assert stored_grain(spark, root) == "year"
     Warehouse(spark, root).create_views()
     assert column(spark.table("raw_bars"), "close") == [1.0, 2.0, 3.0]
     assert column(spark.table("facts"), "close") == [1.0, 2.0, 3.0]
@@ -73,3 +77,8 @@ def test_an_unknown_mode_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["daily", "--warehouse=w", "--responses=r", "--tickers=t", "--mode=weekly"])
     assert "invalid choice: 'weekly'" in capsys.readouterr().err
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []
