@@ -76,17 +76,35 @@ class DateLayout(Layout):
         return f"{self.name}={day[: len(day) - len(ending)]}{ending}"
 
 
+@dataclass(frozen=True)
+class ClusteredLayout(DateLayout):
+    """A date layout in which each file holds its own stretch of ``order``, for readers to skip."""
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` cut into equal sorted ranges, which takes one more pass over them.
+
+        The task that a row comes from breaks ties, so that even a mass of copies can be cut.
+        """
+        columns = [self.name, *self.order]
+        return (
+            rows.withColumns({self.name: F.expr(self.expression), "task": F.spark_partition_id()})
+            .repartitionByRange(*columns, "task")
+            .drop("task")
+            .sortWithinPartitions(*columns)
+        )
+
+
 def by_date(
     grain: Grain, date: str = "trading_date", order: Sequence[str] = ("symbol", "trading_date")
 ) -> DateLayout:
     """Partitions of one ``grain`` of ``date``, each named after its first day."""
-    first_day = date if grain is Grain.DAY else f"trunc({date}, '{grain}')"
-    return DateLayout(grain.value, first_day, order, date)
+    return DateLayout(grain.value, _first_day(grain, date), order, date)
 
 
-def bar_layout(grain: Grain) -> DateLayout:
+def bar_layout(grain: Grain) -> ClusteredLayout:
     """The layout of the bar tables: by trading date, then symbol and sector."""
-    return by_date(grain, order=("symbol", "sector", "trading_date"))
+    date = "trading_date"
+    return ClusteredLayout(grain.value, _first_day(grain, date), ("symbol", "sector", date), date)
 
 
 def by_symbol(grain: Grain) -> Layout:
@@ -95,4 +113,8 @@ def by_symbol(grain: Grain) -> Layout:
     return Layout(f"bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})", ("symbol",))
 
 
+def _first_day(grain: Grain, date: str) -> str:
+    return date if grain is Grain.DAY else f"trunc({date}, '{grain}')"
+
+
 BY_TICKER = Layout("ticker", "symbol", ("symbol", "trading_date"))

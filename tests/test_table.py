@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.schemas import BAR_KEY, RAW_BARS
-from candlemill.storage.layout import Grain, bar_layout
+from candlemill.storage.layout import Grain, bar_layout, by_date
 from candlemill.storage.table import Table
 from candlemill.storage.versions import ConcurrentWriteError, Effect
 from tests.building import bar, bars, column, day, frame
@@ -23,14 +23,25 @@ def test_rows_lie_in_date_folders_sorted_by_symbol(table, tmp_path):
     assert table.read().schema["close"].metadata["comment"] == "Last price of the day"
 
 
-def test_the_rows_of_one_symbol_and_day_are_shared_among_several_writers(spark):
+@pytest.mark.parametrize("layout", [bar_layout, by_date])
+def test_the_rows_of_one_symbol_and_day_are_shared_among_several_writers(spark, layout):
     copies = spark.range(400_000, numPartitions=8).selectExpr(
         "'A' AS symbol", "'food' AS sector", "date '2025-01-06' AS trading_date", "rand(1) AS close"
     )
-    tasks = bar_layout(Grain.DAY).arrange(copies).selectExpr("spark_partition_id()", "close")
+    tasks = layout(Grain.DAY).arrange(copies).selectExpr("spark_partition_id()", "close")
     assert len(tasks.toArrow()[0].unique()) > 1
 
 
+def test_the_writers_of_a_bar_table_get_separate_stretches_of_symbols(spark):
+    rows = spark.range(400_000, numPartitions=8).selectExpr(
+        "string(id % 1000) AS symbol", "'food' AS sector", "date '2025-01-06' AS trading_date"
+    )
+    arranged = bar_layout(Grain.DAY).arrange(rows.selectExpr("*", "rand(1) AS close"))
+    placed = arranged.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert placed.task.nunique() > 1
+    assert placed.symbol.is_monotonic_increasing
+
+
 def test_a_draft_is_invisible_until_it_is_published(spark, table):
     before = table.read()
     draft = table.draft(frame(spark, "ohlcv_raw", bars("C", [9.0])), Effect.REPLACE, "second")
