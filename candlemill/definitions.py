@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They lie in the ``sql`` folder of each package and share no code with the Spark jobs, which the
-tests compare with them. A file names the definitions that it builds on in a ``-- uses:`` line.
+tests compare with them. A file names the definitions that it builds on in a ``-- uses:`` line,
+and writes ``facts_of(rows)`` for ``indicator_mart`` with other rows in place of the raw table.
 """
 
 import re
@@ -16,8 +17,8 @@ def is_defined(name: str) -> bool:
 
 
 def text_of(name: str) -> str:
-    """A definition as it is written, relying on those that it uses."""
-    return _FILES[name].read_text(encoding="utf-8")
+    """A definition's statement, relying on the definitions that it uses."""
+    return re.sub(r"\bfacts_of\((\w+)\)", _facts_of, _FILES[name].read_text(encoding="utf-8"))
 
 
 def used_by(sql: str) -> list[str]:
@@ -30,3 +31,8 @@ def standalone(sql: str) -> str:
     """A statement with all that it builds on, so that it needs only the source tables."""
     parts = [f"{name} AS MATERIALIZED (\n{text_of(name)})" for name in used_by(sql)]
     return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{sql})" if parts else sql
+
+
+def _facts_of(call: re.Match[str]) -> str:
+    mart = re.sub(r"--.*", "", standalone(text_of("indicator_mart")))
+    return f"({mart.replace('ohlcv_raw', call[1])})"

@@ -1,18 +1,24 @@
 """The hand-kept list of symbols to fetch, and their sectors."""
 
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.joining import join_lookup
 from candlemill.schemas import TICKERS
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 
 def read_ticker_file(spark: SparkSession, path: str) -> DataFrame:
     """The list from a YAML file whose ``tickers`` key holds ``symbol`` and ``sector`` pairs.
 
     Every value is taken as text, so that symbols such as ON, NO or 0700 survive.
     """
+    if yaml is None:
+        raise ImportError("Reading a YAML ticker list needs PyYAML; a Parquet list does not.")
     with open(path, encoding="utf-8") as file:
         entries = yaml.load(file, Loader=yaml.BaseLoader)["tickers"]
     return spark.createDataFrame([(entry["symbol"], entry["sector"]) for entry in entries], TICKERS)

@@ -12,22 +12,15 @@ from candlemill.sources.tables import SOURCE_SCHEMAS
 
 
 class Expected:
-    """The SQL definitions evaluated over a folder of source tables, each at most once.
+    """The SQL definitions evaluated over a folder of source tables, each at most once."""
 
-    A keyword argument stands in for the source table of that name.
-    """
-
-    def __init__(self, folder: str, **replacements: pa.Table):
-        self.folder = folder
+    def __init__(self, folder: str):
         self._connection = duckdb.connect()
         self._evaluated: set[str] = set()
         for name in SOURCE_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             files = str(path / "*.parquet" if path.is_dir() else path)
-            if name in replacements:
-                self._connection.from_arrow(replacements[name]).to_table(name)
-            else:
-                self._connection.read_parquet(files).to_view(name)
+            self._connection.read_parquet(files).to_view(name)
 
     def table(self, name: str) -> pa.Table:
         """The rows of a definition."""
@@ -43,10 +36,6 @@ class Expected:
                 self._evaluated.add(name)
         return self._connection.sql(statement).to_arrow_table()
 
-    def over_raw(self, statement: str, *uses: str) -> "Expected":
-        """The same definitions with the rows of a statement as the raw table."""
-        return Expected(self.folder, ohlcv_raw=self.sql(statement, *uses))
-
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; doubles may differ by floating-point noise."""

@@ -1,16 +1,13 @@
-"""The daily job: its result, its restarts and its refusal to publish bad facts."""
+"""The daily job: its restarts and its refusal to publish bad facts."""
 
 import pytest
 
 from candlemill.operators.mart import Layers
 from candlemill.operators.quality import DataTestError
-from candlemill.plans import queries
 from candlemill.plans.daily_run import Stage, run_daily
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
 from tests.building import bars, column, day, entry, frame, response
-from tests.comparing import assert_same_rows
-from tests.recomputing import after_ingestion
 
 
 @pytest.fixture
@@ -27,30 +24,6 @@ def inputs(spark):
     return frame(spark, "api_responses", answers), frame(spark, "tickers", tickers)
 
 
-def test_incremental_run_publishes_the_facts_of_the_enlarged_table(spark, tables, expected):
-    facts = after_ingestion(expected, "incremental").table("indicator_mart")
-    assert_same_rows(queries.daily_run_incremental(spark, tables), facts)
-
-
-def test_backfill_run_publishes_the_facts_of_the_enlarged_table(spark, tables, expected):
-    facts = after_ingestion(expected, "backfill").table("indicator_mart")
-    assert_same_rows(queries.daily_run_backfill(spark, tables), facts)
-
-
-def test_restarts_end_where_one_uninterrupted_run_does(spark, tables, expected):
-    summary = after_ingestion(expected, "incremental").sql(
-        """SELECT symbol, raw_rows,
-                  (SELECT count(*) FROM appended WHERE symbol = facts.symbol) AS appended_rows,
-                  bars AS fact_rows, last_date, close, ema_20, rsi_14
-           FROM raw_coverage JOIN indicator_mart facts USING (symbol)
-           WHERE trading_date = last_date""",
-        "raw_coverage",
-        "indicator_mart",
-        appended=expected.table("ingest_incremental"),
-    )
-    assert_same_rows(queries.daily_run_restart(spark, tables), summary)
-
-
 def test_a_crash_before_each_write_takes_effect_loses_and_doubles_nothing(
     warehouse, inputs, monkeypatch
 ):

@@ -2,10 +2,8 @@
 
 import pytest
 
-from candlemill.audits.queries import correction_impact
 from candlemill.operators.mart import Layers
 from candlemill.operators.staging import stage
-from candlemill.plans import queries
 from candlemill.plans.maintenance import Reseed, compact, merge_corrections, reseed_symbols
 from candlemill.plans.publishing import Refresh, refresh_ema_rsi
 from candlemill.plans.refreshing import catch_up_facts, extend_facts, running_facts
@@ -15,7 +13,6 @@ from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
 from tests.building import bar, bars, column, day, frame
 from tests.comparing import assert_same_rows
-from tests.recomputing import errors_of_first_fetches, refreshed_facts
 
 
 @pytest.fixture
@@ -23,14 +20,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path), Grain.MONTH)
 
 
-def test_refreshed_facts_equal_a_full_recomputation(spark, tables, expected):
-    assert_same_rows(queries.incremental_mart_refresh(spark, tables), refreshed_facts(expected))
-
-
-def test_the_impact_of_corrections_equals_two_full_recomputations(spark, tables, expected):
-    assert_same_rows(correction_impact(spark, tables), errors_of_first_fetches(expected))
-
-
 def test_a_late_day_rewrites_only_the_partitions_from_that_day_on(spark, tmp_path, warehouse):
     rows = bars("A", [10.0 + offset % 7 for offset in range(80)]) + bars("B", [5.0] * 80)
     late = frame(spark, "ohlcv_raw", [rows[40]])

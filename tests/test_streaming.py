@@ -11,7 +11,6 @@ from candlemill.sources.tables import read_bars, read_table, stream_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
-from candlemill.streaming import queries
 from candlemill.streaming.indicators import LiveIndicators, RsiAlerts
 from candlemill.streaming.ingestion import DayFileLoader, ResponseIngester
 from candlemill.streaming.monitoring import FetchHealth, FetchSpans
@@ -19,15 +18,6 @@ from candlemill.streaming.quotes import LatestQuotes, WeeklyBars
 from tests.awkward_tables import awkward_rows
 from tests.building import NOON, add_file, bar, bars, day, frame, record
 from tests.comparing import Expected, assert_same_rows
-from tests.recomputing import streamed_alerts, streamed_indicators
-
-
-def test_streamed_indicators_equal_a_full_recomputation(spark, tables, expected):
-    assert_same_rows(queries.stream_indicators(spark, tables), streamed_indicators(expected))
-
-
-def test_streamed_alerts_equal_a_full_recomputation(spark, tables, expected):
-    assert_same_rows(queries.stream_rsi_alerts(spark, tables), streamed_alerts(expected))
 
 
 @pytest.fixture
@@ -106,13 +96,13 @@ def test_weekly_bars(spark, awkward, root, rough_delivery):
 def test_live_indicators(spark, awkward, root, rough_delivery):
     new_job = partial(LiveIndicators, spark, root, read_bars(spark, awkward), Grain.MONTH)
     result = rough_delivery(new_job, "fetched_bars")
-    assert_same_rows(result, streamed_indicators(Expected(awkward)))
+    assert_same_rows(result, Expected(awkward).table("stream_indicators"))
 
 
 def test_rsi_alerts(spark, awkward, root, rough_delivery):
     new_job = partial(RsiAlerts, spark, root, read_bars(spark, awkward), Grain.MONTH)
     result = rough_delivery(new_job, "fetched_bars")
-    assert_same_rows(result, streamed_alerts(Expected(awkward)))
+    assert_same_rows(result, Expected(awkward).table("stream_rsi_alerts"))
 
 
 def test_fetch_health(spark, awkward, root, rough_delivery):
