@@ -13,6 +13,7 @@ from candlemill.runtime import materialize
 
 # Lookups have a short key and a value or two, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 500_000
+_FILTER_SYMBOLS = 100
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -46,5 +47,11 @@ def join_lookup(
 
 
 def rows_of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose symbol is among the distinct ``symbols``."""
+    """The rows whose symbol is among the distinct ``symbols``.
+
+    A handful of symbols become a filter that reaches the scan, which then skips most files.
+    """
+    few = [symbol for (symbol,) in symbols.take(_FILTER_SYMBOLS + 1)]
+    if len(few) <= _FILTER_SYMBOLS:
+        return rows.where(F.col("symbol").isin(few))
     return join_lookup(rows, symbols, ["symbol"], "left_semi")

@@ -2,7 +2,7 @@
 
 A symbol is seeded from its history when it first appears. From then on a micro-batch resumes it
 from its last few stored rows, so the work follows the batch and not the length of the history.
-Only a correction from before those rows sends the symbol back to its history.
+Only a correction from before those rows, or too few recent bars, sends it back to its history.
 """
 
 from collections.abc import Callable

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators.joining import join_lookup
+from candlemill.operators.joining import join_lookup, rows_of_symbols
 from tests.comparing import assert_same_rows
 
 
@@ -33,3 +33,10 @@ def test_a_hot_key_stays_spread_when_the_lookup_is_too_large_to_broadcast(spark,
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len({row.task for row in placed if row.key == 0}) == 6
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 100, 101, 250])
+def test_any_number_of_symbols_selects_all_their_rows(spark, wanted):
+    rows = spark.range(900).selectExpr("string(id % 300) AS symbol", "id")
+    symbols = spark.range(wanted).selectExpr("string(id) AS symbol")
+    assert_same_rows(rows_of_symbols(rows, symbols), rows.where(f"id % 300 < {wanted}"))

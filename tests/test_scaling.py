@@ -5,11 +5,13 @@ import re
 import pytest
 
 from candlemill.catalog import QUERIES
+from candlemill.operators.joining import rows_of_symbols
 from candlemill.operators.mart import Layers
+from candlemill.operators.overlap import on_dates_of
 from candlemill.runtime import CHECKPOINT_SETTING, fresh_folder
 from candlemill.sources.run_modes import rows_in_run_range
 from candlemill.sources.tables import read_table
-from tests.building import day
+from tests.building import bar, day, frame
 
 
 @pytest.fixture
@@ -64,6 +66,18 @@ def test_a_date_range_reaches_the_scan(spark, awkward, plan):
     assert f"LessThanOrEqual(trading_date,{day(0)})" in text
 
 
+def test_the_dates_and_symbols_of_a_small_load_reach_the_scan(spark, awkward, plan):
+    wanted = frame(spark, "ohlcv_raw", [bar("A", day(0))])
+    raw = read_table(spark, awkward, "ohlcv_raw")
+    text = plan(rows_of_symbols(on_dates_of(raw, wanted), wanted.select("symbol")))
+    assert f"EqualTo(trading_date,{day(0)})" in text
+    assert "EqualTo(symbol,A)" in text
+
+
+def test_a_study_of_prices_reads_neither_volume_nor_sector(spark, awkward, plan):
+    assert not re.search(r"ReadSchema: .*(volume|sector)", plan(QUERIES["macd"](spark, awkward)))
+
+
 def test_jobs_work_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     first, second = fresh_folder(spark, "test"), fresh_folder(spark, "test")
