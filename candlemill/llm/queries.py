@@ -1,12 +1,38 @@
 """Each text operator applied to a whole corpus table. All take a session and the tables' folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm.bpe import BpeTokenizer, with_tokens
 from candlemill.llm.decontamination import with_leaks
+from candlemill.llm.frames import fold
 from candlemill.llm.jaccard import similarity_groups
+from candlemill.llm.pii import PiiModel, with_personal_spans
+from candlemill.llm.pii_candidates import KINDS
+from candlemill.llm.quality import ACCEPTED_SCORE, fit_quality, with_quality
 from candlemill.llm.substrings import remove_repeated_passages
 from candlemill.llm.tables import read_documents, read_table
+from candlemill.llm.vocabularies import tokenizer_file
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listing(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = with_personal_spans(documents, PiiModel.default(spark))
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listing(F.col("base")), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +43,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by a model that has not seen the labels of a held-out quarter."""
+    documents, held_out = read_documents(spark, folder).select("doc_id", "text"), fold(4) == 2
+    model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int")
+    return with_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or paraphrases benchmark items, and the clearest case."""
     documents = read_documents(spark, folder).select("doc_id", "text")
@@ -32,3 +68,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group and links among those that share 90 percent of their word triples."""
     groups = similarity_groups(read_documents(spark, folder), words=3, similarity=0.9)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of word-BPE tokens, and digests of their ids and their decoding."""
+    tokenizer = BpeTokenizer(tokenizer_file("word_bpe_49k.json"))
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return with_tokens(documents, tokenizer, decoded=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
