@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import KeyFilter
-from candlemill.llm.tasks import pieces, valid_text, with_computed
+from candlemill.llm.tasks import pieces, use_small_batches, valid_text, with_computed
 from candlemill.llm.words import Words, bounds_of, ranges, rolling_hashes, run_bounds, top_bits
 from candlemill.runtime import materialize
 
@@ -53,6 +53,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
 def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     """Per ``doc_id`` that has any, the hashes of the windows to be ``removed``."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

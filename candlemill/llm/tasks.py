@@ -7,7 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ PIECE_BYTES = 2**21
 # Rows count for this much besides their text, which bounds the rows in a piece too.
 _ROW_BYTES = 64
 _VALUES_PER_PART = 4096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.StructArray)
 Kernel = Callable[[pa.StructArray], dict[str, object]]
@@ -28,12 +29,23 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python four megabytes at a time, unless the session has a setting of its own.
+
+    Each task's transfer buffer lies outside the heap and stays until a garbage collection. At the
+    default size those buffers add up to more than an executor's memory overhead.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def pieces(batches: Iterable[Rows], size: int = PIECE_BYTES) -> Iterator[Rows]:
     """The batches cut between rows into pieces with about ``size`` bytes of ``text``."""
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch.field("text")
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)
-        for start, end in pairwise(run_bounds(ends // size)):
+        total = ends.max(initial=0) + 1
+        for start, end in pairwise(run_bounds(ends * round(total / size) // total)):
             yield batch.slice(start, end - start)
 
 
@@ -45,6 +57,7 @@ def with_computed(
     Each task makes its kernel once. Other columns stay in the JVM; those of the same name as a
     computed one are replaced.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -72,6 +85,7 @@ def sum_over_texts(
     Tasks add up their own pieces and a shuffle adds those sums part by part, so only the final
     array is collected, however many tasks there are.
     """
+    use_small_batches(documents.sparkSession)
     size = int(np.prod(shape))
 
     def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
