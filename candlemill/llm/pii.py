@@ -5,6 +5,7 @@ and boosted trees judge the others by format and context. All of it, the trees i
 projection of built-in functions: there is no shuffle, and executors run no Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -103,11 +104,26 @@ def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
     """
     rows = with_personal_spans(documents.select("text", F.struct("*").alias("row")), model)
     text, spans = F.col("text"), F.col("spans")
-    redacted = F.when(F.size(spans) > 0, _with_placeholders(text, spans)).otherwise(text)
+    edited = let(redaction_edits(spans), lambda edits: _edited(text, edits))
+    redacted = F.when(F.size(spans) > 0, edited).otherwise(text)
     return rows.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
-def _sorted_by(spans: Column, *keys) -> Column:
+def redaction_edits(spans: Column) -> Column:
+    """The ``start``, ``end`` and ``replacement`` of each change that ``redact`` makes for spans."""
+
+    def edit(span: Column, covered: Column) -> Column:
+        placeholder = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.struct(
+            F.greatest(span["start"], covered).alias("start"),
+            F.greatest(span["end"], covered).alias("end"),
+            F.when(span["start"] >= covered, placeholder).otherwise("").alias("replacement"),
+        )
+
+    return F.zip_with(spans, _ends_before(spans), edit)
+
+
+def _sorted_by(spans: Column, *keys: Callable[[Column], Column]) -> Column:
     def keyed(span: Column) -> Column:
         return F.struct(*(key(span) for key in keys), span.alias("span"))
 
@@ -132,17 +148,18 @@ def _without_nested(spans: Column) -> Column:
     return let(widest_first, lambda s: F.array_compact(F.zip_with(s, _ends_before(s), if_needed)))
 
 
-def _with_placeholders(text: Column, spans: Column) -> Column:
+def _edited(text: Column, edits: Column) -> Column:
     """A substring is found by walking from a string's start, so gaps are taken from chunks."""
 
     def assembled(chunks: Column) -> Column:
-        def gap_and_placeholder(span: Column, covered: Column) -> Column:
-            first, length = (covered / _CHUNK_CHARS).cast("int"), span["start"] - covered
+        def gap_and_replacement(edit: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(edits, at - 1)["end"], F.lit(0))
+            first, length = (done / _CHUNK_CHARS).cast("int"), edit["start"] - done
             nearby = F.slice(chunks, first + 1, (length / _CHUNK_CHARS).cast("int") + 2)
-            gap = F.substring(F.array_join(nearby, ""), covered % _CHUNK_CHARS + 1, length)
-            return F.when(length >= 0, F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+            gap = F.substring(F.array_join(nearby, ""), done % _CHUNK_CHARS + 1, length)
+            return F.concat(gap, edit["replacement"])
 
-        return F.array_join(F.zip_with(spans, _ends_before(spans), gap_and_placeholder), "")
+        return F.array_join(F.transform(edits, gap_and_replacement), "")
 
     chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
-    return F.concat(let(chunks, assembled), F.substr(text, F.array_max(spans["end"]) + 1))
+    return F.concat(let(chunks, assembled), F.substr(text, F.element_at(edits, -1)["end"] + 1))

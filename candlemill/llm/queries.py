@@ -7,13 +7,32 @@ from candlemill.llm.bpe import BpeTokenizer, with_tokens
 from candlemill.llm.decontamination import with_leaks
 from candlemill.llm.frames import fold
 from candlemill.llm.jaccard import similarity_groups
-from candlemill.llm.pii import PiiModel, with_personal_spans
+from candlemill.llm.language import LanguageModel, with_language
+from candlemill.llm.neighbours import OneBitIndex
+from candlemill.llm.pii import PiiModel, redaction_edits, with_personal_spans
 from candlemill.llm.pii_candidates import KINDS
 from candlemill.llm.quality import ACCEPTED_SCORE, fit_quality, with_quality
 from candlemill.llm.substrings import remove_repeated_passages
 from candlemill.llm.tables import read_documents, read_table
+from candlemill.llm.token_counts import apply_edits, with_token_counts
+from candlemill.llm.url_rules import judge_urls, pattern_rule, site_rule
 from candlemill.llm.vocabularies import tokenizer_file
 
+# Gambling, pill spam, adult sites, advertising hosts, and pages behind a login or a basket.
+_BLOCKED_PATTERNS = """
+    ^casino^ ^bets^ ^betting^ ^poker^ ^pills^ ^viagra^ ^porn^ ^xxx^
+    ||ads^ ||adserver^ ||tracker^ /wp-login.php^ /checkout/ ^sessionid=
+""".split()
+
+URL_RULES = [
+    site_rule("allow", "com", "/"),
+    site_rule("block", "example.com", "/en/"),
+    site_rule("allow", "www.example.com", "/en/"),
+    site_rule("block", "net", "/es/"),
+    site_rule("block", "net", "/fr/"),
+    *(pattern_rule("block", pattern) for pattern in _BLOCKED_PATTERNS),
+]
+
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
@@ -35,6 +54,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redaction_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-BPE tokens, and how many it has once its personal data is redacted."""
+    tokenizer = BpeTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    found = with_personal_spans(documents, PiiModel.default(spark))
+    counted = with_token_counts(found.withColumn("edits", redaction_edits(found.spans)), tokenizer)
+    noted = counted.withColumns({"unedited": F.col("n_tokens"), "n_edits": F.size("edits")})
+    return apply_edits(noted, tokenizer).select(
+        "doc_id",
+        F.col("unedited").alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_redacted"),
+        "n_reencoded",
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has."""
     kept = remove_repeated_passages(read_documents(spark, folder).select("doc_id", "text"), 50)
@@ -53,6 +88,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which site rule or pattern."""
+    judged = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by a model that has seen nothing of a held-out third."""
+    documents, held_out = read_documents(spark, folder), fold(3) == 1
+    identified = with_language(documents, LanguageModel.fit(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return OneBitIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or paraphrases benchmark items, and the clearest case."""
     documents = read_documents(spark, folder).select("doc_id", "text")
