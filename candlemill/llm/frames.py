@@ -42,6 +42,13 @@ class KeyFilter:
         return F.pmod(hashed, F.lit(_FILTER_WORDS)), bit
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join on an integer key that shuffles little more than the rows that it drops."""
+    unwanted = materialize(unwanted)
+    listed = KeyFilter(unwanted, key)
+    return listed.impossible(rows).unionByName(listed.possible(rows).join(unwanted, key, "left_anti"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

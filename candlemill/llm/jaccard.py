@@ -1,11 +1,12 @@
 """An exact Jaccard join of documents on word n-grams, as a distributed prefix-tree join.
 
 1. All sets follow one order, rarest shingle first, and equal sets collapse into one.
-2. Two similar sets have their first common shingle early in both. Each early shingle that several
-   sets have is given to the block of the smallest such set, so near copies meet in a few blocks
-   and not once per shingle.
+2. Two similar sets have many of their first shingles in common. Those first shingles are counted
+   exactly, and each one that several sets have leads to the block of the first such document. A
+   set follows all but its most frequent ones, so near copies meet in a few blocks, and a passage
+   that otherwise different documents share brings none of them together.
 3. Blocks are cut into tiles of bounded size, and a trie joins each tile. A pair counts only in the
-   block that was given its first common shingle, and so exactly once.
+   first block that has both sets, and so exactly once.
 4. Tiles hand on link counts and a spanning forest, never pairs. The forests give the components.
 """
 
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import KeyFilter
+from candlemill.llm.frames import KeyFilter, without_keys
 from candlemill.llm.set_trie import similar_sets
 from candlemill.llm.shingles import ShingleOrder
 from candlemill.llm.tasks import with_computed
@@ -28,6 +29,8 @@ from candlemill.runtime import materialize
 
 # A set counts for one more towards the size of a tile with every so many shingles.
 _SHINGLES_PER_SET = 512
+# Prefixes are longer than they need to be by one in so many of a set's shingles.
+_SURPLUS = 10
 
 
 def similarity_groups(
@@ -57,13 +60,15 @@ def similarity_groups(
     identities = materialize(versions.select("doc_id", "set.*", "n_rows"))
     classes = materialize(
         identities.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
+        .groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
-    members = _block_members(prefixes, classes)
+    copies = identities.join(classes, "doc_id", "left_anti").select("doc_id")
+    members = _block_members(without_keys(prefixes, copies, "doc_id"), classes, threshold)
+    members = materialize(_in_slices(members, tile_sets))
     sets = _shingle_sets(KeyFilter(members, "doc_id").possible(texts), order)
-    tiles = _tiles(members, sets, tile_sets).groupBy("block", "low", "high")
+    tiles = _tiles(members, sets).groupBy("block", "low", "high")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold)
@@ -108,55 +113,65 @@ def _shingle_sets(
 ) -> DataFrame:
     """Each text's set: its ``digest``, its size ``n_shingles`` and its first ``shingles``.
 
-    These are as many as it takes to share one with any set that is ``prefix_for`` similar.
+    These are all that a set which is ``prefix_for`` similar can lack, one more, and the surplus.
     """
     part, whole = prefix_for.as_integer_ratio()
 
+    def prefix_length(size: int) -> int:
+        return size * (whole - part) // whole + 1 + size // _SURPLUS
+
     def describe(order: ShingleOrder, rows: pa.StructArray) -> dict[str, object]:
         sets = order.sets(rows.field("text"))
         return {
             "digest": [xxhash.xxh3_128_digest(each) for each in sets],
             "n_shingles": [len(each) for each in sets],
-            "shingles": [each[: len(each) * (whole - part) // whole + 1] for each in sets],
+            "shingles": [each[: prefix_length(len(each))] for each in sets],
         }
 
     columns = "digest binary, n_shingles long, shingles array<long>"
     return with_computed(texts, lambda: partial(describe, order.value), columns).drop("text")
 
 
-def _block_members(prefixes: DataFrame, classes: DataFrame) -> DataFrame:
-    """The distinct sets in each ``block``, with the ``openers`` that brought them there."""
-    postings = prefixes.select("digest", "n_shingles", F.explode("shingles").alias("shingle"))
-    name = F.xxhash64("digest")
-    blocks = materialize(
-        postings.groupBy("shingle")
-        .agg(F.min(name).alias("block"), F.max(name).alias("last"))
-        .where(F.col("block") < F.col("last"))
-        .drop("last")
-    )
-    members = (
-        KeyFilter(blocks, "shingle")
-        .possible(postings)
-        .join(blocks, "shingle")
-        .groupBy("block", "digest", "n_shingles")
-        .agg(F.collect_set("shingle").alias("openers"))
+def _block_members(prefixes: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The distinct sets in each ``block``, with the ``earlier`` blocks that they are in too.
+
+    Similar prefixes share more shingles than the surplus of the smaller set. So both still have
+    their least frequent common one after dropping that many of their most frequent ones.
+    """
+    postings = prefixes.select("doc_id", F.explode("shingles").alias("shingle"))
+    counted = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("block"))
+    shared = materialize(counted.where(F.col("n") > 1))
+    leads = KeyFilter(shared, "shingle").possible(postings).join(shared, "shingle")
+    by_frequency = F.sort_array(F.collect_list(F.struct("n", "block")))["block"]
+    sets = leads.repartition("doc_id").groupBy("doc_id").agg(by_frequency.alias("blocks"))
+
+    part, whole = similarity.as_integer_ratio()
+    least_surplus = F.expr(f"n_shingles * {part} div {whole * _SURPLUS}").cast("int")
+    followed = F.slice("blocks", 1, F.greatest(F.size("blocks") - least_surplus, F.lit(0)))
+    return materialize(
+        sets.join(classes, "doc_id")
+        .withColumn("blocks", F.array_distinct(followed))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("earlier", F.filter("blocks", lambda block: block < F.col("block")))
+        .drop("blocks")
     )
-    return materialize(members.join(classes, "digest"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
-    """Each block's whole sets in slices, and every slice in a tile with each of the block's."""
-    load = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_SET)
-    sizes = members.groupBy("block").agg(F.ceil(load / tile_sets).alias("slices"))
-    large = materialize(sizes.where(F.col("slices") > 1))
+def _in_slices(members: DataFrame, tile_sets: int) -> DataFrame:
+    """The members of blocks that have several, each in a ``slice`` of its block's ``slices``."""
+    slices = F.ceil(F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_SET) / tile_sets)
+    sizes = members.groupBy("block").agg(slices.alias("slices"), F.count("*").alias("n"))
+    shared = materialize(sizes.where(F.col("n") > 1).drop("n"))
+    return members.join(shared, "block").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members' whole sets, every slice in a tile with each slice of its block."""
     return (
-        members.join(large, "block", "left")
-        .fillna({"slices": 1})
-        .join(sets, ["doc_id", "digest", "n_shingles"])
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+        members.join(sets, ["doc_id", "digest", "n_shingles"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-        .select("block", "low", "high", "slice", "doc_id", "copies", "openers", "shingles")
+        .select("block", "low", "high", "slice", "doc_id", "copies", "earlier", "shingles")
     )
 
 
@@ -169,9 +184,8 @@ def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
 
     if len(stored) and len(probing):
-        sets = tile["shingles"].to_numpy()[rows]
-        openers = tile["openers"].combine_chunks().flatten().to_numpy()
-        for node, partners in similar_sets(sets, stored, probing, openers, similarity):
+        sets, earlier = (tile[name].to_numpy()[rows] for name in ("shingles", "earlier"))
+        for node, partners in similar_sets(sets, earlier, stored, probing, similarity):
             partners = partners[partners > node] if low == high else partners
             links[node] += copies[partners].sum()
             links[partners] += copies[node]

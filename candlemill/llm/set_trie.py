@@ -55,25 +55,26 @@ class _Probes:
 
 def similar_sets(
     sets: Sequence[np.ndarray],
+    marks: Sequence[np.ndarray],
     stored: np.ndarray,
     probing: np.ndarray,
-    openers: np.ndarray,
     similarity: Fraction,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each ``stored`` set with the other ``probing`` sets that reach the Jaccard ``similarity``.
 
-    ``sets`` are ascending arrays, and ``stored`` and ``probing`` are places in that list. Only
-    pairs whose smallest common element is among the ``openers`` are reported.
+    ``sets`` are ascending arrays, and ``stored`` and ``probing`` are places in that list. Sets
+    that have one of their ``marks`` in common are not compared: marks go first on every path.
 
     All probes go down the trie together, so an edge's overlap is counted once for all sets below
     it. A probe stops when even the whole remainder could not give it enough overlap, and a subtree
     is skipped when no probe is left.
     """
     sizes = np.array([len(elements) for elements in sets])
-    shared, paths = _shared_elements(sets)
-    may_open = np.isin(shared, openers)
+    n_marks, heads = _shared_elements([np.sort(each) for each in marks])
+    n_elements, tails = _shared_elements(sets)
+    paths = [np.concatenate([head, n_marks + tail]) for head, tail in zip(heads, tails)]
     trie = _Trie([paths[at] for at in stored])
-    probes = _Probes([paths[at] for at in probing], len(shared))
+    probes = _Probes([paths[at] for at in probing], n_marks + n_elements)
     stored = stored[trie.order]
     stored_sizes, probe_sizes = sizes[stored], sizes[probing]
     part, whole = similarity.as_integer_ratio()
@@ -86,9 +87,8 @@ def similar_sets(
         remaining = trie.lengths[below].max() - node.depth - len(edge)
         if len(edge):
             hits = probes.has[edge][:, live]
-            gained = hits.sum(axis=0)
-            stays = (overlap > 0) | (gained == 0) | may_open[edge[hits.argmax(axis=0)]]
-            live, overlap = live[stays], (overlap + gained)[stays]
+            stays = ~hits[edge < n_marks].any(axis=0)
+            live, overlap = live[stays], (overlap + hits.sum(axis=0))[stays]
             remaining = np.minimum(remaining, probes.remaining(live, edge[-1]))
 
         best = overlap + remaining
@@ -101,17 +101,15 @@ def similar_sets(
                 yield stored[node.first], found[found != stored[node.first]]
 
 
-def _shared_elements(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The elements that several sets have, and each set as places among those.
+def _shared_elements(sets: Sequence[np.ndarray]) -> tuple[int, list[np.ndarray]]:
+    """The number of elements that several sets have, and each set as places among those.
 
     The others add to no overlap, and without them near copies share long paths.
     """
-    elements, places, uses = np.unique(
-        np.concatenate(sets), return_inverse=True, return_counts=True
-    )
+    _, places, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     renumbered = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[places]
     paths = np.split(renumbered, np.cumsum([len(each) for each in sets])[:-1])
-    return elements[uses > 1], [path[path >= 0] for path in paths]
+    return np.count_nonzero(uses > 1), [path[path >= 0] for path in paths]
 
 
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:

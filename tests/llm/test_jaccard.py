@@ -38,20 +38,22 @@ def summary(groups):
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=12),
-    st.frozensets(st.integers(0, 9)),
+    st.lists(
+        st.tuples(st.sets(st.integers(0, 9), min_size=1), st.sets(st.integers(0, 9), max_size=2)),
+        min_size=1,
+    ),
     st.fractions(Fraction(1, 10), 1, max_denominator=10),
 )
-def test_the_trie_finds_the_similar_pairs_that_open_as_asked(sets, openers, similarity):
-    everyone = np.arange(len(sets))
-    arrays = [np.array(sorted(each)) for each in sets]
-    walk = similar_sets(arrays, everyone, everyone, np.array(sorted(openers)), similarity)
+def test_the_trie_finds_the_similar_pairs_without_a_common_mark(marked, similarity):
+    everyone = np.arange(len(marked))
+    sets, marks = ([np.array(sorted(each), int) for each in side] for side in zip(*marked))
+    walk = similar_sets(sets, marks, everyone, everyone, similarity)
     assert sorted((a, b) for a, partners in walk for b in partners) == [
         (a, b)
-        for a, left in enumerate(sets)
-        for b, right in enumerate(sets)
+        for a, (left, left_marks) in enumerate(marked)
+        for b, (right, right_marks) in enumerate(marked)
         if a != b and len(left & right) >= similarity * len(left | right)
-        if min(left & right) in openers
+        if not left_marks & right_marks
     ]
 
 
