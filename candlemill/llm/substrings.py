@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import KeyFilter
@@ -26,6 +26,7 @@ from candlemill.runtime import materialize
 
 # The text whose windows are combined before the shuffle, and whose windows fill one bucket.
 _TEXT_BYTES = 2**22
+_BLOCKS = "bucket int, repeated boolean, windows binary"
 _RESULT = "removed array<struct<start: long, end: long>>, n_words long, n_removed long, text string"
 
 
@@ -57,16 +58,23 @@ def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, text_bytes // _TEXT_BYTES)
+    buckets = partitions * (1 + text_bytes // (partitions * _TEXT_BYTES))
 
     # In a fixed order, a task that is run again forms the very same blocks.
     blocks = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_window_blocks, window=window, buckets=buckets),
-        "bucket long, repeated boolean, windows binary",
+        partial(_window_blocks, window=window, buckets=buckets), _BLOCKS
     )
-    later = blocks.groupBy("bucket").applyInArrow(_later_uses, "doc_id long, hashes array<long>")
-    by_document = later.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.flatten(F.collect_list("hashes")).alias("removed"))
+
+    def by_bucket(some: DataFrame) -> GroupedData:
+        return some.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    def later_uses(bucket: pa.Table) -> pa.Table:
+        hashes, ids, is_later = _from_blocks(bucket)
+        is_later |= _smallest_by_key(hashes, ids) < ids
+        return pa.table(_as_repeats(hashes[is_later], ids[is_later], buckets))
+
+    repeats = by_bucket(blocks).applyInArrow(later_uses, _BLOCKS)
+    return by_bucket(repeats).applyInArrow(_by_document, "doc_id long, removed array<long>")
 
 
 def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +103,7 @@ def _window_blocks(
         is_first, is_later = first == places, ids[first] < ids
         bucket = top_bits(routes[is_first], 48) % buckets
         yield _as_blocks(bucket, hashes[is_first], ids[is_first], repeated=False)
-        bucket = top_bits(ids[is_later].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 32)
-        yield _as_blocks(bucket % buckets, hashes[is_later], ids[is_later], repeated=True)
+        yield _as_repeats(hashes[is_later], ids[is_later], buckets)
 
 
 def _smallest_by_key(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -108,6 +115,12 @@ def _smallest_by_key(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def _as_repeats(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Blocks of windows that are known to be repeats, in the buckets of their documents."""
+    scattered = top_bits(ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 32)
+    return _as_blocks(scattered % buckets, hashes, ids, repeated=True)
+
+
 def _as_blocks(
     buckets: np.ndarray, hashes: np.ndarray, ids: np.ndarray, repeated: bool
 ) -> pa.RecordBatch:
@@ -117,7 +130,7 @@ def _as_blocks(
     blocks = [_pack(hashes[start:end], ids[start:end]) for start, end in pairwise(bounds)]
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]],
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
             "repeated": np.full(len(blocks), repeated),
             "windows": pa.array(blocks, pa.binary()),
         }
@@ -136,16 +149,19 @@ def _unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), planes.reshape(8, -1).T.copy().view(np.int64).cumsum()
 
 
-def _later_uses(bucket: pa.Table) -> pa.Table:
-    """The windows of one bucket that a smaller id has too, by document."""
-    hash_blocks, id_blocks = zip(*map(_unpack, bucket["windows"].to_pylist()))
-    hashes, ids = np.concatenate(hash_blocks), np.concatenate(id_blocks)
-    is_known = np.repeat(bucket["repeated"].to_numpy(), [len(block) for block in id_blocks])
-    later = np.flatnonzero(is_known | (_smallest_by_key(hashes, ids) < ids))
-    later = later[np.argsort(ids[later])]
-    bounds = run_bounds(ids[later])
-    lists = pa.ListArray.from_arrays(bounds, hashes[later])
-    return pa.table({"doc_id": ids[later[bounds[:-1]]], "hashes": lists})
+def _from_blocks(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, its document and whether it is known to be a repeat."""
+    hashes, ids = zip(*map(_unpack, blocks["windows"].to_pylist()))
+    is_repeat = np.repeat(blocks["repeated"].to_numpy(), [len(block) for block in ids])
+    return np.concatenate(hashes), np.concatenate(ids), is_repeat
+
+
+def _by_document(bucket: pa.Table) -> pa.Table:
+    hashes, ids, _ = _from_blocks(bucket)
+    order = np.argsort(ids)
+    bounds = run_bounds(ids[order])
+    lists = pa.ListArray.from_arrays(bounds, hashes[order])
+    return pa.table({"doc_id": ids[order[bounds[:-1]]], "removed": lists})
 
 
 def _cut_repeats(rows: pa.StructArray, window: int) -> dict[str, object]:
