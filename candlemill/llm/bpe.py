@@ -20,12 +20,13 @@ from tokenizers import Tokenizer
 
 from candlemill.llm.tasks import with_computed
 from candlemill.llm.transducers import MergeTransducer, TextDecoder
-from candlemill.llm.vocabularies import SAFE_CUT
 from candlemill.llm.words import Words, bounds_of, ranges
 
 # The ids of this many strings, none longer than this, are remembered: some tens of megabytes.
-_REMEMBERED, _REMEMBERED_CHARS = 2**18, 40
+_REMEMBERED, _REMEMBERED_CHARS = 2**19, 40
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+# Most words are of this form, which needs no call of the normaliser.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]++)([.,;:!?]*+)")
 
 
 class BpeTokenizer:
@@ -52,21 +53,19 @@ class BpeTokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.transducer = MergeTransducer([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._spellings, self._bytes = self._token_tables()
+        self._plain_spellings = self._probe_plain_spellings()
         self._known_words: dict[str, bytes] = {}
         self._known_pre_tokens: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens. A null text has none."""
-        if self._keeps_spaces:
-            parts = [SAFE_CUT.split(text or "") for text in texts.to_pylist()]
-            words = Words.from_lists(pa.array(parts, pa.list_(pa.string())))
-        else:
-            words = Words.of(texts)
+        words = Words.from_lists(_cut_at_spaces(texts)) if self._keeps_spaces else Words.of(texts)
         entries = words.vocabulary.to_numpy(zero_copy_only=False)
         packed = [self._known_words.get(word) or self._encode_word(word) for word in entries]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         counts = sizes[words.codes]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds_of(sizes)[words.codes], counts)]
+        places = ranges(bounds_of(sizes)[words.codes], counts)
+        ids = np.frombuffer(b"".join(packed), np.int32)[places]
         return pa.ListArray.from_arrays(bounds_of(counts)[words.bounds], ids)
 
     def decoder(self, readable: bool = False) -> TextDecoder:
@@ -89,19 +88,37 @@ class BpeTokenizer:
         return texts
 
     def _encode_word(self, word: str) -> bytes:
-        packed = []
-        for part in self._added_pattern.split(word):
-            if part in self._added:
-                packed.append(_pack([self._added[part]]))
-                continue
-            part = self._normalizer.normalize_str(part) if self._normalizer else part
-            for symbols, _ in self._pre_tokenizer.pre_tokenize_str(part):
-                packed.append(self._known_pre_tokens.get(symbols) or self._merge(symbols))
-        return _remember(self._known_words, word, b"".join(packed))
-
-    def _merge(self, pre_token: str) -> bytes:
+        if self._plain_spellings and (plain := _PLAIN_WORD.fullmatch(word)):
+            letters, stops = plain.groups()
+            packed = self._encode_pre_token(letters.translate(self._plain_spellings))
+            if stops:
+                packed += self._known_words.get(stops) or self._encode_word(stops)
+        else:
+            packed = b"".join(map(self._encode_part, self._added_pattern.split(word)))
+        return _remember(self._known_words, word, packed)
+
+    def _encode_part(self, part: str) -> bytes:
+        if part in self._added:
+            return _pack([self._added[part]])
+        return b"".join(map(self._encode_pre_token, self._pre_tokens(part)))
+
+    def _encode_pre_token(self, pre_token: str) -> bytes:
+        if packed := self._known_pre_tokens.get(pre_token):
+            return packed
         symbols = map(self._ids.get, chain(pre_token[:-1], [pre_token[-1] + self._suffix]))
-        return _remember(self._known_pre_tokens, pre_token, _pack(self.transducer.transduce(symbols)))
+        packed = _pack(self.transducer.transduce(symbols))
+        return _remember(self._known_pre_tokens, pre_token, packed)
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [symbols for symbols, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+    def _probe_plain_spellings(self) -> list[str] | None:
+        """Each Latin-1 character's symbols, if plain words are one pre-token spelled by those."""
+        spellings = ["".join(self._pre_tokens(chr(code))) for code in range(256)]
+        word = " " + "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+        agrees = self._pre_tokens(word) == [word.translate(spellings)]
+        return spellings if agrees and all(token[0] in "<[" for token in self._added) else None
 
     def _token_tables(self) -> tuple[list[bytes], list[bytes]]:
         """By id: the token's spelling with a space after it, and the bytes that it stands for."""
@@ -138,7 +155,9 @@ def with_tokens(documents: DataFrame, tokenizer: BpeTokenizer, decoded: bool = F
     return with_computed(documents, lambda: partial(encode, shared.value), columns)
 
 
-def with_decoded_text(rows: DataFrame, tokenizer: BpeTokenizer, readable: bool = False) -> DataFrame:
+def with_decoded_text(
+    rows: DataFrame, tokenizer: BpeTokenizer, readable: bool = False
+) -> DataFrame:
     """``rows`` with the ``text`` of their ``token_ids``, which is empty where those are null."""
 
     def decode(tokenizer: BpeTokenizer, some: pa.StructArray) -> dict[str, object]:
@@ -149,6 +168,23 @@ def with_decoded_text(rows: DataFrame, tokenizer: BpeTokenizer, readable: bool =
     return with_computed(blank, lambda: partial(decode, shared.value), "text string", "token_ids")
 
 
+def _cut_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before the spaces and line feeds that surely follow no other white space."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    content = bytes(data or b"")[bounds[0] : bounds[-1]]
+    codes = np.frombuffer(b"  " + content + b" ", np.uint8)
+    is_cut = ((codes[2:] == 0x20) | (codes[2:] == 0x0A)) & (codes[1:-1] > 0x20)
+    # White space beyond ASCII has one of these as its last byte but one.
+    is_cut &= ~np.isin(codes[:-2], [0x80, 0x81, 0x9A, 0xC2], kind="sort")
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds - bounds[0]), words)
+
+
 def _pack(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
