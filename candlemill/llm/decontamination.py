@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages, terms_of
+from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
 from candlemill.llm.tasks import valid_text, with_computed
+from candlemill.llm.words import Words
 
 _LEAKS = """leaks array<struct<
     item_id: long, cosine: double, lcs_share: double, coverage: double, has_answer: boolean>>"""
@@ -92,7 +93,7 @@ def with_leaks(
     result = documents.withColumn("leaks", F.array().cast(_LEAKS.removeprefix("leaks ")))
     for shard in range(shards):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
-        some = some.filter(terms_of(some["text"].combine_chunks()).counts > 0)
+        some = some.filter(Words.terms_of(some["text"].combine_chunks()).counts > 0)
         if len(some):
             some = some.sort_by([("item_id", "ascending"), ("text", "ascending")])
             space = LatentSpace.fit(documents, some["text"].combine_chunks(), rank, passes)
@@ -127,7 +128,7 @@ class _Search:
     def __init__(self, space: LatentSpace, items: pa.Table, rules: LeakRules):
         self._space, self._rules = space, rules
         passages = Passages.of(items["text"].combine_chunks(), space.vocabulary)
-        answer_words = terms_of(items["answer"].combine_chunks()).counts
+        answer_words = Words.terms_of(items["answer"].combine_chunks()).counts
         self._items = []
         for row, item_id in enumerate(items["item_id"].to_pylist()):
             terms = passages.terms(row).tolist()

@@ -48,7 +48,8 @@ class LanguageModel:
         """
         rows = labelled.select("doc_id", "text", "lang").dropna(subset="lang")
         sizes = materialize(rows.groupBy("lang").count())
-        drawn = join_lookup(rows, sizes, ["lang"]).where(uniform("doc_id") * F.col("count") < passages)
+        is_drawn = uniform("doc_id") * F.col("count") < passages
+        drawn = join_lookup(rows, sizes, ["lang"]).where(is_drawn)
         cut = F.regexp_extract_all(valid_text(), F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}+"), 0)
         by_chance = Window.partitionBy("lang").orderBy(uniform("passage"))
         sample = (
@@ -91,7 +92,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _letters(texts: pa.Array) -> np.ndarray:
     """Each text's runs of letters in lower case with single spaces between them, as UTF-8."""
-    terms = Words.of(texts).terms(r"[^\pL\pM]+")
+    terms = Words.terms_of(texts, with_digits=False)
     lists = pa.ListArray.from_arrays(terms.bounds, terms.vocabulary.take(terms.codes))
     return pc.binary_join(lists, " ").cast(pa.binary()).to_numpy(zero_copy_only=False)
 

@@ -25,11 +25,6 @@ _OVERSAMPLING = 8
 _BLOCKS_AT_ONCE = 256
 
 
-def terms_of(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case."""
-    return Words.of(texts).terms(r"[^\pL\pM\pN]+")
-
-
 @dataclass(frozen=True)
 class Passages:
     """Texts as blocks of term numbers, and the passages that those form.
@@ -48,7 +43,7 @@ class Passages:
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array) -> Self:
         """The passages of whole texts, with ``vocabulary`` as the known terms."""
-        terms = terms_of(texts)
+        terms = Words.terms_of(texts)
         places = pc.index_in(terms.vocabulary, vocabulary).fill_null(-1).to_numpy()
         slots = len(vocabulary) + top_bits(terms.vocabulary_hashes(), _OTHER_TERM_BITS)
         numbers = (1 + np.where(places >= 0, places, slots)).astype(np.int32)
@@ -125,7 +120,7 @@ class LatentSpace:
         to a product with a target. The documents are read once for the weights and ``passes``
         times for the SVD, where each further pass is a power iteration.
         """
-        vocabulary = terms_of(targets).vocabulary
+        vocabulary = Words.terms_of(targets).vocabulary
         wanted = Passages.of(targets, vocabulary)
         frequencies = sum_over_texts(
             documents,

@@ -12,6 +12,7 @@ import xxhash
 # An odd base, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
+_FOLDED_ASCII = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,23 @@ class Words:
         """The text that each word belongs to."""
         return owners_of(self.counts)
 
-    def terms(self, separator: str) -> Self:
-        """The words in lower case, split further at a regular expression."""
-        parts = self.from_lists(pc.split_pattern_regex(pc.utf8_lower(self.vocabulary), separator))
-        counts = parts.counts[self.codes]
-        codes = parts.codes[ranges(parts.bounds[self.codes], counts)]
-        return type(self)(parts.vocabulary, codes, bounds_of(counts)[self.bounds])
+    @classmethod
+    def terms_of(cls, texts: pa.Array, with_digits: bool = True) -> Self:
+        """The runs of letters and marks, and of digits unless told otherwise, in lower case."""
+        # ASCII is dealt with byte by byte, which leaves few distinct words for the Unicode rules.
+        texts = texts.fill_null("")
+        _, offsets, data = texts.buffers()
+        folded = [None, offsets, pa.py_buffer(bytes(data or b"").translate(_FOLDED_ASCII))]
+        words = cls.of(pa.Array.from_buffers(texts.type, len(texts), folded, offset=texts.offset))
+
+        entries = pc.utf8_lower(words.vocabulary)
+        is_mixed = pc.invert((pc.utf8_is_alnum if with_digits else pc.utf8_is_alpha)(entries))
+        others = r"[^\pL\pM\pN]+" if with_digits else r"[^\pL\pM]+"
+        spaced = pc.replace_substring_regex(entries.filter(is_mixed), others, " ")
+        parts = cls.of(pc.replace_with_mask(entries, is_mixed, spaced))
+        counts = parts.counts[words.codes]
+        codes = parts.codes[ranges(parts.bounds[words.codes], counts)]
+        return cls(parts.vocabulary, codes, bounds_of(counts)[words.bounds])
 
     def vocabulary_hashes(
         self, function: Callable[[bytes], int] = xxhash.xxh3_64_intdigest
