@@ -39,7 +39,7 @@ class AdditiveModel:
         rounds: int = 30,
         rate: float = 0.1,
     ) -> Self:
-        """Boost every feature's table, then those of the ``pairs`` that explain most of the rest."""
+        """Boost every feature's table, then those of the ``pairs`` that best explain the rest."""
         cuts = tuple(_cuts(column) for column in features.T)
         bins = _bins(features, cuts)
         intercept = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))

@@ -20,7 +20,7 @@ class KeyFilter:
         self._key = key
         word, bit = self._place(listed)
         words = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        self._bitmap = materialize(words.coalesce(8))
+        self._bitmap = materialize(words.repartition(4))
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows with a listed key, and some others."""
@@ -46,7 +46,8 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """An anti join on an integer key that shuffles little more than the rows that it drops."""
     unwanted = materialize(unwanted)
     listed = KeyFilter(unwanted, key)
-    return listed.impossible(rows).unionByName(listed.possible(rows).join(unwanted, key, "left_anti"))
+    cleared = listed.possible(rows).join(unwanted, key, "left_anti")
+    return listed.impossible(rows).unionByName(cleared)
 
 
 def uniform(*columns: Column | str) -> Column:

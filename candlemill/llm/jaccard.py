@@ -139,7 +139,9 @@ def _block_members(prefixes: DataFrame, classes: DataFrame, similarity: Fraction
     their least frequent common one after dropping that many of their most frequent ones.
     """
     postings = prefixes.select("doc_id", F.explode("shingles").alias("shingle"))
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("block"))
+    counted = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("block")
+    )
     shared = materialize(counted.where(F.col("n") > 1))
     leads = KeyFilter(shared, "shingle").possible(postings).join(shared, "shingle")
     by_frequency = F.sort_array(F.collect_list(F.struct("n", "block")))["block"]

@@ -21,6 +21,7 @@ from candlemill.runtime import materialize
 
 # The best estimates, this many per neighbour asked for, give the first exact distances.
 _FIRST_RERANK = 3
+_INDEXED = "vec_id long, embedding array<double>, bits binary, radius double, alignment double"
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,7 @@ class OneBitIndex:
                 columns = [*batch.columns, bits, codes.radius, codes.alignment]
                 yield pa.record_batch(columns, names=[*batch.column_names, *Codes._fields])
 
-        schema = "vec_id long, embedding array<double>, bits binary, radius double, alignment double"
-        return cls(quantizer, materialize(vectors.mapInArrow(encode, schema)))
+        return cls(quantizer, materialize(vectors.mapInArrow(encode, _INDEXED)))
 
     def search(
         self, queries: DataFrame, k: int = 10, deviations: float = 2.5, tile_values: int = 2**21

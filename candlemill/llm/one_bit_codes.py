@@ -42,7 +42,8 @@ class Quantizer:
         """The code of each row."""
         directions, radius = self._directions(vectors)
         alignment = np.abs(directions).sum(axis=1) / np.sqrt(len(self.centre))
-        return Codes(_packed(directions > 0), radius, np.where(radius > 0, alignment, 1).clip(max=1))
+        alignment[radius == 0] = 1
+        return Codes(_packed(directions > 0), radius, alignment.clip(max=1))
 
     def squared_distances(
         self, codes: Codes, query: np.ndarray, deviations: float

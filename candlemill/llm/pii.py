@@ -91,7 +91,7 @@ def with_personal_spans(documents: DataFrame, model: PiiModel) -> DataFrame:
     fields = f"found.kind, found.start, found.end, found.base, if(found.base, 1, {score}) AS score"
     scored = F.expr(f"transform(spans, found -> struct({fields}))")
     thresholds = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
-    chosen = F.filter(scored, lambda span: span["base"] | (span["score"] >= thresholds[span["kind"]]))
+    chosen = F.filter(scored, lambda span: span["score"] >= thresholds[span["kind"]])
     proposed = documents.withColumn("spans", candidates(F.col("text")))
     return proposed.withColumn("spans", _in_reading_order(_without_nested(chosen)))
 
@@ -123,16 +123,14 @@ def redaction_edits(spans: Column) -> Column:
     return F.zip_with(spans, _ends_before(spans), edit)
 
 
-def _sorted_by(spans: Column, *keys: Callable[[Column], Column]) -> Column:
-    def keyed(span: Column) -> Column:
-        return F.struct(*(key(span) for key in keys), span.alias("span"))
-
-    return F.sort_array(F.transform(spans, keyed))["span"]
+def _sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
+    keyed = F.transform(spans, lambda span: F.struct(*keys(span), span.alias("span")))
+    return F.sort_array(keyed)["span"]
 
 
 def _in_reading_order(spans: Column) -> Column:
     kinds = F.lit(list(KINDS))
-    return _sorted_by(spans, lambda s: s["start"], lambda s: F.array_position(kinds, s["kind"]))
+    return _sorted_by(spans, lambda span: [span["start"], F.array_position(kinds, span["kind"])])
 
 
 def _ends_before(spans: Column) -> Column:
@@ -144,7 +142,7 @@ def _without_nested(spans: Column) -> Column:
     def if_needed(span: Column, covered: Column) -> Column:
         return F.when(span["base"] | (span["end"] > covered), span)
 
-    widest_first = _sorted_by(spans, lambda s: s["start"], lambda s: -s["end"], lambda s: ~s["base"])
+    widest_first = _sorted_by(spans, lambda span: [span["start"], -span["end"], ~span["base"]])
     return let(widest_first, lambda s: F.array_compact(F.zip_with(s, _ends_before(s), if_needed)))
 
 

@@ -97,4 +97,5 @@ def _fill(template: str, chance: random.Random) -> str:
     text = re.sub("[#%~*]", drawn, template)
     digits = [int(digit) for digit in reversed(re.findall("[0-9]", text))]
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-    return text.replace("!", str(-total % 10)).replace("?", str((chance.randint(1, 9) - total) % 10))
+    right, wrong = -total % 10, (chance.randint(1, 9) - total) % 10
+    return text.replace("!", str(right)).replace("?", str(wrong))

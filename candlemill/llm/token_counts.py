@@ -49,7 +49,7 @@ class TokenTree:
         return tree
 
     def locate(self, offset: int) -> tuple[int, int]:
-        """The leaf that holds a character, or else the nearest one, and where its segment starts."""
+        """The leaf that holds a character, or else the nearest, and where its segment starts."""
         offset = max(min(offset, self.chars[1] - 1), 0)
         node, start = 1, 0
         while 2 * node < len(self.chars):
@@ -174,7 +174,8 @@ def _regions(tree: TokenTree, edits: list[_Edit]) -> list[_Region]:
         if not regions or first not in regions[-1].nodes:
             regions.append(_Region(range(first, first), start, start))
         region = regions[-1]
-        region.nodes, region.end = range(region.nodes.start, last + 1), last_start + tree.chars[last]
+        region.nodes = range(region.nodes.start, last + 1)
+        region.end = last_start + tree.chars[last]
         region.edits.append(edit)
     return regions
 

@@ -80,7 +80,7 @@ def _token_lengths(merges: Sequence[tuple[int, int, int]]) -> dict[int, int]:
     used: set[int] = set()
     for left, right, merged in merges:
         if merged in used:
-            raise ValueError("A merge uses a token that a later one makes, so no lookahead is safe.")
+            raise ValueError("A merge uses a token that a later one makes: no lookahead is safe.")
         used.update((left, right))
         lengths[merged] = lengths.get(left, 1) + lengths.get(right, 1)
     return lengths

@@ -2,7 +2,6 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,26 +11,10 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.jaccard import drop_near_duplicates, similarity_groups
 from candlemill.llm.set_trie import similar_sets
+from tests.llm.brute_force import all_pairs_groups
 from tests.llm.corpus import ODD_TEXTS, altered, documents_of, in_order, prose, rows_of
 
 
-def all_pairs_groups(texts, length, percent):
-    sets = []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - length + 1, bool(words)))
-        sets.append({tuple(words[at : at + length]) for at in starts})
-    roots, links = list(range(len(sets))), [0] * len(sets)
-    for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        common = len(left & right)
-        if common and 100 * common >= percent * (len(left) + len(right) - common):
-            links[a] += 1
-            links[b] += 1
-            low, high = sorted((roots[a], roots[b]))
-            roots = [low if root == high else root for root in roots] if low < high else roots
-    return list(zip(map(len, sets), roots, links))
-
-
 def summary(groups):
     return [(row["n_shingles"], row["component_id"], row["n_links"]) for row in in_order(groups)]
 
@@ -57,7 +40,9 @@ def test_the_trie_finds_the_similar_pairs_without_a_common_mark(marked, similari
     ]
 
 
-@pytest.mark.parametrize(("length", "percent", "tile_sets"), [(3, 90, 512), (5, 80, 16), (1, 50, 40)])
+@pytest.mark.parametrize(
+    ("length", "percent", "tile_sets"), [(3, 90, 512), (5, 80, 16), (1, 50, 40)]
+)
 def test_groups_and_links_are_exact_however_blocks_are_tiled(spark, length, percent, tile_sets):
     chance, base, long = random.Random(0), prose(0, 200), prose(1, 40_000)
     chain = [prose(2, 150)]

@@ -15,7 +15,7 @@ LABELLED = "doc_id long, text string, lang string"
 REFERENCES = {
     "de": "Der Hund schläft unter dem Tisch, während die Kinder draußen spielen und nicht essen.",
     "el": "Ο σκύλος κοιμάται κάτω από το τραπέζι, ενώ τα παιδιά παίζουν έξω.",
-    "en": "The dog sleeps under the table while the children are playing outside with their friends.",
+    "en": "The dog sleeps under the table while the children play outside with their friends.",
 }
 
 

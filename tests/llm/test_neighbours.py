@@ -6,25 +6,11 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.neighbours import OneBitIndex
 from candlemill.llm.one_bit_codes import Quantizer
+from tests.llm.brute_force import recall_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def recall_of(found, vectors, query_ids):
-    """The share of the true ten nearest among the rows found, whose scores must be exact."""
-    hits = 0
-    for query in query_ids:
-        distances = np.linalg.norm(vectors - vectors[query], axis=1)
-        distances[query] = np.inf
-        rows = sorted(row for row in found if row.query_id == query)
-        assert [row.rank for row in rows] == list(range(1, 11))
-        assert [(row.score, row.vec_id) for row in rows] == sorted(
-            (distances[row.vec_id], row.vec_id) for row in rows
-        )
-        hits += len({row.vec_id for row in rows} & set(np.argsort(distances, kind="stable")[:10]))
-    return hits / 10 / len(query_ids)
-
-
 @pytest.mark.parametrize("dimensions", [64, 200])
 def test_estimates_are_unbiased_and_bounds_hold_and_prune(dimensions):
     query, *vectors = 3 + np.random.default_rng(1).standard_normal((5000, dimensions))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.boosted_trees import BoostedTrees
 from candlemill.llm.pii import PiiModel, redact, with_personal_spans
-from candlemill.llm.pii_candidates import KINDS
 from candlemill.llm.pii_examples import annotated_examples
+from tests.llm.brute_force import base_spans
 from tests.llm.corpus import ODD_TEXTS, documents_of, in_order, prose
 
 
@@ -19,29 +19,6 @@ def model(spark):
     return PiiModel.default(spark)
 
 
-def base_spans(text):
-    def digits(value):
-        return [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-
-    def is_card(value):
-        doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits(value)[1::2])
-        return 14 <= len(digits(value)) <= 19 and (doubled + sum(digits(value)[::2])) % 10 == 0
-
-    rules = [
-        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        (r"[0-9]([\x20-]?[0-9])+", is_card),
-        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
-    ]
-    spans = [
-        (match.start(), kind, match.end())
-        for kind, (pattern, holds) in enumerate(rules)
-        for match in re.finditer(pattern, text or "")
-        if holds(match[0])
-    ]
-    return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
-
-
 def triples(spans):
     return [(span["kind"], span["start"], span["end"]) for span in spans]
 
@@ -50,7 +27,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, model):
     chance = random.Random(0)
     parts = ["a", "@", ".", "b.c", "+", "+1", " ", "-", "(", "1", "25", "256", "007", "😀", "\x00"]
     parts += ["4111 1111 1111 1111", "1.2.3.4", "x@y.zz", "5550123", "_", "\n"]
-    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(1500)] + ODD_TEXTS
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(1500)]
+    texts += ODD_TEXTS
     for row in in_order(with_personal_spans(documents_of(spark, texts), model)):
         assert triples(span for span in row["spans"] if span["base"]) == base_spans(row["text"])
 

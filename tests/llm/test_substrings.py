@@ -1,36 +1,16 @@
 """Removing repeated passages, against a dictionary of all windows."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm.substrings import remove_repeated_passages
+from tests.llm.brute_force import kept_words, words_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, in_order, prose, rows_of
 
 
-def words_of(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def kept_words(rows, window):
-    def windows(text):
-        words = words_of(text)
-        return [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-
-    first = {}
-    for doc_id, text in sorted(row for row in rows if None not in row):
-        for each in windows(text):
-            first.setdefault(each, doc_id)
-    for doc_id, text in rows:
-        repeats = (doc_id is not None and first[each] < doc_id for each in windows(text))
-        gone = {at + k for at, repeat in enumerate(repeats) if repeat for k in range(window)}
-        kept = tuple(word for at, word in enumerate(words_of(text)) if at not in gone)
-        yield doc_id, len(words_of(text)), len(gone), kept
-
-
 def assert_as_brute_force(spark, rows, window):
     result = in_order(remove_repeated_passages(rows_of(spark, rows), window))
     found = Counter(

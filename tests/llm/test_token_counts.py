@@ -20,7 +20,11 @@ PARTS = ["word", " it", "'s", "'", " ", "  ", "\n", "\xa0", ".", ",", "42", "é"
 def both(request):
     path = tokenizer_file(request.param)
     library = Tokenizer.from_file(str(path))
-    return BpeTokenizer(path), lambda text: len(library.encode(text or "", add_special_tokens=False))
+
+    def whole_count(text):
+        return len(library.encode(text or "", add_special_tokens=False))
+
+    return BpeTokenizer(path), whole_count
 
 
 def test_counts_stay_exact_through_many_rounds_of_edits(both):

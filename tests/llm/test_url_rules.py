@@ -47,7 +47,8 @@ def test_the_index_loses_no_rule_that_fits(spark):
 
     patterns = (chance.choice(["", "||"]) + some("./^^*", 5) + some("/^", 4) for _ in range(150))
     rules = [pattern_rule(chance.choice(verdicts), pattern) for pattern in patterns]
-    rules += [site_rule(chance.choice(verdicts), some(".", 3), f"/{some('/', 3)}") for _ in range(60)]
+    for _ in range(60):
+        rules.append(site_rule(chance.choice(verdicts), some(".", 3), "/" + some("/", 3)))
     urls = [f"http://{some('..', 5).lower()}/{some('/.-?', 7)}" for _ in range(600)]
     for url, row in zip(urls, in_order(judge_urls(pages_of(spark, urls), rules), "page_id")):
         fitting = (rule for rule in rules if re.search(rule.regex.replace(r"\z", r"\Z"), url[7:]))
