@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip, log_return
@@ -19,12 +19,14 @@ from candlemill.models.features import move_size, ordinary
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY
 
-TRAITS = ["spike", "body", "upper_wick", "lower_wick", "volume"]
+TRAITS = ["spike", "level", "body", "upper_wick", "lower_wick", "volume"]
 
 # Traits are held within this many units while fitting, so bad ticks do not define normal.
 _FIT_LIMIT = 6.0
 _LEAST_SWING = 0.001
 _LEAST_VARIANCE = 0.01
+# The price level on one side of a bar is the median of this many closes, so two bad ones are safe.
+_LEVEL_BARS = 5
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,8 @@ def describe_bars(returns: DataFrame) -> DataFrame:
     swing = F.greatest(move_size(), ordinary("ln(try_divide(high, low)) / 2"))
     surroundings = {
         "next_move": following("log_return"),
+        "before": F.array(*(following("log_close", -step - 1) for step in range(_LEVEL_BARS))),
+        "after": F.array(*(following("log_close", step + 1) for step in range(_LEVEL_BARS))),
         "unit": F.greatest(F.avg("swing").over(series().rowsBetween(-15, 15)), F.lit(_LEAST_SWING)),
         "usual_log_volume": F.avg(F.ln("volume")).over(Window.partitionBy("symbol")),
     }
@@ -83,13 +87,31 @@ def describe_bars(returns: DataFrame) -> DataFrame:
     shapes = {
         # Only the part of a move that the next bar undoes: a split or real news stays.
         "spike": F.when(move * next_move < 0, F.least(F.abs(move), F.abs(next_move))).otherwise(0),
+        "level": _distance_from_levels(F.col("log_close"), F.col("before"), F.col("after")),
         "body": log_return(F.col("close"), F.col("open")),
         "upper_wick": log_return(F.col("high"), F.greatest("open", "close")),
         "lower_wick": log_return(F.least("open", "close"), F.col("low")),
     }
-    bars = returns.withColumn("swing", swing).withColumns(surroundings)
+    bars = returns.withColumns({"swing": swing, "log_close": F.ln("close")})
+    bars = bars.withColumns(surroundings)
+    bars = bars.withColumns({side: _level(F.col(side)) for side in ("before", "after")})
     return bars.select(
         *BAR_KEY,
         *((shape / F.col("unit")).alias(name) for name, shape in shapes.items()),
         (F.ln("volume") - F.col("usual_log_volume")).alias("volume"),
     )
+
+
+def _level(closes: Column) -> Column:
+    """The median of the known closes; null for fewer than two, which confirm nothing."""
+    known = F.array_sort(F.array_compact(closes))
+    return F.when(F.size(known) > 1, F.get(known, (F.size(known) / 2).cast("int")))
+
+
+def _distance_from_levels(close: Column, before: Column, after: Column) -> Column:
+    """How far a close lies outside the range between the levels before and after it.
+
+    So a split is no outlier once later bars confirm it. At a history's ends one level is enough.
+    """
+    outside = F.greatest(F.least(before, after) - close, close - F.greatest(before, after))
+    return clip(outside, 0, float("inf"))

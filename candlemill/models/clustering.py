@@ -13,8 +13,7 @@ from candlemill.runtime import materialize
 
 # A feature whose deviation is below this is constant but for floating-point noise.
 _CONSTANT = 1e-12
-_FEW_ROWS_PER_CLUSTER = 20
-_RESTARTS = 4
+_STARTS = 4
 
 
 def segment_symbols(returns: DataFrame, segments: int = 5, min_returns: int = 100) -> DataFrame:
@@ -65,8 +64,8 @@ def label_regimes(returns: DataFrame, benchmark: str = BENCHMARK, sessions: int
 def _cluster(rows: DataFrame, features: Sequence[Column], clusters: int) -> DataFrame:
     """Rows with their ``cluster``, numbered from 1 in rising order of the first feature.
 
-    Features are standardised; a null counts as the mean. With few rows per cluster the outcome
-    depends on where k-means starts, so the tightest of several starts is taken.
+    Features are standardised; a null counts as the mean. The outcome depends on where k-means
+    starts, so the tightest of several starts is taken.
     """
     rows = materialize(rows)
     moments = (F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)
@@ -78,10 +77,8 @@ def _cluster(rows: DataFrame, features: Sequence[Column], clusters: int) -> Data
         for feature, (mean, deviation) in zip(features, moments, strict=True)
     )
     points = rows.withColumn("features", feature_vector(*standardised))
-    restarts = _RESTARTS if count < _FEW_ROWS_PER_CLUSTER * clusters else 1
-    fits = (
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(restarts)
-    )
+    starts = (KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01) for seed in range(_STARTS))
+    fits = (start.fit(points) for start in starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = model.clusterCenters()
     rising = sorted(range(len(centres)), key=lambda index: centres[index][0])

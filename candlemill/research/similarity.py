@@ -45,8 +45,8 @@ class Hashing:
     def sized_for(
         cls, symbols: int, bucket_size: int, threshold: float, miss_rate: float
     ) -> "Hashing":
-        """Enough bits for buckets of ``bucket_size``, and enough bands for ``miss_rate``."""
-        bits = math.ceil(math.log2(max(symbols / bucket_size, 1)))
+        """Bits (at least one) for buckets of ``bucket_size``, and bands for ``miss_rate``."""
+        bits = math.ceil(math.log2(max(symbols / bucket_size, 2)))
         collision = (1 - _disagreement(threshold)) ** bits
         bands = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
         return cls(bits, bands)
