@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators.joining import broadcast_if_small, join_lookup
 from candlemill.runtime import materialize
 
 
@@ -33,4 +34,17 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         F.sum("slice_size").over(whole_group).alias("group_size"),
     )
     position = (F.col("serial") + F.col("offset")).alias("position")
-    return sliced.join(offsets, [*group, "slice"]).select(*rows.columns, position, "group_size")
+    placed = sliced.join(broadcast_if_small(materialize(offsets)), [*group, "slice"])
+    return placed.select(*rows.columns, position, "group_size")
+
+
+def rank_rows(rows: DataFrame, group: Sequence[str], value: str, tie_break: str) -> DataFrame:
+    """Rows with their ``group_size`` and the ``rank`` of their ``value`` in their group, from 1.
+
+    Equal values share the lowest rank, yet even they are spread over tasks, by ``tie_break``.
+    """
+    numbered, key = number_rows(rows, group, [value, tie_break]), [*group, value]
+    runs = numbered.groupBy(key).agg(F.min("position").alias("first"), F.count("*").alias("tied"))
+    ties = materialize(runs.where("tied > 1").drop("tied"))
+    rank = (F.coalesce("first", "position") + 1).alias("rank")
+    return join_lookup(numbered, ties, key, "left").select(*rows.columns, "group_size", rank)

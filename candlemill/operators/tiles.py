@@ -2,11 +2,13 @@
 
 A group is hashed into blocks of bounded size, and each pair of blocks, a tile, is one task that
 compares its two sides by matrix products. A large group thus becomes many equal tasks. Pairs exist
-only as cells of a task's matrix; the task hands on just the few that matter.
+only as cells of a task's matrix; the task hands on just the few that matter. Every row is copied to
+each tile of its block, so blocks are made several times larger than what is compared at once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from candlemill.operators.joining import join_lookup
 from candlemill.runtime import materialize
 
+_PARTS_PER_BLOCK = 4
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -38,6 +42,15 @@ class Tile:
         """The true cells of a left-by-right matrix, each pair of different symbols once."""
         return np.nonzero(np.triu(matches, 1) if self.is_diagonal else matches)
 
+    def parts(self, size: int) -> Iterator["Tile"]:
+        """Tiles with at most ``size`` rows a side, in which each of this one's pairs lies once."""
+        left = np.split(self.left, range(size, len(self.left), size))
+        right = np.split(self.right, range(size, len(self.right), size))
+        sides = combinations_with_replacement(left, 2) if self.is_diagonal else product(left, right)
+        for pair in sides:
+            both = np.union1d(*pair)
+            yield Tile(self.rows.take(both), *(np.searchsorted(both, side) for side in pair))
+
 
 Comparison = Callable[[Tile], pa.Table]
 
@@ -52,16 +65,22 @@ def compare_within(
 ) -> DataFrame:
     """The rows that ``compare`` gives for all tiles. Any two symbols of a group meet in one tile.
 
-    ``vectors`` is read twice, first to size the groups.
+    ``compare`` sees at most ``block_size`` rows a side. ``vectors`` is read twice, first to size
+    the groups.
     """
-    sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+
+    def compare_parts(tile: Tile) -> pa.Table:
+        return pa.concat_tables(map(compare, tile.parts(block_size)))
+
+    blocks = F.ceil(F.count("*") / (_PARTS_PER_BLOCK * block_size))
+    sizes = vectors.groupBy(*group).agg(blocks.alias("blocks"))
     members = (
         join_lookup(vectors, materialize(sizes.where("blocks > 1")), group, "left")
         .fillna({"blocks": 1})
         .withColumn("block", block_of(F.col("blocks")))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
     )
-    return compare_tiles(members, group, compare, schema)
+    return compare_tiles(members, group, compare_parts, schema)
 
 
 def compare_tiles(

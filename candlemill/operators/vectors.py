@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Symbols that a task expands into one matrix: about 60 MB for thirty years of days.
 BLOCK_SIZE = 1024
@@ -41,6 +42,31 @@ def moving_symbols(vectors: DataFrame, min_returns: int) -> DataFrame:
     return vectors.where((F.col("observations") >= min_returns) & (F.col("moves") > 0))
 
 
+def with_packed_days(vectors: DataFrame) -> DataFrame:
+    """Vectors that have returns, with ``days`` packed into a ``first_day`` and a bit per day."""
+    others = vectors.drop("days").schema
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            histories = batch["days"].to_numpy(zero_copy_only=False)
+            firsts = pa.array([days[0] for days in histories], pa.int32())
+            bits = [np.packbits(np.bincount(days - days[0])).tobytes() for days in histories]
+            packed = batch.drop_columns("days").append_column("first_day", firsts)
+            yield packed.append_column("day_bits", pa.array(bits, pa.binary()))
+
+    schema = StructType([*others, *StructType.fromDDL("first_day int, day_bits binary")])
+    return vectors.mapInArrow(pack, schema)
+
+
+def unpacked_days(vectors: pa.Table) -> pa.Table:
+    """Rows of ``with_packed_days`` with their ``days`` again."""
+    days = [
+        first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+        for first, bits in zip(vectors["first_day"].to_pylist(), vectors["day_bits"].to_pylist())
+    ]
+    return vectors.append_column("days", pa.array(days))
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of at most ``BLOCK_SIZE``."""
     for batch in batches:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import OVERBOUGHT, OVERSOLD, exceeds, log_return
-from candlemill.operators.numbering import number_rows
+from candlemill.operators.joining import join_lookup
+from candlemill.operators.numbering import number_rows, rank_rows
 from candlemill.operators.rolling import volatility, with_rolling_indicators
 from candlemill.operators.smoothing import with_rsi
 from candlemill.runtime import materialize
@@ -110,42 +111,23 @@ def momentum_groups(bars: DataFrame, lookback_months: int = 6) -> DataFrame:
     )
 
 
-def strength_within_sector(returns: DataFrame, rsi_bands: int = 20) -> DataFrame:
-    """Each bar's return against its sector's on that day, and its exact rank there by RSI.
-
-    The RSI scale is cut into ``rsi_bands`` that are ranked separately, each shifted by the number
-    of bars in the bands above it. More bands split a large sector further.
-    """
-    change, rsi = F.col("daily_return"), F.col("rsi")
-    # Bars without an RSI are not ranked; they are scattered over bands of their own.
-    unranked = -1 - F.pmod(F.xxhash64("symbol"), F.lit(rsi_bands))
-    bars = materialize(
-        with_rsi(returns, "sector")
-        .where(change.isNotNull())
-        .select("symbol", *_SECTOR_DAY, change, F.round("rsi_14", 6).alias("rsi"))
-        .withColumn("band", F.coalesce(F.floor(rsi * rsi_bands / 100), unranked))
-    )
-    band_key = [*_SECTOR_DAY, "band"]
-    groups = bars.groupBy(_SECTOR_DAY).agg(
-        F.count("*").alias("group_size"),
-        F.avg(change).alias("mean"),
-        F.stddev_samp(change).alias("deviation"),
-    )
-    down_to_band = F.sum("count").over(Window.partitionBy(_SECTOR_DAY).orderBy(F.desc("band")))
-    bands = bars.groupBy(band_key).count().withColumn("above", down_to_band - F.col("count"))
-    rank_in_band = F.rank().over(Window.partitionBy(band_key).orderBy(rsi.desc()))
+def strength_within_sector(returns: DataFrame) -> DataFrame:
+    """Each bar's return against its sector's on that day, and its exact rank there by RSI."""
+    change = F.col("daily_return")
+    # The highest RSI comes first, and bars without one come last.
+    order = F.coalesce(-F.round("rsi_14", 6), F.lit(math.inf)).alias("order")
+    moved = with_rsi(returns, "sector").where(change.isNotNull())
+    bars = materialize(moved.select("symbol", *_SECTOR_DAY, change, order))
+    moments = F.avg(change).alias("mean"), F.stddev_samp(change).alias("deviation")
+    groups = materialize(bars.groupBy(_SECTOR_DAY).agg(*moments))
     excess, deviation = change - F.col("mean"), F.col("deviation")
-    return (
-        bars.withColumn("rank_in_band", rank_in_band)
-        .join(bands.join(groups, _SECTOR_DAY), band_key)
-        .select(
-            *BAR_KEY,
-            "sector",
-            "group_size",
-            excess.alias("excess_return"),
-            F.when(deviation > _RETURN_NOISE, excess / deviation).alias("z_score"),
-            F.when(rsi.isNotNull(), F.col("above") + F.col("rank_in_band")).alias("rsi_rank"),
-        )
+    return join_lookup(rank_rows(bars, _SECTOR_DAY, "order", "symbol"), groups, _SECTOR_DAY).select(
+        *BAR_KEY,
+        "sector",
+        "group_size",
+        excess.alias("excess_return"),
+        F.when(deviation > _RETURN_NOISE, excess / deviation).alias("z_score"),
+        F.when(F.col("order") < math.inf, F.col("rank")).alias("rsi_rank"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.components import smallest_connected
+from candlemill.operators.joining import join_lookup
 from candlemill.operators.tiles import Tile, compare_within
 from candlemill.operators.vectors import (
     BLOCK_SIZE,
@@ -17,6 +18,8 @@ from candlemill.operators.vectors import (
     moving_symbols,
     return_matrix,
     return_vectors,
+    unpacked_days,
+    with_packed_days,
 )
 from candlemill.runtime import materialize
 
@@ -45,7 +48,8 @@ def closest_peers(
         mirrored = _best(tile, tile.right, tile.left, shared.T, correlations.T, places)
         return pa.concat_tables([best, mirrored])
 
-    vectors = materialize(moving_symbols(return_vectors(returns, latest_sector()), min_shared_days))
+    moving = moving_symbols(return_vectors(returns, latest_sector()), min_shared_days)
+    vectors = materialize(with_packed_days(moving))
     schema = "symbol string, peer string, shared_days bigint, correlation double, score double"
     ranking = Window.partitionBy("symbol").orderBy(F.desc("score"), "peer")
     return (
@@ -76,23 +80,21 @@ def peer_clusters(
         return pa.table({"node": tile.symbols(linked), "other": tile.symbols(roots[linked])})
 
     vectors = materialize(return_vectors(returns, latest_sector()))
-    candidates = moving_symbols(vectors, min_shared_days)
+    candidates = with_packed_days(moving_symbols(vectors, min_shared_days))
     schema = "node string, other string"
     links = compare_within(candidates, ["sector"], links_of_tile, schema, block_size)
     roots = smallest_connected(links).withColumnsRenamed({"node": "symbol", "root": "cluster"})
     sizes = roots.groupBy("cluster").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
-        vectors.join(roots, "symbol", "left")
-        .withColumn("cluster", F.coalesce("cluster", "symbol"))
-        .join(sizes, "cluster", "left")
-        .select("symbol", "sector", "cluster", "cluster_size")
-        .fillna({"cluster_size": 1})
+    clustered = vectors.join(roots, "symbol", "left").select(
+        "symbol", "sector", F.coalesce("cluster", "symbol").alias("cluster")
     )
+    sized = join_lookup(clustered, materialize(sizes), ["cluster"], "left")
+    return sized.select(*clustered.columns, "cluster_size").fillna({"cluster_size": 1})
 
 
 def _correlate(tile: Tile, min_shared_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and Pearson correlations of a tile's two sides; NaN where there is none."""
-    _, matrix = return_matrix(tile.rows)
+    _, matrix = return_matrix(unpacked_days(tile.rows))
     known = ~np.isnan(matrix)
     # Measured from the symbol's own median, a constant history becomes exactly zero.
     shifted = np.where(known, matrix - np.nanmedian(matrix, axis=1, keepdims=True), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.models.factors import factor_loadings
 from candlemill.models.queries import return_factors
 from candlemill.operators.components import smallest_connected
-from candlemill.operators.numbering import number_rows
+from candlemill.operators.numbering import number_rows, rank_rows
 from candlemill.research.peers import closest_peers, peer_clusters
 from candlemill.research.queries import approx_similar_pairs
 from candlemill.research.similarity import Hashing, similar_pairs
@@ -17,6 +17,20 @@ from tests.building import bars, returns_of
 from tests.comparing import Expected, assert_same_rows
 
 
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Plans as for large data: no partitions are merged, and nothing is broadcast unasked."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def similarities(expected):
     """The symbols with enough returns, in order, and the dot products of their unit vectors."""
     returns = expected.sql(
@@ -44,6 +58,11 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, tables, expected):
     assert_finds_true_pairs(approx_similar_pairs(spark, tables), expected)
 
 
+def test_similar_pairs_among_hundreds_of_symbols(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    assert_finds_true_pairs(approx_similar_pairs(spark, folder), Expected(folder))
+
+
 @pytest.mark.parametrize("block_size", [2, 1024])
 def test_similar_pairs_are_found_across_many_small_buckets(spark, awkward, block_size):
     pairs = similar_pairs(read_returns(spark, awkward), bucket_size=2, block_size=block_size)
@@ -54,6 +73,7 @@ def test_hashing_compares_a_shrinking_share_of_a_growing_universe():
     sized = [Hashing.sized_for(symbols, 384, 0.7, 0.01) for symbols in (10**4, 10**6, 10**8)]
     shares = [hashing.bands / 2**hashing.bits for hashing in sized]
     assert shares[0] > 10 * shares[1] > 100 * shares[2]
+    assert Hashing.sized_for(1, 384, 0.7, 0.01).bits == 1
 
 
 def test_peers_do_not_depend_on_the_block_size(spark, awkward):
@@ -90,6 +110,28 @@ def test_numbering_in_slices_equals_a_window(spark):
     assert number_rows(rows, ["group"], ["value"]).intersectAll(by_window).count() == 300_000
 
 
+def largest_task_share(rows):
+    tasks = rows.select(F.spark_partition_id()).toArrow()[0].to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
+
+
+def test_a_bunched_group_is_ranked_exactly_and_over_many_tasks(spark, unmerged_tasks):
+    mostly_equal = "if(id % 3 > 0, 50, id % 999) AS value"
+    rows = spark.range(30_000).selectExpr("0 AS group", "id", mostly_equal)
+    ranked = rank_rows(rows, ["group"], "value", "id")
+    by_window = F.rank().over(Window.partitionBy("group").orderBy("value")).cast("bigint")
+    assert_same_rows(ranked.drop("group_size"), rows.withColumn("rank", by_window))
+    assert largest_task_share(ranked) < 0.25
+
+
+def test_a_giant_cluster_stays_spread_over_tasks(spark, unmerged_tasks):
+    closes = [10.0 + offset % 5 for offset in range(70)]
+    rows = [row for number in range(200) for row in bars(f"S{number}", closes)]
+    clusters = peer_clusters(returns_of(spark, rows), block_size=16).where("cluster_size = 200")
+    assert clusters.count() == 200
+    assert largest_task_share(clusters) < 0.25
+
+
 def test_factors_are_the_leading_eigenvectors(spark, tables, expected):
     symbols, products = similarities(expected)
     result = return_factors(spark, tables).orderBy("factor", "symbol").toArrow()
