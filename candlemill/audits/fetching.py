@@ -17,7 +17,7 @@ def history_depth(responses: DataFrame) -> DataFrame:
 
     The source lists entries newest first. Their dates are shown as written, faults included.
     """
-    return open_bodies(distinct_responses(of_mode(responses, RunMode.BACKFILL))).select(
+    depths = open_bodies(of_mode(responses, RunMode.BACKFILL)).select(
         "response_id",
         "symbol",
         range_start(RunMode.BACKFILL, F.col("run_date")).alias("requested_start"),
@@ -26,6 +26,7 @@ def history_depth(responses: DataFrame) -> DataFrame:
         F.try_element_at("entries.datetime", F.lit(-1)).alias("earliest"),
         F.try_element_at("entries.datetime", F.lit(1)).alias("latest"),
     )
+    return distinct_responses(depths)
 
 
 def retry_outcomes(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from candlemill.functions.dates import ISO_DATE_PATTERN
 
 # JSON's number grammar, and the NaN that some writers add to it.
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?|NaN"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Spark's parser also takes +INF, -INF and +Infinity for numbers.
+_WITHOUT_ODD_INFINITY = rf"\A(?:[^\x22I+]++|{_STRING}|I(?!NF)|\+(?!I))*+\z"
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
 
 
@@ -37,7 +40,9 @@ def json_object(text: str, fields: str) -> str:
         'items array<struct<{fields}>>, seal bigint, unreadable string',
         {_STRICT})"""
     intact = f"doc.unreadable IS NULL AND size(doc.items) = 1 AND doc.seal = xxhash64({text})"
-    return let("doc", envelope, f"if({intact}, get(doc.items, 0), NULL)")
+    is_suspect = f"contains({text}, 'INF') OR contains({text}, '+I')"
+    spelled_well = f"(NOT ({is_suspect}) OR {text} RLIKE r'{_WITHOUT_ODD_INFINITY}')"
+    return let("doc", envelope, f"if({intact} AND {spelled_well}, get(doc.items, 0), NULL)")
 
 
 def quote_numbers(text: str, fields: list[str]) -> str:
@@ -46,19 +51,22 @@ def quote_numbers(text: str, fields: list[str]) -> str:
     return f"""regexp_replace({text}, r'{pattern}', '"$1":"$2"')"""
 
 
-def as_string(variant: str) -> str:
-    """The text of a quoted value; null for any other kind."""
-    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
+def mark_strings(text: str) -> str:
+    """A JSON text in which every string, keys included, begins with an underscore.
+
+    Read into a string field, any other value comes as its JSON text, so the mark tells 7 from "7".
+    """
+    return f"""regexp_replace({text}, r'{_STRING}', '"_$1"')"""
 
 
-def is_integer_or_null(variant: str) -> str:
-    """Whether a value is absent, null or an unquoted 64-bit integer. 10.0 is none."""
-    return f"nvl(schema_of_variant({variant}) IN ('VOID', 'BIGINT'), true)"
+def as_string(marked: str) -> str:
+    """The text of a marked value that was quoted; null for any other kind."""
+    return f"if(startswith({marked}, '_'), substr({marked}, 2), NULL)"
 
 
-def is_number_or_null(variant: str) -> str:
-    """Whether a value is absent, null or an unquoted number."""
-    return f"nvl(schema_of_variant({variant}) RLIKE '^(VOID|BIGINT|DOUBLE|DECIMAL)', true)"
+def is_number_or_null(marked: str) -> str:
+    """Whether a marked value is absent, null or an unquoted number."""
+    return rf"NOT nvl({marked} RLIKE r'^(?:[_{{\[]|true|false)', false)"
 
 
 def iso_date(text: str) -> str:

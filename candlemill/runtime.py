@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_noting(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """As ``materialize``, and with SQL aggregates of bounded size that are taken on the way."""
+    seen, named = Observation(), [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    stored = materialize(rows.observe(seen, *named))
+    # Spark drops an empty input from the plan, and the observation with it.
+    is_observed = stored.rdd.getNumPartitions() > 0
+    return stored, seen.get if is_observed else stored.agg(*named).first().asDict()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A scanned table over at least as many tasks as there are cores, ahead of costly parsing.
 

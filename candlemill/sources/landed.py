@@ -10,11 +10,12 @@ from candlemill.functions.dates import ISO_DATE_PATTERN, is_among
 from candlemill.functions.json_text import (
     as_string,
     evaluated_once,
-    is_integer_or_null,
     is_number_or_null,
     iso_date,
     json_object,
     let,
+    mark_strings,
+    plain_integer,
 )
 from candlemill.functions.prices import finite_prices
 from candlemill.schemas import OHLCV, PRICES, RAW_BARS
@@ -141,19 +142,20 @@ def _read_line(line: str) -> str:
     """A line under ``_LINE_SCHEMA``; null if it is not one JSON object.
 
     Spark's typed parser takes 7 for a text and "NaN" for a number, so it is trusted only with
-    usual lines. The rest are read as variants, which is slower but keeps how a value was written.
+    usual lines. The rest have their strings marked first, which keeps how a value was written.
     """
-    prices = ", ".join(f"try_cast(field.{price} AS double) AS {price}" for price in PRICES)
-    well_typed = [is_number_or_null(f"field.{price}") for price in PRICES]
-    well_typed.append(is_integer_or_null("field.volume"))
+    prices = ", ".join(f"try_cast(field._{price} AS double) AS {price}" for price in PRICES)
+    volume = plain_integer("field._volume")
+    well_typed = [is_number_or_null(f"field._{price}") for price in PRICES]
+    well_typed.append(f"(field._volume IS NULL OR {volume} IS NOT NULL)")
     checked = f"""if(field IS NULL, NULL, struct(
-        {as_string("field.symbol")} AS symbol,
-        {as_string("field.trading_date")} AS trading_date,
+        {as_string("field._symbol")} AS symbol,
+        {as_string("field._trading_date")} AS trading_date,
         {prices},
-        try_cast(field.volume AS bigint) AS volume,
-        {as_string("field.sector")} AS sector,
+        {volume} AS volume,
+        {as_string("field._sector")} AS sector,
         NOT ({" AND ".join(well_typed)}) AS mistyped))"""
-    variants = json_object(line, ", ".join(f"{name} variant" for name in RAW_BARS.names))
+    fields = json_object("marked", ", ".join(f"_{name} string" for name in RAW_BARS.names))
     return f"""if({line} RLIKE r'{_USUAL_LINE}',
         from_json({line}, '{_LINE_SCHEMA}'),
-        {let("field", variants, checked)})"""
+        {let("field", let("marked", mark_strings(line), fields), checked)})"""

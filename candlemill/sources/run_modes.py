@@ -31,9 +31,14 @@ def of_mode(responses: DataFrame, mode: RunMode) -> DataFrame:
     return responses.where(F.col("run_mode") == mode.value)
 
 
+def of_run_date(responses: DataFrame, run_date: date | None) -> DataFrame:
+    """The responses to the runs of one day, by a filter that reaches the scan; all without one."""
+    return responses.where(F.col("run_date") == run_date) if run_date else responses
+
+
 def latest_date(rows: DataFrame, column: str = "trading_date") -> Column:
-    """The latest date in a table, as a scalar subquery. Jobs use it in place of the clock."""
-    return rows.agg(F.max(column)).scalar()
+    """The latest date in a table, as a literal that can reach a scan. It replaces the clock."""
+    return F.lit(rows.agg(F.max(column).cast("string")).first()[0]).cast("date")
 
 
 def rows_in_run_range(raw: DataFrame, run_date: date | Column) -> DataFrame:
@@ -50,13 +55,13 @@ def fetch_requests(tickers: DataFrame, raw: DataFrame, run_date: date | Column)
     """What to ask the source for each listed symbol on ``run_date``; ``end_date`` is exclusive.
 
     A symbol without stored bars needs a backfill. For any other, the usual lookback is stretched
-    back to its last stored day, so that an outage leaves no gap.
+    back to its last stored day, however long ago, so that an outage leaves no gap.
     """
     stored = raw.groupBy("symbol").agg(F.max("trading_date").alias("last_date"))
     is_new = F.col("last_date").isNull()
     mode = F.when(is_new, RunMode.BACKFILL.value).otherwise(RunMode.INCREMENTAL.value)
     catch_up = F.least(range_start(RunMode.INCREMENTAL, run_date), F.date_add("last_date", 1))
-    start = F.greatest(range_start(RunMode.BACKFILL, run_date), F.when(~is_new, catch_up))
+    start = F.when(is_new, range_start(RunMode.BACKFILL, run_date)).otherwise(catch_up)
     listed = tickers.select("symbol").distinct().join(stored, "symbol", "left")
     return listed.select(
         "symbol",
@@ -69,14 +74,17 @@ def fetch_requests(tickers: DataFrame, raw: DataFrame, run_date: date | Column)
 def schedule_calls(requests: DataFrame, calls_per_day: int = CALLS_PER_DAY) -> DataFrame:
     """The day on which each request can be made under the source's quota, and its place then.
 
-    Symbols that already have bars go first, those furthest behind foremost; backfills follow.
+    Symbols that already have bars go first, those furthest behind foremost; backfills follow. A
+    request that has to wait reaches up to the day on which it is made.
     """
+    delay = f"int(position div {calls_per_day})"
     urgent_first = ["is_backfill", "start_date", "symbol"]
     flagged = requests.withColumn("is_backfill", F.col("run_mode") == RunMode.BACKFILL.value)
     return number_rows(flagged, [], urgent_first).selectExpr(
         "symbol",
         "run_mode",
         "start_date",
-        f"date_add(end_date, int(position div {calls_per_day}) - 1) AS call_date",
+        f"date_add(end_date, {delay}) AS end_date",
+        f"date_add(end_date, {delay} - 1) AS call_date",
         f"int(position % {calls_per_day}) + 1 AS call_no",
     )

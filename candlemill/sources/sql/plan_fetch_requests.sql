@@ -1,7 +1,7 @@
 -- The next run's request for each listed symbol.
 -- uses: listed
 SELECT symbol, CASE WHEN last_date IS NULL THEN 'backfill' ELSE 'incremental' END AS run_mode,
-       CASE WHEN last_date IS NULL OR last_date < run_date - 1825 THEN run_date - 1825
+       CASE WHEN last_date IS NULL THEN run_date - 1825
             WHEN last_date < run_date - 5 THEN last_date + 1
             ELSE run_date - 5 END AS start_date,
        run_date + 1 AS end_date

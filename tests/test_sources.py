@@ -2,10 +2,11 @@
 
 import math
 
+from candlemill.audits.fetching import history_depth
 from candlemill.sources.landed import judge_lines
 from candlemill.sources.responses import (
     ParseReport,
-    count_outcomes,
+    parse_and_count,
     parse_responses,
     response_bars,
     triage_entries,
@@ -31,9 +32,9 @@ def test_an_incomplete_entry_is_skipped_and_a_bad_one_voids_its_response(spark):
         response(3, "C", [good], http_status=None),
         response(4, "D", []),
     ]
-    parsed = parse_responses(frame(spark, "api_responses", answers * 2))
+    parsed, report = parse_and_count(frame(spark, "api_responses", answers * 2))
     assert [(row.symbol, row.entry_no) for row in response_bars(parsed).collect()] == [("A", 2)]
-    assert count_outcomes(parsed) == ParseReport(4, failed_responses=2, skipped_entries=1, bars=1)
+    assert report == ParseReport(4, failed_responses=2, skipped_entries=1, bars=1)
 
 
 def test_triage_gives_the_first_fault_and_keeps_the_text_of_refused_entries(spark):
@@ -77,8 +78,34 @@ def test_a_line_is_judged_alike_in_the_usual_and_in_any_other_spelling(spark):
 def test_a_bare_nan_makes_an_entry_incomplete_whatever_else_the_list_holds(spark):
     entries = [entry(day(0), math.nan), entry(day(1), 0.25)]
     answers = [response(1, "A", entries), response(2, "A", [*entries, "stray"])]
-    parsed = parse_responses(frame(spark, "api_responses", answers))
-    assert count_outcomes(parsed) == ParseReport(2, failed_responses=0, skipped_entries=3, bars=2)
+    _, report = parse_and_count(frame(spark, "api_responses", answers))
+    assert report == ParseReport(2, failed_responses=0, skipped_entries=3, bars=2)
+
+
+def test_only_nan_and_infinity_extend_the_numbers_and_inner_keys_may_repeat(spark):
+    reasons = {
+        "+INF": "malformed",
+        "-INF": "malformed",
+        "+Infinity": "malformed",
+        "-Infinity": None,
+        "1e+2": None,
+        '"+INF"': "bad_number",
+        '{"a":1,"a":2}': "bad_number",
+        '1, "x": {"a":"INF","a":2}': None,
+    }
+    lines = [line(bar("INFY", day(0), open="?")).replace('"?"', value) for value in reasons]
+    files = frame(spark, "landed_files", [landed("ticker=INFY/full_history.json", *lines)])
+    judged = judge_lines(files).orderBy("line_no").collect()
+    assert [row.reason for row in judged] == list(reasons.values())
+
+
+def test_a_stray_entry_and_a_repeated_unknown_key_cost_no_bars(spark):
+    entries = [entry(day(0), note="?"), 5, line(entry(day(1)))]
+    answer = response(1, "A", entries, run_mode="backfill")
+    answer["body"] = answer["body"].replace('"?"', '1, "note": 2')
+    responses = frame(spark, "api_responses", [answer, answer])
+    assert response_bars(parse_responses(responses)).select("trading_date").collect() == [(day(0),)]
+    assert history_depth(responses).select("status", "entries").collect() == [("ok", 3)]
 
 
 def test_ticker_files_keep_symbols_that_yaml_would_turn_into_other_types(spark, tmp_path):
@@ -88,12 +115,14 @@ def test_ticker_files_keep_symbols_that_yaml_would_turn_into_other_types(spark,
 
 
 def test_requests_reach_back_as_far_as_each_symbol_needs(spark):
-    tickers = frame(spark, "tickers", [{"symbol": name, "sector": "food"} for name in "ABCC"])
-    raw = frame(spark, "ohlcv_raw", [bar("A", day(-1)), bar("B", day(-20)), bar("Z", day(-1))])
+    tickers = frame(spark, "tickers", [{"symbol": name, "sector": "food"} for name in "ABCCD"])
+    behind = {"A": 1, "B": 20, "D": 2500, "Z": 1}
+    raw = frame(spark, "ohlcv_raw", [bar(name, day(-days)) for name, days in behind.items()])
     assert sorted(fetch_requests(tickers, raw, day(0)).collect()) == [
         ("A", "incremental", day(-5), day(1)),
         ("B", "incremental", day(-19), day(1)),
         ("C", "backfill", day(-1825), day(1)),
+        ("D", "incremental", day(-2499), day(1)),
     ]
 
 
@@ -101,8 +130,8 @@ def test_calls_beyond_the_quota_wait_for_the_next_day_and_backfills_come_last(sp
     tickers = frame(spark, "tickers", [{"symbol": name, "sector": "food"} for name in "ABC"])
     raw = frame(spark, "ohlcv_raw", [bar("B", day(-1)), bar("C", day(-20))])
     calls = schedule_calls(fetch_requests(tickers, raw, day(0)), calls_per_day=2)
-    assert sorted(calls.select("call_date", "call_no", "symbol").collect()) == [
-        (day(0), 1, "C"),
-        (day(0), 2, "B"),
-        (day(1), 1, "A"),
+    assert sorted(calls.select("call_date", "call_no", "symbol", "end_date").collect()) == [
+        (day(0), 1, "C", day(1)),
+        (day(0), 2, "B", day(1)),
+        (day(1), 1, "A", day(2)),
     ]
