@@ -58,3 +58,24 @@ def summarize_histories(paths_before: DataFrame, written: DataFrame, lines: Data
     )
     files = existed.join(rewritten, "path", "full").select("path", action.alias("action"))
     return files.join(contents, "path", "left").fillna({"line_count": 0})
+
+
+def summarize_retention(
+    files: DataFrame, given: DataFrame, written: DataFrame, lines_left: DataFrame
+) -> DataFrame:
+    """Each of the ``files`` that retention judged: where it came from, and its lines afterwards.
+
+    ``given`` and ``written`` have the distinct paths from before landing and of what was landed.
+    """
+    origin = (
+        F.when(F.col("written").isNull(), "given")
+        .when(F.col("given"), "replaced")
+        .otherwise("created")
+    )
+    return (
+        files.join(given.selectExpr("path", "true AS given"), "path", "left")
+        .join(written.selectExpr("path", "true AS written"), "path", "left")
+        .join(lines_left.groupBy("path").count(), "path", "left")
+        .withColumns({"origin": origin, "lines_left": F.zeroifnull("count")})
+        .select("path", "written_at", "origin", "expired", "lines_left")
+    )

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +14,21 @@ from candlemill.operators.mart import Layers
 from candlemill.operators.quality import MART_TESTS, STAGING_TESTS
 from candlemill.operators.staging import stage
 from candlemill.plans.daily_run import Stage, run_daily
+from candlemill.plans.dated_runs import run_for_date
 from candlemill.plans.ingestion import delivered_bars
 from candlemill.plans.loading import load_every_day
-from candlemill.plans.maintenance import compact, reseed_symbols
-from candlemill.plans.publishing import refresh_ema_rsi
+from candlemill.plans.maintenance import RETENTION_DAYS, compact, expire_landing, reseed_symbols
+from candlemill.plans.publishing import publish_from_stored_indicators, refresh_ema_rsi
 from candlemill.plans.refreshing import catch_up_facts
 from candlemill.runtime import build_session
 from candlemill.schemas import RAW_BARS, RESPONSES, TICKERS
 from candlemill.sources.landed import list_folder
-from candlemill.sources.run_modes import RunMode
+from candlemill.sources.run_modes import RunMode, of_run_date
 from candlemill.sources.tables import stream_table
 from candlemill.sources.tickers import read_ticker_file
-from candlemill.storage.layout import Grain
-from candlemill.storage.warehouse import Warehouse, stored_grain
+from candlemill.storage.layout import Grain, session_grain
+from candlemill.storage.versions import superseded_folders
+from candlemill.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -44,6 +47,12 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_daily(warehouse, *fetched, arguments.mode, arguments.run_id, arguments.stop_after)
 
 
+def _logged_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Do the incremental job for one run date, once, and record what it did for every symbol."""
+    warehouse, fetched = _warehouse(spark, arguments), _responses_and_tickers(spark, arguments)
+    run_for_date(warehouse, *fetched, arguments.run_date)
+
+
 def _refresh_facts(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Update the facts from the rows loaded since the last time, in place of a rebuild."""
     catch_up_facts(_warehouse(spark, arguments))
@@ -57,8 +66,7 @@ def _reseed(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _import_raw(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append an existing Parquet table of raw bars to the warehouse."""
-    warehouse = _warehouse(spark, arguments, Grain.for_size(Folder(spark, arguments.bars).size()))
-    warehouse.raw.append(spark.read.schema(RAW_BARS).parquet(arguments.bars))
+    _warehouse(spark, arguments).raw.append(spark.read.schema(RAW_BARS).parquet(arguments.bars))
 
 
 def _load_all(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -72,11 +80,31 @@ def _refresh_ema_rsi(spark: SparkSession, arguments: argparse.Namespace) -> None
     refresh_ema_rsi(warehouse.ema_rsi, Layers.over(warehouse.raw.read()))
 
 
+def _publish_facts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Test and publish the facts on their own, with EMA and RSI as they are stored."""
+    warehouse = _warehouse(spark, arguments)
+    layers = Layers.stored(warehouse.raw.read())
+    publish_from_stored_indicators(warehouse.facts, layers, warehouse.ema_rsi.read())
+
+
+def _expire_landed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Drop the old files that the jobs landed, and print the folders that are no longer needed."""
+    now = arguments.now if arguments.now.tzinfo else arguments.now.replace(tzinfo=UTC)
+    expire_landing(_warehouse(spark, arguments).landing, now, arguments.days)
+    _superseded(spark, arguments)
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the folders of all tables of a warehouse or stream that no new reader needs."""
+    for path in superseded_folders(Folder(spark, arguments.warehouse)):
+        print(path)
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite the raw table without exact copies and print the folders that it no longer needs."""
+    """Rewrite the raw table without exact copies, at any new grain; print superseded folders."""
     raw = _warehouse(spark, arguments).raw
     compact(raw.read(), raw)
-    print(*raw.superseded_folders(), sep="\n")
+    _superseded(spark, arguments)
 
 
 def _test(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,18 +125,15 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    kind = STREAMS[arguments.name]
-    job = kind.over(spark, arguments.tables, arguments.root, Grain(arguments.grain or Grain.DAY))
+    kind, grain = STREAMS[arguments.name], arguments.grain or session_grain(spark)
+    job = kind.over(spark, arguments.tables, arguments.root, grain)
     stream = stream_table(spark, arguments.tables, kind.source)
     job.start(stream, arguments.every).awaitTermination()
 
 
-def _warehouse(
-    spark: SparkSession, arguments: argparse.Namespace, grain_if_new: Grain = Grain.DAY
-) -> Warehouse:
-    grain = arguments.grain or stored_grain(spark, arguments.warehouse) or grain_if_new
+def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     landed_files = list_folder(spark, arguments.landed) if arguments.landed else None
-    return Warehouse(spark, arguments.warehouse, Grain(grain), landed_files)
+    return Warehouse(spark, arguments.warehouse, arguments.grain, landed_files)
 
 
 def _responses_and_tickers(
@@ -118,7 +143,8 @@ def _responses_and_tickers(
         tickers = read_ticker_file(spark, arguments.tickers)
     else:
         tickers = spark.read.schema(TICKERS).parquet(arguments.tickers)
-    return spark.read.schema(RESPONSES).parquet(arguments.responses), tickers
+    responses = spark.read.schema(RESPONSES).parquet(arguments.responses)
+    return of_run_date(responses, arguments.run_date), tickers
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,25 +158,36 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     sized = argparse.ArgumentParser(add_help=False)
-    sized.add_argument("--grain", choices=list(map(str, Grain)), help="dates per partition")
+    sized.add_argument("--grain", type=Grain, choices=list(Grain), help="dates per partition")
     stored = argparse.ArgumentParser(add_help=False, parents=[sized])
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     stored.add_argument("--landed", help="a landing folder that another writer fills; only read")
     fetched = argparse.ArgumentParser(add_help=False, parents=[stored])
     fetched.add_argument("--responses", required=True, help="Parquet table of source responses")
     fetched.add_argument("--tickers", required=True, help="ticker list, as YAML or Parquet")
+    dated = argparse.ArgumentParser(add_help=False, parents=[fetched])
+    dated.add_argument("--run-date", type=date.fromisoformat, help="only this day's responses")
 
-    daily = add("daily", _daily, parents=[fetched])
+    daily = add("daily", _daily, parents=[dated])
     daily.add_argument("--mode", choices=list(map(str, RunMode)), default=RunMode.INCREMENTAL)
     daily.add_argument("--run-id", default="", help="lets a restart skip finished work")
     daily.add_argument("--stop-after", choices=list(map(str, Stage)), default=Stage.PUBLISH)
 
+    logged = add("logged-run", _logged_run, parents=[fetched])
+    logged.add_argument("run_date", type=date.fromisoformat, help="the day, as yyyy-mm-dd")
+
+    expire = add("expire-landed", _expire_landed, parents=[stored])
+    expire.add_argument("--now", required=True, type=datetime.fromisoformat, help="UTC by default")
+    expire.add_argument("--days", type=int, default=RETENTION_DAYS, help="age at which files go")
+
     add("refresh-facts", _refresh_facts, parents=[stored])
-    add("reseed", _reseed, parents=[fetched])
+    add("reseed", _reseed, parents=[dated])
     add("import-raw", _import_raw, parents=[stored]).add_argument("bars", help="Parquet table")
     add("load-all", _load_all, parents=[stored])
     add("refresh-ema-rsi", _refresh_ema_rsi, parents=[stored])
+    add("publish-facts", _publish_facts, parents=[stored])
     add("compact", _compact, parents=[stored])
+    add("superseded", _superseded, parents=[stored])
     add("test", _test, parents=[stored])
 
     stream = add("stream", _stream, parents=[sized])

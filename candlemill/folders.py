@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can write to."""
 
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store. Nothing here removes a file."""
+    """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -20,17 +21,23 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file."""
-        self._files.create(self._child(name), False).close()
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._child(name))
 
-    def make_subfolder(self, name: str) -> None:
-        """Create a subfolder unless it exists."""
-        self._files.mkdirs(self._child(name))
+    def create(self, name: str, text: str = "") -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as file:
+            file.write(text.encode())
 
-    def size(self) -> int:
-        """The bytes stored at or below this path."""
-        return self._files.getContentSummary(self._root).getLength()
+    def text_of(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder with all that is in it."""
+        self._files.delete(self._child(name), True)
 
     def uri(self) -> str:
         """The absolute, scheme-qualified form of the path, as Spark reports it for files."""

@@ -64,7 +64,7 @@ def data_tests(spark: SparkSession, folder: str) -> DataFrame:
     so its failures are only reported; any other failure raises ``DataTestError``.
     """
     raw = read_table(spark, folder, "ohlcv_raw")
-    layers = Layers.over(raw)
+    layers = Layers.stored(raw)
     tested = [(RAW_TESTS, raw), (STAGING_TESTS, layers.staged), (MART_TESTS, layers.facts())]
     for suite, rows in tested:
         suite.create_views(rows)

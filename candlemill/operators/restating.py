@@ -29,8 +29,8 @@ def with_running_indicators(bars: DataFrame) -> DataFrame:
 
 
 def lead_in_dates(changes: DataFrame) -> DataFrame:
-    """The first ``trading_date`` on which an anchor for each change may lie."""
-    return changes.selectExpr(f"date_sub(trading_date, {LEAD_IN_DAYS}) AS trading_date")
+    """Each change's symbol, and the first ``trading_date`` on which its anchor may lie."""
+    return changes.selectExpr("symbol", f"date_sub(trading_date, {LEAD_IN_DAYS}) AS trading_date")
 
 
 def restate(

@@ -3,9 +3,9 @@
 from pyspark.sql import SparkSession
 
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import read_table, table_bytes
+from candlemill.sources.tables import read_table
 from candlemill.storage.landing import LandingZone
-from candlemill.storage.layout import Grain
+from candlemill.storage.layout import session_grain
 from candlemill.storage.warehouse import Warehouse
 
 
@@ -22,17 +22,19 @@ def new_warehouse(
     warehouse = Warehouse(
         spark,
         fresh_folder(spark, "warehouse"),
-        Grain.for_size(table_bytes(spark, folder, "ohlcv_raw")),
+        session_grain(spark),
         landed_files=read_table(spark, folder, "landed_files") if with_landed_files else None,
         raw_bars=read_table(spark, folder, "ohlcv_raw"),
     )
     if laid_out:
-        warehouse.raw.replace(warehouse.raw.read())
+        warehouse.raw.replace(warehouse.raw.inherited)
     return warehouse
 
 
-def new_landing_zone(spark: SparkSession, folder: str) -> LandingZone:
-    """A landing zone on its own that starts as ``landed_files``."""
-    grain = Grain.for_size(table_bytes(spark, folder, "landed_files"))
-    landed_files = read_table(spark, folder, "landed_files")
-    return LandingZone(spark, fresh_folder(spark, "landing"), grain, landed_files)
+def new_landing_zone(spark: SparkSession, folder: str, copied: bool = False) -> LandingZone:
+    """A landing zone on its own that starts as ``landed_files``, ``copied`` or read in place."""
+    files, root = read_table(spark, folder, "landed_files"), fresh_folder(spark, "landing")
+    landing = LandingZone(spark, root, session_grain(spark), None if copied else files)
+    if copied:
+        landing.whole_files.replace(files)
+    return landing

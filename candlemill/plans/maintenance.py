@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from candlemill.operators.overlap import on_dates_of, stored_days
 from candlemill.runtime import count_rows, materialize
 from candlemill.schemas import BAR_KEY, LANDED_FILES, OHLCV, RAW_BARS, required
 from candlemill.sources.landed import landed_bars
+from candlemill.storage.landing import LandingZone
 from candlemill.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -94,6 +95,17 @@ def reseed_symbols(raw: Table, histories: DataFrame) -> Reseed:
     return reseed
 
 
+def expire_landing(landing: LandingZone, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """Drop the files of a landing zone that are at least ``days`` times 24 hours old at ``now``.
+
+    Returns every file that was there before, with whether it has ``expired``.
+    """
+    until = F.timestamp_micros(F.unix_micros(F.lit(now)) - micros(timedelta(days=days)))
+    files = materialize(landing.listing().withColumn("expired", F.col("written_at") <= until))
+    landing.expire(until)
+    return files
+
+
 def apply_retention(
     files: DataFrame, raw: DataFrame, listing: Table, now: Column, days: int = RETENTION_DAYS
 ) -> DataFrame:

@@ -3,15 +3,19 @@
 The source tables are only read. Each call works on a new warehouse in the shared folder.
 """
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.audits.landing import summarize_histories
+from candlemill.audits.landing import summarize_histories, summarize_retention
 from candlemill.audits.stored import summarize_run
+from candlemill.functions.dates import distinct_dates
 from candlemill.operators.joining import broadcast_if_small, join_lookup
 from candlemill.operators.mart import Layers
 from candlemill.plans.bootstrap import new_landing_zone, new_warehouse
 from candlemill.plans.daily_run import Stage, run_daily
+from candlemill.plans.dated_runs import run_for_date
 from candlemill.plans.ingestion import delivered_bars, ingest
 from candlemill.plans.loading import load_days, load_every_day, load_histories
 from candlemill.plans.maintenance import (
@@ -19,6 +23,7 @@ from candlemill.plans.maintenance import (
     FILE_LISTING,
     apply_retention,
     compact,
+    expire_landing,
     merge_corrections,
     reseed_symbols,
 )
@@ -32,13 +37,16 @@ from candlemill.sources.fetched import (
     first_fetch_records,
     latest_records,
 )
-from candlemill.sources.landed import accepted_lines
-from candlemill.sources.run_modes import RunMode
-from candlemill.sources.tables import read_bars, read_table, table_bytes
+from candlemill.sources.landed import accepted_lines, history_files
+from candlemill.sources.run_modes import RunMode, of_mode
+from candlemill.sources.tables import read_bars, read_table
 from candlemill.sources.tickers import tag_records, with_sector
-from candlemill.storage.layout import Grain, bar_layout
+from candlemill.storage.layout import bar_layout, session_grain
 from candlemill.storage.table import Table
 
+# The instant at which the retention drill is held: a year after the first recorded fetches.
+RETENTION_DRILL_AT = datetime(2026, 6, 4, tzinfo=UTC)
+
 
 def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job on the incremental responses and return the published fact table."""
@@ -65,6 +73,16 @@ def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_run(raw_before, warehouse.raw.read(), warehouse.facts.read())
 
 
+def daily_runs_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job for each recorded run date in turn and return what every run did."""
+    warehouse = new_warehouse(spark, folder, with_landed_files=True)
+    responses = read_table(spark, folder, "api_responses")
+    tickers = read_table(spark, folder, "tickers")
+    for run_date in sorted(distinct_dates(of_mode(responses, RunMode.INCREMENTAL), "run_date")):
+        run_for_date(warehouse, responses, tickers, date.fromisoformat(run_date))
+    return warehouse.run_log.read()
+
+
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Land the daily responses as day files, load the unseen days and return the appended rows."""
     return _ingest(spark, folder, RunMode.INCREMENTAL)
@@ -85,7 +103,7 @@ def land_day_files(spark: SparkSession, folder: str) -> DataFrame:
 def land_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the history files of the backfilled symbols and describe every history file."""
     landing = new_landing_zone(spark, folder)
-    paths_before = landing.history_paths()
+    paths_before = history_files(landing.listing()).select("path")
     written = landing.land_histories(_fetched_histories(spark, folder))
     return summarize_histories(paths_before, written, accepted_lines(landing.history_lines()))
 
@@ -131,7 +149,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw table without the exact copies left by repeated loads, counting them."""
-    layout = bar_layout(Grain.for_size(table_bytes(spark, folder, "ohlcv_raw")))
+    layout = bar_layout(session_grain(spark))
     target = Table(spark, fresh_folder(spark, "compacted-bars"), COMPACTED_BARS, layout)
     return compact(read_table(spark, folder, "ohlcv_raw"), target)
 
@@ -163,6 +181,18 @@ def expire_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return apply_retention(files, read_table(spark, folder, "ohlcv_raw"), listing, now)
 
 
+def landing_retention_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all fetched files, delete those that are a year old, and say what became of each."""
+    landing = new_landing_zone(spark, folder, copied=True)
+    responses = read_table(spark, folder, "api_responses")
+    days = delivered_bars(responses, read_table(spark, folder, "tickers"), RunMode.INCREMENTAL)
+    histories = landing.land_histories(_fetched_histories(spark, folder)).select("path")
+    written = materialize(landing.land_days(days).select("path").union(histories).distinct())
+    files = expire_landing(landing, RETENTION_DRILL_AT)
+    left = accepted_lines(landing.all_day_lines().unionByName(landing.history_lines()))
+    return summarize_retention(files, read_table(spark, folder, "landed_files"), written, left)
+
+
 def _daily_run(spark: SparkSession, folder: str, mode: RunMode) -> DataFrame:
     warehouse = new_warehouse(spark, folder, with_landed_files=mode is RunMode.INCREMENTAL)
     responses = read_table(spark, folder, "api_responses")

@@ -1,7 +1,8 @@
 """Keeping the fact table current without rebuilding it.
 
 A late day shifts every later indicator of its symbol, so those rows are restated along with the
-new ones. Older partitions are not rewritten, and are read only for symbols that cannot be resumed.
+new ones. The table is partitioned by date and hashed symbol, so the past of other buckets is not
+rewritten, and is read only for symbols that cannot be resumed.
 """
 
 from pyspark.sql import DataFrame

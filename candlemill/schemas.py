@@ -88,6 +88,17 @@ FETCHED_BARS = StructType(
     ]
 )
 
+CORPORATE_ACTIONS = StructType(
+    [
+        required("action_id", LongType(), "Identifies the notice; equal ids are copies"),
+        required("recorded_at", TimestampType(), "When it came; a later one replaces it whole"),
+        SYMBOL,
+        required("effective_date", DateType(), "First day after the split or without the dividend"),
+        optional("split_factor", DoubleType(), "New shares per old share"),
+        optional("dividend", DoubleType(), "Cash per share as traded on that date"),
+    ]
+)
+
 REFUSED_LINES = StructType(
     [
         LANDED_FILES["path"],
@@ -111,3 +122,15 @@ RUNNING_FIELDS = [
 ]
 
 RUNNING_FACTS = StructType([*FACTS, *RUNNING_FIELDS])
+
+RUN_LOG = StructType(
+    [
+        RESPONSES["run_date"],
+        SYMBOL,
+        required("landed_days", LongType(), "Day files that the run created"),
+        required("appended_rows", LongType(), "Raw rows that the run appended"),
+        required("fact_rows", LongType(), "Rows in the fact table after the run"),
+        optional("last_date", DateType(), "Day of the newest of those, whose values follow"),
+        *(FACTS[name] for name in ("close", "sma_20", "ema_20", "rsi_14")),
+    ]
+)

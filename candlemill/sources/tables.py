@@ -1,11 +1,17 @@
-"""The five source tables, kept in one folder as ``<name>.parquet``, a file or a folder of files."""
+"""The source tables, kept in one folder as ``<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.folders import Folder
 from candlemill.operators.returns import with_returns
 from candlemill.operators.staging import stage, stage_prices
-from candlemill.schemas import FETCHED_BARS, LANDED_FILES, RAW_BARS, RESPONSES, TICKERS
+from candlemill.schemas import (
+    CORPORATE_ACTIONS,
+    FETCHED_BARS,
+    LANDED_FILES,
+    RAW_BARS,
+    RESPONSES,
+    TICKERS,
+)
 
 SOURCE_SCHEMAS = {
     "tickers": TICKERS,
@@ -13,6 +19,7 @@ SOURCE_SCHEMAS = {
     "api_responses": RESPONSES,
     "landed_files": LANDED_FILES,
     "fetched_bars": FETCHED_BARS,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 
@@ -50,8 +57,3 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
     # The file source takes a plain path for a folder; a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
-
-
-def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
-    """The stored size of a source table."""
-    return Folder(spark, f"{folder}/{name}.parquet").size()

@@ -2,15 +2,19 @@
 
 A day file holds one symbol's lines for one day and is never rewritten. A history file holds a
 symbol's whole backfill and is replaced by the next one. Both are addressed by path. Since one
-physical file per symbol and day would cost more to list than to read, the day files written here
-are packed by date and sorted by symbol.
+physical file per path would cost more to list than to read, the day files written here are packed
+by date and the history files by hashed symbol, and every line says when its file was written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from candlemill.functions.dates import distinct_dates
-from candlemill.runtime import no_rows, spread
-from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS
+from candlemill.runtime import materialize, spread
+from candlemill.schemas import BAR_KEY, LANDED_FILES, RAW_BARS, required
 from candlemill.sources.landed import (
     day_files,
     day_files_on,
@@ -19,66 +23,124 @@ from candlemill.sources.landed import (
     history_path,
     judge_lines,
 )
-from candlemill.storage.layout import BY_TICKER, Grain, by_date
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain, by_date, by_symbol
 from candlemill.storage.table import Table
 
+LANDED_BARS = StructType(
+    [*RAW_BARS, required("written_micros", LongType(), "When the file was written, since 1970")]
+)
+
 
 class LandingZone:
     """The files landed under ``root``, together with those that another writer landed.
 
     ``inherited`` lists the latter, one row per file with its path and content. They are only read.
-    Lines are returned as ``judge_lines`` gives them: typed, or with a ``reason`` for refusal.
+    Lines are returned as ``judge_lines`` gives them: typed, or with a ``reason`` for refusal. A
+    file counts as written at its bars' ``fetched_at`` if they have one. Where a method takes
+    ``dates``, they are those of its rows, if the caller knows them already.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, grain: Grain, inherited: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: Grain = DEFAULT_GRAIN,
+        inherited: DataFrame | None = None,
     ):
-        self.days = Table(spark, f"{root}/days", RAW_BARS, by_date(grain), "json")
-        self.histories = Table(spark, f"{root}/histories", RAW_BARS, BY_TICKER, "json")
-        self.inherited = no_rows(spark, LANDED_FILES) if inherited is None else inherited
+        self.days = Table(spark, f"{root}/days", LANDED_BARS, by_date(grain), "json")
+        self.histories = Table(spark, f"{root}/histories", LANDED_BARS, by_symbol(BAR_KEY), "json")
+        self.whole_files = Table(spark, f"{root}/whole_files", LANDED_FILES, inherited=inherited)
 
-    def land_days(self, bars: DataFrame) -> DataFrame:
+    def land_days(
+        self, bars: DataFrame, dates: Collection[str] | None = None, label: str = ""
+    ) -> DataFrame:
         """Write the bars of days that have no file yet; return the new lines with their paths."""
-        inherited, own = self._days_around(bars)
-        taken = inherited.select("path").union(own.select("path").distinct())
-        new = bars.select(day_path(), "*").join(taken, "path", "left_anti")
-        return self.days.append(new).select(day_path(), "*")
+        whole, packed = self._days_around(bars, dates)
+        taken = whole.select("path").union(packed.select("path").distinct())
+        new = _stamped(bars).select(day_path(), "*").join(taken, "path", "left_anti")
+        return self.days.append(new, label).select(day_path(), *RAW_BARS.names)
 
     def land_histories(self, bars: DataFrame) -> DataFrame:
-        """Create or replace the history file of each symbol in ``bars``; return their lines."""
-        return _as_judged(self.histories.replace_partitions(bars).select(history_path(), "*"))
+        """Create or replace the history file of each symbol in ``bars``; return their lines.
 
-    def day_lines(self, days: DataFrame) -> DataFrame:
+        A symbol's newest history is the one that counts, so no other symbol's is rewritten.
+        """
+        return _as_judged(self.histories.append(_stamped(bars)).select(history_path(), "*"))
+
+    def day_lines(self, days: DataFrame, dates: Collection[str] | None = None) -> DataFrame:
         """The lines of the day files of the given symbols and trading dates."""
         paths = days.select(BAR_KEY).distinct().select(day_path())
-        return _lines(*(each.join(paths, "path", "left_semi") for each in self._days_around(days)))
+        nearby = self._days_around(days, dates)
+        return _lines(*(each.join(paths, "path", "left_semi") for each in nearby))
 
     def all_day_lines(self) -> DataFrame:
         """The lines of every day file."""
-        return _lines(day_files(spread(self.inherited)), self.days.read().select(day_path(), "*"))
+        return _lines(day_files(spread(self.whole_files.read())), self._packed_days())
 
     def history_lines(self) -> DataFrame:
         """The lines of every history file."""
-        own = self.histories.read().select(history_path(), "*")
-        inherited = history_files(spread(self.inherited))
-        return _lines(inherited.join(own.select("path").distinct(), "path", "left_anti"), own)
-
-    def history_paths(self) -> DataFrame:
-        """The path of every history file, empty and broken ones included."""
-        own = self.histories.read().select(history_path())
-        return history_files(self.inherited).select("path").union(own).distinct()
-
-    def _days_around(self, days: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The inherited day files and the own lines of any symbol on the dates of ``days``."""
-        dates = distinct_dates(days)
-        own = self.days.read_dates(dates).select(day_path(), "*")
-        return day_files_on(self.inherited, dates), own
-
-
-def _lines(inherited_files: DataFrame, own_lines: DataFrame) -> DataFrame:
-    return judge_lines(inherited_files).unionByName(_as_judged(own_lines), allowMissingColumns=True)
-
-
-def _as_judged(own_lines: DataFrame) -> DataFrame:
+        return _lines(history_files(spread(self._current_whole_files())), self._packed_histories())
+
+    def listing(self) -> DataFrame:
+        """The ``path`` and ``written_at`` of every file, empty, broken and stray ones included."""
+        packed = self._packed_days().union(self._packed_histories())
+        written = packed.select("path", F.timestamp_micros("written_micros")).distinct()
+        return self._current_whole_files().select("path", "written_at").union(written)
+
+    def expire(self, until: Column) -> None:
+        """Drop every file that was written at or before an instant, and all overwritten histories.
+
+        Folders that this object wrote are deleted; older ones become ``superseded_folders``. The
+        files of another writer are left to that writer.
+        """
+        # Whole files go first, so that an overwritten history can never come back.
+        if self.whole_files.inherited is None:
+            kept = self._current_whole_files().where(F.col("written_at") > until)
+            if kept.count() < self.whole_files.read().count():
+                self.whole_files.replace(kept)
+
+        is_young = F.col("written_micros") > F.unix_micros(until)
+        kept = self._packed_histories().where(is_young)
+        if kept.count() < self.histories.read().count():
+            self.histories.replace(kept)
+        old_days = materialize(self.days.read().where(~is_young).select("trading_date").distinct())
+        if not old_days.isEmpty():
+            self.days.rewrite(old_days, lambda stored: stored.where(is_young))
+        for table in (self.whole_files, self.histories, self.days):
+            table.versions.remove_own(table.versions.superseded())
+
+    def _packed_days(self) -> DataFrame:
+        return self.days.read().select(day_path(), "*")
+
+    def _packed_histories(self) -> DataFrame:
+        lines, _ = self.histories.scan()
+        numbered = lines.withColumn("number", F.expr("bigint(substring_index(version, '.', 1))"))
+        newest = numbered.groupBy("symbol").agg(F.max("number").alias("number"))
+        current = numbered.join(newest, newest.columns, "left_semi")
+        return current.select(history_path(), *LANDED_BARS.names)
+
+    def _current_whole_files(self) -> DataFrame:
+        overwritten = self.histories.read().select(history_path()).distinct()
+        return self.whole_files.read().join(overwritten, "path", "left_anti")
+
+    def _days_around(
+        self, days: DataFrame, dates: Collection[str] | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The whole day files and the packed lines of any symbol on the dates of ``days``."""
+        dates = distinct_dates(days) if dates is None else dates
+        packed = self.days.read_dates(dates).select(day_path(), "*")
+        return day_files_on(self.whole_files.read(), dates), packed
+
+
+def _stamped(bars: DataFrame) -> DataFrame:
+    moment = F.col("fetched_at") if "fetched_at" in bars.columns else F.current_timestamp()
+    return bars.withColumn("written_micros", F.unix_micros(moment))
+
+
+def _lines(whole_files: DataFrame, packed_lines: DataFrame) -> DataFrame:
+    return judge_lines(whole_files).unionByName(_as_judged(packed_lines), allowMissingColumns=True)
+
+
+def _as_judged(packed_lines: DataFrame) -> DataFrame:
     """Lines that were written under the schema need no judging."""
-    return own_lines.selectExpr("*", "string(NULL) AS reason")
+    return packed_lines.selectExpr("path", *RAW_BARS.names, "string(NULL) AS reason")

@@ -1,120 +1,140 @@
 """How a table's rows are spread over partition folders and ordered within files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PARTITION_BYTES = 128 * 2**20
-_WRITERS_PER_PARTITION = 8
-
 
 class Grain(StrEnum):
-    """The stretch of dates that shares a partition."""
+    """The stretch of dates that shares a partition, whose column has this name."""
 
     DAY = "day"
     MONTH = "month"
     YEAR = "year"
 
-    @classmethod
-    def for_size(cls, table_bytes: int) -> "Grain":
-        """The finest grain at which a five-year table of this size still fills its files."""
-        for grain, partitions in ((cls.DAY, 1260), (cls.MONTH, 60)):
-            if table_bytes >= partitions * _PARTITION_BYTES:
-                return grain
-        return cls.YEAR
+    def first_day(self, date: str) -> str:
+        """SQL for the first day of the stretch in which a date, given as SQL, lies."""
+        return date if self is Grain.DAY else f"trunc({date}, '{self}')"
+
 
+DEFAULT_GRAIN = Grain.YEAR
+GRAIN_SETTING = "spark.candlemill.grain"
+SYMBOL_BUCKETS = 16
 
-# How the first day of a partition ends, written as yyyy-MM-dd.
-_FIRST_DAY_ENDING = {Grain.DAY: "", Grain.MONTH: "-01", Grain.YEAR: "-01-01"}
-_SYMBOL_BUCKETS = {Grain.DAY: 256, Grain.MONTH: 16, Grain.YEAR: 2}
+_BUCKET_PREFIX = "bucket_of_"
+_WRITERS_PER_PERIOD = 8
+_BAR_ORDER = ("symbol", "trading_date")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders named ``<name>=<value of expression>``, holding files sorted by ``order``."""
+    """Files sorted by ``order``, in folders by a ``grain`` of ``date`` and by hashed symbol.
+
+    ``date`` is a column or SQL expression. Without a grain or ``buckets`` that level is left out.
+    """
+
+    order: Sequence[str] = ()
+    grain: Grain | None = None
+    date: str = "trading_date"
+    buckets: int = 0
+
+    @property
+    def bucket(self) -> str:
+        """SQL for a row's bucket, once it has its partition columns."""
+        return f"{_BUCKET_PREFIX}{self.buckets}" if self.buckets else "0"
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """The partition columns, each with the SQL that gives its value."""
+        period = {self.grain.value: self.grain.first_day(self.date)} if self.grain else {}
+        bucket = {self.bucket: f"pmod(hash(symbol), {self.buckets})"} if self.buckets else {}
+        return period | bucket
+
+    def as_stored(self, columns: Sequence[str]) -> Self:
+        """This layout with the grain and buckets of the partition columns that a scan found."""
+        counts = (name.removeprefix(_BUCKET_PREFIX) for name in columns)
+        return replace(
+            self,
+            grain=next((grain for grain in Grain if grain in columns), None),
+            buckets=next((int(count) for count in counts if count.isdigit()), 0),
+        )
 
-    name: str
-    expression: str
-    order: Sequence[str]
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition columns."""
+        return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.folders.items()))
 
     def partition(self) -> Column:
-        """The name of the date or bucket folder in which a row belongs."""
-        return F.expr(f"concat('{self.name}=', string({self.expression}))")
+        """The path of a row's folder, from its partition columns."""
+        names = (f"concat('{name}=', string({name}))" for name in self.folders)
+        return F.concat_ws("/", *map(F.expr, names))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The folders in which ``rows`` belong: at most one per calendar day or bucket."""
-        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders in which ``rows`` belong: at most one per calendar day and bucket."""
+        paths = self.with_folders(rows).select(self.partition()).distinct()
+        return sorted(path for (path,) in paths.collect())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their partition column, shuffled and sorted for the writer.
+        """``rows`` with their partition columns, shuffled and sorted for the writer."""
+        if not self.folders:
+            return rows
+        shuffled = self._shuffle(self.with_folders(rows))
+        return shuffled.sortWithinPartitions(*self.folders, *self.order)
 
-        Each partition is shared among a few writers, by the task that a row comes from, which
-        spreads even exact copies. Adaptive execution then splits the shares that are still large
-        and merges small ones, so a heavy day or symbol stalls no task.
+    def _shuffle(self, rows: DataFrame) -> DataFrame:
+        """Share a period among its buckets, or else among a few writers by a row's present task.
+
+        That spreads even exact copies. Adaptive execution then splits the shares that are still
+        large and merges small ones, so a heavy day or symbol stalls no task.
         """
-        share = f"spark_partition_id() % {_WRITERS_PER_PARTITION}"
-        return (
-            rows.selectExpr("*", f"{self.expression} AS {self.name}", f"{share} AS share")
-            .hint("rebalance", self.name, "share")
-            .drop("share")
-            .sortWithinPartitions(self.name, *self.order)
-        )
+        share = self.bucket if self.buckets else f"spark_partition_id() % {_WRITERS_PER_PERIOD}"
+        shared = rows.selectExpr("*", f"{share} AS share")
+        return shared.hint("rebalance", *self.folders, "share").drop("share")
 
 
-@dataclass(frozen=True)
-class DateLayout(Layout):
-    """A layout that goes by ``date``, a column or SQL expression."""
+class ClusteredLayout(Layout):
+    """A layout in which each file holds its own stretch of ``order``, for readers to skip."""
 
-    date: str
+    def _shuffle(self, rows: DataFrame) -> DataFrame:
+        """Cut into equal sorted ranges. A row's present task breaks ties, so copies are cut too."""
+        tagged = rows.withColumn("task", F.spark_partition_id())
+        return tagged.repartitionByRange(*self.folders, *self.order, "task").drop("task")
 
-    def partition_on(self, day: str) -> str:
-        """The folder of a yyyy-MM-dd date. These names sort in date order."""
-        ending = _FIRST_DAY_ENDING[Grain(self.name)]
-        return f"{self.name}={day[: len(day) - len(ending)]}{ending}"
 
+class UnshuffledLayout(Layout):
+    """A layout for few folders, in which every task writes its rows where they are."""
 
-@dataclass(frozen=True)
-class ClusteredLayout(DateLayout):
-    """A date layout in which each file holds its own stretch of ``order``, for readers to skip."""
+    def _shuffle(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` cut into equal sorted ranges, which takes one more pass over them.
 
-        The task that a row comes from breaks ties, so that even a mass of copies can be cut.
-        """
-        columns = [self.name, *self.order]
-        return (
-            rows.withColumns({self.name: F.expr(self.expression), "task": F.spark_partition_id()})
-            .repartitionByRange(*columns, "task")
-            .drop("task")
-            .sortWithinPartitions(*columns)
-        )
+def session_grain(spark: SparkSession) -> Grain:
+    """The grain for new tables: that of the session's setting, or else the default."""
+    return Grain(spark.conf.get(GRAIN_SETTING, DEFAULT_GRAIN.value))
 
 
-def by_date(
-    grain: Grain, date: str = "trading_date", order: Sequence[str] = ("symbol", "trading_date")
-) -> DateLayout:
+def by_date(grain: Grain, date: str = "trading_date", order: Sequence[str] = _BAR_ORDER) -> Layout:
     """Partitions of one ``grain`` of ``date``, each named after its first day."""
-    return DateLayout(grain.value, _first_day(grain, date), order, date)
+    return Layout(order, grain, date)
 
 
-def bar_layout(grain: Grain) -> ClusteredLayout:
-    """The layout of the bar tables: by trading date, then symbol and sector."""
-    date = "trading_date"
-    return ClusteredLayout(grain.value, _first_day(grain, date), ("symbol", "sector", date), date)
+def by_symbol(order: Sequence[str] = ("symbol",), buckets: int = SYMBOL_BUCKETS) -> Layout:
+    """A fixed number of partitions over which the symbols are hashed."""
+    return Layout(order, buckets=buckets)
 
 
-def by_symbol(grain: Grain) -> Layout:
-    """Partitions over which the symbols are hashed; more of them for data of a finer ``grain``."""
-    buckets = _SYMBOL_BUCKETS[grain]
-    return Layout(f"bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})", ("symbol",))
+def by_date_and_symbol(grain: Grain, buckets: int = SYMBOL_BUCKETS) -> Layout:
+    """Date partitions split by symbol, so that restating one symbol's past spares the others."""
+    return Layout(_BAR_ORDER, grain, buckets=buckets)
 
 
-def _first_day(grain: Grain, date: str) -> str:
-    return date if grain is Grain.DAY else f"trunc({date}, '{grain}')"
+def bar_layout(grain: Grain) -> Layout:
+    """The layout of the bar tables: by trading date, then symbol and sector."""
+    return ClusteredLayout(("symbol", "sector", "trading_date"), grain)
 
 
-BY_TICKER = Layout("ticker", "symbol", ("symbol", "trading_date"))
+# For tables that are written whole by the tasks that computed them.
+BY_YEAR_IN_PLACE = UnshuffledLayout(("trading_date",), Grain.YEAR)

@@ -1,8 +1,12 @@
-"""Reading, appending to, replacing and merging into a folder of Parquet or JSON files."""
+"""Reading, appending to, replacing and merging into a folder of Parquet or JSON files.
+
+Versions, dates and buckets are ordinary partition folders, which Spark discovers and prunes.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlemill.folders import Folder
@@ -18,8 +22,8 @@ Check = Callable[[DataFrame], object]
 class Table:
     """Files under a declared schema. Each write takes effect completely or not at all.
 
-    A table starts empty, or as the ``inherited`` rows of an older table. Those are read where they
-    lie, so that taking over a large table costs no copy.
+    A table starts empty, or as the ``inherited`` rows of an older table, which are read where they
+    lie. ``layout`` applies when it is first written or replaced; other writes keep the stored one.
     """
 
     def __init__(
@@ -27,7 +31,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        layout: Layout | None = None,
+        layout: Layout = Layout(),
         file_format: str = "parquet",
         inherited: DataFrame | None = None,
     ):
@@ -38,55 +42,50 @@ class Table:
         self.layout = layout
         self.file_format = file_format
         self.inherited = inherited
-        self._listed: dict[Version, list[str]] = {}
 
     def is_new(self) -> bool:
         """Whether the table has neither been written nor inherited any rows."""
         return self.inherited is None and not self.versions.published()
 
-    def read(
-        self, covering: DataFrame | None = None, ignoring: Collection[Version] = ()
-    ) -> DataFrame:
-        """The table as it is now; later writes do not change the result.
+    def scan(self, ignoring: Collection[Version] = ()) -> tuple[DataFrame, Layout]:
+        """The rows with their ``version`` and partition columns, and the layout that they have."""
+        live = [version for version in self.versions.live() if version not in ignoring]
+        is_replaced = live and live[0].effect is Effect.REPLACE
+        return self._scan(live, None if is_replaced else self.inherited)
 
-        With ``covering``, just the dates of those rows. With ``ignoring``, as if those writes had
-        not happened.
-        """
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, whatever is written later; or just the dates of ``covering``."""
         if covering is None or self.is_new():
-            return self._scan(*self._live(ignoring))
-        return self.read_dates(distinct_dates(covering, self.layout.date), ignoring)
+            return self.scan()[0].selectExpr(self.schema.names)
+        return self.read_dates(distinct_dates(covering, self.layout.date))
 
     def read_dates(self, dates: Collection[str], ignoring: Collection[Version] = ()) -> DataFrame:
-        """The rows of the given yyyy-MM-dd dates, for which only their folders are opened."""
-        folders, inherited = self._live(ignoring)
-        rows = self._scan(_within(folders, set(map(self.layout.partition_on, dates))), inherited)
-        return rows.where(is_among(self.layout.date, dates))
-
-    def read_onward(self, rows: DataFrame) -> DataFrame:
-        """As ``read``, opening only the date folders from the earliest of ``rows`` on."""
-        folders, inherited = self._live()
-        first = min(self.layout.partitions_of(rows), default=None) if folders else None
-        later = [folder for folder in folders if first and _partition(folder) >= first]
-        return self._scan(later, inherited)
+        """The rows of some yyyy-MM-dd dates, as if the ``ignoring`` writes had not happened."""
+        rows, layout = self.scan(ignoring)
+        periods = ", ".join(layout.grain.first_day(f"DATE '{day}'") for day in dates) or "NULL"
+        dated = rows.where(f"{layout.grain} IN ({periods})").where(is_among(layout.date, dates))
+        return dated.selectExpr(self.schema.names)
+
+    def read_onward(self, starts: DataFrame) -> DataFrame:
+        """In each bucket, the rows from the earliest date that ``starts`` has for its symbols."""
+        rows, layout = self.scan()
+        if not self.is_new():
+            buckets = layout.with_folders(starts).groupBy(F.expr(f"int({layout.bucket})"))
+            firsts = buckets.agg(F.expr(f"string(min({layout.date}))")).collect()
+            cases = "".join(f" WHEN {bucket} THEN DATE '{day}'" for bucket, day in firsts)
+            first = f"CASE {layout.bucket}{cases} END" if firsts else "date(NULL)"
+            rows = rows.where(f"{layout.grain} >= {layout.grain.first_day(first)}")
+            rows = rows.where(f"{layout.date} >= {first}")
+        return rows.selectExpr(self.schema.names)
 
     def written_by(self, *versions: Version) -> DataFrame:
-        """Just the rows that the given versions wrote, published or not."""
-        return self._scan([version.folder for version in versions])
+        """The table that just these versions would make, published or not."""
+        return self._scan(versions)[0].selectExpr(self.schema.names)
 
     def draft(self, rows: DataFrame, effect: Effect, label: str = "") -> Version:
         """Write ``rows`` as a version that stays invisible until it is published."""
-        if self.layout and effect is not Effect.REPLACE:
-            # Raises if the stored rows lie in other partitions than the new ones would.
-            self._live()
-        version = self.versions.new(effect, label)
-        rows = rows.selectExpr(*map(_refusing_null, self.schema)).to(self.schema.toNullable())
-        if self.layout:
-            writer = self.layout.arrange(rows).write.partitionBy(self.layout.name)
-        else:
-            writer = rows.write
-        writer = writer.options(**self._options())
-        writer.save(f"{self.folder.path}/{version.folder}", self.file_format)
-        return version
+        layout = self.layout if effect is Effect.REPLACE else self.scan()[1]
+        return self._write(rows, self.versions.new(effect, label), layout)
 
     def publish(self, draft: Version) -> None:
         """Make a drafted version part of the table."""
@@ -97,16 +96,9 @@ class Table:
         return self._finish(self.draft(rows, Effect.APPEND, label))
 
     def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
-
-        ``check`` sees what was written before anyone else, and can stop it by raising.
-        """
+        """Make ``rows`` the whole table and return them as stored, unless ``check`` raises."""
         return self._finish(self.draft(rows, Effect.REPLACE, label), check)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of their partitions and return them as stored."""
-        return self._finish(self.draft(rows, Effect.REPLACE_PARTITIONS))
-
     def rewrite(
         self,
         covering: DataFrame,
@@ -116,31 +108,25 @@ class Table:
     ) -> None:
         """Replace the partitions in which the rows of ``covering`` belong; leave all others.
 
-        ``change`` maps the stored rows of these partitions to their new rows, which must lie in
-        the same partitions.
+        ``change`` maps their stored rows to their new ones, which must lie in the same partitions.
         """
-        folders, inherited = self._live()
-        partitions = set() if self.is_new() else self.layout.partitions_of(covering)
-        if inherited is not None:
-            inherited = inherited.where(self.layout.partition().isin(partitions))
-        stored = self._scan(_within(folders, partitions), inherited)
+        rows, layout = self.scan()
+        partitions = [] if self.is_new() else layout.partitions_of(covering)
+        stored = rows.where(layout.partition().isin(partitions)).selectExpr(self.schema.names)
         draft = self.draft(change(stored), Effect.REPLACE_PARTITIONS, label)
-        # A partition that lost all its rows needs an empty folder to hide the old one.
-        for partition in partitions:
-            self.folder.make_subfolder(f"{draft.folder}/{partition}")
+        self.versions.note_replaced(draft, partitions)
         self._finish(draft, check)
 
     def exchange(
         self, keys: DataFrame, rows: DataFrame, label: str = "", check: Check | None = None
     ) -> None:
         """Take out the stored rows that match the distinct ``keys`` and put in ``rows``."""
-        rows = rows.selectExpr(self.schema.names)
 
         def change(stored: DataFrame) -> DataFrame:
             if self.is_new():
                 return rows
             kept = stored.join(broadcast_if_small(keys), keys.columns, "left_anti")
-            return kept.unionByName(rows)
+            return kept.unionByName(rows.selectExpr(self.schema.names))
 
         self.rewrite(keys, change, label, check)
 
@@ -150,18 +136,11 @@ class Table:
         """Add ``rows``, displacing stored rows with the same key. ``rows`` is read repeatedly."""
         self.exchange(rows.select(key), rows, label, check)
 
-    def superseded_folders(self) -> list[str]:
-        """The old version folders that no new reader needs, for a retention rule to remove."""
-        published, (folders, _) = self.versions.published(), self._live()
-        replacements = [version for version in published if version.effect is Effect.REPLACE]
-        needed = {folder.split("/")[0] for folder in folders}
-        needed |= {version.folder for version in replacements[-1:]}
-        newest = self.versions.last_number()
-        return [
-            f"{self.folder.path}/{version.folder}"
-            for version in self.versions.all()
-            if version.folder not in needed and version.number < newest
-        ]
+    def _write(self, rows: DataFrame, version: Version, layout: Layout) -> Version:
+        rows = rows.selectExpr(*map(_refusing_null, self.schema)).to(self.schema.toNullable())
+        writer = layout.arrange(rows).write.partitionBy(*layout.folders).options(**self._options())
+        writer.save(f"{self.folder.path}/{version.folder}", self.file_format)
+        return version
 
     def _finish(self, draft: Version, check: Check | None = None) -> DataFrame:
         written = self.written_by(draft)
@@ -170,39 +149,23 @@ class Table:
         self.publish(draft)
         return written
 
-    def _live(self, ignoring: Collection[Version] = ()) -> tuple[list[str], DataFrame | None]:
-        """The data folders and the inherited rows that no later version replaces."""
-        live: list[str] = []
-        replaced: set[str] = set()
-        for version in sorted(set(self.versions.published()) - set(ignoring), reverse=True):
-            folders = self._data_folders(version)
-            live += [folder for folder in folders if _partition(folder) not in replaced]
-            if version.effect is Effect.REPLACE:
-                return live, None
-            if version.effect is Effect.REPLACE_PARTITIONS:
-                replaced.update(map(_partition, folders))
-        if replaced and self.inherited is not None:
-            return live, self.inherited.where(~self.layout.partition().isin(replaced))
-        return live, self.inherited
-
-    def _data_folders(self, version: Version) -> list[str]:
-        """The folders of a published version. They never change, so they are listed only once."""
-        if version not in self._listed:
-            folders = self.folder.find(f"{version.folder}/*=*")
-            if not folders and self.folder.find(f"{version.folder}/part-*"):
-                folders = [version.folder]
-            if self.layout and any(f"/{self.layout.name}=" not in folder for folder in folders):
-                raise ValueError(f"{self.folder.path} is not partitioned by {self.layout.name}.")
-            self._listed[version] = folders
-        return self._listed[version]
-
-    def _scan(self, folders: Sequence[str], inherited: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema) if inherited is None else inherited
-        reader = self.spark.read.options(recursiveFileLookup=True, **self._options())
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        rows = reader.load(paths, self.file_format, self.schema)
-        return rows if inherited is None else rows.unionByName(inherited)
+    def _scan(
+        self, versions: Sequence[Version], inherited: DataFrame | None = None
+    ) -> tuple[DataFrame, Layout]:
+        reader = self.spark.read.options(basePath=self.folder.path, **self._options())
+        paths = [f"{self.folder.path}/{version.folder}" for version in versions]
+        rows = reader.load(paths, self.file_format, self.schema) if paths else None
+        has_files = rows is not None and "version" in rows.columns
+        layout = self.layout.as_stored(rows.columns) if has_files else self.layout
+        if inherited is not None or not has_files:
+            older = no_rows(self.spark, self.schema) if inherited is None else inherited
+            older = layout.with_folders(older.selectExpr(*self.schema.names, "'0' AS version"))
+            rows = rows.unionByName(older) if has_files else older
+        for place, version in enumerate(versions):
+            if hidden := self.versions.replaced_by(version):
+                is_newer = F.col("version").isin([each.name for each in versions[place:]])
+                rows = rows.where(is_newer | ~layout.partition().isin(hidden))
+        return rows, layout
 
     def _options(self) -> dict[str, str]:
         if self.file_format == "json":
@@ -212,14 +175,6 @@ class Table:
         return {f"parquet.enable.dictionary#{name}": "false" for name in measures}
 
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
-
-
-def _within(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
-    return [folder for folder in folders if _partition(folder) in partitions]
-
-
 def _refusing_null(field: StructField) -> str:
     """SQL for a column that fails the write on a null where the schema requires a value."""
     name = field.name

@@ -3,9 +3,9 @@
 Overwriting a folder in place loses data if the job stops half way. So every write is an ordinary
 Spark write into a new version folder, which counts only once a marker file is put into it::
 
-    raw_bars/000001.replace..5f1c09aa/day=2025-05-30/part-....parquet
-    raw_bars/000002.append.run-0602.b07e41d3/day=2025-06-02/part-....parquet
-    raw_bars/000002.append.run-0602.b07e41d3/_PUBLISHED
+    raw_bars/version=000001.replace..5f1c09aa/day=2025-05-30/part-....parquet
+    raw_bars/version=000002.append.run-0602.b07e41d3/day=2025-06-02/part-....parquet
+    raw_bars/version=000002.append.run-0602.b07e41d3/_PUBLISHED
 
 That also lets a job test a version before anyone sees it, read a table while replacing it, and
 tell from a version's label that a write has already happened. A table has one writer at a time.
@@ -13,12 +13,18 @@ tell from a version's label that a write has already happened. A table has one w
 
 import re
 import uuid
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
 from candlemill.folders import Folder
 
+FOLD_EVERY = 16
+
+_PREFIX = "version="
 _MARKER = "_PUBLISHED"
+_REPLACED = "_REPLACED_PARTITIONS"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -31,6 +37,8 @@ class Effect(StrEnum):
     APPEND = "append"
     REPLACE_PARTITIONS = "patch"
     REPLACE = "replace"
+    # Stands in for the versions since the last fold of its size.
+    FOLD = "fold"
 
 
 @dataclass(frozen=True, order=True)
@@ -42,10 +50,27 @@ class Version:
     label: str
     attempt: str
 
+    @property
+    def name(self) -> str:
+        """The value of the partition column ``version``."""
+        return f"{self.number:06d}.{self.effect}.{self.label}.{self.attempt}"
+
     @property
     def folder(self) -> str:
         """The name of the version's folder."""
-        return f"{self.number:06d}.{self.effect}.{self.label}.{self.attempt}"
+        return _PREFIX + self.name
+
+    @property
+    def builds_on(self) -> int:
+        """The number of the newest earlier version that still counts; 0 if none does."""
+        if self.effect is Effect.FOLD:
+            return self.number - fold_size(self.number)
+        return 0 if self.effect is Effect.REPLACE else self.number - 1
+
+
+def fold_size(number: int) -> int:
+    """How many versions end with a fold of this number. Folds of folds keep rewriting rare."""
+    return 1 if number % FOLD_EVERY else FOLD_EVERY * fold_size(number // FOLD_EVERY)
 
 
 class Versions:
@@ -53,14 +78,33 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._own: set[str] = set()
 
     def all(self) -> list[Version]:
         """Every version that has a folder, published or not, oldest first."""
-        return self._find("[0-9]*.*.*.*")
+        return self._find("*")
 
     def published(self) -> list[Version]:
-        """The versions that have taken effect, oldest first."""
-        return self._find(f"*/{_MARKER}")
+        """The versions that have taken effect, oldest first.
+
+        A version is begun only after the one before it, so most need no look at their marker.
+        """
+        found = self.all()
+        attempts = Counter(version.number for version in found)
+        return [
+            version
+            for version in found
+            if (attempts[version.number] == 1 and attempts[version.number + 1])
+            or self.folder.has(f"{version.folder}/{_MARKER}")
+        ]
+
+    def live(self) -> list[Version]:
+        """The published versions that no later one stands in for, oldest first."""
+        live: list[Version] = []
+        for version in reversed(self.published()):
+            if not live or version.number <= live[-1].builds_on:
+                live.append(version)
+        return live[::-1]
 
     def last_number(self) -> int:
         """The number of the last write that took effect; 0 before the first."""
@@ -71,9 +115,13 @@ class Versions:
         published = self.published()
         return published[-1].label if published else ""
 
+    def labelled(self, label: str) -> list[Version]:
+        """The writes with this label that have taken effect. The empty label has none."""
+        return self._find(f"*.*.{_checked(label)}.*/{_MARKER}") if label else []
+
     def has(self, label: str) -> bool:
-        """Whether a write with this label has taken effect. The empty label never has."""
-        return bool(label and self._find(f"*.*.{_checked(label)}.*/{_MARKER}"))
+        """Whether a write with this label has taken effect."""
+        return bool(self.labelled(label))
 
     def finished_draft(self, label: str) -> Version | None:
         """A completely written version with this label that can still be published."""
@@ -82,19 +130,65 @@ class Versions:
 
     def new(self, effect: Effect, label: str) -> Version:
         """The version for the next write."""
-        return Version(self.last_number() + 1, effect, _checked(label), uuid.uuid4().hex[:8])
+        version = Version(self.last_number() + 1, effect, _checked(label), uuid.uuid4().hex[:8])
+        self._own.add(version.folder)
+        return version
+
+    def note_replaced(self, version: Version, partitions: Iterable[str]) -> None:
+        """Record which partitions of earlier versions a drafted patch or fold hides."""
+        self.folder.create(f"{version.folder}/{_REPLACED}", "\n".join(partitions))
+
+    def replaced_by(self, *versions: Version) -> list[str]:
+        """The partitions that any of these versions hides in the ones before it."""
+        hiding = (v for v in versions if v.effect in (Effect.REPLACE_PARTITIONS, Effect.FOLD))
+        notes = (self.folder.text_of(f"{version.folder}/{_REPLACED}") for version in hiding)
+        return sorted({partition for note in notes for partition in note.split()})
 
     def publish(self, version: Version) -> None:
         """Make a written version count."""
         if version.number != self.last_number() + 1:
             raise ConcurrentWriteError(f"{self.folder.path} changed during the write.")
-        self.folder.touch(f"{version.folder}/{_MARKER}")
+        self.folder.create(f"{version.folder}/{_MARKER}")
+
+    def superseded_versions(self) -> list[str]:
+        """The folders of failed attempts, and of versions that a later one stands in for."""
+        live = self.live()
+        older = (each for each in self.all() if live and each.number < live[-1].number)
+        return [version.folder for version in older if version not in live]
+
+    def superseded(self) -> list[str]:
+        """All version and partition folders that no new reader needs."""
+        folders, hidden = self.superseded_versions(), set()
+        for version in reversed(self.live()):
+            for depth in {path.count("/") + 1 for path in hidden}:
+                stored = self.folder.find(version.folder + "/*=*" * depth)
+                folders += [path for path in stored if path.partition("/")[2] in hidden]
+            hidden.update(self.replaced_by(version))
+        return sorted(folders)
+
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Delete those of the superseded ``folders`` that were written through this very object."""
+        for path in folders:
+            if path.partition("/")[0] in self._own:
+                self.folder.remove(path)
 
     def _find(self, pattern: str) -> list[Version]:
-        names = (path.split("/")[0].split(".") for path in self.folder.find(pattern))
+        folders = (path.split("/")[0] for path in self.folder.find(_PREFIX + pattern))
+        names = (folder.removeprefix(_PREFIX).split(".") for folder in folders)
         return sorted(Version(int(number), Effect(kind), *rest) for number, kind, *rest in names)
 
 
+def superseded_folders(root: Folder) -> list[str]:
+    """What no new reader needs of all tables of a warehouse or stream, for a retention rule."""
+    versions = root.find(f"*/{_PREFIX}*") + root.find(f"landing/*/{_PREFIX}*")
+    tables = (f"{root.path}/{name}" for name in {path.rpartition("/")[0] for path in versions})
+    return sorted(
+        f"{table}/{path}"
+        for table in tables
+        for path in Versions(Folder(root.spark, table)).superseded()
+    )
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[\w-]*", label):
         raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.folders import Folder
-from candlemill.schemas import EMA_RSI, FACTS, RAW_BARS, REFUSED_LINES, RUNNING_FACTS
+from candlemill.schemas import EMA_RSI, FACTS, RAW_BARS, REFUSED_LINES, RUN_LOG, RUNNING_FACTS
+from candlemill.storage.folding import FoldingTable
 from candlemill.storage.landing import LandingZone
-from candlemill.storage.layout import Grain, bar_layout, by_date
+from candlemill.storage.layout import (
+    BY_YEAR_IN_PLACE,
+    Grain,
+    bar_layout,
+    by_date_and_symbol,
+    session_grain,
+)
 from candlemill.storage.table import Table
-from candlemill.storage.versions import Versions
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    Without a ``grain``, that of the stored raw table is used, or days if there is none yet.
+    Without a ``grain``, that of the stored raw table is used, or the session's if there is none.
     ``landed_files`` and ``raw_bars`` take over an existing landing folder and raw table. They are
     only read; what the jobs add is stored under ``root``.
 
@@ -23,10 +28,10 @@ class Warehouse:
         refused_lines: The landed lines that the raw table's schema refused.
         staged: One correctable bar per symbol and day, for teams that merge corrections.
         ema_rsi: The exponential averages and the RSI of every bar.
-        facts: One row per symbol and day with prices, returns and all indicators. Like
-            ``ema_rsi`` it is written as it is computed, sorted by symbol and date.
+        facts: One row per symbol and day with prices, returns and all indicators, by year.
         running_facts: The same table as kept by teams that refresh it incrementally: partitioned
-            by date, and with the columns that its indicators continue from.
+            by date and symbol, and with the columns that its indicators continue from.
+        run_log: What each dated run landed, loaded and published for every listed symbol.
     """
 
     def __init__(
@@ -37,28 +42,35 @@ class Warehouse:
         landed_files: DataFrame | None = None,
         raw_bars: DataFrame | None = None,
     ):
-        grain = grain or stored_grain(spark, root) or Grain.DAY
+        grain = grain or stored_grain(spark, root)
         self.root = root
         self.landing = LandingZone(spark, f"{root}/landing", grain, landed_files)
         self.raw = Table(spark, f"{root}/raw_bars", RAW_BARS, bar_layout(grain), inherited=raw_bars)
         self.refused_lines = Table(spark, f"{root}/refused_lines", REFUSED_LINES)
         self.staged = Table(spark, f"{root}/staged_bars", RAW_BARS, bar_layout(grain))
         self.ema_rsi = Table(spark, f"{root}/ema_rsi", EMA_RSI)
-        self.facts = Table(spark, f"{root}/facts", FACTS)
-        self.running_facts = Table(spark, f"{root}/facts", RUNNING_FACTS, by_date(grain))
+        self.facts = Table(spark, f"{root}/facts", FACTS, BY_YEAR_IN_PLACE)
+        self.running_facts = FoldingTable(
+            spark, f"{root}/facts", RUNNING_FACTS, by_date_and_symbol(grain)
+        )
+        self.run_log = Table(spark, f"{root}/run_log", RUN_LOG)
 
     def create_views(self) -> None:
-        """Name the tables, as they are now, ``raw_bars``, ``ema_rsi`` and ``facts`` for SQL."""
+        """Name the tables, as they are now, ``raw_bars``, ``ema_rsi`` and ``facts`` for SQL.
+
+        A partitioned one also has its ``day``, ``month`` or ``year``, as that period's first date.
+        Filters on that column skip folders, and so does asking for a single ``trading_date``.
+        """
         tables = {"raw_bars": self.raw, "ema_rsi": self.ema_rsi, "facts": self.facts}
         for name, table in tables.items():
-            table.read().createOrReplaceTempView(name)
+            rows, layout = table.scan()
+            if layout.grain:
+                # This holds for every row, and tells the optimizer how to get from date to folder.
+                rows = rows.where(f"{layout.grain} = {layout.folders[layout.grain]}")
+            rows.drop("version", layout.bucket).createOrReplaceTempView(name)
 
 
-def stored_grain(spark: SparkSession, root: str) -> Grain | None:
-    """The grain by which the raw table of a warehouse is partitioned, if it has any rows."""
-    raw = Folder(spark, f"{root}/raw_bars")
-    for version in reversed(Versions(raw).published()):
-        for grain in Grain:
-            if raw.find(f"{version.folder}/{grain}=*"):
-                return grain
-    return None
+def stored_grain(spark: SparkSession, root: str) -> Grain:
+    """The grain of a warehouse's raw table, or the session's if that has no rows yet."""
+    raw = Table(spark, f"{root}/raw_bars", RAW_BARS, bar_layout(session_grain(spark)))
+    return raw.scan()[1].grain

@@ -35,8 +35,8 @@ from candlemill.sources.fetched import (
     earliest_records,
     latest_records,
 )
-from candlemill.storage.layout import Grain, by_date
-from candlemill.storage.table import Table
+from candlemill.storage.folding import FoldingTable
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain, by_date_and_symbol
 from candlemill.streaming.job import StreamJob
 
 INDICATORS = StructType(
@@ -76,7 +76,7 @@ class LiveSeries:
         pick: Callable[[DataFrame], DataFrame],
         grain: Grain,
     ):
-        self.table = Table(spark, path, SERIES, by_date(grain))
+        self.table = FoldingTable(spark, path, SERIES, by_date_and_symbol(grain))
         self.history = history
         self.pick = pick
 
@@ -107,7 +107,7 @@ class LiveIndicators(StreamJob):
     static_tables = ("ohlcv_raw",)
 
     def __init__(
-        self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
+        self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = DEFAULT_GRAIN
     ):
         super().__init__(root)
         self.series = LiveSeries(spark, f"{root}/indicators", history, latest_records, grain)
@@ -133,12 +133,12 @@ class RsiAlerts(StreamJob):
     static_tables = ("ohlcv_raw",)
 
     def __init__(
-        self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = Grain.DAY
+        self, spark: SparkSession, root: str, history: DataFrame, grain: Grain = DEFAULT_GRAIN
     ):
         super().__init__(root)
         self.series = LiveSeries(spark, f"{root}/series", history, earliest_records, grain)
-        self.history_ends = Table(spark, f"{root}/history_ends", HISTORY_ENDS)
-        self.alerts = Table(spark, f"{root}/alerts", ALERTS, by_date(grain))
+        self.history_ends = FoldingTable(spark, f"{root}/history_ends", HISTORY_ENDS)
+        self.alerts = FoldingTable(spark, f"{root}/alerts", ALERTS, by_date_and_symbol(grain))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         restated = self.series.restated_by(self._after_history(complete_records(batch)))

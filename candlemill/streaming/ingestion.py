@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from candlemill.functions.dates import distinct_dates
 from candlemill.operators.overlap import stored_days, without_days
 from candlemill.operators.picking import smallest_row
 from candlemill.runtime import materialize, spread
@@ -13,8 +14,8 @@ from candlemill.sources.landed import accepted_lines, day_files, judge_lines, re
 from candlemill.sources.responses import RESPONSE_ORDER, parse_and_report, response_bars
 from candlemill.sources.tables import read_table
 from candlemill.sources.tickers import with_sector
-from candlemill.storage.layout import Grain, bar_layout
-from candlemill.storage.table import Table
+from candlemill.storage.folding import FoldingTable
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain, bar_layout
 from candlemill.storage.versions import Version
 from candlemill.storage.warehouse import Warehouse
 from candlemill.streaming.job import LABEL_PREFIX, StreamJob, keep_winners
@@ -27,6 +28,7 @@ FIRST_BARS = StructType(
         required("entry_no", IntegerType(), "Position of the entry in its response, from 1"),
     ]
 )
+FAILURES = StructType([RESPONSES["response_id"]])
 
 
 class DayFileLoader(StreamJob):
@@ -45,7 +47,9 @@ class DayFileLoader(StreamJob):
         self.refused = warehouse.refused_lines
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, root: str, grain: Grain = Grain.DAY) -> Self:
+    def over(
+        cls, spark: SparkSession, folder: str, root: str, grain: Grain = DEFAULT_GRAIN
+    ) -> Self:
         """The loader of a warehouse at ``root`` whose raw table starts as ``ohlcv_raw``."""
         return cls(Warehouse(spark, root, grain, raw_bars=read_table(spark, folder, "ohlcv_raw")))
 
@@ -56,7 +60,7 @@ class DayFileLoader(StreamJob):
         if not self.refused.versions.has(label):
             self.refused.append(refused_lines(judged), label)
         lines = accepted_lines(judged)
-        loaded = self.raw.read(covering=lines, ignoring=self._own_versions())
+        loaded = self.raw.read_dates(distinct_dates(lines), ignoring=self._own_versions())
         self.raw.append(without_days(lines, materialize(stored_days(loaded, lines))), label)
 
     def result(self) -> DataFrame:
@@ -79,19 +83,26 @@ class ResponseIngester(StreamJob):
     static_tables = ("tickers",)
 
     def __init__(
-        self, spark: SparkSession, root: str, tickers: DataFrame, grain: Grain = Grain.DAY
+        self, spark: SparkSession, root: str, tickers: DataFrame, grain: Grain = DEFAULT_GRAIN
     ):
         super().__init__(root)
         self.tickers = tickers
-        self.bars = Table(spark, f"{root}/bars", FIRST_BARS, bar_layout(grain))
+        self.bars = FoldingTable(spark, f"{root}/bars", FIRST_BARS, bar_layout(grain))
+        self.failures = FoldingTable(spark, f"{root}/failures", FAILURES)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        bars = _fetched_first(response_bars(parse_and_report(batch)))
+        parsed = parse_and_report(batch)
+        self.failures.append(parsed.where("failed"))
+        bars = _fetched_first(response_bars(parsed))
         keep_winners(self.bars, with_sector(bars, self.tickers), _fetched_first)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*RAW_BARS.names, "response_id")
 
+    def failed_responses(self) -> int:
+        """How many responses have failed so far. Copies and replays count once."""
+        return self.failures.read().distinct().count()
+
 
 def _fetched_first(bars: DataFrame) -> DataFrame:
     return smallest_row(bars, BAR_KEY, [*RESPONSE_ORDER, "entry_no"])

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.runtime import materialize
 from candlemill.sources.tables import read_table
-from candlemill.storage.layout import Grain
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain
 from candlemill.storage.table import Table
 
 LABEL_PREFIX = "stream-"
@@ -38,7 +38,9 @@ class StreamJob(ABC):
         self.root = root
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, root: str, grain: Grain = Grain.DAY) -> Self:
+    def over(
+        cls, spark: SparkSession, folder: str, root: str, grain: Grain = DEFAULT_GRAIN
+    ) -> Self:
         """The job for a folder of source tables. With the same ``root`` it resumes."""
         static = (read_table(spark, folder, name) for name in cls.static_tables)
         return cls(spark, root, *static, grain)

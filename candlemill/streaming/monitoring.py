@@ -22,8 +22,8 @@ from candlemill.runtime import materialize
 from candlemill.schemas import FETCHED_BARS, RESPONSES, SYMBOL, required
 from candlemill.sources.responses import check_bodies, distinct_responses
 from candlemill.sources.run_modes import LOOKBACK_DAYS, RunMode
-from candlemill.storage.layout import Grain, by_date, by_symbol
-from candlemill.storage.table import Table
+from candlemill.storage.folding import FoldingTable
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain, by_date, by_symbol
 from candlemill.streaming.job import StreamJob
 
 SPAN_GAP = timedelta(hours=48)
@@ -74,19 +74,19 @@ class FetchHealth(StreamJob):
     name = "fetch-health"
     source = "api_responses"
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
         super().__init__(root)
-        self.seen = Table(
+        self.seen = FoldingTable(
             spark, f"{root}/seen", SEEN_RESPONSES, by_date(grain, "fetch_date", ["response_id"])
         )
-        self.hours = Table(
+        self.hours = FoldingTable(
             spark, f"{root}/hours", HOURS, by_date(grain, "fetch_date", HOURS.names[:2])
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         clock = {"fetch_date": utc_date("fetched_at"), "fetch_hour": utc_hour("fetched_at")}
-        checked = check_bodies(distinct_responses(batch)).withColumns(clock)
-        arrived = materialize(checked.select(SEEN_RESPONSES.names))
+        checked = check_bodies(batch).withColumns(clock)
+        arrived = materialize(distinct_responses(checked.select(SEEN_RESPONSES.names)))
         self.seen.append(arrived.join(self.seen.read(covering=arrived), "response_id", "left_anti"))
         # Distinct symbols do not add up across batches, so touched days are counted anew.
         hours = self.seen.read(covering=arrived).groupBy([field.name for field in _HOUR_FIELDS])
@@ -111,12 +111,12 @@ class FetchSpans(StreamJob):
     name = "fetch-spans"
     source = "fetched_bars"
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
         super().__init__(root)
-        self.seen = Table(
+        self.seen = FoldingTable(
             spark, f"{root}/seen", SEEN_RECORDS, by_date(grain, "fetch_date", ["record_id"])
         )
-        self.spans = Table(spark, f"{root}/spans", SPANS, by_symbol(grain))
+        self.spans = FoldingTable(spark, f"{root}/spans", SPANS, by_symbol())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         fetch_date = utc_date("fetched_at").alias("fetch_date")

@@ -7,8 +7,8 @@ To keep a job running or resume it later, give it a folder of its own with ``Str
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import stream_table, table_bytes
-from candlemill.storage.layout import Grain
+from candlemill.sources.tables import stream_table
+from candlemill.storage.layout import session_grain
 from candlemill.streaming.indicators import LiveIndicators, RsiAlerts
 from candlemill.streaming.ingestion import DayFileLoader, ResponseIngester
 from candlemill.streaming.job import StreamJob
@@ -57,6 +57,5 @@ def stream_fetch_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catch_up(kind: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    grain = Grain.for_size(table_bytes(spark, folder, kind.source))
-    job = kind.over(spark, folder, fresh_folder(spark, kind.name), grain)
+    job = kind.over(spark, folder, fresh_folder(spark, kind.name), session_grain(spark))
     return job.catch_up(stream_table(spark, folder, kind.source))

@@ -9,8 +9,8 @@ from candlemill.functions.windows import following, previous
 from candlemill.operators.periods import combined_bar
 from candlemill.schemas import FETCHED_BARS, OHLCV_FIELDS, SYMBOL, optional, required
 from candlemill.sources.fetched import complete_records, latest_records
-from candlemill.storage.layout import Grain, by_date, by_symbol
-from candlemill.storage.table import Table
+from candlemill.storage.folding import FoldingTable
+from candlemill.storage.layout import DEFAULT_GRAIN, Grain, by_date, by_symbol
 from candlemill.streaming.job import StreamJob, keep_winners
 
 QUOTES = StructType(
@@ -41,9 +41,9 @@ class LatestQuotes(StreamJob):
     name = "latest-quotes"
     source = "fetched_bars"
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
         super().__init__(root)
-        self.quotes = Table(spark, f"{root}/quotes", QUOTES, by_symbol(grain))
+        self.quotes = FoldingTable(spark, f"{root}/quotes", QUOTES, by_symbol())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         records = complete_records(batch)
@@ -71,10 +71,10 @@ class WeeklyBars(StreamJob):
     name = "weekly-bars"
     source = "fetched_bars"
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
         super().__init__(root)
-        self.days = Table(spark, f"{root}/days", FETCHED_BARS, by_date(grain, _WEEK_START))
-        self.weeks = Table(
+        self.days = FoldingTable(spark, f"{root}/days", FETCHED_BARS, by_date(grain, _WEEK_START))
+        self.weeks = FoldingTable(
             spark, f"{root}/weeks", WEEKS, by_date(grain, "week_start", ("symbol", "week_start"))
         )
 

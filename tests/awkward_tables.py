@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 
-from tests.building import bar, entry, landed, line, record, response
+from tests.building import action, bar, entry, landed, line, record, response
 
 # Weekdays around the turn of 2025, less a few holidays.
 SESSIONS = [
@@ -25,7 +25,7 @@ ODD_SYMBOLS = ["ＡX", "\U0001f4c8X", "A*[B]{C}=%20:D", "food0", "FOOD0 "]
 
 
 def awkward_rows() -> dict[str, list[dict]]:
-    """The rows of the five source tables."""
+    """The rows of the source tables."""
     random = np.random.default_rng(7)
     raw = _raw_rows(random)
     return {
@@ -34,9 +34,25 @@ def awkward_rows() -> dict[str, list[dict]]:
         "api_responses": _responses(),
         "landed_files": _landed_files(raw),
         "fetched_bars": _fetched_records(raw, random),
+        "corporate_actions": _corporate_actions(raw, random),
     }
 
 
+def _corporate_actions(raw: list[dict], random: np.random.Generator) -> list[dict]:
+    """Notices with odd values, rivals and copies, on any day from before the bars to after them."""
+    factors = [None, None, None, 1.0, 1.05, 2.0, 0.1, 0.0, -2.0, math.nan, math.inf]
+    dividends = [None, 0.25, 0.5, 1.5, 0.0, -1.0, math.nan]
+    rows = []
+    for symbol in sorted({row["symbol"] for row in raw} | {"NEW"})[::2] + ["BNCHMK"]:
+        for offset in [-5, 0, 445, *random.integers(440, size=6).tolist()]:
+            for later in random.integers(2, size=3).tolist():
+                dated = SESSIONS[0] + timedelta(days=offset + later)
+                values = (each[random.integers(len(each))] for each in (factors, dividends))
+                recorded_at = _at(dated, int(random.integers(2)))
+                rows.append(action(len(rows), symbol, dated, *values, recorded_at=recorded_at))
+    return rows + rows[::5]
+
+
 def _after(days: int) -> date:
     return LAST + timedelta(days=days)
 

@@ -40,6 +40,25 @@ def record(record_id: int, fetched_at: datetime, row: dict) -> dict:
     return {"record_id": record_id, "fetched_at": fetched_at, **row}
 
 
+def action(
+    action_id: int,
+    symbol: str,
+    effective_date: date,
+    split_factor: float | None = None,
+    dividend: float | None = None,
+    recorded_at: datetime = NOON,
+) -> dict:
+    """A notice of a split, a dividend or both."""
+    return {
+        "action_id": action_id,
+        "recorded_at": recorded_at,
+        "symbol": symbol,
+        "effective_date": effective_date,
+        "split_factor": split_factor,
+        "dividend": dividend,
+    }
+
+
 def entry(trading_date: date | str, close: object = "10.0", **changes: object) -> dict:
     """An entry of a response, with its numbers written as text."""
     prices = {"open": "10.0", "high": "11.0", "low": "9.0", "close": close}
@@ -100,3 +119,11 @@ def add_file(folder: Path, name: str, rows: Sequence[dict]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, so that a job which opens one of them fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)

@@ -8,7 +8,7 @@ import random
 from datetime import date, timedelta
 
 from candlemill.schemas import PRICES
-from tests.building import NOON, bar, entry, landed, record, response
+from tests.building import NOON, action, bar, entry, landed, record, response
 
 SYMBOLS = ["BNCHMK", *(f"S{number}" for number in range(24))]
 SECTORS = ["", "Food", "food"]
@@ -18,7 +18,7 @@ ODD_PRICES = [None, math.nan, math.inf, 0.0, -1.25, 0.0001, 5e6]
 
 
 def random_rows(seed: int) -> dict[str, list[dict]]:
-    """The rows of the five source tables."""
+    """The rows of the source tables."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -56,12 +56,17 @@ def random_rows(seed: int) -> dict[str, list[dict]]:
         lines = [any_bar(symbol, dated), any_bar(pick(wanted), pick(recent)), pick(raw), "{", ""]
         files[path] = landed(path, *chance.choices(lines, k=3), written_at=pick(moments))
 
+    sizes = [None, math.nan, -1.0, 0.0, 0.5, 1.0, 2.0]
     bars = (any_bar(pick(wanted), pick(recent)) for _ in range(300))
     tables = {
         "ohlcv_raw": raw,
         "tickers": [{"symbol": pick(wanted), "sector": pick(SECTORS)} for _ in range(25)],
         "api_responses": [any_response(number) for number in range(200)],
         "fetched_bars": [record(number, pick(moments), row) for number, row in enumerate(bars)],
+        "corporate_actions": [
+            action(number, pick(wanted), pick(DAYS[::9]), pick(sizes), pick(sizes))
+            for number in range(150)
+        ],
     }
     with_copies = {name: rows + rows[::7] for name, rows in tables.items()}
     return with_copies | {"landed_files": list(files.values())}

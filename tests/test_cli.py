@@ -44,6 +44,45 @@ def test_a_warehouse_is_imported_run_compacted_and_tested(spark, tmp_path, capsy
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 
+@pytest.fixture
+def dated(spark, tmp_path):
+    """A warehouse, a way to run commands on it, and the options for responses of two run dates."""
+    answers = [response(n, "A", [entry(day(n), f"{n + 1}.0")], run_date=day(n)) for n in range(2)]
+    tickers = [{"symbol": "A", "sector": "food"}]
+    tables = write_tables(tmp_path, tickers=tickers, api_responses=answers)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    inputs = [f"--responses={tables}/api_responses.parquet", f"--tickers={tables}/tickers.parquet"]
+    return warehouse, lambda *words: main([*words, "--warehouse", warehouse.root]), inputs
+
+
+def test_single_run_dates_and_single_steps(dated, capsys):
+    warehouse, run, inputs = dated
+    run("logged-run", str(day(0)), *inputs)
+    assert column(warehouse.facts.read(), "close") == [1.0]
+    assert warehouse.run_log.read().count() == 1
+
+    run("daily", *inputs, f"--run-date={day(9)}", "--stop-after=load")
+    assert warehouse.raw.read().count() == 1
+    run("daily", *inputs, f"--run-date={day(1)}", "--stop-after=load")
+    for command in ("refresh-ema-rsi", "publish-facts", "superseded"):
+        run(command)
+    assert column(warehouse.facts.read(), "close") == [1.0, 2.0]
+    superseded = capsys.readouterr().out.split()
+    assert [Path(path).parent.name for path in superseded] == ["ema_rsi", "facts"]
+
+
+def test_a_new_grain_and_the_retention_of_landed_files(spark, dated, capsys):
+    warehouse, run, inputs = dated
+    run("daily", *inputs, "--stop-after=load")
+    run("compact", "--grain=day")
+    assert stored_grain(spark, warehouse.root) == "day"
+    assert column(warehouse.raw.read(), "close") == [1.0, 2.0]
+
+    run("expire-landed", "--now=2026-01-06T12:00:30")
+    assert column(warehouse.landing.all_day_lines(), "close") == [2.0]
+    assert "/landing/days/" in capsys.readouterr().out
+
+
 def test_a_symbol_is_reseeded(spark, tmp_path):
     answers = [response(1, "A", [entry(day(1), "3.0")], run_mode="backfill")]
     tickers = [{"symbol": "A", "sector": "food"}]

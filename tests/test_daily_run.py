@@ -5,6 +5,7 @@ import pytest
 from candlemill.operators.mart import Layers
 from candlemill.operators.quality import DataTestError
 from candlemill.plans.daily_run import Stage, run_daily
+from candlemill.plans.dated_runs import run_for_date
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
 from tests.building import bars, column, day, entry, frame, response
@@ -47,6 +48,24 @@ def test_a_crash_before_each_write_takes_effect_loses_and_doubles_nothing(
     assert warehouse.ema_rsi.read().count() == 3
 
 
+def test_a_dated_run_is_logged_once_and_rightly_despite_crashes(warehouse, inputs, monkeypatch):
+    publish, crashed = Table.publish, set()
+
+    def publish_and_crash_once(table, version):
+        publish(table, version)
+        if table.folder.path not in crashed:
+            crashed.add(table.folder.path)
+            raise InterruptedError
+
+    monkeypatch.setattr(Table, "publish", publish_and_crash_once)
+    for _ in ("landing", "raw", "ema_rsi", "facts", "run_log"):
+        with pytest.raises(InterruptedError):
+            run_for_date(warehouse, *inputs, day(0))
+    run_for_date(warehouse, *inputs, day(0))
+
+    assert warehouse.run_log.read().collect() == [(day(0), "A", 2, 1, 3, day(2), 3.0, *[None] * 3)]
+
+
 def test_a_restart_publishes_the_facts_that_were_already_drafted(warehouse, inputs, tmp_path):
     run_daily(warehouse, *inputs, run_id="monday", stop_after=Stage.INDICATORS)
     assert warehouse.facts.read().isEmpty()

@@ -105,6 +105,13 @@ def test_joining_a_separate_indicator_table_gives_the_same_facts(spark, awkward)
     assert_same_rows(layers.facts_from(layers.ema_rsi()).drop("has_indicator_row"), layers.facts())
 
 
+def test_a_bar_without_an_indicator_row_keeps_its_fact_row(spark):
+    layers = Layers.over(frame(spark, "ohlcv_raw", bars("A", [5.0] * 21)))
+    facts = layers.facts_from(layers.ema_rsi().where(f"trading_date < '{day(20)}'"))
+    last_two = facts.orderBy("trading_date").select("sma_20", "ema_20", "has_indicator_row").tail(2)
+    assert last_two == [(5.0, 5.0, True), (5.0, None, False)]
+
+
 def test_a_symbol_does_not_depend_on_the_others(spark, awkward):
     raw, only = read_table(spark, awkward, "ohlcv_raw"), "symbol = 'FOOD2'"
     assert_same_rows(Layers.over(raw.where(only)).facts(), Layers.over(raw).facts().where(only))

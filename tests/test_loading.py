@@ -8,6 +8,7 @@ from candlemill.plans.ingestion import ingest
 from candlemill.plans.loading import load_days, load_every_day
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.landed import list_folder
+from candlemill.storage.layout import SYMBOL_BUCKETS
 from candlemill.storage.warehouse import Warehouse
 from tests.building import bar, bars, column, day, entry, frame, landed, line, response
 
@@ -52,8 +53,9 @@ def test_landed_days_are_json_lines_with_all_fields_and_are_never_rewritten(spar
     landing.land_days(frame(spark, "ohlcv_raw", [bar("Ä", day(0), 1.5, volume=None)]))
     again = landing.land_days(frame(spark, "ohlcv_raw", [bar("Ä", day(0), 2.5)]))
 
-    (file,) = tmp_path.glob(f"landing/days/*/day={day(0)}/*.json")
+    (file,) = tmp_path.glob("landing/days/*/year=2025-01-01/*.json")
     written = json.loads(file.read_text(encoding="utf-8"))
+    assert written.pop("written_micros") > 0
     assert list(written) == RAW_BARS.names
     assert written == bar("Ä", str(day(0)), 1.5, volume=None)
     assert again.isEmpty()
@@ -71,6 +73,18 @@ def test_a_new_history_replaces_only_its_own_symbols_file(spark, tmp_path):
     assert column(landing.history_lines(), "close") == [9.0, 3.0]
 
 
+def test_histories_of_any_number_and_spelling_of_symbols_share_a_few_folders(spark, tmp_path):
+    symbols = ["A._COPYING_", "株" * 90, *(f"S{number}" for number in range(3000))]
+    landing = Warehouse(spark, str(tmp_path)).landing
+    landing.land_histories(frame(spark, "ohlcv_raw", [bar(name, day(0), 1.0) for name in symbols]))
+    assert len(list(tmp_path.glob("landing/histories/*/*=*"))) == SYMBOL_BUCKETS
+
+    newer = [bar(name, day(1), 2.0) for name in symbols[:2]]
+    landing.land_histories(frame(spark, "ohlcv_raw", newer))
+    closes = sorted(landing.history_lines().select("symbol", "close").collect())
+    assert closes == sorted((name, 2.0 if name in symbols[:2] else 1.0) for name in symbols)
+
+
 def test_bulk_load_reads_a_folder_of_files_and_sets_bad_lines_aside(spark, tmp_path):
     folder = tmp_path / "by hand" / "ticker=BRK B"
     folder.mkdir(parents=True)

@@ -11,7 +11,7 @@ from candlemill.sources.tables import read_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
-from tests.building import bar, bars, column, day, frame
+from tests.building import bar, bars, column, day, frame, spoil
 from tests.comparing import assert_same_rows
 
 
@@ -29,12 +29,31 @@ def test_a_late_day_rewrites_only_the_partitions_from_that_day_on(spark, tmp_pat
     merged = extend_facts(facts, late)
 
     assert column(merged, "is_new") == [True] + [False] * 39
-    rewritten = sorted(path.name for path in tmp_path.glob("facts/000002.*/month=*"))
+    rewritten = sorted(path.name for path in tmp_path.glob("facts/version=000002.*/month=*"))
     assert rewritten == ["month=2025-02-01", "month=2025-03-01"]
     assert extend_facts(facts, late).isEmpty()
     assert_same_rows(warehouse.facts.read(), Layers.over(frame(spark, "ohlcv_raw", rows)).facts())
 
 
+def test_a_year_old_late_bar_neither_reads_nor_rewrites_the_past_of_other_buckets(
+    spark, tmp_path, warehouse
+):
+    closes = [10.0 + offset % 7 for offset in range(700)]
+    late, punctual = bars("A", closes, first=-520), bars("B", closes, first=-520)
+    facts = warehouse.running_facts
+    facts.replace(running_facts(frame(spark, "ohlcv_raw", late[:330] + late[331:] + punctual[:-1])))
+    (newest,) = facts.layout.partitions_of(frame(spark, "ohlcv_raw", punctual[-1:]))
+    bucket = newest.split("/")[1]
+    spoil(tmp_path.glob(f"facts/*/month=202[34]-*/{bucket}/*.parquet"))
+
+    merged = extend_facts(facts, frame(spark, "ohlcv_raw", [late[330], punctual[-1]]))
+
+    assert len(list(tmp_path.glob(f"facts/version=000002.*/*/{bucket}"))) == 1
+    rebuilt = Layers.over(frame(spark, "ohlcv_raw", late + punctual)).facts()
+    affected = f"trading_date >= if(symbol = 'A', DATE '{day(-190)}', DATE '{day(179)}')"
+    assert_same_rows(merged.drop("is_new"), rebuilt.where(affected))
+
+
 def test_catching_up_gives_the_facts_of_a_rebuild_after_any_write(spark, warehouse):
     def write_and_catch_up(write, rows):
         write(frame(spark, "ohlcv_raw", rows))

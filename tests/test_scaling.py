@@ -9,9 +9,10 @@ from candlemill.operators.joining import rows_of_symbols
 from candlemill.operators.mart import Layers
 from candlemill.operators.overlap import on_dates_of
 from candlemill.runtime import CHECKPOINT_SETTING, fresh_folder
-from candlemill.sources.run_modes import rows_in_run_range
 from candlemill.sources.tables import read_table
-from tests.building import bar, day, frame
+from candlemill.storage.layout import Grain
+from candlemill.storage.warehouse import Warehouse
+from tests.building import bar, day, frame, spoil, write_tables
 
 
 @pytest.fixture
@@ -57,15 +58,35 @@ def test_each_task_keeps_only_its_own_top_movers(spark, awkward, plan):
 @pytest.mark.parametrize("name", ["read_landed_files", "fetch_retry_outcomes"])
 def test_each_text_is_parsed_once(spark, awkward, plan, name):
     (step,) = (line for line in plan(QUERIES[name](spark, awkward)).split("\n") if "json(" in line)
-    usual, unusual = re.findall(r"from_json\(.*?#\d+", step)
-    assert "VariantType" not in usual and "VariantType" in unusual
+    parsers = re.findall(r"from_json\(.*?#\d+", step)
+    assert len(parsers) == len(set(parsers))
 
 
-def test_a_date_range_reaches_the_scan(spark, awkward, plan):
-    text = plan(rows_in_run_range(read_table(spark, awkward, "ohlcv_raw"), day(0)))
+def test_both_ends_of_the_run_range_reach_the_scan(spark, tmp_path, plan):
+    tables = write_tables(tmp_path, ohlcv_raw=[bar("A", day(0))])
+    text = plan(QUERIES["run_range_scan"](spark, tables))
+    assert f"GreaterThanOrEqual(trading_date,{day(-1825)})" in text
     assert f"LessThanOrEqual(trading_date,{day(0)})" in text
 
 
+@pytest.mark.parametrize(
+    ("grain", "condition"),
+    [
+        (Grain.YEAR, "trading_date = DATE '2025-01-06'"),
+        (Grain.MONTH, "month >= DATE '2025-01-01'"),
+        (Grain.DAY, "trading_date > DATE '2025-01-01'"),
+    ],
+)
+def test_a_date_filter_on_the_raw_view_prunes_folders(spark, tmp_path, plan, grain, condition):
+    warehouse = Warehouse(spark, str(tmp_path), grain)
+    warehouse.raw.append(frame(spark, "ohlcv_raw", [bar("A", day(0)), bar("A", day(-30))]))
+    spoil(tmp_path.glob(f"raw_bars/*/{grain}=2024-*/*.parquet"))
+    warehouse.create_views()
+    rows = spark.table("raw_bars").where(condition)
+    assert re.search(rf"PartitionFilters: .*{grain}#", plan(rows))
+    assert rows.count() == 1
+
+
 def test_the_dates_and_symbols_of_a_small_load_reach_the_scan(spark, awkward, plan):
     wanted = frame(spark, "ohlcv_raw", [bar("A", day(0))])
     raw = read_table(spark, awkward, "ohlcv_raw")

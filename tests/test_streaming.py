@@ -81,6 +81,8 @@ def test_response_ingester(spark, awkward, root, rough_delivery):
     new_job = partial(ResponseIngester, spark, root, tickers, Grain.YEAR)
     result = rough_delivery(new_job, "api_responses")
     assert_same_rows(result, Expected(awkward).table("stream_ingest_responses"))
+    failed = Expected(awkward).table("fetch_retry_outcomes")["failed"]
+    assert new_job().failed_responses() == sum(failed.to_pylist())
 
 
 def test_latest_quotes(spark, awkward, root, rough_delivery):

@@ -1,13 +1,17 @@
 """Stored tables: atomic writes, partition rewrites and the declared schema."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from candlemill.schemas import BAR_KEY, RAW_BARS
+from candlemill.storage import versions
+from candlemill.storage.folding import FoldingTable
 from candlemill.storage.layout import Grain, bar_layout, by_date
 from candlemill.storage.table import Table
 from candlemill.storage.versions import ConcurrentWriteError, Effect
-from tests.building import bar, bars, column, day, frame
+from tests.building import bar, bars, column, day, frame, spoil
 
 
 @pytest.fixture
@@ -52,20 +56,26 @@ def test_a_draft_is_invisible_until_it_is_published(spark, table):
     assert column(table.read(), "close") == [9.0]
     assert table.versions.has("second")
     assert column(before, "close") == [1.0, 2.0, 3.0]
-    assert [".first." in folder for folder in table.superseded_folders()] == [True]
+    assert [".first." in folder for folder in table.versions.superseded()] == [True]
 
 
-def test_reading_for_some_rows_opens_only_their_partitions(spark, table):
-    files = table.read(covering=frame(spark, "ohlcv_raw", [bar("Z", day(1))])).inputFiles()
-    assert [f"/day={day(1)}/" in file for file in files] == [True]
+def test_reading_for_some_rows_opens_only_their_partitions(spark, table, tmp_path, capsys):
+    spoil(tmp_path.glob(f"*/day={day(0)}/*.parquet"))
+    rows = table.read(covering=frame(spark, "ohlcv_raw", [bar("Z", day(1))]))
+    assert column(rows, "close") == [2.0]
+    rows.explain("formatted")
+    assert re.search(rf"PartitionFilters: .*day#\d+ = {day(1)}", capsys.readouterr().out)
 
 
 def test_an_upsert_leaves_the_files_of_other_partitions_in_use(spark, table):
-    before = set(table.read().inputFiles())
+    def files():
+        return {name for (name,) in table.read().selectExpr("input_file_name()").collect()}
+
+    before = files()
     table.upsert(frame(spark, "ohlcv_raw", [bar("A", day(0), 7.0)]), BAR_KEY)
     assert column(table.read(), "close") == [7.0, 2.0, 3.0]
-    assert len(before & set(table.read().inputFiles())) == 1
-    assert table.superseded_folders() == []
+    assert len(before & files()) == 1
+    assert [path.split("/")[1] for path in table.versions.superseded()] == [f"day={day(0)}"]
 
 
 def test_a_partition_can_be_emptied_and_filled_again(spark, table):
@@ -102,17 +112,33 @@ def test_a_writer_that_was_overtaken_is_refused(spark, table):
         table.publish(draft)
 
 
-def test_a_table_cannot_be_opened_with_another_grain(spark, table, tmp_path):
+def test_a_table_keeps_its_stored_grain_until_it_is_replaced(spark, table, tmp_path):
     by_year = Table(spark, str(tmp_path), RAW_BARS, bar_layout(Grain.YEAR))
-    with pytest.raises(ValueError, match="not partitioned by year"):
-        by_year.read()
-    with pytest.raises(ValueError, match="not partitioned by year"):
-        by_year.append(table.read())
-
-
-@pytest.mark.parametrize(
-    ("size", "grain"),
-    [(10**7, Grain.YEAR), (10**9, Grain.YEAR), (10**11, Grain.MONTH), (10**14, Grain.DAY)],
-)
-def test_larger_tables_get_finer_partitions(size, grain):
-    assert Grain.for_size(size) is grain
+    by_year.upsert(frame(spark, "ohlcv_raw", bars("A", [7.0])), BAR_KEY)
+    assert not list(tmp_path.glob("*/year=*"))
+    by_year.replace(by_year.read())
+    assert table.scan()[1].grain is Grain.YEAR
+    assert column(table.read_dates([str(day(0))]), "close") == [7.0, 3.0]
+
+
+def test_folding_keeps_the_rows_and_few_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_EVERY", 3)
+    table, closes = FoldingTable(spark, str(tmp_path), RAW_BARS, by_date(Grain.DAY)), {}
+    for number, offset in enumerate([0, 1, 2, 0, 3, 1, 4, 2, 2, 5, 0]):
+        row = frame(spark, "ohlcv_raw", [bar("A", day(offset), float(number))])
+        if closes.pop(offset, None) is None:
+            table.append(row, f"write-{number}")
+            closes[offset] = number
+        else:
+            table.rewrite(row, lambda stored: stored.limit(0), f"write-{number}")
+        assert column(table.read(), "close") == [closes[key] for key in sorted(closes)]
+        assert len(table.versions.live()) <= 4
+        assert len(list(tmp_path.iterdir())) <= 7
+
+
+def test_only_folders_of_the_same_run_are_ever_removed(spark, table, tmp_path):
+    later = Table(spark, str(tmp_path), RAW_BARS)
+    for _ in range(2):
+        later.replace(later.read())
+    later.versions.remove_own(later.versions.superseded())
+    assert [version.number for version in later.versions.all()] == [1, 3]
