@@ -9,9 +9,11 @@ from candlemill.models.clustering import label_regimes, segment_symbols
 from candlemill.models.factors import factor_loadings
 from candlemill.models.forecasts import forecast_direction, forecast_volatility
 from candlemill.models.garch import fit_symbols
+from candlemill.models.minimum_variance import least_variance_weights
 from candlemill.models.sectors import predict_held_out
+from candlemill.research.corporate_actions import total_log_returns, total_returns
 from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import read_price_returns, read_returns
+from candlemill.sources.tables import read_price_returns, read_prices, read_returns, read_table
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 
@@ -21,6 +23,14 @@ def return_factors(spark: SparkSession, folder: str) -> DataFrame:
     return factor_loadings(read_price_returns(spark, folder))
 
 
+def minimum_variance_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The long-only portfolio of listed symbols whose total return varies least."""
+    actions = read_table(spark, folder, "corporate_actions")
+    closes = total_returns(read_prices(spark, folder), actions)
+    listed = read_table(spark, folder, "tickers").select("symbol").distinct()
+    return least_variance_weights(total_log_returns(closes).join(listed, "symbol"))
+
+
 def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """A GARCH(1,1) fit for every symbol, with the volatility that it expects of the next bar."""
     return fit_symbols(read_price_returns(spark, folder))

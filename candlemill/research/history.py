@@ -13,25 +13,33 @@ from candlemill.schemas import BAR_KEY
 SPLIT_FACTORS = (2.0, 3.0, 4.0, 0.1)
 
 
-def adjust_for_splits(
-    bars: DataFrame, factors: Sequence[float] = SPLIT_FACTORS, tolerance: float = 0.1
-) -> DataFrame:
-    """Closes restated in today's shares, for the bars with a positive open and close.
+def detected_split(
+    previous_close: Column, factors: Sequence[float] = SPLIT_FACTORS, tolerance: float = 0.1
+) -> Column:
+    """The factor of the split that a bar's prices show, or 1.
 
     A bar is taken for a split if both its open and its close, times one of ``factors``, are within
     ``tolerance`` of the preceding close on a log scale. A crash during the day does not qualify.
     """
 
     def fits(factor: float, price: str) -> Column:
-        return F.abs(log_return(factor * F.col(price), F.col("previous_close"))) < tolerance
+        return F.abs(log_return(factor * F.col(price), previous_close)) < tolerance
 
     found = (F.when(fits(factor, "open") & fits(factor, "close"), factor) for factor in factors)
+    return F.coalesce(*found, F.lit(1.0))
+
+
+def adjust_for_splits(
+    bars: DataFrame, factors: Sequence[float] = SPLIT_FACTORS, tolerance: float = 0.1
+) -> DataFrame:
+    """Closes restated for each later ``detected_split``, where open and close are positive."""
+    split_factor = detected_split(F.col("previous_close"), factors, tolerance)
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trading_date"))
     later = F.product("split_factor").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
         bars.where((F.col("open") > 0) & (F.col("close") > 0))
         .withColumn("previous_close", F.lead("close").over(newest_first))
-        .select(*BAR_KEY, "close", F.coalesce(*found, F.lit(1.0)).alias("split_factor"))
+        .select(*BAR_KEY, "close", split_factor.alias("split_factor"))
         .withColumn("adjusted_close", F.try_divide("close", F.coalesce(later, F.lit(1.0))))
     )
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.periods import roll_up
 from candlemill.research import cross_section, history, peers, risk, signals
+from candlemill.research.corporate_actions import abnormal_returns, total_returns
+from candlemill.research.pairs import spread_statistics
+from candlemill.research.portfolio import backtest_trend_portfolio
 from candlemill.research.sessions import (
     completeness,
     fill_sessions,
@@ -43,6 +46,27 @@ def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
     return history.adjust_for_splits(read_prices(spark, folder))
 
 
+def total_return_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes adjusted for recorded splits and dividends, and those splits against detected ones."""
+    return total_returns(read_prices(spark, folder), read_table(spark, folder, "corporate_actions"))
+
+
+def corporate_action_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The returns that the benchmark does not explain around splits and dividends."""
+    return abnormal_returns(total_return_closes(spark, folder))
+
+
+def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly portfolio of all up-trending symbols, after costs, against the benchmark."""
+    closes = total_return_closes(spark, folder)
+    return backtest_trend_portfolio(read_price_returns(spark, folder), closes)
+
+
+def pair_mean_reversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol against its closest peers: hedge ratio, and how their price spread reverts."""
+    return spread_statistics(correlated_peers(spark, folder), total_return_closes(spark, folder))
+
+
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and monthly bars with their returns."""
     return roll_up(read_bars(spark, folder))

@@ -16,7 +16,7 @@ from candlemill.models.sectors import predict_held_out
 from candlemill.operators.returns import with_returns
 from candlemill.sources.tables import read_bars, read_returns
 from tests.building import bars, column, day, returns_of
-from tests.comparing import assert_same_rows
+from tests.comparing import Expected, assert_same_rows
 
 DIRECTION_EXAMPLES = """
     SELECT symbol, trading_date,
@@ -160,6 +160,14 @@ def test_the_tags_of_held_out_symbols_do_not_leak_into_their_prediction(spark, a
 
 
 def test_segments_are_settled_and_tighter_than_a_cut_by_movement(spark, tables, expected):
+    assert_good_segments(spark, tables, expected)
+
+
+def test_segments_of_hundreds_of_symbols_are_much_tighter(spark, data_dir):
+    assert_good_segments(spark, str(data_dir / "sf0.1"), Expected(data_dir / "sf0.1"))
+
+
+def assert_good_segments(spark, tables, expected):
     result = queries.symbol_segments(spark, tables).toArrow()
     profiles = expected.sql(
         """SELECT symbol, avg(abs(log_return)) AS movement,
@@ -215,6 +223,39 @@ def test_planted_bad_ticks_are_suspect_and_a_split_is_not(spark):
     assert found == [(day(100), "spike"), (day(200), "upper_wick")]
 
 
+def test_tenfold_bars_are_suspect_at_the_ends_and_in_pairs_but_a_confirmed_split_is_not(spark):
+    closes = walk(np.random.default_rng(4).normal(0, 0.01, 200))
+    bad = {"FIRST": [0], "NEWEST": [199], "PAIR": [80, 81], "LAST_PAIR": [198, 199]}
+    tenfold = bad | {"SPLIT": range(195, 200)}
+    rows = [
+        row
+        for name, offsets in tenfold.items()
+        for row in bars(name, [close * 10 ** (at in offsets) for at, close in enumerate(closes)])
+    ]
+    scores = score_bars(returns_of(spark, rows))
+    suspects = scores.where("is_suspect").select("symbol", "trading_date")
+    assert set(suspects.collect()) == {(name, day(at)) for name in bad for at in bad[name]}
+
+
+def test_no_symbol_could_lower_the_least_variance(spark, tables, expected):
+    result = queries.minimum_variance_weights(spark, tables).toArrow().sort_by("symbol").to_pandas()
+    returns = expected.sql(
+        """FROM total_log_returns SEMI JOIN tickers USING (symbol)
+           WINDOW own AS (PARTITION BY symbol)
+           QUALIFY count(*) OVER own >= 60 AND stddev_samp(log_return) OVER own > 0.0001""",
+        "total_log_returns",
+    ).to_pandas()
+    table = returns.pivot(index="trading_date", columns="symbol", values="log_return")
+    assert dict(zip(result.symbol, result.observations)) == table.count().to_dict()
+    if len(result):
+        scaled = ((table - table.mean()) / np.sqrt(table.count() - 1)).fillna(0).to_numpy()
+        marginal = scaled.T @ scaled * (0.9 + 0.1 * np.eye(len(result))) @ result.weight
+        assert result.weight.min() >= 0 and result.weight.sum() == pytest.approx(1, abs=1e-9)
+        np.testing.assert_allclose(result.marginal_variance, marginal, rtol=1e-8)
+        np.testing.assert_allclose(result.portfolio_variance, result.weight @ marginal, rtol=1e-8)
+        assert (marginal >= 0.99 * result.portfolio_variance).all()
+
+
 def test_wide_ranges_are_not_suspect_where_they_are_the_rule(spark):
     moves = np.random.default_rng(4).normal(0, 0.01, 4000)
     steady = bars("STEADY", [50 + offset / 100 for offset in range(60)], high=52.0, low=49.0)
