@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candlemill.llm.tasks import sum_over_texts
-from candlemill.llm.words import Words, bounds_of, owners_of, ranges, top_bits
+from candlemill.llm.words import Words, bounds_of, owners_of, ranges
 
 # A passage is two neighbouring blocks, so passages overlap by half.
 BLOCK_WORDS = 16
@@ -22,7 +22,7 @@ PASSAGE_WORDS = 2 * BLOCK_WORDS
 _OTHER_TERM_BITS = 20
 _OVERSAMPLING = 8
 # Few enough for the running sums to stay in the processor's cache.
-_BLOCKS_AT_ONCE = 256
+_BLOCKS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,11 @@ class Passages:
         """The passages of whole texts, with ``vocabulary`` as the known terms."""
         terms = Words.terms_of(texts)
         places = pc.index_in(terms.vocabulary, vocabulary).fill_null(-1).to_numpy()
-        slots = len(vocabulary) + top_bits(terms.vocabulary_hashes(), _OTHER_TERM_BITS)
+        slots = len(vocabulary) + terms.vocabulary_slots(_OTHER_TERM_BITS)
         numbers = (1 + np.where(places >= 0, places, slots)).astype(np.int32)
 
         counts = np.where(terms.counts > 0, np.maximum(-(-terms.counts // BLOCK_WORDS), 2), 0)
-        blocks, bounds = _padded(numbers[terms.codes], terms.counts, counts), bounds_of(counts)
+        blocks, bounds = _padded(numbers.take(terms.codes), terms.counts, counts), bounds_of(counts)
         passages = np.maximum(counts - 1, 0)
         firsts = ranges(bounds[:-1], passages)
         return cls(len(vocabulary), blocks, bounds, firsts, owners_of(passages))
@@ -72,12 +72,12 @@ class Passages:
         places = np.arange(PASSAGE_WORDS, dtype=np.int8)
         earlier = places - np.maximum.accumulate(places * is_new, axis=1)
         # The square of a count is the sum of as many odd numbers.
-        return np.sqrt((weights[terms] ** 2 * (2 * earlier + 1)).sum(axis=1))
+        return np.sqrt(np.einsum("pt,pt->p", weights.take(terms) ** 2, 2 * earlier + 1))
 
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """The passages' counts of the known terms, times a matrix with a row for each of those."""
-        sums = _sum_rows(by_term, np.where(self.blocks > self.known, 0, self.blocks))
-        return sums[self.firsts] + sums[self.firsts + 1]
+        sums = _sum_rows(by_term, self.blocks * (self.blocks <= self.known))
+        return (sums[:-1] + sums[1:]).take(self.firsts, axis=0)
 
     def transposed_times(self, by_passage: np.ndarray) -> np.ndarray:
         """The transpose of those counts, times a matrix with a row for each passage."""
