@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
 from candlemill.llm.tasks import valid_text, with_computed
 from candlemill.llm.words import Words
+from candlemill.runtime import materialize
 
 _LEAKS = """leaks array<struct<
     item_id: long, cosine: double, lcs_share: double, coverage: double, has_answer: boolean>>"""
@@ -97,7 +98,9 @@ def with_leaks(
         if len(some):
             some = some.sort_by([("item_id", "ascending"), ("text", "ascending")])
             space = LatentSpace.fit(documents, some["text"].combine_chunks(), rank, passes)
-            result = _with_more_leaks(result, _Search(space, some, rules))
+            # Storing the rows between shards keeps a task from holding all searches at once.
+            earlier = materialize(result) if shard else result
+            result = _with_more_leaks(earlier, _Search(space, some, rules))
     result = result.withColumn("leaks", F.sort_array("leaks"))
     return result.withColumn("contaminated", F.size("leaks") > 0)
 

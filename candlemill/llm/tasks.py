@@ -32,8 +32,8 @@ def valid_text() -> Column:
 def use_small_batches(spark: SparkSession) -> None:
     """Send text to Python four megabytes at a time, unless the session has a setting of its own.
 
-    Each task's transfer buffer lies outside the heap and stays until a garbage collection. At the
-    default size those buffers add up to more than an executor's memory overhead.
+    A batch is held several times over, outside the heap and in the worker, so the default size
+    takes hundreds of megabytes of an executor's memory overhead.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, "4m")

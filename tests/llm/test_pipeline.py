@@ -24,7 +24,7 @@ def write_corpus(spark, folder, **tables):
 def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path, monkeypatch):
     item = prose(999, 40)
     texts = {seed: prose(seed, 200 + seed) for seed in range(40)}
-    texts |= {seed: prose(seed, 200).replace(" ", "### ") for seed in range(40, 60)}
+    texts |= {seed: prose(seed, 170 + seed).replace(" ", "### ") for seed in range(40, 60)}
     texts |= {60: None, 61: "", 62: texts[0], 63: altered(texts[1], 2, 0)}
     texts |= {64: f"{prose(64, 200)} {item}"}
     texts |= {65: f"{prose(65, 200)} made.up@example.org", 66: prose(66, 30_000)}

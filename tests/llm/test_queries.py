@@ -4,17 +4,20 @@ import os
 from hashlib import sha256
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from candlemill import definitions
 from candlemill.llm import queries
 from candlemill.llm.pii import PiiModel, redact
 from candlemill.llm.pii_candidates import KINDS
 from candlemill.llm.tables import read_documents
 from candlemill.llm.vocabularies import tokenizer_file
-from tests.llm.brute_force import all_pairs_groups, base_spans, kept_words, recall_of
+from tests.comparing import assert_same_rows
+from tests.llm.brute_force import base_spans, recall_of
 from tests.llm.corpus import in_order
 
 
@@ -60,10 +63,12 @@ def test_redaction_token_counts(spark, folder, documents):
         assert [row[name] for row in found] == list(map(len, encoded))
 
 
-def test_repeated_passages(spark, folder, documents):
-    kept = kept_words([(row["doc_id"], row["text"]) for row in documents], 50)
-    wanted = [(*counts, digest(" ".join(words))) for *counts, words in kept]
-    assert values(queries.repeated_passages(spark, folder)) == wanted
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.near_duplicate_groups])
+def test_query_matches_its_definition(spark, folder, query):
+    connection = duckdb.connect()
+    connection.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+    wanted = connection.sql(definitions.text_of(query.__name__)).to_arrow_table()
+    assert_same_rows(query(spark, folder), wanted)
 
 
 def test_quality_scores(spark, folder):
@@ -107,12 +112,6 @@ def test_benchmark_leaks(spark, folder, documents):
     assert found[~verbatim].mean() < 0.01
 
 
-def test_near_duplicate_groups(spark, folder, documents):
-    groups = all_pairs_groups([row["text"] for row in documents], 3, 90)
-    wanted = [(doc_id, *group) for doc_id, group in enumerate(groups)]
-    assert values(queries.near_duplicate_groups(spark, folder)) == wanted
-
-
 def test_token_round_trip(spark, folder, documents):
     library = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
     found = values(queries.token_round_trip(spark, folder))
