@@ -138,10 +138,11 @@ class _Search:
             answer = tuple(terms[-(answer_words[row] or _ENDING_WORDS) :])
             self._items.append(_Item(item_id, terms, answer))
 
-        # Truncation shortens some vectors more than others. Scaled like this, a copy of any item
-        # passage has the product 1 with it, and other products estimate the TF-IDF cosine.
+        # The strongest axes tell languages and topics apart rather than items, so they are damped.
+        # Truncation shortens some vectors more than others, so each is scaled to give its copy 1.
         vectors = space.embed(passages)
-        self._targets = (vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)).T
+        damped = vectors / np.maximum(space.strengths / np.median(space.strengths), 1)
+        self._targets = damped.T / np.maximum((damped * vectors).sum(axis=1), 1e-12)
         self._item_of_target = passages.owners
 
     def add_leaks(self, rows: pa.StructArray) -> dict[str, object]:

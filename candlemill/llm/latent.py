@@ -105,11 +105,15 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """IDF ``weights`` by term number, and the leading right singular vectors as ``axes``."""
+    """IDF ``weights`` by term number, and the leading right singular vectors as ``axes``.
+
+    ``strengths`` are the squares of their singular values.
+    """
 
     vocabulary: pa.Array
     weights: np.ndarray
     axes: np.ndarray
+    strengths: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, targets: pa.Array, rank: int, passes: int) -> Self:
@@ -150,7 +154,7 @@ class LatentSpace:
         for _ in range(passes):
             basis = np.linalg.qr(image).Q.astype(np.float32)
             image = gram_times(basis)
-        return cls(vocabulary, weights, _leading_axes(basis, image, rank).astype(np.float32))
+        return cls(vocabulary, weights, *_leading_axes(basis, image, rank))
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, after scaling that to length 1."""
@@ -169,12 +173,13 @@ def _gram_times(passages: Passages, weights: np.ndarray, basis: np.ndarray) -> n
     return known_weights * passages.transposed_times(projected)
 
 
-def _leading_axes(basis: np.ndarray, image: np.ndarray, rank: int) -> np.ndarray:
-    """The top eigenvectors of a Gram matrix from its ``image`` of a basis, by Nyström's method."""
+def _leading_axes(basis: np.ndarray, image: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The top eigenpairs of a Gram matrix from its ``image`` of a basis, by Nyström's method."""
     values, vectors = np.linalg.eigh(basis.T @ image)
     is_real = values > 1e-6 * values.max()
     factor = image @ (vectors[:, is_real] / np.sqrt(values[is_real]))
-    return np.linalg.svd(factor, full_matrices=False).U[:, :rank]
+    axes, roots, _ = np.linalg.svd(factor.astype(np.float32), full_matrices=False)
+    return axes[:, :rank], roots[:rank] ** 2
 
 
 def _padded(values: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
