@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlemill.llm.tasks import with_computed
+from candlemill.llm.tasks import share, with_computed
 from candlemill.llm.transducers import MergeTransducer, TextDecoder
 from candlemill.llm.words import Words, bounds_of, ranges
 
@@ -150,7 +150,7 @@ def with_tokens(documents: DataFrame, tokenizer: BpeTokenizer, decoded: bool = F
         ids = tokenizer.encode(rows.field("text"))
         return {"token_ids": ids, "decoded": tokenizer.decode(ids) if decoded else None}
 
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(documents, tokenizer)
     columns = "token_ids array<int>" + ", decoded string" * decoded
     return with_computed(documents, lambda: partial(encode, shared.value), columns)
 
@@ -163,7 +163,7 @@ def with_decoded_text(
     def decode(tokenizer: BpeTokenizer, some: pa.StructArray) -> dict[str, object]:
         return {"text": tokenizer.decode(some.field("token_ids"), readable)}
 
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(rows, tokenizer)
     blank = rows.withColumn("text", F.lit(""))
     return with_computed(blank, lambda: partial(decode, shared.value), "text string", "token_ids")
 

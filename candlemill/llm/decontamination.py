@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
-from candlemill.llm.tasks import valid_text, with_computed
+from candlemill.llm.tasks import share, valid_text, with_computed
 from candlemill.llm.words import Words
 from candlemill.runtime import materialize
 
@@ -187,7 +187,7 @@ class _Search:
 
 
 def _with_more_leaks(documents: DataFrame, search: _Search) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(search)
+    shared = share(documents, search)
     return with_computed(documents, lambda: shared.value.add_leaks, _LEAKS, "leaks")
 
 

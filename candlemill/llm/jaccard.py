@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.frames import KeyFilter, without_keys
 from candlemill.llm.set_trie import similar_sets
 from candlemill.llm.shingles import ShingleOrder
-from candlemill.llm.tasks import with_computed
+from candlemill.llm.tasks import share, with_computed
 from candlemill.operators.components import smallest_connected
 from candlemill.runtime import materialize
 
@@ -51,7 +51,7 @@ def similarity_groups(
         raise ValueError("Shingles need a word, and the similarity must be above 0 and at most 1.")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    order = texts.sparkSession.sparkContext.broadcast(ShingleOrder.fit(texts, words))
+    order = share(texts, ShingleOrder.fit(texts, words))
 
     prefixes = materialize(_shingle_sets(texts, order, threshold))
     versions = prefixes.groupBy("doc_id").agg(

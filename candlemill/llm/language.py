@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import uniform
 from candlemill.llm.suffix_automaton import PADDING, CrossParser, automaton_edges, table_bytes
-from candlemill.llm.tasks import Kernel, valid_text, with_computed
+from candlemill.llm.tasks import Kernel, share, valid_text, with_computed
 from candlemill.llm.words import Words, owners_of
 from candlemill.operators.joining import join_lookup
 from candlemill.runtime import materialize
@@ -82,7 +82,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     returned and judged by its own text alone. A null text, one without letters, and any text under
     a model without languages is ``und`` with score 0. Columns named like the new ones are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents, model)
 
     def make_kernel() -> Kernel:
         return partial(_identify, shared.value, list(map(CrossParser, shared.value.automata)))

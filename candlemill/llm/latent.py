@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from candlemill.llm.tasks import sum_over_texts
+from candlemill.llm.tasks import share, sum_over_texts
 from candlemill.llm.words import Words, bounds_of, owners_of, ranges
 
 # A passage is two neighbouring blocks, so passages overlap by half.
@@ -137,7 +137,7 @@ class LatentSpace:
         weights[0] = 0
 
         def gram_times(basis: np.ndarray) -> np.ndarray:
-            shared = documents.sparkSession.sparkContext.broadcast((weights, basis))
+            shared = share(documents, (weights, basis))
             corpus = sum_over_texts(
                 documents,
                 lambda texts: _gram_times(Passages.of(texts, vocabulary), *shared.value),

@@ -1,5 +1,6 @@
 """Running array code inside Spark tasks, a bounded amount of text at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -7,6 +8,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,6 +41,21 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "4m")
 
 
+def share(rows: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, with its code, to the tasks that work on ``rows``."""
+    return rows.sparkSession.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Arrives as the value itself, also on an executor that cannot import the value's class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def pieces(batches: Iterable[Rows], size: int = PIECE_BYTES) -> Iterator[Rows]:
     """The batches cut between rows into pieces with about ``size`` bytes of ``text``."""
     for batch in batches:

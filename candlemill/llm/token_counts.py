@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.llm.bpe import BpeTokenizer
-from candlemill.llm.tasks import with_computed
+from candlemill.llm.tasks import share, with_computed
 from candlemill.llm.vocabularies import SAFE_CUT
 
 _SEGMENT_CHARS = 256
@@ -93,7 +93,7 @@ def with_token_counts(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFram
     Every row is returned and counted on its own. Null and empty texts have no tokens. Columns named
     like the new ones are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(documents, tokenizer)
     return with_computed(documents, lambda: partial(count_rows, shared.value), _COUNTS)
 
 
@@ -105,7 +105,7 @@ def apply_edits(counted: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     an earlier one begins where that ends. Edits without offsets are ignored, and a null replacement
     deletes. A null text stays null unless it is edited. The result can be edited again.
     """
-    shared = counted.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(counted, tokenizer)
     columns, inputs = f"{_COUNTS}, text string, n_reencoded long", ("token_tree", "edits")
     edited = with_computed(counted, lambda: partial(edit_rows, shared.value), columns, *inputs)
     return edited.drop("edits")
