@@ -138,10 +138,12 @@ class _Search:
             answer = tuple(terms[-(answer_words[row] or _ENDING_WORDS) :])
             self._items.append(_Item(item_id, terms, answer))
 
-        # The strongest axes tell languages and topics apart rather than items, so they are damped.
-        # Truncation shortens some vectors more than others, so each is scaled to give its copy 1.
+        # Axes that are stronger than most, and than one item passage could make them, tell
+        # languages and topics apart rather than items, so they are damped.
         vectors = space.embed(passages)
-        damped = vectors / np.maximum(space.strengths / np.median(space.strengths), 1)
+        ordinary = max(float(np.median(space.strengths)), 1 / len(vectors))
+        damped = vectors / np.maximum(space.strengths / ordinary, 1)
+        # Truncation shortens some vectors more than others, so each is scaled to give its copy 1.
         self._targets = damped.T / np.maximum((damped * vectors).sum(axis=1), 1e-12)
         self._item_of_target = passages.owners
 
