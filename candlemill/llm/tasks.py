@@ -41,6 +41,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "4m")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def share(rows: DataFrame, model: object) -> Broadcast:
     """Broadcast a model of bounded size, with its code, to the tasks that work on ``rows``."""
     return rows.sparkSession.sparkContext.broadcast(_WithCode(model))
@@ -104,30 +109,33 @@ def sum_over_texts(
     """
     use_small_batches(documents.sparkSession)
     size = int(np.prod(shape))
+    cuts = range(_VALUES_PER_PART, size, _VALUES_PER_PART)
 
     def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for piece in pieces(batches):
             total += summand(piece["text"]).ravel()
-        parts = {at: total[at : at + _VALUES_PER_PART] for at in range(0, size, _VALUES_PER_PART)}
-        yield _parts_as_rows({at: part for at, part in parts.items() if part.any()})
+        parts = enumerate(np.split(total, cuts))
+        yield _parts_as_rows({number: part for number, part in parts if part.any()})
 
-    schema = "start long, part binary"
+    schema = "number int, part binary"
     sums = documents.select(valid_text()).mapInArrow(add_pieces, schema)
+    tasks = min(len(cuts) + 1, shuffle_partitions(documents))
+    totals = sums.repartitionById(tasks, "number").mapInArrow(_add_parts, schema)
     result = np.zeros(size)
-    for start, part in sums.repartition("start").mapInArrow(_add_parts, schema).collect():
-        result[start : start + _VALUES_PER_PART] = np.frombuffer(part)
+    for number, part in totals.collect():
+        result[number * _VALUES_PER_PART :][:_VALUES_PER_PART] = np.frombuffer(part)
     return result.reshape(shape)
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for start, part in zip(batch["start"].to_pylist(), batch["part"]):
-            totals[start] = totals.get(start, 0) + np.frombuffer(part.as_buffer())
+        for number, part in zip(batch["number"].to_pylist(), batch["part"]):
+            totals[number] = totals.get(number, 0) + np.frombuffer(part.as_buffer())
     yield _parts_as_rows(totals)
 
 
 def _parts_as_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
     values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
-    return pa.record_batch({"start": pa.array(list(parts), pa.int64()), "part": values})
+    return pa.record_batch({"number": pa.array(list(parts), pa.int32()), "part": values})
