@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
 from candlemill.llm.tasks import share, valid_text, with_computed
-from candlemill.llm.words import Words
+from candlemill.llm.terms import term_hashes
 from candlemill.runtime import materialize
 
 _LEAKS = """leaks array<struct<
@@ -94,7 +94,7 @@ def with_leaks(
     result = documents.withColumn("leaks", F.array().cast(_LEAKS.removeprefix("leaks ")))
     for shard in range(shards):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
-        some = some.filter(Words.terms_of(some["text"].combine_chunks()).counts > 0)
+        some = some.filter(term_hashes(some["text"].combine_chunks())[1] > 0)
         if len(some):
             some = some.sort_by([("item_id", "ascending"), ("text", "ascending")])
             space = LatentSpace.fit(documents, some["text"].combine_chunks(), rank, passes)
@@ -131,7 +131,7 @@ class _Search:
     def __init__(self, space: LatentSpace, items: pa.Table, rules: LeakRules):
         self._space, self._rules = space, rules
         passages = Passages.of(items["text"].combine_chunks(), space.vocabulary)
-        answer_words = Words.terms_of(items["answer"].combine_chunks()).counts
+        _, answer_words = term_hashes(items["answer"].combine_chunks())
         self._items = []
         for row, item_id in enumerate(items["item_id"].to_pylist()):
             terms = passages.terms(row).tolist()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.frames import uniform
 from candlemill.llm.suffix_automaton import PADDING, CrossParser, automaton_edges, table_bytes
 from candlemill.llm.tasks import Kernel, share, valid_text, with_computed
-from candlemill.llm.words import Words, owners_of
+from candlemill.llm.words import Words, bounds_of, owners_of
 from candlemill.operators.joining import join_lookup
 from candlemill.runtime import materialize
 
@@ -92,8 +92,12 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _letters(texts: pa.Array) -> np.ndarray:
     """Each text's runs of letters in lower case with single spaces between them, as UTF-8."""
-    terms = Words.terms_of(texts, with_digits=False)
-    lists = pa.ListArray.from_arrays(terms.bounds, terms.vocabulary.take(terms.codes))
+    words = Words.of(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", " ")
+    entries = pc.ascii_trim_whitespace(spaced)
+    is_kept = pc.binary_length(entries).to_numpy()[words.codes] > 0
+    kept = entries.take(words.codes[is_kept])
+    lists = pa.ListArray.from_arrays(bounds_of(is_kept)[words.bounds], kept)
     return pc.binary_join(lists, " ").cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candlemill.llm.tasks import share, sum_over_texts
-from candlemill.llm.words import Words, bounds_of, owners_of, ranges
+from candlemill.llm.terms import term_hashes
+from candlemill.llm.words import bounds_of, owners_of, ranges, top_bits
 
 # A passage is two neighbouring blocks, so passages overlap by half.
 BLOCK_WORDS = 16
@@ -42,14 +43,14 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array) -> Self:
-        """The passages of whole texts, with ``vocabulary`` as the known terms."""
-        terms = Words.terms_of(texts)
-        places = pc.index_in(terms.vocabulary, vocabulary).fill_null(-1).to_numpy()
-        slots = len(vocabulary) + terms.vocabulary_slots(_OTHER_TERM_BITS)
-        numbers = (1 + np.where(places >= 0, places, slots)).astype(np.int32)
-
-        counts = np.where(terms.counts > 0, np.maximum(-(-terms.counts // BLOCK_WORDS), 2), 0)
-        blocks, bounds = _padded(numbers.take(terms.codes), terms.counts, counts), bounds_of(counts)
+        """The passages of whole texts, where ``vocabulary`` has the hashes of the known terms."""
+        hashes, terms = term_hashes(texts)
+        places = pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy()
+        slots = len(vocabulary) + top_bits(hashes, _OTHER_TERM_BITS).astype(np.int32)
+        numbers = 1 + np.where(places >= 0, places, slots)
+
+        counts = np.where(terms > 0, np.maximum(-(-terms // BLOCK_WORDS), 2), 0)
+        blocks, bounds = _padded(numbers, terms, counts), bounds_of(counts)
         passages = np.maximum(counts - 1, 0)
         firsts = ranges(bounds[:-1], passages)
         return cls(len(vocabulary), blocks, bounds, firsts, owners_of(passages))
@@ -124,7 +125,7 @@ class LatentSpace:
         to a product with a target. The documents are read once for the weights and ``passes``
         times for the SVD, where each further pass is a power iteration.
         """
-        vocabulary = Words.terms_of(targets).vocabulary
+        vocabulary = pc.unique(term_hashes(targets)[0])
         wanted = Passages.of(targets, vocabulary)
         frequencies = sum_over_texts(
             documents,

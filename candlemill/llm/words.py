@@ -12,7 +12,6 @@ import xxhash
 # An odd base, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
-_FOLDED_ASCII = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -47,39 +46,11 @@ class Words:
         """The text that each word belongs to."""
         return owners_of(self.counts)
 
-    @classmethod
-    def terms_of(cls, texts: pa.Array, with_digits: bool = True) -> Self:
-        """The runs of letters and marks, and of digits unless told otherwise, in lower case."""
-        # ASCII is dealt with byte by byte, which leaves few distinct words for the Unicode rules.
-        texts = pa.concat_arrays([texts.fill_null("")])
-        _, offsets, data = texts.buffers()
-        folded = [None, offsets, pa.py_buffer(bytes(data or b"").translate(_FOLDED_ASCII))]
-        words = cls.of(pa.Array.from_buffers(texts.type, len(texts), folded))
-
-        entries = pc.utf8_lower(words.vocabulary)
-        is_term = (pc.utf8_is_alnum if with_digits else pc.utf8_is_alpha)(entries)
-        is_mixed = pc.and_not(pc.not_equal(entries, ""), is_term)
-        if not is_mixed.true_count:
-            merged = entries.dictionary_encode()
-            return cls(merged.dictionary, merged.indices.to_numpy().take(words.codes), words.bounds)
-        others = r"[^\pL\pM\pN]+" if with_digits else r"[^\pL\pM]+"
-        spaced = pc.replace_substring_regex(entries.filter(is_mixed), others, " ")
-        parts = cls.of(pc.replace_with_mask(entries, is_mixed, spaced))
-        counts = parts.counts[words.codes]
-        codes = parts.codes[ranges(parts.bounds[words.codes], counts)]
-        return cls(parts.vocabulary, codes, bounds_of(counts)[words.bounds])
-
     def hashes(self, function: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:
         """A 64-bit hash of each word."""
         entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(function, entries), np.uint64, len(entries)).take(self.codes)
 
-    def vocabulary_slots(self, bits: int) -> np.ndarray:
-        """A short hash of each vocabulary entry, quicker than ``hashes`` where clashes are fine."""
-        data = np.frombuffer(self.vocabulary.buffers()[2].to_pybytes() + b" ", np.uint8)
-        bounds = bounds_of(pc.binary_length(self.vocabulary).to_numpy())
-        return top_bits(rolling_hashes(data, bounds[:-1], bounds[1:]) * np.uint64(_BASE), bits)
-
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last one ends."""

@@ -3,25 +3,29 @@
 import pickle
 import subprocess
 import sys
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import KeyFilter, bounded_sample, without_keys
 from candlemill.llm.one_bit_codes import Quantizer
 from candlemill.llm.tasks import pieces, share, sum_over_texts
-from candlemill.llm.words import Words
+from candlemill.llm.terms import term_hashes
 from tests.llm.corpus import ODD_TEXTS, documents_of
 
 
-def test_terms_are_the_runs_of_letters_and_digits():
-    for texts in (["Plain, ÉTÉ-2024 été"], ["skipped", None, "«Ünder»—it’s ½", ""]):
-        terms = Words.terms_of(pa.array(["before", *texts])[1:])
-        found = np.split(terms.vocabulary.take(terms.codes).to_pylist(), terms.bounds[1:-1])
-        wanted = [regex.findall(r"[\pL\pM\pN]+", (text or "").lower()) for text in texts]
-        assert list(map(list, found)) == wanted
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aaaaAAb7 ,\x00éÉ«—½語😀𐐀𐐨", max_size=60)))
+def test_equal_terms_and_no_others_hash_alike(texts):
+    hashes, counts = term_hashes(pa.array(["before", *texts])[1:])
+    terms = [regex.findall(r"[\pL\pM\pN]+", (text or "").lower()) for text in texts]
+    assert counts.tolist() == list(map(len, terms))
+    assert len(set(zip(hashes, chain(*terms)))) == len(set(hashes)) == len(set(chain(*terms)))
 
 
 def test_pieces_keep_every_row_and_are_about_the_size_asked_for():
