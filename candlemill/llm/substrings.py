@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import KeyFilter
-from candlemill.llm.tasks import pieces, use_small_batches, valid_text, with_computed
+from candlemill.llm.tasks import (
+    pieces,
+    shuffle_partitions,
+    use_small_batches,
+    valid_text,
+    with_computed,
+)
 from candlemill.llm.words import Words, bounds_of, ranges, rolling_hashes, run_bounds, top_bits
 from candlemill.runtime import materialize
 
@@ -47,7 +53,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     repeats = materialize(_repeated_windows(documents, window))
     affected = KeyFilter(repeats, "doc_id")
     rows = documents.drop("removed")
-    joined = affected.possible(rows).join(repeats, "doc_id", "left")
+    # Few documents are affected as a rule, and each task of theirs would write a small file.
+    tasks = max(shuffle_partitions(documents) // 4, 1)
+    joined = affected.possible(rows).join(repeats, "doc_id", "left").coalesce(tasks)
     marked = affected.impossible(rows).unionByName(joined, allowMissingColumns=True)
     return with_computed(marked, lambda: partial(_cut_repeats, window=window), _RESULT, "removed")
 
@@ -57,7 +65,7 @@ def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(documents)
     buckets = partitions * (1 + text_bytes // (partitions * _TEXT_BYTES))
 
     # In a fixed order, a task that is run again forms the very same blocks.
