@@ -29,63 +29,33 @@ _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore
 _PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]++)([.,;:!?]*+)")
 
 
-class BpeTokenizer:
-    """A byte-level BPE tokenizer, with or without word ends, from a ``tokenizers`` JSON file."""
-
-    def __init__(self, path: str | Path):
-        content = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(content)
-        model, stages = settings["model"], json.dumps(settings["pre_tokenizer"])
-        is_byte_level = "ByteLevel" in stages and '"add_prefix_space": true' not in stages
-        if model["type"] != "BPE" or not is_byte_level or any(map(model.get, _UNSUPPORTED)):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-
-        front = Tokenizer.from_str(content)
+class _Lexicon:
+    """The tables of a tokenizer file, and the encoding of single words by them."""
+
+    def __init__(self, settings: dict):
+        model = settings["model"]
+        # Only the steps before the model are taken from the library, so it gets no vocabulary.
+        bare = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        front = Tokenizer.from_str(json.dumps(bare))
         self._normalizer, self._pre_tokenizer = front.normalizer, front.pre_tokenizer
-        self._keeps_spaces = bool(self._pre_tokenizer.pre_tokenize_str(" "))
-        self._has_decoder = settings["decoder"] is not None
-        self._suffix = model.get("end_of_word_suffix") or ""
+        self.keeps_spaces = bool(self._pre_tokenizer.pre_tokenize_str(" "))
+        self.has_decoder = settings["decoder"] is not None
+        self.suffix = model.get("end_of_word_suffix") or ""
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         self._ids = ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.transducer = MergeTransducer([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        self._spellings, self._bytes = self._token_tables()
+        self._transducer = MergeTransducer([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self.spellings, self.meanings = self._token_tables()
         self._plain_spellings = self._probe_plain_spellings()
         self._known_words: dict[str, bytes] = {}
         self._known_pre_tokens: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens. A null text has none."""
-        words = Words.from_lists(_cut_at_spaces(texts)) if self._keeps_spaces else Words.of(texts)
-        entries = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = [self._known_words.get(word) or self._encode_word(word) for word in entries]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        counts = sizes[words.codes]
-        places = ranges(bounds_of(sizes)[words.codes], counts)
-        ids = np.frombuffer(b"".join(packed), np.int32)[places]
-        return pa.ListArray.from_arrays(bounds_of(counts)[words.bounds], ids)
-
-    def decoder(self, readable: bool = False) -> TextDecoder:
-        """A new decoder for one stream of ids.
-
-        A file that names no decoder decodes to its tokens' spellings with spaces between them.
-        ``readable`` gives the text that they stand for instead, with a space for each word end.
-        """
-        if readable or self._has_decoder:
-            return TextDecoder(self._bytes, spaced=bool(self._suffix))
-        return TextDecoder(self._spellings, spaced=True)
-
-    def decode(self, id_lists: pa.ListArray, readable: bool = False) -> list[str]:
-        """The text of each list of ids. Nulls and unknown ids are skipped."""
-        texts = []
-        for each in id_lists:
-            ids = each.values.drop_null().to_numpy() if each.is_valid else np.empty(0, int)
-            known = ids[(ids >= 0) & (ids < len(self._bytes))]
-            texts.append(self.decoder(readable).feed(known.tolist(), last=True))
-        return texts
+    def packed_ids(self, words: Iterable[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit integers."""
+        return [self._known_words.get(word) or self._encode_word(word) for word in words]
 
     def _encode_word(self, word: str) -> bytes:
         if self._plain_spellings and (plain := _PLAIN_WORD.fullmatch(word)):
@@ -105,8 +75,8 @@ class BpeTokenizer:
     def _encode_pre_token(self, pre_token: str) -> bytes:
         if packed := self._known_pre_tokens.get(pre_token):
             return packed
-        symbols = map(self._ids.get, chain(pre_token[:-1], [pre_token[-1] + self._suffix]))
-        packed = _pack(self.transducer.transduce(symbols))
+        symbols = map(self._ids.get, chain(pre_token[:-1], [pre_token[-1] + self.suffix]))
+        packed = _pack(self._transducer.transduce(symbols))
         return _remember(self._known_pre_tokens, pre_token, packed)
 
     def _pre_tokens(self, text: str) -> list[str]:
@@ -133,11 +103,66 @@ class BpeTokenizer:
             if token in self._added:
                 meanings[number] = token.encode()
             else:
-                stem = token.removesuffix(self._suffix) or token
+                stem = token.removesuffix(self.suffix) or token
                 meanings[number] = stem.translate(unhide).encode("latin-1") + b" " * (stem != token)
         return spellings, meanings
 
 
+class BpeTokenizer:
+    """A byte-level BPE tokenizer, with or without word ends, from a ``tokenizers`` JSON file.
+
+    Its tables take some thirty times the file's size. So it travels as the file's text, and only a
+    process that encodes or decodes builds them, once.
+    """
+
+    def __init__(self, path: str | Path):
+        self._content = Path(path).read_bytes()
+        self._built: _Lexicon | None = None
+        settings = json.loads(self._content)
+        model, stages = settings["model"], json.dumps(settings["pre_tokenizer"])
+        is_byte_level = "ByteLevel" in stages and '"add_prefix_space": true' not in stages
+        if model["type"] != "BPE" or not is_byte_level or any(map(model.get, _UNSUPPORTED)):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_built": None}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without added special tokens. A null text has none."""
+        lexicon = self._lexicon()
+        words = Words.from_lists(_cut_at_spaces(texts)) if lexicon.keeps_spaces else Words.of(texts)
+        packed = lexicon.packed_ids(words.vocabulary.to_numpy(zero_copy_only=False))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        counts = sizes[words.codes]
+        places = ranges(bounds_of(sizes)[words.codes], counts)
+        ids = np.frombuffer(b"".join(packed), np.int32)[places]
+        return pa.ListArray.from_arrays(bounds_of(counts)[words.bounds], ids)
+
+    def decoder(self, readable: bool = False) -> TextDecoder:
+        """A new decoder for one stream of ids.
+
+        A file that names no decoder decodes to its tokens' spellings with spaces between them.
+        ``readable`` gives the text that they stand for instead, with a space for each word end.
+        """
+        lexicon = self._lexicon()
+        if readable or lexicon.has_decoder:
+            return TextDecoder(lexicon.meanings, spaced=bool(lexicon.suffix))
+        return TextDecoder(lexicon.spellings, spaced=True)
+
+    def decode(self, id_lists: pa.ListArray, readable: bool = False) -> list[str]:
+        """The text of each list of ids. Nulls and unknown ids are skipped."""
+        texts, n_ids = [], len(self._lexicon().meanings)
+        for each in id_lists:
+            ids = each.values.drop_null().to_numpy() if each.is_valid else np.empty(0, int)
+            known = ids[(ids >= 0) & (ids < n_ids)]
+            texts.append(self.decoder(readable).feed(known.tolist(), last=True))
+        return texts
+
+    def _lexicon(self) -> _Lexicon:
+        self._built = self._built or _Lexicon(json.loads(self._content))
+        return self._built
+
+
 def with_tokens(documents: DataFrame, tokenizer: BpeTokenizer, decoded: bool = False) -> DataFrame:
     """``documents`` with the ``token_ids`` of their whole ``text``.
 

@@ -1,5 +1,7 @@
 """Streaming BPE against merging whole strings, and against the tokenizers library."""
 
+import json
+import pickle
 import random
 from itertools import count, islice
 
@@ -86,6 +88,22 @@ def test_characters_split_over_tokens_wait_for_their_last_byte(both):
     assert "" in parts
 
 
+def test_a_used_tokenizer_travels_as_little_more_than_its_file():
+    path, texts = tokenizer_file("word_bpe_49k.json"), pa.array([prose(0, 500)])
+    tokenizer = BpeTokenizer(path)
+    ids, sent = tokenizer.encode(texts), pickle.dumps(tokenizer)
+    assert len(sent) < path.stat().st_size + 1000
+    assert pickle.loads(sent).encode(texts) == ids
+
+
+def test_a_file_with_random_merging_is_refused_before_any_task_runs(tmp_path):
+    settings = json.loads(tokenizer_file("byte_bpe_50k.json").read_bytes())
+    settings["model"]["dropout"] = 0.1
+    (tmp_path / "dropout.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="not a plain"):
+        BpeTokenizer(tmp_path / "dropout.json")
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, both):
     ours, library = both
     texts = [*ODD_TEXTS, prose(0, 30_000), prose(1, 5000).replace(" ", ""), "!" * 9001]
