@@ -130,11 +130,9 @@ def candidates(text: Column) -> Column:
         )
 
         def hinted(present: Column) -> Column:
-            found = (
-                F.when(present[generator.hint], _matches(plain, number))
-                for number, generator in enumerate(_GENERATORS)
-            )
-            return F.flatten(F.array_compact(F.array(*found)))
+            numbers = F.sequence(F.lit(0), F.lit(len(_GENERATORS) - 1))
+            found = F.transform(numbers, lambda number: _matches(plain, present, number))
+            return F.flatten(F.array_compact(found))
 
         return let(hints, hinted)
 
@@ -146,33 +144,39 @@ def candidates(text: Column) -> Column:
     return F.transform(let(unmarked, of_all), described)
 
 
-def _matches(text: Column, number: int) -> Column:
-    """One generator's leftmost matches, with their offsets and the text around them.
+def _matches(text: Column, hints: Column, number: Column) -> Column:
+    """The leftmost matches of the generator with this number, with offsets and the text around.
 
-    Marking both ends of every match splits the text into gaps and matches in turn.
+    Marking both ends of every match splits the text into gaps and matches in turn. The number is a
+    column so that the plan holds these steps once, and not once for each generator.
     """
-    generator = _GENERATORS[number]
+
+    def own(choice: Callable[[_Generator], Column | str | bool]) -> Column:
+        return F.coalesce(*(F.when(number == at, choice(g)) for at, g in enumerate(_GENERATORS)))
+
+    def marked(generator: _Generator) -> Column:
+        both_ends = F.regexp_replace(text, generator.pattern, f"{_MARK}$0{_MARK}")
+        return F.when(hints[generator.hint], both_ends)
 
     def located(parts: Column) -> Column:
         def match(start: Column, at: Column) -> Column:
             fields = F.struct(
-                F.lit(generator.kind).alias("kind"),
-                F.lit(number).alias("generator"),
+                own(lambda generator: generator.kind).alias("kind"),
+                number.alias("generator"),
                 start.alias("start"),
                 (start + F.length(parts[at])).alias("end"),
-                F.lit(generator.confirms is not None).alias("base"),
+                own(lambda generator: generator.confirms is not None).alias("base"),
                 parts[at].alias("value"),
                 F.right(parts[at - 1], F.lit(_CONTEXT_CHARS)).alias("before"),
                 F.left(parts[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             )
-            holds = generator.confirms(parts[at]) if generator.confirms else True
+            holds = own(lambda generator: not generator.confirms or generator.confirms(parts[at]))
             return F.when((at % 2 == 1) & holds, fields)
 
         starts = preceding(F.transform(parts, lambda part: F.length(part)), lambda a, b: a + b)
-        return F.array_compact(F.transform(starts, match))
+        return F.when(F.size(parts) > 1, F.array_compact(F.transform(starts, match)))
 
-    marked = F.regexp_replace(text, generator.pattern, f"{_MARK}$0{_MARK}")
-    return let(F.split(marked, _MARK), located)
+    return let(F.split(own(marked), _MARK), located)
 
 
 def _features(match: Column) -> Column:

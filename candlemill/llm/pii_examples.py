@@ -61,8 +61,9 @@ def annotated_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
     """Rows of ``text`` and its ``spans``; half have personal data and half only a look-alike."""
     chance = random.Random(0)
     rows = [(_personal if number % 2 else _harmless)(chance) for number in range(count)]
-    parsed = F.from_json(F.lit(json.dumps(rows)), _SCHEMA)
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    # A literal would be spelled out in every description of the plan; a table's rows are not.
+    listed = spark.sql("VALUES (:rows) AS examples(json)", {"rows": json.dumps(rows)})
+    return listed.select(F.inline(F.from_json("json", _SCHEMA)))
 
 
 def _personal(chance: random.Random) -> dict:
