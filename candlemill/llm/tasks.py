@@ -118,24 +118,36 @@ def sum_over_texts(
         parts = enumerate(np.split(total, cuts))
         yield _parts_as_rows({number: part for number, part in parts if part.any()})
 
-    schema = "number int, part binary"
+    schema = "number int, part binary, dtype string"
     sums = documents.select(valid_text()).mapInArrow(add_pieces, schema)
     tasks = min(len(cuts) + 1, shuffle_partitions(documents))
     totals = sums.repartitionById(tasks, "number").mapInArrow(_add_parts, schema)
     result = np.zeros(size)
-    for number, part in totals.collect():
-        result[number * _VALUES_PER_PART :][:_VALUES_PER_PART] = np.frombuffer(part)
+    for number, part, dtype in totals.collect():
+        result[number * _VALUES_PER_PART :][:_VALUES_PER_PART] = np.frombuffer(part, dtype)
     return result.reshape(shape)
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for number, part in zip(batch["number"].to_pylist(), batch["part"]):
-            totals[number] = totals.get(number, 0) + np.frombuffer(part.as_buffer())
+        for number, part, dtype in zip(*batch.to_pydict().values()):
+            totals[number] = totals.get(number, 0) + np.frombuffer(part, dtype).astype(float)
     yield _parts_as_rows(totals)
 
 
 def _parts_as_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
-    return pa.record_batch({"number": pa.array(list(parts), pa.int32()), "part": values})
+    narrowed = list(map(_narrowed, parts.values()))
+    return pa.record_batch(
+        {
+            "number": pa.array(list(parts), pa.int32()),
+            "part": pa.array([part.tobytes() for part in narrowed], pa.binary()),
+            "dtype": pa.array([part.dtype.str for part in narrowed], pa.string()),
+        }
+    )
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Counts in the smallest integer type that holds them exactly; other values as they are."""
+    are_counts = np.array_equal(values, values.round().clip(0, 2**53))
+    return values.astype(np.min_scalar_type(int(values.max()))) if are_counts else values

@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,13 @@ def test_sums_cover_all_texts(spark):
     np.testing.assert_array_equal(total.ravel(), len(ODD_TEXTS) * np.arange(10_000))
 
 
+@pytest.mark.parametrize("value", [60, 2**40, -3, 0.25])
+def test_sums_stay_exact_whatever_type_they_travel_in(spark, value):
+    documents = documents_of(spark, ODD_TEXTS)
+    total = sum_over_texts(documents, lambda texts: np.full(5, len(texts) * value), (5,))
+    assert total.tolist() == [len(ODD_TEXTS) * value] * 5
+
+
 def test_a_shared_model_arrives_where_the_package_is_not_installed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "broadcast", pickle.dumps)
     sent = share(spark.range(1), Quantizer.around(np.zeros(3)))
