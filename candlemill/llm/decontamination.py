@@ -40,6 +40,9 @@ class LeakRules:
     - answering: both reach ``share_with_answer``, and the answer is there word for word;
     - reordering: the coverage reaches ``coverage_alone``;
     - quoting: ``quoted_words`` consecutive words are the same.
+
+    Even a copy of a short item is only a small part of a passage, so for items of less than half a
+    passage ``cosine`` shrinks with the square root of their length.
     """
 
     cosine: float = 0.35
@@ -81,8 +84,8 @@ def with_leaks(
 
     Every row is returned and judged by its own text alone, so copies agree. Null and empty texts
     are clean, as is everything if the benchmark is empty. Items without an id or without words are
-    ignored, and items of only a few words can be missed. Columns named like the two new ones are
-    replaced.
+    ignored, and an item of just a few very common words can be missed. Columns named like the two
+    new ones are replaced.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.dropna(subset="item_id").select(
@@ -146,6 +149,8 @@ class _Search:
         # Truncation shortens some vectors more than others, so each is scaled to give its copy 1.
         self._targets = damped.T / np.maximum((damped * vectors).sum(axis=1), 1e-12)
         self._item_of_target = passages.owners
+        lengths = np.array([len(item.terms) for item in self._items], np.float32)[passages.owners]
+        self._least_cosines = rules.cosine * np.sqrt(np.minimum(lengths / BLOCK_WORDS, 1))
 
     def add_leaks(self, rows: pa.StructArray) -> dict[str, object]:
         """The rows' ``leaks`` so far, and the strongest leak of each of this shard's items."""
@@ -164,10 +169,10 @@ class _Search:
         targets = len(self._item_of_target)
         step = 1 + _COSINES_AT_ONCE // targets
         for start in range(0, len(vectors), step):
-            cosines = (vectors[start : start + step] @ self._targets).ravel()
-            for place in np.flatnonzero(cosines >= self._rules.cosine).tolist():
+            cosines = vectors[start : start + step] @ self._targets
+            for place in np.flatnonzero(cosines >= self._least_cosines).tolist():
                 passage, target = divmod(place, targets)
-                cosine = round(min(float(cosines[place]), 1.0), 3)
+                cosine = round(min(float(cosines[passage, target]), 1.0), 3)
                 yield start + passage, self._items[self._item_of_target[target]], cosine
 
     def _check(self, item: _Item, words: list[int], cosine: float) -> _Leak | None:

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.llm.decontamination import common_subsequence_length, drop_contaminated, with_leaks
+from candlemill.llm.decontamination import (
+    LeakRules,
+    common_subsequence_length,
+    drop_contaminated,
+    with_leaks,
+)
 from candlemill.llm.latent import LatentSpace, Passages
 from tests.llm.corpus import ODD_TEXTS, altered, documents_of, in_order, prose
 
@@ -77,6 +82,15 @@ def test_copies_and_paraphrases_are_found_and_other_prose_is_not(spark, shard_by
     assert leaked_items(judged) == wanted
 
 
+def test_items_much_shorter_than_a_passage_are_found(spark):
+    items = [prose(2000 + seed, 5 + seed % 4) for seed in range(40)]
+    planted = [amid_prose(item, at) for at, item in enumerate(items)]
+    clean = [prose(seed, 400) for seed in range(100)]
+    judged = with_leaks(documents_of(spark, planted + clean), benchmark_of(spark, items))
+    assert leaked_items(judged) == [[at] for at in range(len(items))] + [[]] * len(clean)
+    assert judged.agg(F.min(F.array_min("leaks.cosine"))).first()[0] < LeakRules().cosine
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which old harbour town on the northern coast first built a tidal mill for barley"
