@@ -8,6 +8,10 @@
 3. Blocks are cut into tiles of bounded size, and a trie joins each tile. A pair counts only in the
    first block that has both sets, and so exactly once.
 4. Tiles hand on link counts and a spanning forest, never pairs. The forests give the components.
+
+Counting links takes every tile, which is quadratic in the size of a group of near copies.
+Components alone do not: a block's slices are first joined along a tree, and only the sets that
+this leaves outside its largest component still have to meet all others.
 """
 
 from fractions import Fraction
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import KeyFilter, without_keys
@@ -31,10 +35,16 @@ from candlemill.runtime import materialize
 _SHINGLES_PER_SET = 512
 # Prefixes are longer than they need to be by one in so many of a set's shingles.
 _SURPLUS = 10
+# In the tree of a block's slices, each has this many children.
+_BRANCHES = 8
 
 
 def similarity_groups(
-    documents: DataFrame, words: int = 5, similarity: float = 0.8, tile_sets: int = 512
+    documents: DataFrame,
+    words: int = 5,
+    similarity: float = 0.8,
+    tile_sets: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id``, ``n_links`` and its ``n_rows``.
 
@@ -42,6 +52,8 @@ def similarity_groups(
     have at least this Jaccard ``similarity``, compared as exact fractions. ``component_id`` is the
     smallest id reachable by links, and ``n_links`` counts a document's partners, copies included.
     A task joins about ``tile_sets`` sets with as many others; this does not affect the result.
+    Without ``count_links`` there is no ``n_links``, and the same components are found without
+    comparing all pairs of a large group.
 
     A null or blank text has no shingles and links with nothing. Rows that share an id are one
     document, which has the largest of their sets. Rows without an id and all other columns are
@@ -67,20 +79,29 @@ def similarity_groups(
     copies = identities.join(classes, "doc_id", "left_anti").select("doc_id")
     members = _block_members(without_keys(prefixes, copies, "doc_id"), classes, threshold)
     members = materialize(_in_slices(members, tile_sets))
-    sets = _shingle_sets(KeyFilter(members, "doc_id").possible(texts), order)
-    tiles = _tiles(members, sets).groupBy("block", "low", "high")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold)
 
-    forests = materialize(tiles.applyInArrow(join_tile, "node long, other long, links long"))
-    return identities.join(_class_groups(classes, forests), "digest", "left").select(
+    def join_slices(sliced: DataFrame, partners: Column) -> DataFrame:
+        sets = _shingle_sets(KeyFilter(sliced, "doc_id").possible(texts), order)
+        tiles = _tiles(sliced, sets, partners).groupBy("block", "low", "high")
+        return materialize(tiles.applyInArrow(join_tile, "node long, other long, links long"))
+
+    forests = join_slices(members, _below(F.col("slices")) if count_links else _tree_neighbours())
+    roots = smallest_connected(forests)
+    if not count_links and not (divided := _divided_blocks(members, roots, tile_sets)).isEmpty():
+        more = join_slices(_outsiders_first(members, roots, divided), _below(F.col("reach")))
+        forests, roots = forests.union(more), smallest_connected(more.drop("links").union(roots))
+
+    groups = identities.join(_class_groups(classes, forests, roots), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_rows",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -91,7 +112,7 @@ def drop_near_duplicates(
     Columns are unchanged. Texts without words and rows without an id all stay. Of rows that share
     an id, the one with the longest text stays.
     """
-    groups = similarity_groups(documents, words, similarity)
+    groups = similarity_groups(documents, words, similarity, count_links=False)
     is_surplus = F.col("component_id") != F.col("doc_id")
     doubtful = materialize(groups.where(is_surplus | (F.col("n_rows") > 1)))
     listed = KeyFilter(doubtful, "doc_id")
@@ -161,17 +182,70 @@ def _block_members(prefixes: DataFrame, classes: DataFrame, similarity: Fraction
 
 def _in_slices(members: DataFrame, tile_sets: int) -> DataFrame:
     """The members of blocks that have several, each in a ``slice`` of its block's ``slices``."""
-    slices = F.ceil(F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_SET) / tile_sets)
+    slices = F.ceil(_total_size() / tile_sets)
     sizes = members.groupBy("block").agg(slices.alias("slices"), F.count("*").alias("n"))
     shared = materialize(sizes.where(F.col("n") > 1).drop("n"))
     return members.join(shared, "block").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members' whole sets, every slice in a tile with each slice of its block."""
+def _total_size() -> Column:
+    return F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_SET)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _tree_neighbours() -> Column:
+    """A member's own slice with that slice's parent and children. Two slices always meet."""
+    own = F.col("slice")
+    children = (own * _BRANCHES + child for child in range(1, _BRANCHES + 1))
+    around = F.array(F.floor((own - 1) / _BRANCHES), own, *children)
+    return F.filter(around, lambda number: (number >= 0) & (number < F.col("slices")))
+
+
+def _partly_joined(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of blocks in whose tree not all slices meet, with their ``root`` so far."""
+    by_id = roots.withColumnRenamed("node", "doc_id")
+    rooted = members.where(F.col("slices") > 2).join(by_id, "doc_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _divided_blocks(members: DataFrame, roots: DataFrame, tile_sets: int) -> DataFrame:
+    """The partly joined blocks that have several components.
+
+    ``core`` is the root of the largest, and the others together fill ``outer_slices`` slices.
+    """
+    components = _partly_joined(members, roots).groupBy("block", "root")
+    blocks = components.agg(_total_size().alias("size")).groupBy("block")
+    described = blocks.agg(
+        F.max(F.struct("size", "root"))["root"].alias("core"),
+        F.ceil((F.sum("size") - F.max("size")) / tile_sets).alias("outer_slices"),
+        F.count("*").alias("n"),
+    )
+    return materialize(described.where(F.col("n") > 1).drop("n"))
+
+
+def _outsiders_first(members: DataFrame, roots: DataFrame, divided: DataFrame) -> DataFrame:
+    """The members of divided blocks in new slices, each to meet the slices below its ``reach``.
+
+    The sets outside the core get the first slices and meet all; those of the core meet only them.
+    """
+    in_core, outer = F.col("root") == F.col("core"), F.col("outer_slices")
+    places = {
+        "slice": F.when(in_core, outer + F.col("slice")).otherwise(
+            F.pmod(F.xxhash64("doc_id"), outer)
+        ),
+        "reach": F.when(in_core, outer).otherwise(outer + F.col("slices")),
+    }
+    return materialize(_partly_joined(members, roots).join(divided, "block").withColumns(places))
+
+
+def _tiles(members: DataFrame, sets: DataFrame, partners: Column) -> DataFrame:
+    """The members' whole sets, every slice in a tile with each of its ``partners`` in the block."""
     return (
         members.join(sets, ["doc_id", "digest", "n_shingles"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
         .select("block", "low", "high", "slice", "doc_id", "copies", "earlier", "shingles")
     )
@@ -197,10 +271,10 @@ def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"node": ids, "other": ids[roots], "links": links}).filter(links > 0)
 
 
-def _class_groups(classes: DataFrame, forests: DataFrame) -> DataFrame:
+def _class_groups(classes: DataFrame, forests: DataFrame, roots: DataFrame) -> DataFrame:
     """``component_id`` and ``n_links`` by ``digest``, for the sets that have any link."""
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = links.join(smallest_connected(forests), "node", "left")
+    nodes = links.join(roots, "node", "left")
     groups = classes.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest",
         F.coalesce("root", "doc_id").alias("component_id"),

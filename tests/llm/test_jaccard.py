@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from candlemill.llm import jaccard
 from candlemill.llm.jaccard import drop_near_duplicates, similarity_groups
 from candlemill.llm.set_trie import similar_sets
 from tests.llm.brute_force import all_pairs_groups
@@ -57,6 +58,37 @@ def test_groups_and_links_are_exact_however_blocks_are_tiled(spark, length, perc
     assert summary(groups) == all_pairs_groups(texts, length, percent)
 
 
+@pytest.fixture
+def tiled_sets(monkeypatch):
+    """How many sets each pass of a join sent to its tiles."""
+    counts, tiles = [], jaccard._tiles
+
+    def counted(*arguments):
+        counts.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    return counts
+
+
+def test_components_alone_send_each_near_copy_to_few_tiles(spark, tiled_sets):
+    texts = [f"{prose(0, 200)} ending{number}" for number in range(1200)]
+    groups = similarity_groups(documents_of(spark, texts), tile_sets=24, count_links=False)
+    assert [row["component_id"] for row in in_order(groups)] == [0] * len(texts)
+    assert sum(tiled_sets) < 4 * len(texts)
+    assert "n_links" not in groups.columns
+
+
+def test_components_alone_keep_the_links_that_the_tree_of_slices_misses(spark, tiled_sets):
+    base = prose(0, 200)
+    texts = [altered(base, 1 if seed % 20 == 0 else 3 + seed % 2, seed) for seed in range(160)]
+    texts += [altered(text, 2, 1000 + seed) for seed, text in enumerate(texts[:40])] + ODD_TEXTS
+    groups = similarity_groups(documents_of(spark, texts), tile_sets=24, count_links=False)
+    wanted = [root for _, root, _ in all_pairs_groups(texts, 5, 80)]
+    assert [row["component_id"] for row in in_order(groups)] == wanted
+    assert len(tiled_sets) == 2
+
+
 def test_a_tie_with_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "a b c d e f g h"]
     groups = similarity_groups(documents_of(spark, texts), 1, 0.9)
