@@ -50,6 +50,14 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return listed.impossible(rows).unionByName(cleared)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for a result that is much smaller than what its last step reads.
+
+    One small shuffle sizes the files by the rows kept; otherwise every task would write a tiny one.
+    """
+    return materialize(rows.hint("rebalance"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import KeyFilter, without_keys
+from candlemill.llm.frames import KeyFilter, materialize_compactly, without_keys
 from candlemill.llm.set_trie import similar_sets
 from candlemill.llm.shingles import ShingleOrder
 from candlemill.llm.tasks import share, with_computed
@@ -86,7 +86,8 @@ def similarity_groups(
     def join_slices(sliced: DataFrame, partners: Column) -> DataFrame:
         sets = _shingle_sets(KeyFilter(sliced, "doc_id").possible(texts), order)
         tiles = _tiles(sliced, sets, partners).groupBy("block", "low", "high")
-        return materialize(tiles.applyInArrow(join_tile, "node long, other long, links long"))
+        forests = tiles.applyInArrow(join_tile, "node long, other long, links long")
+        return materialize_compactly(forests)
 
     forests = join_slices(members, _below(F.col("slices")) if count_links else _tree_neighbours())
     roots = smallest_connected(forests)
@@ -163,7 +164,7 @@ def _block_members(prefixes: DataFrame, classes: DataFrame, similarity: Fraction
     counted = postings.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("block")
     )
-    shared = materialize(counted.where(F.col("n") > 1))
+    shared = materialize_compactly(counted.where(F.col("n") > 1))
     leads = KeyFilter(shared, "shingle").possible(postings).join(shared, "shingle")
     by_frequency = F.sort_array(F.collect_list(F.struct("n", "block")))["block"]
     sets = leads.repartition("doc_id").groupBy("doc_id").agg(by_frequency.alias("blocks"))
@@ -171,7 +172,7 @@ def _block_members(prefixes: DataFrame, classes: DataFrame, similarity: Fraction
     part, whole = similarity.as_integer_ratio()
     least_surplus = F.expr(f"n_shingles * {part} div {whole * _SURPLUS}").cast("int")
     followed = F.slice("blocks", 1, F.greatest(F.size("blocks") - least_surplus, F.lit(0)))
-    return materialize(
+    return materialize_compactly(
         sets.join(classes, "doc_id")
         .withColumn("blocks", F.array_distinct(followed))
         .withColumn("block", F.explode("blocks"))
