@@ -1,9 +1,10 @@
 """Finding the documents that quote or paraphrase an item of a benchmark.
 
 Every passage of every document is compared with the benchmark's passages in a latent semantic
-space. Where they are close, the words around the passage are checked against the item: by their
-longest common subsequence, by how much of its weight they cover and by whether they give its
-answer. Texts are scanned in place and never shuffled.
+space, and searched for exact quotes. Where it is close to an item or quotes it, the words around
+the passage are checked against the item: by their longest common subsequence, by how much of its
+weight they cover and by whether they give its answer. Texts are scanned in place and never
+shuffled.
 """
 
 from collections import defaultdict
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
+from candlemill.llm.quotes import QuoteIndex
 from candlemill.llm.tasks import share, valid_text, with_computed
 from candlemill.llm.terms import term_hashes
+from candlemill.llm.words import run_bounds
 from candlemill.runtime import materialize
 
 _LEAKS = """leaks array<struct<
@@ -32,9 +35,10 @@ _COSINES_AT_ONCE = 2**20
 class LeakRules:
     """When the words around a passage count as a leak of an item.
 
-    The passage must reach ``cosine`` with one of the item's, and the words around it must have a
-    common subsequence with the item of ``common_words`` words, or all of a shorter item. Then one
-    of these has to hold, where coverage is the share of the item's IDF weight that is present:
+    The passage must quote the item or reach ``cosine`` with one of the item's, and the words around
+    it must have a common subsequence with the item of ``common_words`` words, or all of a shorter
+    item. Then one of these has to hold, where coverage is the share of the item's IDF weight that
+    is present:
 
     - rewording: the subsequence's share of the item and the coverage both reach ``share``;
     - answering: both reach ``share_with_answer``, and the answer is there word for word;
@@ -140,6 +144,7 @@ class _Search:
             terms = passages.terms(row).tolist()
             answer = tuple(terms[-(answer_words[row] or _ENDING_WORDS) :])
             self._items.append(_Item(item_id, terms, answer))
+        self._quotes = QuoteIndex(_runs(item.terms, rules.quoted_words) for item in self._items)
 
         # Axes that are stronger than most, and than one item passage could make them, tell
         # languages and topics apart rather than items, so they are damped.
@@ -149,6 +154,7 @@ class _Search:
         # Truncation shortens some vectors more than others, so each is scaled to give its copy 1.
         self._targets = damped.T / np.maximum((damped * vectors).sum(axis=1), 1e-12)
         self._item_of_target = passages.owners
+        self._target_bounds = run_bounds(passages.owners)
         lengths = np.array([len(item.terms) for item in self._items], np.float32)[passages.owners]
         self._least_cosines = rules.cosine * np.sqrt(np.minimum(lengths / BLOCK_WORDS, 1))
 
@@ -166,11 +172,18 @@ class _Search:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, _Item, float]]:
         vectors = self._space.embed(passages)
+        quoted = self._quotes.items_by_passage(passages)
         targets = len(self._item_of_target)
         step = 1 + _COSINES_AT_ONCE // targets
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self._targets
-            for place in np.flatnonzero(cosines >= self._least_cosines).tolist():
+            is_candidate = cosines >= self._least_cosines
+            # A quote counts with the item's closest passage, however far off even that one is.
+            for passage in filter(quoted.__contains__, range(start, start + len(cosines))):
+                for item in quoted[passage]:
+                    row, (first, last) = passage - start, self._target_bounds[item : item + 2]
+                    is_candidate[row, first + cosines[row, first:last].argmax()] = True
+            for place in np.flatnonzero(is_candidate).tolist():
                 passage, target = divmod(place, targets)
                 cosine = round(min(float(cosines[passage, target]), 1.0), 3)
                 yield start + passage, self._items[self._item_of_target[target]], cosine

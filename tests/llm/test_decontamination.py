@@ -91,6 +91,23 @@ def test_items_much_shorter_than_a_passage_are_found(spark):
     assert judged.agg(F.min(F.array_min("leaks.cosine"))).first()[0] < LeakRules().cosine
 
 
+def test_partial_quotes_are_those_that_brute_force_finds(spark):
+    def runs(text):
+        words = text.split()
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    items = [prose(3000 + seed, 60 + seed) for seed in range(40)]
+    items.append(f"{items[0]} {prose(4000, 30)}")
+    quotes = [item.split()[at:][:size] for at, item in enumerate(items) for size in range(12, 21)]
+    texts = [amid_prose(" ".join(quote), at) for at, quote in enumerate(quotes)]
+    texts += [f"{prose(at, at)} {' '.join(item.split()[-13:])}" for at, item in enumerate(items)]
+    listed = list(enumerate(map(runs, items)))
+    wanted = [[at for at, own in listed if own & present] for present in map(runs, texts)]
+    found = leaked_items(with_leaks(documents_of(spark, texts), benchmark_of(spark, items)))
+    assert sum(map(len, found)) == sum(map(len, wanted))
+    assert found == wanted
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which old harbour town on the northern coast first built a tidal mill for barley"
