@@ -45,8 +45,9 @@ class LeakRules:
     - reordering: the coverage reaches ``coverage_alone``;
     - quoting: ``quoted_words`` consecutive words are the same.
 
-    Even a copy of a short item is only a small part of a passage, so for items of less than half a
-    passage ``cosine`` shrinks with the square root of their length.
+    A copy of a shorter item, or of its question alone, needs no cosine either. A paraphrase of a
+    short item is only a small part of a passage, so for items of less than half a passage
+    ``cosine`` shrinks with the square root of their length.
     """
 
     cosine: float = 0.35
@@ -88,8 +89,9 @@ def with_leaks(
 
     Every row is returned and judged by its own text alone, so copies agree. Null and empty texts
     are clean, as is everything if the benchmark is empty. Items without an id or without words are
-    ignored, and an item of just a few very common words can be missed. Columns named like the two
-    new ones are replaced.
+    ignored. Exact copies and quotes are found whatever surrounds them, even of an item of a few
+    common words; a paraphrase has to reach the cosine of ``rules``. Columns named like the two new
+    ones are replaced.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.dropna(subset="item_id").select(
@@ -139,12 +141,14 @@ class _Search:
         self._space, self._rules = space, rules
         passages = Passages.of(items["text"].combine_chunks(), space.vocabulary)
         _, answer_words = term_hashes(items["answer"].combine_chunks())
-        self._items = []
+        self._items, quotes = [], []
         for row, item_id in enumerate(items["item_id"].to_pylist()):
             terms = passages.terms(row).tolist()
             answer = tuple(terms[-(answer_words[row] or _ENDING_WORDS) :])
             self._items.append(_Item(item_id, terms, answer))
-        self._quotes = QuoteIndex(_runs(item.terms, rules.quoted_words) for item in self._items)
+            question = terms[: len(terms) - answer_words[row]] or terms
+            quotes.append(_quotes_of([terms, question], rules.quoted_words))
+        self._quotes = QuoteIndex(quotes)
 
         # Axes that are stronger than most, and than one item passage could make them, tell
         # languages and topics apart rather than items, so they are damped.
@@ -223,5 +227,11 @@ def _runs(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(terms[shift:] for shift in range(length)))
 
 
+def _quotes_of(texts: list[list[int]], length: int) -> Iterator[tuple[int, ...]]:
+    """Each text's runs of ``length`` terms, or all of a shorter one."""
+    for terms in texts:
+        yield from _runs(terms, min(length, len(terms)))
+
+
 def _strength(leak: _Leak) -> tuple[float, float, float]:
     return leak.lcs_share, leak.coverage, leak.cosine

@@ -14,6 +14,7 @@ from candlemill.llm.decontamination import (
     with_leaks,
 )
 from candlemill.llm.latent import LatentSpace, Passages
+from candlemill.llm.quotes import QuoteIndex
 from tests.llm.corpus import ODD_TEXTS, altered, documents_of, in_order, prose
 
 ITEMS = [prose(1000 + seed, 20 + seed) for seed in range(40)]
@@ -31,6 +32,11 @@ def amid_prose(passage, seed):
     return f"{prose(seed, 100 + seed)} {passage} {prose(500 + seed, 80)}"
 
 
+def amid_keywords(passage, seed):
+    # The keyword stuffing is made up for the test.
+    return " ".join([f"deal{seed}"] * (32 + seed % 16) + [passage] + [f"deal{seed}"] * 32)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 4)), st.lists(st.integers(0, 5)))
 def test_the_subsequence_length_is_that_of_the_full_table(left, right):
@@ -108,6 +114,34 @@ def test_partial_quotes_are_those_that_brute_force_finds(spark):
     assert found == wanted
 
 
+def test_whole_items_are_found_amid_heavy_words(spark):
+    items = [prose(5000 + size, size) for size in range(3, 32)] + ["zebra", "ox yak"]
+    planted = [amid_keywords(item, at) for at, item in enumerate(items)]
+    clean = [prose(seed, 400) for seed in range(100)]
+    judged = with_leaks(documents_of(spark, planted + clean), benchmark_of(spark, items))
+    found = leaked_items(judged)
+    assert sum(map(len, found)) == len(items)
+    assert found == [[at] for at in range(len(items))] + [[]] * len(clean)
+    assert judged.agg(F.min(F.array_min("leaks.lcs_share"))).first()[0] == 1
+
+
+def test_a_question_that_every_document_has_is_found_without_its_answer(spark):
+    question = prose(6000, 10)
+    schema = "item_id long, text string, answer string"
+    benchmark = spark.createDataFrame([(1, question, question.split()[0])], schema)
+    texts = [amid_keywords(question, seed) for seed in range(32)]
+    assert leaked_items(with_leaks(documents_of(spark, texts), benchmark)) == [[1]] * len(texts)
+
+
+def test_a_quote_does_not_run_on_into_the_next_text():
+    words = prose(7000, 64).split()
+    texts = pa.array([None, " ".join(words[:32]), " ".join(words[32:]), " ".join(words)])
+    passages = Passages.of(texts, pa.array([], pa.uint64()))
+    index = QuoteIndex([[tuple(passages.terms(3)[26:39].tolist())]])
+    assert passages.owners[list(index.items_by_passage(passages))].tolist() == [3]
+    assert not index.items_by_passage(Passages.of(texts[:1], pa.array([], pa.uint64())))
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which old harbour town on the northern coast first built a tidal mill for barley"
