@@ -27,6 +27,9 @@ _UNITS = "usd|eur|dollars|euros|km|kg|bytes|ms|people|views"
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BRACKETED_AT, _BRACKETED_DOT = r" ?[\[({]at[\])}] ?", r" ?[\[({](?:dot|\.)[\])}] ?"
+_NEXT_LABEL = rf"(?:{_BRACKETED_DOT}| dot |\.)[\w-]++"
+# Every spelled-out address has this in its middle, and it is quicker to look for than the whole.
+_SPELLED_HINT = rf"(?i)at(?:[\])}}] ?| )[\w-]++{_NEXT_LABEL}"
 _CONTEXT_CHARS = 32
 _MARK = "\x00"
 
@@ -91,8 +94,7 @@ _GENERATORS = (
     _Generator(
         "email",
         "spelled",
-        rf"(?i)(?<![\w.+-])[\w.+-]++(?:{_BRACKETED_AT}| at )[\w-]++"
-        rf"(?:(?:{_BRACKETED_DOT}| dot |\.)[\w-]++)++",
+        rf"(?i)(?<![\w.+-])[\w.+-]++(?:{_BRACKETED_AT}| at )[\w-]++(?:{_NEXT_LABEL})++",
     ),
     # IPv6, and IPv4 with bracketed dots.
     _Generator("ip", "digit", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}[0-9a-f]{1,4}+(?![\w:])"),
@@ -122,11 +124,10 @@ def candidates(text: Column) -> Column:
     """
 
     def of_all(plain: Column) -> Column:
-        spellings = ("at]", "at)", "at}", " dot ", "AT]", "AT)", "AT}", " DOT ")
         hints = F.struct(
             plain.contains("@").alias("at_sign"),
             plain.rlike("[0-9]").alias("digit"),
-            F.greatest(*map(plain.contains, spellings)).alias("spelled"),
+            plain.rlike(_SPELLED_HINT).alias("spelled"),
         )
 
         def hinted(present: Column) -> Column:

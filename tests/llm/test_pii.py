@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.boosted_trees import BoostedTrees
 from candlemill.llm.pii import PiiModel, redact, with_personal_spans
+from candlemill.llm.pii_candidates import candidates
 from candlemill.llm.pii_examples import annotated_examples
 from tests.llm.brute_force import base_spans
 from tests.llm.corpus import ODD_TEXTS, documents_of, in_order, prose
@@ -55,6 +56,26 @@ def test_the_model_adds_what_format_or_context_give_away(spark, model):
     assert [row["text"] for row in redacted] == [*cases.values(), *harmless]
 
 
+def test_a_disguised_address_is_proposed_whatever_else_the_text_has(spark):
+    ats = [" at ", " At ", " [At] ", "(aT)", " {AT} "]
+    dots = [".", " Dot ", " [dot] ", "(Dot)", " {DOT} ", "[.]", " (.) "]
+    texts = [f"jane{at}example{dot}com" for at in ats for dot in dots]
+    rows = in_order(documents_of(spark, texts).withColumn("found", candidates(F.col("text"))))
+    assert sum(len(row["found"]) for row in rows) == len(texts)
+    assert [triples(row["found"]) for row in rows] == [[("email", 0, len(text))] for text in texts]
+
+
+def test_disguised_addresses_are_redacted_and_mentions_of_sites_are_not(spark, model):
+    forms = ["jane at example [dot] com", "Jane [At] example.com", "Jane At example Dot com"]
+    forms += ["jane at example[.]com", "jane at example (Dot) org"]
+    harmless = ["The manual is hosted at example.com now.", "Look at notes.txt first."]
+    harmless += ["It is available at www.example.com today.", "We met at 10.30 sharp."]
+    harmless += ["Read the documentation at docs.python.example.org first."]
+    texts = [f"Ask {form} today." for form in forms] + harmless
+    redacted = in_order(redact(documents_of(spark, texts), model))
+    assert [row["text"] for row in redacted] == ["Ask <EMAIL> today."] * len(forms) + harmless
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, model):
     unseen = annotated_examples(spark, 6000).offset(4000).withColumnRenamed("spans", "wanted")
     rows = list(enumerate(with_personal_spans(unseen, model).collect()))
