@@ -108,13 +108,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document quotes or paraphrases benchmark items, and the clearest case."""
+    """Whether each document quotes or paraphrases benchmark items, and the clearest case.
+
+    ``leaks`` is a JSON array of all its cases by ascending item id, each with its evidence.
+    """
     documents = read_documents(spark, folder).select("doc_id", "text")
     judged = with_leaks(documents, read_table(spark, folder, "benchmark"))
     best = F.array_max("leaks.lcs_share")
     clearest = F.get(F.filter("leaks", lambda leak: leak["lcs_share"] == best), 0)
     return judged.withColumn("clearest", clearest).select(
-        "doc_id", "contaminated", F.size("leaks").alias("n_items"), "clearest.*"
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        "clearest.*",
+        F.to_json("leaks").alias("leaks"),
     )
 
 

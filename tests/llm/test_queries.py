@@ -1,11 +1,13 @@
 """The ready-made text queries on whole sample tables, against brute force and held-out labels."""
 
+import json
 import os
 from hashlib import sha256
 from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -18,7 +20,7 @@ from candlemill.llm.tables import read_documents
 from candlemill.llm.vocabularies import tokenizer_file
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import base_spans, recall_of
-from tests.llm.corpus import in_order
+from tests.llm.corpus import altered, in_order, prose
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +114,20 @@ def test_benchmark_leaks(spark, folder, documents):
     assert found[~verbatim].mean() < 0.01
 
 
+def test_benchmark_leaks_lists_every_item_of_a_document(spark, tmp_path):
+    items = [prose(seed, 40) for seed in range(3)]
+    texts = [f"{items[2]} {prose(3, 90)} {altered(items[0], 5, 0)}", prose(4, 200), None]
+    pq.write_table(pa.table({"item_id": [0, 1, 2], "text": items}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": [0, 1, 2], "text": texts}), tmp_path / "documents.parquet")
+    both, *clean = in_order(queries.benchmark_leaks(spark, str(tmp_path)))
+    reworded, copied = json.loads(both["leaks"])
+    assert (reworded["item_id"], reworded["lcs_share"]) == (0, 35 / 40)
+    assert reworded.keys() == copied.keys()
+    assert copied.items() <= both.items()
+    assert (both["item_id"], both["n_items"]) == (2, 2)
+    assert [row["leaks"] for row in clean] == ["[]", "[]"]
+
+
 def test_token_round_trip(spark, folder, documents):
     library = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
     found = values(queries.token_round_trip(spark, folder))
