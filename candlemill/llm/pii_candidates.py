@@ -27,6 +27,8 @@ _UNITS = "usd|eur|dollars|euros|km|kg|bytes|ms|people|views"
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BRACKETED_AT, _BRACKETED_DOT = r" ?[\[({]at[\])}] ?", r" ?[\[({](?:dot|\.)[\])}] ?"
+# Before a bare IP address, "at" is just the word.
+_PLAIN_AT = r" at (?![0-9]++(?:\.[0-9]++){3}(?!\.?[\w-]))"
 _NEXT_LABEL = rf"(?:{_BRACKETED_DOT}| dot |\.)[\w-]++"
 # Every spelled-out address has this in its middle, and it is quicker to look for than the whole.
 _SPELLED_HINT = rf"(?i)at(?:[\])}}] ?| )[\w-]++{_NEXT_LABEL}"
@@ -94,7 +96,7 @@ _GENERATORS = (
     _Generator(
         "email",
         "spelled",
-        rf"(?i)(?<![\w.+-])[\w.+-]++(?:{_BRACKETED_AT}| at )[\w-]++(?:{_NEXT_LABEL})++",
+        rf"(?i)(?<![\w.+-])[\w.+-]++(?:{_BRACKETED_AT}|{_PLAIN_AT})[\w-]++(?:{_NEXT_LABEL})++",
     ),
     # IPv6, and IPv4 with bracketed dots.
     _Generator("ip", "digit", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}[0-9a-f]{1,4}+(?![\w:])"),

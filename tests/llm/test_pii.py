@@ -76,6 +76,11 @@ def test_disguised_addresses_are_redacted_and_mentions_of_sites_are_not(spark, m
     assert [row["text"] for row in redacted] == ["Ask <EMAIL> today."] * len(forms) + harmless
 
 
+def test_a_word_at_an_ip_address_is_no_email(spark, model):
+    redacted = redact(documents_of(spark, ["It is listening at 198.51.100.124 now."]), model)
+    assert redacted.first()["text"] == "It is listening at <IP> now."
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, model):
     unseen = annotated_examples(spark, 6000).offset(4000).withColumnRenamed("spans", "wanted")
     rows = list(enumerate(with_personal_spans(unseen, model).collect()))
