@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def create(self, name: str, text: str = "") -> None:
         """Write a small file that does not exist yet."""
         with closing(self._files.create(self._child(name), False)) as file:

@@ -8,6 +8,7 @@ from candlemill.functions.windows import previous, series
 from candlemill.operators.picking import largest_row
 from candlemill.research.history import detected_split
 from candlemill.research.sessions import BENCHMARK
+from candlemill.runtime import spread_by
 from candlemill.schemas import BAR_KEY
 
 # Factors that differ by no more than this are the same.
@@ -20,21 +21,26 @@ def total_returns(bars: DataFrame, actions: DataFrame) -> DataFrame:
     An action falls on the symbol's first bar from its date on, unless that is the very first.
     ``adjusted_close`` undoes the splits, ``total_return_close`` reinvests the dividends too, and
     ``split_check`` holds the records against the splits that the prices show. Actions and bars are
-    merged by one shuffle on the symbol, which all further steps share.
+    merged by one shuffle on the symbol, which is sized by the input and shared by all later steps.
     """
     priced = bars.where(F.col("close") > 0).select(*BAR_KEY, "open", "close")
     merged = priced.unionByName(_valid_notices(actions), allowMissingColumns=True)
+    same_day = series().rangeBetween(Window.currentRow, Window.currentRow)
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trading_date"))
     next_bar = F.min(F.when(F.col("close").isNotNull(), F.col("trading_date"))).over(newest_first)
+    # Grouping by day would keep a hash table of all bars; a window shares the sort that follows.
     days = (
-        merged.withColumn("trading_date", next_bar)
+        spread_by(merged, "symbol")
+        .withColumn("trading_date", next_bar)
         .dropna(subset="trading_date")
-        .groupBy(BAR_KEY)
-        .agg(
-            *(F.max(price).alias(price) for price in ("open", "close")),
-            F.product("split_factor").alias("split_factor"),
-            F.sum("dividend").alias("dividend"),
+        .select(
+            *BAR_KEY,
+            *(F.max(price).over(same_day).alias(price) for price in ("open", "close")),
+            F.product("split_factor").over(same_day).alias("split_factor"),
+            F.sum("dividend").over(same_day).alias("dividend"),
+            previous("trading_date").alias("previous_date"),
         )
+        .where("NOT previous_date <=> trading_date")
     )
 
     def after_first_bar(name: str, otherwise: float) -> Column:

@@ -1,17 +1,27 @@
 """The Spark session and the shared folder in which jobs keep what must outlive an executor."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import reduce
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_BYTES_SETTING = "spark.candlemill.taskBytes"
+
+# This much Parquet holds about half a million bars, which take some 60 MB in each sort.
+_TASK_BYTES = 8 * 2**20
+_MEASURED_FILES = 64
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -86,6 +96,27 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks it takes to give each a bounded share of the files that ``rows`` come from.
+
+    The size of many files is estimated from some of them.
+    """
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    some = files[:: len(files) // _MEASURED_FILES + 1]
+    size = len(files) * fmean([Folder(spark, unquote(file)).size() for file in some] or [0])
+    return math.ceil(size / int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
+
+
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` over more tasks the larger their input is, ahead of windows or groups by ``key``.
+
+    Spark sizes a task by its shuffled bytes, however many sorts then hold all of its rows. Those
+    steps reuse this shuffle. A small input is left to the session's settings.
+    """
+    tasks, cores = task_count(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), key) if tasks > 1 else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = ", ".join(f"NULL AS {name}" for name in schema.names)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from candlemill.catalog import QUERIES
 from candlemill.operators.joining import rows_of_symbols
 from candlemill.operators.mart import Layers
 from candlemill.operators.overlap import on_dates_of
-from candlemill.runtime import CHECKPOINT_SETTING, fresh_folder
+from candlemill.runtime import CHECKPOINT_SETTING, TASK_BYTES_SETTING, fresh_folder
 from candlemill.sources.tables import read_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.warehouse import Warehouse
@@ -51,6 +52,28 @@ def test_studies_of_single_symbols_share_one_shuffle_after_staging(spark, awkwar
     assert steps(plan(QUERIES[name](spark, awkward)), "Exchange") == 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "corporate_action_study",
+    ],
+)
+def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, awkward, name):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    wanted = context.defaultParallelism + 12
+    size = sum(file.stat().st_size for file in Path(awkward, "ohlcv_raw.parquet").iterdir())
+    spark.conf.set(TASK_BYTES_SETTING, size // wanted)
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        QUERIES[name](spark, awkward).collect()
+    finally:
+        spark.conf.unset(TASK_BYTES_SETTING)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= wanted
+
+
 def test_each_task_keeps_only_its_own_top_movers(spark, awkward, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(QUERIES["top_movers"](spark, awkward)))
 
