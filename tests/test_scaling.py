@@ -58,6 +58,7 @@ def test_studies_of_single_symbols_share_one_shuffle_after_staging(spark, awkwar
         "corporate_action_study",
         "minimum_variance_weights",
         "pair_mean_reversion",
+        "portfolio_backtest",
     ],
 )
 def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, awkward, name):
