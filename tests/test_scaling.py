@@ -59,6 +59,7 @@ def test_studies_of_single_symbols_share_one_shuffle_after_staging(spark, awkwar
         "minimum_variance_weights",
         "pair_mean_reversion",
         "portfolio_backtest",
+        "total_return_closes",
     ],
 )
 def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, awkward, name):
@@ -77,6 +78,10 @@ def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, awkward, name
     assert max(stage.numTasks for stage in stages if stage) >= wanted
 
 
+def test_total_returns_keep_no_hash_table_of_the_bars(spark, awkward, plan):
+    assert steps(plan(QUERIES["total_return_closes"](spark, awkward)), "HashAggregate") == 0
+
+
 def test_each_task_keeps_only_its_own_top_movers(spark, awkward, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(QUERIES["top_movers"](spark, awkward)))
 
