@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from candlemill.operators.joining import join_lookup
 from candlemill.runtime import materialize
 
 _PARTS_PER_BLOCK = 4
+# The most rows a side that are compared at once, however large a tile is.
+_PART_SIZE = 512
 
 
 @dataclass(frozen=True)
@@ -42,15 +45,6 @@ class Tile:
         """The true cells of a left-by-right matrix, each pair of different symbols once."""
         return np.nonzero(np.triu(matches, 1) if self.is_diagonal else matches)
 
-    def parts(self, size: int) -> Iterator["Tile"]:
-        """Tiles with at most ``size`` rows a side, in which each of this one's pairs lies once."""
-        left = np.split(self.left, range(size, len(self.left), size))
-        right = np.split(self.right, range(size, len(self.right), size))
-        sides = combinations_with_replacement(left, 2) if self.is_diagonal else product(left, right)
-        for pair in sides:
-            both = np.union1d(*pair)
-            yield Tile(self.rows.take(both), *(np.searchsorted(both, side) for side in pair))
-
 
 Comparison = Callable[[Tile], pa.Table]
 
@@ -68,10 +62,6 @@ def compare_within(
     ``compare`` sees at most ``block_size`` rows a side. ``vectors`` is read twice, first to size
     the groups.
     """
-
-    def compare_parts(tile: Tile) -> pa.Table:
-        return pa.concat_tables(map(compare, tile.parts(block_size)))
-
     blocks = F.ceil(F.count("*") / (_PARTS_PER_BLOCK * block_size))
     sizes = vectors.groupBy(*group).agg(blocks.alias("blocks"))
     members = (
@@ -80,20 +70,37 @@ def compare_within(
         .withColumn("block", block_of(F.col("blocks")))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
     )
-    return compare_tiles(members, group, compare_parts, schema)
+    return compare_tiles(members, group, compare, schema, min(block_size, _PART_SIZE))
 
 
 def compare_tiles(
-    members: DataFrame, group: Sequence[str], compare: Comparison, schema: str
+    members: DataFrame,
+    group: Sequence[str],
+    compare: Comparison,
+    schema: str,
+    part_size: int = _PART_SIZE,
 ) -> DataFrame:
     """The rows that ``compare`` gives for the tiles of each member's ``block`` and ``partner``."""
 
     def compare_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("symbol")
         blocks = rows["block"].to_numpy()
         left, right = (np.flatnonzero(blocks == side.as_py()) for side in key[-2:])
-        return compare(Tile(rows, left, right))
+        return pa.concat_tables(map(compare, _parts(rows, left, right, part_size)))
 
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     tiles = members.withColumns(sides).groupBy(*group, *sides)
     return tiles.applyInArrow(compare_tile, schema)
+
+
+def _parts(rows: pa.Table, left: np.ndarray, right: np.ndarray, size: int) -> Iterator[Tile]:
+    """Tiles with at most ``size`` rows a side, in which each pair of the two sides lies once.
+
+    Only one of them at a time is copied out of ``rows`` and sorted.
+    """
+    lefts, rights = (np.array_split(side, -(-len(side) // size) or 1) for side in (left, right))
+    is_diagonal = len(left) == len(right) == rows.num_rows
+    for pair in combinations_with_replacement(lefts, 2) if is_diagonal else product(lefts, rights):
+        both = np.union1d(*pair)
+        part = rows.filter(np.isin(np.arange(rows.num_rows), both))
+        order = pc.sort_indices(part["symbol"]).to_numpy()
+        yield Tile(part.take(order), *(np.flatnonzero(np.isin(both[order], side)) for side in pair))

@@ -76,10 +76,11 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def return_matrix(vectors: Vectors) -> tuple[np.ndarray, np.ndarray]:
     """The sorted days that occur, and a symbol-by-day matrix with NaN where a return is missing."""
-    days, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
-    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["days"]).to_numpy())
+    days = np.sort(pc.unique(pc.list_flatten(vectors["days"])).to_numpy())
     matrix = np.full((vectors.num_rows, len(days)), np.nan)
-    matrix[rows, columns] = pc.list_flatten(vectors["log_returns"]).to_numpy()
+    histories = (vectors[name].to_numpy(zero_copy_only=False) for name in ("days", "log_returns"))
+    for row, own_days, returns in zip(matrix, *histories):
+        row[np.searchsorted(days, own_days)] = returns
     return days, matrix
 
 

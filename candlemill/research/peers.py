@@ -27,6 +27,7 @@ MIN_SHARED_DAYS = 60
 
 # A variance that is this small a part of the mean square has lost too many digits.
 _CANCELLATION = 1e-5
+_DAYS_AT_ONCE = 512
 
 
 def closest_peers(
@@ -95,21 +96,12 @@ def peer_clusters(
 def _correlate(tile: Tile, min_shared_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and Pearson correlations of a tile's two sides; NaN where there is none."""
     _, matrix = return_matrix(unpacked_days(tile.rows))
-    known = ~np.isnan(matrix)
-    # Measured from the symbol's own median, a constant history becomes exactly zero.
-    shifted = np.where(known, matrix - np.nanmedian(matrix, axis=1, keepdims=True), 0)
-    useful = known.sum(axis=0) > 1
-    x, y = (shifted[side][:, useful] for side in (tile.left, tile.right))
-    has_x, has_y = (known[side][:, useful].astype(float) for side in (tile.left, tile.right))
-
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    square_x, square_y = x**2 @ has_y.T, has_x @ (y**2).T
+    shared, sum_x, sum_y, square_x, square_y, products = _shared_sums(tile, matrix)
     comparable = (shared >= min_shared_days) & (square_x > 0) & (square_y > 0)
     comparable &= tile.left[:, None] != tile.right
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = square_x - sum_x**2 / shared, square_y - sum_y**2 / shared
-        correlations = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        correlations = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     correlations[~comparable] = np.nan
 
     imprecise = (spread_x < _CANCELLATION * square_x) | (spread_y < _CANCELLATION * square_y)
@@ -118,6 +110,24 @@ def _correlate(tile: Tile, min_shared_days: int) -> tuple[np.ndarray, np.ndarray
     return shared.astype(np.int64), np.clip(correlations, -1, 1)
 
 
+def _shared_sums(tile: Tile, matrix: np.ndarray) -> np.ndarray:
+    """The sums of 1, x, y, x², y² and xy over each pair's shared days, a stretch at a time."""
+    # Measured from the symbol's own median, a constant history becomes exactly zero.
+    medians = np.nanmedian(matrix, axis=1, keepdims=True)
+    useful = np.flatnonzero(len(matrix) - np.isnan(matrix).sum(axis=0) > 1)
+    sums = np.zeros((6, len(tile.left), len(tile.right)))
+    for start in range(0, len(useful), _DAYS_AT_ONCE):
+        stretch = matrix.take(useful[start : start + _DAYS_AT_ONCE], axis=1)
+        known = ~np.isnan(stretch)
+        shifted = np.where(known, stretch - medians, 0)
+        x, y = shifted[tile.left], shifted[tile.right]
+        has_x, has_y = known[tile.left].astype(float), known[tile.right].astype(float)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)]
+        for total, (left, right) in zip(sums, factors):
+            total += left @ right.T
+    return sums
+
+
 def _correlate_pair(pair: np.ndarray) -> float:
     shared = pair[:, ~np.isnan(pair).any(axis=0)]
     return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan

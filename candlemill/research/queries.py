@@ -19,6 +19,7 @@ from candlemill.sources.tables import (
     read_price_returns,
     read_prices,
     read_returns,
+    read_spread_returns,
     read_table,
 )
 
@@ -165,7 +166,7 @@ def approx_volatility_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
     """For each symbol, the five of its sector whose returns move most like its own."""
-    return peers.closest_peers(read_returns(spark, folder))
+    return peers.closest_peers(read_spread_returns(spark, folder))
 
 
 def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:

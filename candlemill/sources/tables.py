@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.returns import with_returns
 from candlemill.operators.staging import stage, stage_prices
+from candlemill.runtime import spread_by
 from candlemill.schemas import (
     CORPORATE_ACTIONS,
     FETCHED_BARS,
@@ -38,6 +39,11 @@ def read_returns(spark: SparkSession, folder: str) -> DataFrame:
     return with_returns(read_bars(spark, folder))
 
 
+def read_spread_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_returns``, in tasks of bounded size, for studies that gather whole histories."""
+    return with_returns(spread_by(read_bars(spark, folder), "symbol"))
+
+
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The staged bars without volume and sector, for the studies that need neither."""
     return stage_prices(read_table(spark, folder, "ohlcv_raw"))

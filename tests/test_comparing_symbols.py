@@ -1,6 +1,7 @@
 """Peers, clusters, similar pairs and factors, against dense brute force and with tiny blocks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from candlemill.models.factors import factor_loadings
 from candlemill.models.queries import return_factors
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.numbering import number_rows, rank_rows
+from candlemill.operators.tiles import compare_within
+from candlemill.operators.vectors import BLOCK_SIZE
 from candlemill.research.peers import closest_peers, peer_clusters
 from candlemill.research.queries import approx_similar_pairs
 from candlemill.research.similarity import Hashing, similar_pairs
@@ -86,6 +89,20 @@ def test_clusters_do_not_depend_on_the_block_size(spark, awkward):
     assert_same_rows(clusters, Expected(awkward).table("correlation_clusters"))
 
 
+def test_a_large_group_is_compared_whole_in_small_sorted_parts(spark):
+    def measure(tile):
+        names = tile.rows["symbol"].to_pylist()
+        pairs, _ = tile.pairs(np.ones((len(tile.left), len(tile.right)), bool))
+        found = [[len(names)], [len(pairs)], [names == sorted(names)]]
+        return pa.table(found, ["size", "pairs", "is_sorted"])
+
+    symbols = spark.range(5000).selectExpr("string(id) AS symbol", "'food' AS sector")
+    schema = "size long, pairs long, is_sorted boolean"
+    parts = compare_within(symbols, ["sector"], measure, schema, BLOCK_SIZE).collect()
+    assert sum(part.pairs for part in parts) == 5000 * 4999 // 2
+    assert all(part.is_sorted and part.size <= 1024 for part in parts)
+
+
 def test_a_symbol_that_stands_still_on_the_shared_days_has_no_peer(spark):
     moves = np.random.default_rng(1).normal(0.01, 0.01, 200)
     closes = np.exp(np.cumsum(moves)).tolist()
