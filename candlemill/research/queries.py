@@ -171,7 +171,7 @@ def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of symbols within a sector that chains of highly correlated returns link."""
-    return peers.peer_clusters(read_returns(spark, folder))
+    return peers.peer_clusters(read_spread_returns(spark, folder))
 
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
