@@ -23,9 +23,13 @@ LEAD_IN_DAYS = 100
 _EARLIER_BARS_IN_WINDOW = 49
 
 
-def with_running_indicators(bars: DataFrame) -> DataFrame:
-    """Whole histories of staged bars with all indicators and what ``restate`` resumes from."""
-    return with_running_averages(with_rolling_indicators(with_returns(bars)))
+def with_running_indicators(bars: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Whole histories of staged bars with all indicators and what ``restate`` resumes from.
+
+    The symbols are hashed over ``tasks``, or else over as many as the session chooses.
+    """
+    shared = bars.repartition(tasks, "symbol") if tasks else bars
+    return with_running_averages(with_rolling_indicators(with_returns(shared)), tasks=tasks)
 
 
 def lead_in_dates(changes: DataFrame) -> DataFrame:

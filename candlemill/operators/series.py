@@ -14,13 +14,18 @@ SeriesFunction = Callable[..., Sequence[np.ndarray]]
 
 
 def map_series(
-    bars: DataFrame, inputs: Sequence[str], outputs: Sequence[str], compute: SeriesFunction
+    bars: DataFrame,
+    inputs: Sequence[str],
+    outputs: Sequence[str],
+    compute: SeriesFunction,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Staged bars with the double columns ``outputs`` added.
 
     ``compute`` gets one symbol's ``inputs`` as arrays in date order and returns one array of the
     same length per output; NaN stands for null both ways. After a window over the same series
-    Spark reuses its shuffle and sort. A task holds one Arrow batch and one symbol at a time.
+    Spark reuses its shuffle and sort; if that shuffle was given a number of ``tasks``, name it here
+    too. A task holds one Arrow batch and one symbol at a time.
     Every column of ``bars`` passes through Python, so select the ones you need first.
     """
 
@@ -35,7 +40,8 @@ def map_series(
             yield batch
 
     schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in outputs)])
-    return bars.repartition("symbol").sortWithinPartitions(BAR_KEY).mapInArrow(extend, schema)
+    shared = bars.repartition(tasks, "symbol") if tasks else bars.repartition("symbol")
+    return shared.sortWithinPartitions(BAR_KEY).mapInArrow(extend, schema)
 
 
 def from_position(number: int, values: np.ndarray) -> np.ndarray:

@@ -71,8 +71,10 @@ def with_rsi(returns: DataFrame, *carried: str) -> DataFrame:
     return with_ema_rsi(returns.select(*BAR_KEY, "close", "daily_return", *carried), ema_lengths=())
 
 
-def with_running_averages(returns: DataFrame, starts: Sequence[str] = ()) -> DataFrame:
-    """Bars with the ``RUNNING_AVERAGES`` and ``rsi_14``.
+def with_running_averages(
+    returns: DataFrame, starts: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """Bars with the ``RUNNING_AVERAGES`` and ``rsi_14``. For ``tasks`` see ``map_series``.
 
     To resume symbols in mid-history, ``starts`` names the columns that hold the running averages
     of the first given bar; they are null for a symbol that is given whole.
@@ -92,7 +94,7 @@ def with_running_averages(returns: DataFrame, starts: Sequence[str] = ()) -> Dat
         ]
 
     inputs = ["ticker_row_num", "close", "daily_return", *starts]
-    return map_series(returns, inputs, [*RUNNING_AVERAGES, "rsi_14"], compute)
+    return map_series(returns, inputs, [*RUNNING_AVERAGES, "rsi_14"], compute, tasks)
 
 
 def macd_lines(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

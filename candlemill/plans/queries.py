@@ -142,7 +142,7 @@ def indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Add newly fetched days to the stored fact table and return the rows that they affect."""
     facts = new_warehouse(spark, folder).running_facts
-    facts.replace(running_facts(read_table(spark, folder, "ohlcv_raw")))
+    facts.replace(running_facts(read_table(spark, folder, "ohlcv_raw")), in_place=True)
     records = earliest_records(_complete_records(spark, folder))
     return extend_facts(facts, _listed(spark, folder, records))
 

@@ -5,14 +5,17 @@ new ones. The table is partitioned by date and hashed symbol, so the past of oth
 rewritten, and is read only for symbols that cannot be resumed.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from candlemill.operators.joining import rows_of_symbols
 from candlemill.operators.quality import MART_TESTS
 from candlemill.operators.restating import lead_in_dates, restate, with_running_indicators
 from candlemill.operators.staging import stage
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, task_count
 from candlemill.schemas import BAR_KEY, FACTS, RAW_BARS
+from candlemill.storage.layout import SYMBOL_BUCKETS
 from candlemill.storage.table import Table
 from candlemill.storage.versions import Effect
 from candlemill.storage.warehouse import Warehouse
@@ -22,8 +25,13 @@ _UP_TO = "up-to-raw-"
 
 
 def running_facts(raw: DataFrame) -> DataFrame:
-    """The facts of a whole raw table, with the columns that later refreshes resume from."""
-    return with_running_indicators(_bars(raw))
+    """The facts of a whole raw table, with the columns that later refreshes resume from.
+
+    Tasks and buckets use the same hash, so with a multiple of the buckets each task holds rows of
+    just one, and can write them in place.
+    """
+    least = max(task_count(raw), raw.sparkSession.sparkContext.defaultParallelism)
+    return with_running_indicators(_bars(raw), SYMBOL_BUCKETS * math.ceil(least / SYMBOL_BUCKETS))
 
 
 def extend_facts(facts: Table, bars: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def catch_up_facts(warehouse: Warehouse) -> None:
         if all(version.effect is Effect.APPEND for version in loads):
             _absorb_loads(facts, raw.written_by(*loads), label)
             return
-    facts.replace(running_facts(raw.read()), label, MART_TESTS.require)
+    facts.replace(running_facts(raw.read()), label, MART_TESTS.require, in_place=True)
 
 
 def _absorb_loads(facts: Table, loaded: DataFrame, label: str) -> None:

@@ -13,7 +13,7 @@ from candlemill.folders import Folder
 from candlemill.functions.dates import distinct_dates, is_among
 from candlemill.operators.joining import broadcast_if_small
 from candlemill.runtime import no_rows
-from candlemill.storage.layout import Layout
+from candlemill.storage.layout import Layout, UnshuffledLayout
 from candlemill.storage.versions import Effect, Version, Versions
 
 Check = Callable[[DataFrame], object]
@@ -95,8 +95,17 @@ class Table:
         """Add ``rows`` to the table and return them as stored."""
         return self._finish(self.draft(rows, Effect.APPEND, label))
 
-    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored, unless ``check`` raises."""
+    def replace(
+        self, rows: DataFrame, label: str = "", check: Check | None = None, in_place: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored, unless ``check`` raises.
+
+        ``in_place`` spares the layout's shuffle, for rows of which each task holds few partitions.
+        """
+        if in_place:
+            version = self.versions.new(Effect.REPLACE, label)
+            layout = UnshuffledLayout(**vars(self.layout))
+            return self._finish(self._write(rows, version, layout), check)
         return self._finish(self.draft(rows, Effect.REPLACE, label), check)
 
     def rewrite(

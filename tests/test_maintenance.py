@@ -54,6 +54,17 @@ def test_a_year_old_late_bar_neither_reads_nor_rewrites_the_past_of_other_bucket
     assert_same_rows(merged.drop("is_new"), rebuilt.where(affected))
 
 
+def test_running_facts_are_stored_by_the_tasks_that_computed_them(spark, tmp_path, warehouse):
+    rows = [row for number in range(40) for row in bars(f"S{number}", [1.0, 2.0])]
+    facts, computed = warehouse.running_facts, running_facts(frame(spark, "ohlcv_raw", rows))
+    placed = facts.layout.with_folders(computed)
+    buckets = placed.selectExpr("spark_partition_id()", facts.layout.bucket).distinct().collect()
+    assert len(buckets) == len(dict(buckets))
+
+    assert facts.replace(computed, in_place=True).count() == 80
+    assert len(list(tmp_path.glob("facts/*/month=*/bucket*/*.parquet"))) == len(buckets)
+
+
 def test_catching_up_gives_the_facts_of_a_rebuild_after_any_write(spark, warehouse):
     def write_and_catch_up(write, rows):
         write(frame(spark, "ohlcv_raw", rows))
