@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import finite_prices, is_finite
 from candlemill.functions.windows import following, previous, series
 from candlemill.operators.staging import bar_id
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, spread_by
 from candlemill.schemas import BAR_KEY, OHLCV, PRICES, RAW_BARS
 from candlemill.sources.run_modes import LOOKBACK_DAYS, RunMode, latest_date
 from candlemill.sources.tickers import listed_sectors
@@ -94,10 +94,14 @@ def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     points to a source that kept repeating its last price.
     """
     moved = ~F.col("close").eqNullSafe(previous("close"))
+    stays = F.col("close").eqNullSafe(following("close"))
+    # Nearly every bar is a run of its own, and those need not be grouped to be found too short.
+    may_count = ~F.col("moved") | F.col("stays") | F.lit(min_bars <= 1)
     return (
-        bars.select(*BAR_KEY, "close", "volume", moved.alias("moved"))
+        spread_by(bars.select(*BAR_KEY, "close", "volume"), "symbol")
+        .withColumns({"moved": moved, "stays": stays})
         .withColumn("run", F.count_if("moved").over(series()))
-        .where("close IS NOT NULL")
+        .where(F.col("close").isNotNull() & may_count)
         .groupBy("symbol", "run")
         .agg(
             F.min("trading_date").alias("first_date"),

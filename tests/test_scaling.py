@@ -62,6 +62,7 @@ def test_studies_of_single_symbols_share_one_shuffle_after_staging(spark, awkwar
         "total_return_closes",
         "correlated_peers",
         "correlation_clusters",
+        "frozen_price_runs",
     ],
 )
 def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, awkward, name):
