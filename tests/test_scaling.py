@@ -13,7 +13,7 @@ from candlemill.runtime import CHECKPOINT_SETTING, TASK_BYTES_SETTING, fresh_fol
 from candlemill.sources.tables import read_table
 from candlemill.storage.layout import Grain
 from candlemill.storage.warehouse import Warehouse
-from tests.building import bar, day, frame, spoil, write_tables
+from tests.building import bar, bars, column, day, frame, spoil, write_tables
 
 
 @pytest.fixture
@@ -36,6 +36,17 @@ def test_the_facts_need_two_shuffles_and_no_join(spark, awkward, plan):
     assert text.index("partial_min") < text.index("hashpartitioning")
 
 
+def test_stored_indicators_meet_their_bars_without_a_shuffle_of_their_own(spark, plan):
+    layers = Layers.over(frame(spark, "ohlcv_raw", bars("A", [1.0, 2.0])))
+    stored = frame(spark, "ohlcv_raw", bars("A", [7.0, 8.0], first=1) * 2).withColumnsRenamed(
+        {"open": "ema_20", "high": "ema_50", "low": "rsi_14"}
+    )
+    facts = layers.facts_from(stored.drop("close", "volume", "sector"))
+    assert steps(plan(facts), "Exchange") == 2
+    assert "Join" not in plan(facts)
+    assert column(facts, "ema_20") == [None, 7.0, 7.0]
+
+
 @pytest.mark.parametrize(
     "name",
     [
