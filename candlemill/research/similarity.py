@@ -4,11 +4,11 @@ See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002)
 signature says on which side of each hyperplane its returns lie. Each band hashes the signatures
 into buckets by a few of their bits, and those that share a bucket are screened by all bits. Only
 symbols that pass send their returns to be compared exactly, so a pair can be missed but never
-wrongly reported.
+wrongly reported. Likely matches are put into the same block, so that most returns are sent once.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.tiles import Tile, block_of, compare_tiles, compare_within
+from candlemill.operators.numbering import number_rows
+from candlemill.operators.tiles import Tile, compare_tiles, compare_within
 from candlemill.operators.vectors import (
     BLOCK_SIZE,
     in_blocks,
@@ -102,8 +103,8 @@ def similar_pairs(
     vectors = materialize(vectors.select("symbol", "days", "log_returns"))
     symbols = vectors.count()
     signatures = _sign(vectors, Hashing.sized_for(symbols, bucket_size, threshold, miss_rate))
-    homes = signatures.withColumn("home", block_of(F.lit(symbols // block_size + 1)))
-    members = _screen(homes, threshold, block_size).join(vectors, "symbol")
+    homes = materialize(_with_homes(signatures, threshold, block_size))
+    members = _partners(homes, threshold, block_size).join(vectors, "symbol")
     schema = "symbol_a string, symbol_b string, similarity double"
     return compare_tiles(members, [], pairs_of_tile, schema)
 
@@ -122,11 +123,50 @@ def _sign(vectors: DataFrame, hashing: Hashing) -> DataFrame:
     return materialize(vectors.mapInArrow(sign, schema))
 
 
-def _screen(signatures: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _with_homes(signatures: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The signatures that have a likely match, each with a ``home`` block that most of those share.
+
+    A symbol's leader is the smallest of itself and its likely matches. Symbols are lined up by
+    their leader's leader and cut into blocks, so not even a huge group makes a large block.
+    """
+
+    def leaders_of(tile: Tile, own: np.ndarray, other: np.ndarray) -> pa.Table:
+        smallest, matched = np.arange(tile.rows.num_rows), np.unique(own)
+        np.minimum.at(smallest, own, other)
+        found = [tile.symbols(matched), tile.symbols(smallest[matched])]
+        return pa.table(found, ["symbol", "leader"])
+
+    seen = _screen(signatures, threshold, block_size, leaders_of, "symbol string, leader string")
+    leaders = materialize(seen.groupBy("symbol").agg(F.min("leader").alias("leader")))
+    chains = leaders.join(leaders.toDF("leader", "root"), "leader")
+    lined_up = number_rows(chains, [], ["root", "leader", "symbol"])
+    homes = lined_up.selectExpr("symbol", f"position div {block_size} AS home")
+    return signatures.join(homes, "symbol")
+
+
+def _partners(homes: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Each symbol with its own ``block`` and each ``partner`` block that holds a likely match.
 
     Naming blocks and not pairs keeps the output small even for a large group of copies.
     """
+
+    def blocks_of(tile: Tile, own: np.ndarray, other: np.ndarray) -> pa.Table:
+        found = [tile.symbols(own), tile.rows["home"].take(own), tile.rows["home"].take(other)]
+        names = ["symbol", "block", "partner"]
+        return pa.table(found, names).group_by(names, use_threads=False).aggregate([])
+
+    schema = "symbol string, block bigint, partner bigint"
+    return _screen(homes, threshold, block_size, blocks_of, schema).distinct()
+
+
+def _screen(
+    signatures: DataFrame,
+    threshold: float,
+    block_size: int,
+    summarize: Callable[[Tile, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``summarize`` makes of each tile's likely matches, given as positions both ways."""
     share = _disagreement(threshold)
     margin = _SCREEN_MARGIN * math.sqrt(_SIGNATURE_BITS * share * (1 - share))
 
@@ -137,16 +177,10 @@ def _screen(signatures: DataFrame, threshold: float, block_size: int) -> DataFra
             differing += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
         rows, columns = tile.pairs(differing <= _SIGNATURE_BITS * share + margin)
         ends = np.stack([tile.left[rows], tile.right[columns]])
-        own, other, homes = ends.ravel(), ends[::-1].ravel(), tile.rows["home"]
-        found = [tile.symbols(own), homes.take(own), homes.take(other)]
-        names = ["symbol", "block", "partner"]
-        return pa.table(found, names).group_by(names, use_threads=False).aggregate([])
+        return summarize(tile, ends.ravel(), ends[::-1].ravel())
 
-    banded = signatures.selectExpr(
-        "symbol", "home", "signature", "posexplode(buckets) AS (band, bucket)"
-    )
-    schema = "symbol string, block bigint, partner bigint"
-    return compare_within(banded, ["band", "bucket"], screen_tile, schema, block_size).distinct()
+    banded = signatures.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (band, bucket)")
+    return compare_within(banded, ["band", "bucket"], screen_tile, schema, block_size)
 
 
 def _disagreement(similarity: float) -> float:

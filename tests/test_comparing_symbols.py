@@ -10,7 +10,7 @@ from candlemill.models.factors import factor_loadings
 from candlemill.models.queries import return_factors
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.numbering import number_rows, rank_rows
-from candlemill.operators.tiles import compare_within
+from candlemill.operators.tiles import compare_tiles, compare_within
 from candlemill.operators.vectors import BLOCK_SIZE
 from candlemill.research.peers import closest_peers, peer_clusters
 from candlemill.research.queries import approx_similar_pairs
@@ -72,6 +72,20 @@ def test_similar_pairs_are_found_across_many_small_buckets(spark, awkward, block
     assert_finds_true_pairs(pairs, Expected(awkward))
 
 
+def test_the_returns_of_a_close_group_are_sent_to_one_tile(spark, monkeypatch):
+    closes = np.exp(np.random.default_rng(3).normal(0, 0.01, (6, 120)).cumsum(axis=1)).tolist()
+    rows = [row for number in range(30) for row in bars(f"S{number}", closes[number % 6])]
+    sent = []
+
+    def count_and_compare(members, *others):
+        sent.append(members.count())
+        return compare_tiles(members, *others)
+
+    monkeypatch.setattr("candlemill.research.similarity.compare_tiles", count_and_compare)
+    assert similar_pairs(returns_of(spark, rows), block_size=5).count() == 6 * 10
+    assert sent == [30]
+
+
 def test_hashing_compares_a_shrinking_share_of_a_growing_universe():
     sized = [Hashing.sized_for(symbols, 384, 0.7, 0.01) for symbols in (10**4, 10**6, 10**8)]
     shares = [hashing.bands / 2**hashing.bits for hashing in sized]
