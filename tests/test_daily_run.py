@@ -4,11 +4,14 @@ import pytest
 
 from candlemill.operators.mart import Layers
 from candlemill.operators.quality import DataTestError
+from candlemill.operators.resuming import RecentLayers
 from candlemill.plans.daily_run import Stage, run_daily
 from candlemill.plans.dated_runs import run_for_date
+from candlemill.plans.updating import update_mart
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import Warehouse
-from tests.building import bars, column, day, entry, frame, response
+from tests.building import bar, bars, column, day, entry, frame, response
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -66,6 +69,45 @@ def test_a_dated_run_is_logged_once_and_rightly_despite_crashes(warehouse, input
     assert warehouse.run_log.read().collect() == [(day(0), "A", 2, 1, 3, day(2), 3.0, *[None] * 3)]
 
 
+def test_a_later_dated_run_tests_and_writes_only_its_own_days(
+    spark, warehouse, inputs, monkeypatch
+):
+    run_for_date(warehouse, *inputs, day(0))
+    answer = response(2, "A", [entry(day(3), "4.0")], run_date=day(3))
+    later = frame(spark, "api_responses", [answer]), inputs[1], day(3)
+    facts = RecentLayers.facts_from
+    with monkeypatch.context() as patch:
+        patch.setattr(RecentLayers, "facts_from", lambda *args: facts(*args).union(facts(*args)))
+        with pytest.raises(DataTestError, match=r"mart\.unique_symbol_date \(1\)"):
+            run_for_date(warehouse, *later)
+    assert column(warehouse.facts.read(), "close") == [1.0, 2.0, 3.0]
+
+    run_for_date(warehouse, *later)
+    assert max(warehouse.run_log.read().collect())[:7] == (day(3), "A", 1, 1, 4, day(3), 4.0)
+    for table in (warehouse.ema_rsi, warehouse.facts):
+        assert column(table.read(), "trading_date") == [day(offset) for offset in range(4)]
+        assert column(table.written_by(table.versions.live()[-1]), "trading_date") == [day(3)]
+
+
+def test_updates_with_new_and_late_bars_equal_a_rebuild(spark, warehouse):
+    closes = [10.0 + offset % 7 for offset in range(140)]
+    rows = [
+        *bars("LONG", closes),
+        *bars("GAP", closes[:70] + [None] * 25 + closes[95:]),
+        *bars("YOUNG", closes[:52], first=88),
+        *bars("NEW", closes[:3], first=137),
+    ]
+    spans = [(0, 135), (135, 138), (138, 140)]
+    loads = [[row for row in rows if day(a) <= row["trading_date"] < day(b)] for a, b in spans]
+    for load in [*loads, [bar("LONG", day(110), 1.0)]]:
+        warehouse.raw.append(frame(spark, "ohlcv_raw", load))
+        update_mart(warehouse)
+        rebuilt = Layers.over(warehouse.raw.read())
+        assert_same_rows(warehouse.facts.read(), rebuilt.facts())
+    assert_same_rows(warehouse.ema_rsi.read(), rebuilt.ema_rsi())
+    assert warehouse.lead_ins.versions.last_number() == 2
+
+
 def test_a_restart_publishes_the_facts_that_were_already_drafted(warehouse, inputs, tmp_path):
     run_daily(warehouse, *inputs, run_id="monday", stop_after=Stage.INDICATORS)
     assert warehouse.facts.read().isEmpty()
