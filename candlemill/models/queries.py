@@ -12,8 +12,13 @@ from candlemill.models.garch import fit_symbols
 from candlemill.models.minimum_variance import least_variance_weights
 from candlemill.models.sectors import predict_held_out
 from candlemill.research.corporate_actions import total_log_returns, total_returns
-from candlemill.runtime import fresh_folder
-from candlemill.sources.tables import read_price_returns, read_prices, read_returns, read_table
+from candlemill.runtime import fresh_folder, spread_by
+from candlemill.sources.tables import (
+    read_price_returns,
+    read_returns,
+    read_spread_prices,
+    read_table,
+)
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 
@@ -26,8 +31,10 @@ def return_factors(spark: SparkSession, folder: str) -> DataFrame:
 def minimum_variance_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The long-only portfolio of listed symbols whose total return varies least."""
     actions = read_table(spark, folder, "corporate_actions")
-    closes = total_returns(read_prices(spark, folder), actions)
-    listed = read_table(spark, folder, "tickers").select("symbol").distinct()
+    closes = total_returns(read_spread_prices(spark, folder), actions)
+    symbols = read_table(spark, folder, "tickers").select("symbol")
+    # Dealt out like the closes, the list meets them in their tasks and they are not shuffled again.
+    listed = spread_by(symbols, "symbol", sized_by=closes).distinct()
     return least_variance_weights(total_log_returns(closes).join(listed, "symbol"))
 
 

@@ -107,14 +107,16 @@ def task_count(rows: DataFrame) -> int:
     return math.ceil(size / int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
+def spread_by(rows: DataFrame, *key: str, sized_by: DataFrame | None = None) -> DataFrame:
     """``rows`` over more tasks the larger their input is, ahead of windows or groups by ``key``.
 
     Spark sizes a task by its shuffled bytes, however many sorts then hold all of its rows. Those
-    steps reuse this shuffle. A small input is left to the session's settings.
+    steps reuse this shuffle. A small input is left to the session's settings. Materialized rows,
+    which name no files, and the two sides of a join can be ``sized_by`` another frame's input.
     """
-    tasks, cores = task_count(rows), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(tasks, cores), key) if tasks > 1 else rows
+    tasks = task_count(rows if sized_by is None else sized_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *key) if tasks > 1 else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

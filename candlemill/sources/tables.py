@@ -6,6 +6,7 @@ from candlemill.operators.returns import with_returns
 from candlemill.operators.staging import stage, stage_prices
 from candlemill.runtime import spread_by
 from candlemill.schemas import (
+    BAR_KEY,
     CORPORATE_ACTIONS,
     FETCHED_BARS,
     LANDED_FILES,
@@ -49,6 +50,11 @@ def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     return stage_prices(read_table(spark, folder, "ohlcv_raw"))
 
 
+def read_spread_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_prices``, staged in tasks of bounded size."""
+    return stage_prices(_spread_raw(spark, folder))
+
+
 def read_price_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The staged prices with their returns."""
     return with_returns(read_prices(spark, folder))
@@ -63,3 +69,11 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
     # The file source takes a plain path for a folder; a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
+
+
+def _spread_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table dealt out by bar, so that staging sorts even shares instead of whole splits.
+
+    The date is part of the key, which spreads a symbol with many copies over all tasks.
+    """
+    return spread_by(read_table(spark, folder, "ohlcv_raw"), *BAR_KEY)
