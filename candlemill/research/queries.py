@@ -19,6 +19,7 @@ from candlemill.sources.tables import (
     read_price_returns,
     read_prices,
     read_returns,
+    read_spread_prices,
     read_spread_returns,
     read_table,
 )
@@ -49,7 +50,8 @@ def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_return_closes(spark: SparkSession, folder: str) -> DataFrame:
     """Closes adjusted for recorded splits and dividends, and those splits against detected ones."""
-    return total_returns(read_prices(spark, folder), read_table(spark, folder, "corporate_actions"))
+    actions = read_table(spark, folder, "corporate_actions")
+    return total_returns(read_spread_prices(spark, folder), actions)
 
 
 def corporate_action_study(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from candlemill.catalog import QUERIES
 from candlemill.runtime import TASK_BYTES_SETTING
+from tests.comparing import Expected, assert_same_rows
 
 NOTICE_KEY = ("symbol", "effective_date")
 
@@ -46,3 +47,9 @@ def test_the_ticker_list_meets_total_returns_in_their_tasks(as_if_large, awkward
     weights = QUERIES["minimum_variance_weights"](as_if_large, awkward)
     assert unsized_shuffles(weights) == {NOTICE_KEY}
     assert sum(row.weight for row in weights.collect()) == pytest.approx(1)
+
+
+def test_total_returns_sort_no_whole_split_of_raw_rows(as_if_large, awkward, unsized_shuffles):
+    closes = QUERIES["total_return_closes"](as_if_large, awkward)
+    assert unsized_shuffles(closes) == {NOTICE_KEY}
+    assert_same_rows(closes, Expected(awkward).table("total_return_closes"))
