@@ -60,17 +60,20 @@ def compare_within(
     """The rows that ``compare`` gives for all tiles. Any two symbols of a group meet in one tile.
 
     ``compare`` sees at most ``block_size`` rows a side. ``vectors`` is read twice, first to size
-    the groups.
+    the groups. Tiles multiply with the square of a group's size, and so do the tasks.
     """
     blocks = F.ceil(F.count("*") / (_PARTS_PER_BLOCK * block_size))
     sizes = vectors.groupBy(*group).agg(blocks.alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"))
+    (copied_blocks,) = large.selectExpr("nvl(sum(blocks * blocks), 0)").first()
     members = (
-        join_lookup(vectors, materialize(sizes.where("blocks > 1")), group, "left")
+        join_lookup(vectors, large, group, "left")
         .fillna({"blocks": 1})
         .withColumn("block", block_of(F.col("blocks")))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
     )
-    return compare_tiles(members, group, compare, schema, min(block_size, _PART_SIZE))
+    part_size = min(block_size, _PART_SIZE)
+    return compare_tiles(members, group, compare, schema, part_size, copied_blocks)
 
 
 def compare_tiles(
@@ -79,8 +82,12 @@ def compare_tiles(
     compare: Comparison,
     schema: str,
     part_size: int = _PART_SIZE,
+    tasks: int = 0,
 ) -> DataFrame:
-    """The rows that ``compare`` gives for the tiles of each member's ``block`` and ``partner``."""
+    """The rows that ``compare`` gives for the tiles of each member's ``block`` and ``partner``.
+
+    The tiles go to so many ``tasks`` if that is more than the session's shuffle partitions.
+    """
 
     def compare_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         blocks = rows["block"].to_numpy()
@@ -88,8 +95,10 @@ def compare_tiles(
         return pa.concat_tables(map(compare, _parts(rows, left, right, part_size)))
 
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-    tiles = members.withColumns(sides).groupBy(*group, *sides)
-    return tiles.applyInArrow(compare_tile, schema)
+    tiles = members.withColumns(sides)
+    if tasks > int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        tiles = tiles.repartition(tasks, *group, *sides)
+    return tiles.groupBy(*group, *sides).applyInArrow(compare_tile, schema)
 
 
 def _parts(rows: pa.Table, left: np.ndarray, right: np.ndarray, size: int) -> Iterator[Tile]:

@@ -4,14 +4,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, spread_by
 
 _MEASURES = ["hedge_ratio", "reversion", "t_statistic", "half_life", "z_score"]
 # A series of logarithms that deviates by no more than this does not move.
 _STILL = 1e-6
+# The most pairs that meet one copy of their peer's history.
+_PAIRS_PER_SHARE = 256
 
 
 def spread_statistics(pairs: DataFrame, closes: DataFrame) -> DataFrame:
@@ -21,15 +23,21 @@ def spread_statistics(pairs: DataFrame, closes: DataFrame) -> DataFrame:
     that both have. ``reversion`` is the slope of its change on its level, with that slope's
     t statistic and half-life, and ``z_score`` says how stretched it is on the last day.
     """
+
+    def join(left: DataFrame, right: DataFrame, *key: str) -> DataFrame:
+        left, right = (spread_by(side, *key, sized_by=closes) for side in (left, right))
+        return left.join(right, list(key), "left")
+
     day = F.expr("struct(unix_date(trading_date) AS day, ln(total_return_close) AS log)")
     collected = closes.groupBy("symbol").agg(F.sort_array(F.collect_list(day)).alias("history"))
-    # Once stored, both sides are plain inputs, so that a much sought peer's key can be split.
     histories = materialize(collected.select("symbol", "history.day", "history.log"))
-    joined = (
-        pairs.select("symbol", "peer")
-        .join(histories, "symbol", "left")
-        .join(histories.toDF("peer", "peer_day", "peer_log"), "peer", "left")
-    )
+    # A much sought peer's pairs are cut into shares while they are still just two names each.
+    number = F.row_number().over(Window.partitionBy("peer").orderBy("symbol"))
+    share = F.ceil(number / _PAIRS_PER_SHARE).alias("share")
+    shared = materialize(pairs.select("symbol", "peer", share))
+    sought = shared.select("peer", "share").distinct()
+    peers = join(sought, histories.toDF("peer", "peer_day", "peer_log"), "peer")
+    joined = join(join(shared, histories, "symbol"), peers, "peer", "share")
     measures = ", ".join(f"{name} double" for name in _MEASURES)
     return joined.mapInArrow(_measure, f"symbol string, peer string, price_days long, {measures}")
 

@@ -42,7 +42,7 @@ def read_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_spread_returns(spark: SparkSession, folder: str) -> DataFrame:
     """As ``read_returns``, in tasks of bounded size, for studies that gather whole histories."""
-    return with_returns(spread_by(read_bars(spark, folder), "symbol"))
+    return with_returns(spread_by(stage(_spread_raw(spark, folder)), "symbol"))
 
 
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,12 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from candlemill.catalog import QUERIES
+from candlemill.operators.tiles import compare_within
+from candlemill.research.pairs import spread_statistics
 from candlemill.runtime import TASK_BYTES_SETTING
 from tests.comparing import Expected, assert_same_rows
 
@@ -53,3 +56,25 @@ def test_total_returns_sort_no_whole_split_of_raw_rows(as_if_large, awkward, uns
     closes = QUERIES["total_return_closes"](as_if_large, awkward)
     assert unsized_shuffles(closes) == {NOTICE_KEY}
     assert_same_rows(closes, Expected(awkward).table("total_return_closes"))
+
+
+def test_pairs_meet_histories_in_tasks_sized_by_the_input(as_if_large, awkward, unsized_shuffles):
+    closes = QUERIES["total_return_closes"](as_if_large, awkward)
+    pairs = as_if_large.sql("SELECT 'BNCHMK' AS symbol, 'BNCHMK' AS peer").checkpoint()
+    of_names_only = {("peer",), ("peer", "share")}
+    assert unsized_shuffles(spread_statistics(pairs, closes)) == {NOTICE_KEY, *of_names_only}
+
+
+def test_cutting_a_peers_pairs_into_shares_changes_no_row(as_if_large, awkward, monkeypatch):
+    monkeypatch.setattr("candlemill.research.pairs._PAIRS_PER_SHARE", 2)
+    found = QUERIES["pair_mean_reversion"](as_if_large, awkward)
+    assert_same_rows(found, Expected(awkward).table("pair_mean_reversion"))
+
+
+def test_a_group_twice_as_large_takes_four_times_the_tasks(spark):
+    def tasks(symbols):
+        vectors = spark.range(symbols).selectExpr("string(id) AS symbol", "id % 1 AS sector")
+        tiles = compare_within(vectors, ["sector"], lambda _: pa.table({"n": [1]}), "n long", 1)
+        return tiles.rdd.getNumPartitions()
+
+    assert (tasks(12), tasks(24)) == (9, 36)
