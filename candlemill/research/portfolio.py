@@ -5,17 +5,23 @@ over symbols. Only their product runs along the calendar. Everything that is bro
 through one task has one row per date.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import exceeds
 from candlemill.operators.rolling import with_rolling_indicators
 from candlemill.research.sessions import BENCHMARK
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, spread_by
 from candlemill.schemas import BAR_KEY
 
 _LEAST_VOLATILITY = 0.0001
 
+# Deals rows out by the named columns, over as many tasks as the closes call for.
+Spread = Callable[..., DataFrame]
+
 
 def backtest_trend_portfolio(
     returns: DataFrame, closes: DataFrame, cost: float = 0.001, benchmark: str = BENCHMARK
@@ -26,18 +32,18 @@ def backtest_trend_portfolio(
     50-bar average, weighted by inverse volatility, and pays ``cost`` on the weight that it trades.
     It values them at their latest ``total_returns`` close, and holds cash if none qualifies.
     """
+    spread = partial(spread_by, sized_by=closes)
     prices = materialize(closes.select(*BAR_KEY, F.col("total_return_close").alias("price")))
     is_benchmark = F.col("symbol") == benchmark
     sessions = materialize(_sessions(prices.where(is_benchmark)))
-    bought = materialize(_purchases(returns.where(~is_benchmark), prices, sessions))
-    positions = materialize(_positions(bought, prices, sessions))
+    bought = materialize(_purchases(returns.where(~is_benchmark), prices, sessions, spread))
+    positions = materialize(_positions(bought, prices, sessions, spread))
     growth = materialize(positions.groupBy("trading_date").agg(F.sum("worth").alias("growth")))
 
     rebalances = F.broadcast(sessions.where("is_rebalance").join(growth, "trading_date"))
     sold = positions.join(rebalances, "trading_date").selectExpr(*BAR_KEY, "-worth / growth", "0")
     trades = (
-        bought.selectExpr(*BAR_KEY, "weight", "1 AS held")
-        .union(sold)
+        spread(bought.selectExpr(*BAR_KEY, "weight", "1 AS held").union(sold), *BAR_KEY)
         .groupBy(BAR_KEY)
         .agg(F.sum("held").alias("held"), F.abs(F.sum("weight")).alias("traded"))
         .groupBy("trading_date")
@@ -68,22 +74,28 @@ def _sessions(benchmark: DataFrame) -> DataFrame:
     return flagged.withColumn("bought_on", bought_on).drop("symbol")
 
 
-def _purchases(returns: DataFrame, prices: DataFrame, sessions: DataFrame) -> DataFrame:
+def _purchases(
+    returns: DataFrame, prices: DataFrame, sessions: DataFrame, spread: Spread
+) -> DataFrame:
     """The symbols that each rebalance holds, with their ``weight`` and ``price``."""
     volatility = F.col("volatility_20d")
-    picks = materialize(
+    rebalances = F.broadcast(sessions.where("is_rebalance"))
+    trending = (
         with_rolling_indicators(returns)
         .where((volatility > _LEAST_VOLATILITY) & exceeds(F.col("sma_20"), F.col("sma_50")))
-        .join(F.broadcast(sessions.where("is_rebalance")), "trading_date", "left_semi")
+        .join(rebalances, "trading_date", "left_semi")
         .select(*BAR_KEY, (1 / volatility).alias("calm"))
-        .join(prices, BAR_KEY)
     )
+    offers = prices.join(rebalances, "trading_date", "left_semi")
+    picks = materialize(spread(trending, *BAR_KEY).join(spread(offers, *BAR_KEY), BAR_KEY))
     totals = picks.groupBy("trading_date").agg(F.sum("calm").alias("total"))
     weighed = picks.join(F.broadcast(totals), "trading_date")
     return weighed.selectExpr(*BAR_KEY, "price", "calm / total AS weight")
 
 
-def _positions(bought: DataFrame, prices: DataFrame, sessions: DataFrame) -> DataFrame:
+def _positions(
+    bought: DataFrame, prices: DataFrame, sessions: DataFrame, spread: Spread
+) -> DataFrame:
     """The ``worth`` of each purchase on every later session up to the next rebalance."""
     by_month = sessions.dropna(subset="bought_on").groupBy("bought_on")
     months = by_month.agg(F.collect_list("trading_date").alias("sessions"))
@@ -91,11 +103,11 @@ def _positions(bought: DataFrame, prices: DataFrame, sessions: DataFrame) -> Dat
         "bought_on", "explode(sequence(bought_on + 1, array_max(sessions))) AS trading_date"
     )
     key = ["symbol", "bought_on"]
-    dated = prices.join(F.broadcast(calendar), "trading_date").groupBy(key)
+    dated = spread(prices.join(F.broadcast(calendar), "trading_date"), *key).groupBy(key)
     quotes = dated.agg(F.collect_list(F.struct("trading_date", "price")).alias("quotes"))
     latest = "array_max(filter(quotes, quote -> quote.trading_date <= trading_date)).price"
     return (
-        bought.withColumnRenamed("trading_date", "bought_on")
+        spread(bought.withColumnRenamed("trading_date", "bought_on"), *key)
         .join(quotes, key, "left")
         .join(F.broadcast(months), "bought_on")
         .selectExpr("*", "explode(sessions) AS trading_date")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.periods import roll_up
+from candlemill.operators.returns import with_returns
 from candlemill.research import cross_section, history, peers, risk, signals
 from candlemill.research.corporate_actions import abnormal_returns, total_returns
 from candlemill.research.pairs import spread_statistics
@@ -14,6 +15,7 @@ from candlemill.research.sessions import (
     trading_sessions,
 )
 from candlemill.research.similarity import similar_pairs
+from candlemill.runtime import spread_by
 from candlemill.sources.tables import (
     read_bars,
     read_price_returns,
@@ -62,7 +64,8 @@ def corporate_action_study(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """A monthly portfolio of all up-trending symbols, after costs, against the benchmark."""
     closes = total_return_closes(spark, folder)
-    return backtest_trend_portfolio(read_price_returns(spark, folder), closes)
+    returns = with_returns(spread_by(read_spread_prices(spark, folder), "symbol"))
+    return backtest_trend_portfolio(returns, closes)
 
 
 def pair_mean_reversion(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,9 @@ def test_a_group_twice_as_large_takes_four_times_the_tasks(spark):
         return tiles.rdd.getNumPartitions()
 
     assert (tasks(12), tasks(24)) == (9, 36)
+
+
+def test_a_portfolios_holdings_lie_in_tasks_sized_by_input(as_if_large, awkward, unsized_shuffles):
+    days = QUERIES["portfolio_backtest"](as_if_large, awkward)
+    assert unsized_shuffles(days) == {NOTICE_KEY, ("trading_date",), ("bought_on",)}
+    assert_same_rows(days, Expected(awkward).table("portfolio_backtest"))
